@@ -1,5 +1,6 @@
 """The key and length constraints of a warehouse table, checked before anything is written."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -76,9 +77,11 @@ def batch_faults(batches: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def check_batches(batches: DataFrame, spec: TableSpec) -> list[BatchCheck]:
-    """The verdict on each batch, in load order; no rows at all count as one empty batch."""
-    return [BatchCheck(**row.asDict()) for row in sorted(batch_faults(batches, spec).collect())] or [BatchCheck(1)]
+def check_batches(batches: DataFrame, spec: TableSpec, expected: Sequence[int] = ()) -> list[BatchCheck]:
+    """The verdict on each batch, in load order; an ``expected`` batch gets one even without rows."""
+    checks = {number: BatchCheck(number) for number in expected}
+    checks |= {row[BATCH]: BatchCheck(**row.asDict()) for row in batch_faults(batches, spec).collect()}
+    return [checks[number] for number in sorted(checks)]
 
 
 def violations(batches: DataFrame, spec: TableSpec) -> DataFrame:

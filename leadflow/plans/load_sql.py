@@ -9,18 +9,20 @@ KEYED = f"FROM lead_batches WHERE {filled('email')}"
 LATEST_RECORDS = f"SELECT * {KEYED} QUALIFY seq = max(seq) OVER (PARTITION BY email)"
 
 
-def _verdicts(batches: str) -> str:
+def _verdicts(expected: str) -> str:
     return f"""
         SELECT batchno, count(*) FILTER (has_key) AS keyed, count(*) FILTER (NOT has_key) AS skipped,
             CASE WHEN keyed = 0 THEN 'warning'
                  WHEN count(DISTINCT email) FILTER (has_key) < keyed OR bool_or(has_key AND {TOO_LONG}) THEN 'failed'
                  ELSE 'success' END AS status
-        FROM (SELECT *, {filled("email")} AS has_key FROM {batches}) GROUP BY batchno"""
+        FROM (SELECT *, {filled("email")} AS has_key FROM batches
+              UNION ALL BY NAME SELECT unnest({expected}::INT[]) AS batchno)
+        GROUP BY batchno"""
 
 
-def _states(batches: str, stored: str) -> str:
+def _states(batches: str, stored: str, expected: str = "[]") -> str:
     return f"""
-        batches AS MATERIALIZED ({batches}), verdicts AS ({_verdicts("batches")}),
+        batches AS MATERIALIZED ({batches}), verdicts AS ({_verdicts(expected)}),
         states AS (
             SELECT -9999999999 AS step, {LOADED} FROM ({stored})
             UNION ALL SELECT batchno, {LEAD}, createddate::TIMESTAMP, modifieddate::TIMESTAMP
@@ -32,9 +34,9 @@ def table_after(batches: str, stored: str = "FROM leads") -> str:
         SELECT {LOADED} FROM states QUALIFY step = max(step) OVER (PARTITION BY email)"""
 
 
-def report_on(batches: str) -> str:
+def report_on(batches: str, expected: str = "[]") -> str:
     return f"""
-        WITH {_states(batches, "FROM leads")},
+        WITH {_states(batches, "FROM leads", expected)},
         seen AS (
             SELECT step, source, lead(step) OVER w AS until, lag(step) OVER w IS NULL AS is_new,
                 lag(struct_pack({LOADED})) OVER w IS DISTINCT FROM struct_pack({LOADED}) AS differs

@@ -20,7 +20,7 @@ from leadflow.plans.merge import store_leads
 from leadflow.rules import LEAD_FIELDS, RUN_TIME
 from leadflow.sinks.reports import FINDINGS, store_validation
 from leadflow.sinks.tables import StoredTable
-from leadflow.sinks.warehouse import LoadResult, Target
+from leadflow.sinks.warehouse import SOLE_BATCH, LoadResult, Target
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import concurrently, output_folder
 
@@ -51,7 +51,7 @@ class LeadsRun:
 
     def execute(self) -> LoadResult:
         """Carry out every step that is still to do."""
-        (result,) = self.target.publish(self.prepare())
+        (result,) = self.target.publish(self.prepare(), expected=[SOLE_BATCH])
         return result
 
     def prepare(self) -> DataFrame:

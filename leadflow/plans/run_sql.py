@@ -8,10 +8,10 @@ _CONTACTS = f"SELECT row_number() OVER (ORDER BY responseno, recordno) AS seq, *
 _BATCH = f"SELECT 1 AS batchno, * FROM ({merged(matched(_CONTACTS))})"
 
 LEADS_FULL_RUN = table_after(_BATCH)
-LOAD_STATISTICS = report_on(_BATCH)
+LOAD_STATISTICS = report_on(_BATCH, expected="[1]")
 
 LEADS_RUN_RESTART = f"""
-SELECT attempt, (SELECT count(*) FROM leads) + if(attempt > 1, coalesce(inserted, 0), 0) AS total_leads,
-    if(attempt = 2, coalesce(inserted, 0), 0) AS inserted, if(attempt = 2, coalesce(updated, 0), 0) AS updated,
+SELECT attempt, (SELECT count(*) FROM leads) + if(attempt > 1, inserted, 0) AS total_leads,
+    if(attempt = 2, inserted, 0) AS inserted, if(attempt = 2, updated, 0) AS updated,
     0::BIGINT AS ids_changed, 0::BIGINT AS duplicate_ids
 FROM (VALUES (1), (2), (3)) attempts(attempt) LEFT JOIN ({LOAD_STATISTICS}) ON attempt > 1"""

@@ -27,6 +27,7 @@ from leadflow.sinks.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+SOLE_BATCH = 1
 NO_EFFECT = Effect(0, 0, {})
 # Each batch adds a few aggregates to the write; this many keep its plan small.
 BATCHES_PER_WRITE = 32
@@ -65,16 +66,16 @@ class Target(Protocol):
 
     def stage(self, batches: DataFrame) -> DataFrame: ...
 
-    def publish(self, staged: DataFrame) -> list[LoadResult]: ...
+    def publish(self, staged: DataFrame, expected: Sequence[int] = ()) -> list[LoadResult]: ...
 
 
 def loadable_rows(batches: DataFrame, spec: TableSpec = LEADS_TABLE) -> DataFrame:
     """The batch number and the columns that the table takes, in its types.
 
-    Rows without a batch number form batch 1. Without a key column, every key counts as missing.
+    Rows without a batch number form ``SOLE_BATCH``. Without a key column, every key counts as missing.
     """
     if not find_column(batches.columns, BATCH):
-        batches = batches.withColumn(BATCH, F.lit(1))
+        batches = batches.withColumn(BATCH, F.lit(SOLE_BATCH))
     if not find_column(batches.columns, spec.key):
         batches = batches.withColumn(spec.key, F.lit(None))
     casts = (
@@ -124,9 +125,9 @@ class Warehouse:
         """Replace the staging table, so that the rows that are checked are the rows that are loaded."""
         return self.staging.publish(loadable_rows(batches, self.spec))
 
-    def publish(self, staged: DataFrame) -> list[LoadResult]:
+    def publish(self, staged: DataFrame, expected: Sequence[int] = ()) -> list[LoadResult]:
         """Check the staged batches and apply the sound ones, rewriting the table once for all of them."""
-        checks = check_batches(staged, self.spec)
+        checks = check_batches(staged, self.spec, expected)
         accepted = [check for check in checks if check.status == SUCCESS]
         effects = {} if accepted else {None: self._stored_rows()}
         for start in range(0, len(accepted), BATCHES_PER_WRITE):
