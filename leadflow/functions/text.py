@@ -13,8 +13,10 @@ WHITESPACE = (
 )
 MIN_PHONE_DIGITS = 7
 
-_WHITESPACE_RUN = f"[{WHITESPACE}]+"
-_WELL_FORMED_EMAIL = rf"\A[^@{WHITESPACE}]++@([^@.{WHITESPACE}]++(?:\.[^@.{WHITESPACE}]++)++)\z"
+# The same characters for patterns; listing them one by one makes a match ten times slower.
+_SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
+_WHITESPACE_RUN = f"[{_SPACE}]+"
+_WELL_FORMED_EMAIL = rf"\A[^@{_SPACE}]++@([^@.{_SPACE}]++(?:\.[^@.{_SPACE}]++)++)\z"
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -67,6 +69,11 @@ def squeeze(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), _WHITESPACE_RUN, " "))
 
 
+def street_key(street: ColumnOrName) -> Column:
+    """House number and street name, without the street type and unit that sources abbreviate at will."""
+    return non_empty(F.substring_index(squeeze(street), " ", 2))
+
+
 def compact(text: ColumnOrName) -> Column:
     """Lower-case and remove all white space, inner too."""
     return F.regexp_replace(F.lower(text), _WHITESPACE_RUN, "")

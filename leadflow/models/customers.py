@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ HORIZON_MONTHS = 6
 RECENT_DAYS = (90, 180, 365)
 HABITS = ("frequency", "recency_days", "tenure_days")
 
+_RESEEDINGS = 10
+
 
 def _shift_months(first_of_month: date, months: int) -> date:
     year, month = divmod(first_of_month.year * 12 + first_of_month.month - 1 + months, 12)
@@ -55,6 +57,28 @@ def repeat_order_propensity(
     )
 
 
+def _fit_clusters(points: DataFrame, k: int) -> KMeansModel:
+    """Fit k-means so that no cluster stays empty while there are distinct points to fill it.
+
+    The usual seeding samples rows and can miss rare points among many equal ones; it is then repeated
+    from distinct points.
+    """
+    kmeans = KMeans(k=k, seed=0, maxIter=50, tol=0.02)
+    model = kmeans.fit(points)
+    if _filled_clusters(model) == k:
+        return model
+    distinct, found = checkpoint_measured(points.groupBy("features").count(), points=F.count("*"))
+    for seed in range(_RESEEDINGS):
+        if _filled_clusters(model) == min(k, found["points"]):
+            break
+        model = kmeans.setParams(initMode="random", weightCol="count", seed=seed).fit(distinct)
+    return model
+
+
+def _filled_clusters(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)
+
+
 def customer_segments(spark: SparkSession, data_dir: str, today: date = TODAY, segments: int = 5) -> DataFrame:
     """Cluster customers by k-means on the standardised logarithms of frequency, recency and tenure.
 
@@ -73,7 +97,7 @@ def customer_segments(spark: SparkSession, data_dir: str, today: date = TODAY, s
 
     scaled = [(value - moments[f"{name}_mean"]) / (moments[f"{name}_spread"] or 1.0) for name, value in logs.items()]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.02).fit(points)
+    model = _fit_clusters(points, segments)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]
     return model.transform(points).select(*customers.columns, F.get(F.lit(numbers), "prediction").alias("segment"))

@@ -10,10 +10,10 @@ to the person it agrees with best. Nothing is blocked, sampled or capped.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import match_key, non_empty, phone_key, squeeze
+from leadflow.functions.text import match_key, phone_key, street_key
 from leadflow.operators.conform import union_by_name
 from leadflow.operators.dedup import count_keys
 from leadflow.operators.identity import MAX_HOLDERS
@@ -64,6 +64,11 @@ class LinkageModel:
         joint = self.shares * np.where(_AGREES[:, None, :], self.rates, 1 - self.rates).prod(axis=2)
         return joint / joint.sum(axis=1, keepdims=True)
 
+    def match_probabilities(self) -> np.ndarray:
+        """For each pattern, the probability of a match; agreeing on a further field never lowers it."""
+        includes = (_AGREES[:, None, :] >= _AGREES).all(axis=2)
+        return (includes * self.memberships()[:, 0]).max(axis=1)
+
     def weights(self) -> list[dict[str, object]]:
         """Per field, how many bits agreement and disagreement speak for a match."""
         chance_rates = np.average(self.rates[1:], axis=0, weights=self.shares[1:])
@@ -82,10 +87,6 @@ def exact_pattern_counts(agreeing_at_least: list[int]) -> list[int]:
     return counts
 
 
-def _address_key(street: str, postalcode: str) -> Column:
-    return F.concat(non_empty(squeeze(street)), F.lit("\n"), match_key(postalcode))
-
-
 def _subset_keys(records: DataFrame, owner: str, optional: tuple[str, ...]) -> DataFrame:
     """Each record under every non-empty ``pattern`` of its fields, with a hash of those values as ``key``."""
     for name in optional:
@@ -99,7 +100,7 @@ def _contact_keys(contacts: DataFrame) -> DataFrame:
     fields = contacts.select(
         "seq",
         phone_key("phone").alias("phone"),
-        _address_key("mailingstreet", "mailingpostalcode").alias("address"),
+        street_key("mailingstreet").alias("address"),
         *(match_key(name).alias(name) for name in ("email", "firstname", "lastname")),
     )
     return _subset_keys(fields, "seq", FIELDS)
@@ -109,7 +110,7 @@ def _person_keys(erp: Tables) -> DataFrame:
     lists = {
         "email": (erp["erp_emails"], match_key("emailaddress")),
         "phone": (erp["erp_phones"], phone_key("phonenumber")),
-        "address": (linked_addresses(erp), _address_key("addressline1", "postalcode")),
+        "address": (linked_addresses(erp), street_key("addressline1")),
     }
     values = union_by_name(
         *(rows.select(PERSON, F.lit(name).alias("field"), key.alias("value")) for name, (rows, key) in lists.items())
@@ -153,7 +154,7 @@ def unlabelled_linkage_weights(spark: SparkSession, data_dir: str, out_dir: str
     weights = from_records(spark, model.weights(), WEIGHTS).coalesce(1)
     StoredTable(spark, f"{output_folder(spark, out_dir)}/linkage_weights").publish(weights)
 
-    probability = F.get(F.lit(model.memberships()[:, 0]), "pattern")
+    probability = F.get(F.lit(model.match_probabilities()), "pattern")
     # Persons who agree equally are rivals: at most one of them is the contact.
     shared_out = probability / (1 + (F.col("persons") - 1) * probability)
     best = agreeing.groupBy("seq").agg(F.max(F.struct(shared_out.alias("probability"), "pattern", PERSON)).alias("best"))

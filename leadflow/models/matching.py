@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import match_key, non_empty, phone_key, squeeze
+from leadflow.functions.text import match_key, phone_key, street_key
 from leadflow.models.logistic import fit_probability
 from leadflow.operators.joins import lookup
 from leadflow.operators.profile import PERSON, linked_addresses
@@ -13,7 +13,7 @@ from leadflow.workspace import checkpoint
 HOLDOUT_MODULUS = 5
 
 # Each comparison is true, false or, where a side has no value, null.
-COMPARISONS = ("same_firstname", "close_firstname", "same_initial", "same_phone", "same_street", "close_street", "same_city")
+COMPARISONS = ("same_firstname", "close_firstname", "same_initial", "same_phone", "same_street", "same_city")
 
 
 def _sharing(pairs: DataFrame, held: DataFrame, kind: str) -> DataFrame:
@@ -33,7 +33,7 @@ def compared_pairs(tables: Tables) -> DataFrame:
         match_key("lastname").alias("lastname"),
         match_key("mailingpostalcode").alias("postalcode"),
         match_key("firstname").alias("crm_name"),
-        non_empty(squeeze("mailingstreet")).alias("crm_street"),
+        street_key("mailingstreet").alias("crm_street"),
         match_key("mailingcity").alias("crm_city"),
         match_key("email").alias("email"),
         phone_key("phone").alias("phone"),
@@ -43,15 +43,14 @@ def compared_pairs(tables: Tables) -> DataFrame:
         match_key("lastname").alias("lastname"),
         match_key("postalcode").alias("postalcode"),
         match_key("firstname").alias("erp_name"),
-        non_empty(squeeze("addressline1")).alias("erp_street"),
+        street_key("addressline1").alias("erp_street"),
         match_key("city").alias("erp_city"),
     )
     tests = {
         "same_firstname": "crm_name = erp_name",
-        "close_firstname": "levenshtein(crm_name, erp_name, 1) >= 0 OR startswith(erp_name, rtrim('.', crm_name))",
+        "close_firstname": "levenshtein(crm_name, erp_name, 2) >= 0 OR startswith(erp_name, rtrim('.', crm_name))",
         "same_initial": "left(crm_name, 1) = left(erp_name, 1)",
         "same_street": "crm_street = erp_street",
-        "close_street": "levenshtein(crm_street, erp_street, 4) >= 0",
         "same_city": "crm_city = erp_city",
     }
     pairs = (

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import match_key, non_empty, phone_key, strip
 from leadflow.operators.conform import union_by_name
-from leadflow.operators.dedup import count_keys
-from leadflow.operators.graph import label_nodes, star_edges, with_group_heads
+from leadflow.operators.dedup import count_keys, top_per_group
+from leadflow.operators.graph import label_nodes, star_edges
 from leadflow.operators.joins import lookup
 from leadflow.operators.profile import PERSON
 from leadflow.sources.tables import Tables
@@ -64,7 +64,11 @@ def contact_identifiers(contacts: DataFrame) -> DataFrame:
 
 
 def held_identifiers(tables: Tables) -> DataFrame:
-    """Every identifier of every record, with the first record to hold it (``head``) and its ``holders``."""
+    """The identifiers of all records, each with its first record (``head``) and number of ``holders``.
+
+    One holder more than ``MAX_HOLDERS`` proves a placeholder, so no more of them are kept, and tasks
+    drop the rest before the shuffle.
+    """
     of_persons = union_by_name(
         tables["erp_emails"].select(PERSON, F.lit("email").alias("kind"), match_key("emailaddress").alias("value")),
         tables["erp_phones"].select(PERSON, F.lit("phone").alias("kind"), phone_key("phonenumber").alias("value")),
@@ -74,7 +78,10 @@ def held_identifiers(tables: Tables) -> DataFrame:
         contact_identifiers(tables["crm_contacts"].select(record("crm", "seq"), "*")),
         known.select(record("erp", PERSON), *IDENTIFIER),
     )
-    return with_group_heads(identifiers, IDENTIFIER)
+    same = "OVER (PARTITION BY value, kind)"
+    return top_per_group(identifiers, ["value", "kind"], ["node"], MAX_HOLDERS + 1, "place").selectExpr(
+        "node", *IDENTIFIER, f"min(node) {same} AS head", f"count(*) {same} AS holders"
+    )
 
 
 def linking(held: DataFrame) -> DataFrame:
