@@ -3,16 +3,18 @@
 No pairs of records are ever formed. Each record is keyed by every subset of its fields; multiplying
 the two sources' counts per key gives the number of pairs that agree on that subset, and
 inclusion-exclusion turns those into exact counts of each agreement pattern over all possible pairs.
-Expectation-maximisation then needs only that table of 32 numbers, and the same keys lead each contact
+Expectation-maximisation then needs only that small table, and the same keys lead each contact
 to the person it agrees with best. Nothing is blocked, sampled or capped.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.numbers import number_array
 from leadflow.functions.text import match_key, phone_key, street_key
 from leadflow.operators.conform import union_by_name
 from leadflow.operators.dedup import count_keys
@@ -25,18 +27,21 @@ from leadflow.sources.frames import from_records
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import checkpoint, concurrently, output_folder
 
-FIELDS = ("email", "phone", "address", "firstname", "lastname")
+FIELDS = ("email", "phone", "address", "initial", "firstname", "lastname")
 # Where the search starts: how often each field agrees for one person, one household and strangers.
 START_RATES = (
-    (0.7, 0.7, 0.7, 0.9, 0.9),
-    (0.01, 0.2, 0.7, 0.01, 0.5),
-    (1e-5, 1e-5, 1e-4, 1e-3, 1e-3),
+    (0.7, 0.7, 0.7, 0.9, 0.9, 0.9),
+    (0.01, 0.2, 0.7, 0.05, 0.05, 0.5),
+    (1e-5, 1e-5, 1e-4, 0.05, 0.02, 1e-3),
 )
 LINK_PROBABILITY = 0.5
 WEIGHTS = schema(field=TEXT, match_rate=REAL, chance_rate=REAL, agreement_weight=REAL, disagreement_weight=REAL)
 
 # Pattern p agrees on field f if bit f of p is set.
 _AGREES = (np.arange(2 ** len(FIELDS))[:, None] >> np.arange(len(FIELDS))) & 1
+_INITIAL, _FIRSTNAME = FIELDS.index("initial"), FIELDS.index("firstname")
+# First names are compared only where the initials agree, so that one difference is not counted twice.
+_COMPARED = np.where(np.arange(len(FIELDS)) == _FIRSTNAME, _AGREES[:, [_INITIAL]], 1)
 _EM_STEPS = 500
 
 
@@ -56,18 +61,22 @@ class LinkageModel:
             pairs = model.memberships() * pairs_by_pattern[:, None]
             # One imagined pair per class, at the starting rates, keeps every rate away from 0 and 1.
             sizes = pairs.sum(axis=0) + 1
-            model = cls(sizes / sizes.sum(), (pairs.T @ _AGREES + start) / sizes[:, None])
+            model = cls(sizes / sizes.sum(), (pairs.T @ _AGREES + start) / (pairs.T @ _COMPARED + 1))
         return model
 
-    def memberships(self) -> np.ndarray:
-        """For each pattern, the probability of each class."""
-        joint = self.shares * np.where(_AGREES[:, None, :], self.rates, 1 - self.rates).prod(axis=2)
+    def memberships(self, filled: int = len(_AGREES) - 1) -> np.ndarray:
+        """For each pattern, the probability of each class, judged by the fields in the pattern ``filled``."""
+        factors = np.where(_AGREES[:, None, :], self.rates, 1 - self.rates)
+        joint = self.shares * (factors ** (_COMPARED * _AGREES[filled])[:, None, :]).prod(axis=2)
         return joint / joint.sum(axis=1, keepdims=True)
 
     def match_probabilities(self) -> np.ndarray:
-        """For each pattern, the probability of a match; agreeing on a further field never lowers it."""
+        """The probability of a match, by the fields that a contact has filled and those that agree.
+
+        A field that the contact lacks says nothing, and agreeing on a further one never counts against it.
+        """
         includes = (_AGREES[:, None, :] >= _AGREES).all(axis=2)
-        return (includes * self.memberships()[:, 0]).max(axis=1)
+        return np.array([(includes * self.memberships(filled)[:, 0]).max(axis=1) for filled in range(len(_AGREES))])
 
     def weights(self) -> list[dict[str, object]]:
         """Per field, how many bits agreement and disagreement speak for a match."""
@@ -78,21 +87,27 @@ class LinkageModel:
         ]
 
 
-def exact_pattern_counts(agreeing_at_least: list[int]) -> list[int]:
+def exact_pattern_counts(agreeing_at_least: Mapping[int, int]) -> list[int]:
     """From the pairs that agree on at least each subset of the fields, those that agree on exactly it."""
-    counts = list(agreeing_at_least)
+    with_implied_initial = (pattern | (pattern >> _FIRSTNAME & 1) << _INITIAL for pattern in range(len(_AGREES)))
+    counts = [agreeing_at_least.get(pattern, 0) for pattern in with_implied_initial]
     for bit in (1 << place for place in range(len(FIELDS))):
         for pattern in (pattern for pattern in range(len(counts)) if not pattern & bit):
             counts[pattern] -= counts[pattern | bit]
     return counts
 
 
-def _subset_keys(records: DataFrame, owner: str, optional: tuple[str, ...]) -> DataFrame:
-    """Each record under every non-empty ``pattern`` of its fields, with a hash of those values as ``key``."""
-    for name in optional:
-        records = records.withColumn(name, F.expr(f"explode(IF({name} IS NULL, array({name}), array({name}, NULL)))"))
-    pattern = " + ".join(f"IF({name} IS NULL, 0, {1 << place})" for place, name in enumerate(FIELDS))
-    keyed = records.selectExpr(owner, f"{pattern} AS pattern", f"xxhash64({', '.join(FIELDS)}) AS key")
+def _subset_keys(records: DataFrame, owner: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    """Each record under every non-empty ``pattern`` of its fields, with a hash of those values as ``key``.
+
+    Names and the ``optional`` fields are tried both with and without their value.
+    """
+    present = " + ".join(f"IF({name} IS NULL, 0, {1 << place})" for place, name in enumerate(FIELDS))
+    records = records.withColumn("initial", F.substring("firstname", 1, 1)).withColumn("filled", F.expr(present))
+    for name in (*optional, "initial", "firstname", "lastname"):
+        usable = "initial IS NOT NULL" if name == "firstname" else f"{name} IS NOT NULL"
+        records = records.withColumn(name, F.expr(f"explode(IF({usable}, array({name}, NULL), array(NULL)))"))
+    keyed = records.selectExpr(owner, "filled", f"{present} AS pattern", f"xxhash64({', '.join(FIELDS)}) AS key")
     return keyed.where("pattern > 0")
 
 
@@ -103,7 +118,7 @@ def _contact_keys(contacts: DataFrame) -> DataFrame:
         street_key("mailingstreet").alias("address"),
         *(match_key(name).alias(name) for name in ("email", "firstname", "lastname")),
     )
-    return _subset_keys(fields, "seq", FIELDS)
+    return _subset_keys(fields, "seq", optional=("email", "phone", "address"))
 
 
 def _person_keys(erp: Tables) -> DataFrame:
@@ -123,8 +138,9 @@ def _person_keys(erp: Tables) -> DataFrame:
     persons = erp["erp_persons"].select(PERSON, *(match_key(name).alias(name) for name in ("firstname", "lastname")))
     for name in lists:
         held = values.where(F.col("field") == name).selectExpr(PERSON, f"value AS {name}")
-        persons = persons.join(union_by_name(held, erp["erp_persons"].select(PERSON)), PERSON)
-    return _subset_keys(persons, PERSON, ("firstname", "lastname"))
+        each_value_or_none = union_by_name(held, erp["erp_persons"].select(PERSON))
+        persons = persons.join(each_value_or_none, PERSON)
+    return _subset_keys(persons, PERSON)
 
 
 def agreements(tables: Tables) -> DataFrame:
@@ -149,12 +165,12 @@ def unlabelled_linkage_weights(spark: SparkSession, data_dir: str, out_dir: str
         spark, lambda: checkpoint(agreements(tables)), tables["crm_contacts"].count, tables["erp_persons"].count
     )
     at_least = {0: contacts * persons} | dict(agreeing.groupBy("pattern").sum("persons").collect())
-    by_pattern = exact_pattern_counts([at_least.get(pattern, 0) for pattern in range(len(_AGREES))])
+    by_pattern = exact_pattern_counts(at_least)
     model = LinkageModel.fit(np.array(by_pattern, float).clip(0), expected_matches=min(contacts, persons) / 2 + 1)
     weights = from_records(spark, model.weights(), WEIGHTS).coalesce(1)
     StoredTable(spark, f"{output_folder(spark, out_dir)}/linkage_weights").publish(weights)
 
-    probability = F.get(F.lit(model.match_probabilities()), "pattern")
+    probability = F.get(number_array(model.match_probabilities().ravel()), F.expr(f"filled * {len(_AGREES)} + pattern"))
     # Persons who agree equally are rivals: at most one of them is the contact.
     shared_out = probability / (1 + (F.col("persons") - 1) * probability)
     best = agreeing.groupBy("seq").agg(F.max(F.struct(shared_out.alias("probability"), "pattern", PERSON)).alias("best"))

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.numbers import number_array
 from leadflow.functions.text import compact, is_blank, non_empty, phone_key
 from leadflow.functions.times import crm_instant, days_until
 from leadflow.operators.consolidate import MergeRules, match_sources
@@ -124,7 +125,7 @@ def learned_survivorship(
     )
 
     def trust_in(who: str) -> Column:
-        by_field_and_age = F.lit(trust[:, WITNESSES.index(who)].ravel())
+        by_field_and_age = number_array(trust[:, WITNESSES.index(who)].ravel())
         return F.when(~is_blank(f"{who}_value"), F.get(by_field_and_age, F.expr(f"field * {len(AGE_BANDS)} + {who}_age")))
 
     supplier = """CASE WHEN erp_trust > coalesce(crm_trust, 0) THEN 'erp'

@@ -41,9 +41,9 @@ class BatchCheck:
     @property
     def reason(self) -> str | None:
         if not self.keyed:
-            return f"none of the {self.skipped} rows has a key" if self.skipped else "the batch is empty"
-        faults = {"repeat a key": self.repeated, "hold a value that is too long": self.too_long}
-        return "; ".join(f"{rows} rows {fault}" for fault, rows in faults.items() if rows) or None
+            return "no row has a key" if self.skipped else "the batch is empty"
+        faults = {"rows that repeat a key": self.repeated, "rows with a value that is too long": self.too_long}
+        return "; ".join(f"{fault}: {rows}" for fault, rows in faults.items() if rows) or None
 
 
 def _limits(df: DataFrame, spec: TableSpec) -> dict[str, int]:

@@ -42,8 +42,8 @@ def top_per_group(df: DataFrame, groups: Keys, order: Sequence[ColumnOrName], n:
 
     Spark applies the limit inside every task ahead of the shuffle, so a large group is never gathered.
     """
-    numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*key_list(groups)).orderBy(*order)))
-    return numbered.where(f"{place} <= {n}")
+    window = Window.partitionBy(*map(quoted, key_list(groups))).orderBy(*order)
+    return df.withColumn(place, F.row_number().over(window)).where(f"{place} <= {n}")
 
 
 def most_common(df: DataFrame, groups: Keys, value: str) -> DataFrame:
@@ -54,7 +54,7 @@ def most_common(df: DataFrame, groups: Keys, value: str) -> DataFrame:
 
 def count_keys(df: DataFrame, keys: Keys) -> DataFrame:
     """Every key with its ``occurrences``; nulls equal each other."""
-    return df.groupBy(*key_list(keys)).agg(F.expr("count(*) AS occurrences"))
+    return df.groupBy(*map(quoted, key_list(keys))).agg(F.expr("count(*) AS occurrences"))
 
 
 def repeated_keys(df: DataFrame, keys: Keys) -> DataFrame:

@@ -32,8 +32,8 @@ def id_offset(key: str, lanes: int, within: Sequence[str] = ()) -> Column:
 
 
 def highest_id(stored: DataFrame, spec: TableSpec) -> Column:
-    """The highest id in use, and at least 0, as a subquery."""
-    return stored.selectExpr(f"greatest(max({spec.id_column}), 0)").scalar()
+    """The highest id that is or has been in use, as a subquery."""
+    return stored.selectExpr(f"greatest(max({spec.id_column}), {spec.id_floor})").scalar()
 
 
 def assign_ids(new_rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:

@@ -4,7 +4,7 @@ Every check takes ``by``, the columns that tell batches apart; leave it empty fo
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -141,8 +141,8 @@ def sample_duplicates(leads: DataFrame, repeated: DataFrame, email: str, by: Seq
     keys = [*by, email]
     shown = [column for name in SAMPLE_COLUMNS if (column := find_column(leads.columns, name))]
     chosen = select_fields(first_repeated(repeated.where(F.isnotnull(quoted(email))), email, by), keys)
-    rows = select_fields(leads, [*keys, *shown]).join(chosen, keys, "left_semi")
-    samples = top_per_group(rows, keys, shown or keys, SAMPLE_ROWS, "sampleno")
+    rows = lookup(select_fields(leads, [*keys, *shown]), chosen, keys, "left_semi")
+    samples = top_per_group(rows, keys, shown or [quoted(email)], SAMPLE_ROWS, "sampleno")
     return select_fields(samples, [*keys, "sampleno", *shown])
 
 
@@ -174,8 +174,8 @@ def validate(leads: DataFrame, by: Sequence[str] = ()) -> Validation:
     return Validation(roles.email is not None, report, repeated, samples)
 
 
-def require_clean(report: DataFrame, checks: Iterable[str]) -> None:
-    """Raise ``QualityError`` if any of the named checks counted a row."""
-    findings = report.where(F.col("checkname").isin(*checks)).groupBy("checkname").agg(F.sum("n")).collect()
-    if failed := sorted(f"{name}: {n}" for name, n in findings if n):
+def require_clean(report: DataFrame, checks: Sequence[str]) -> None:
+    """Raise ``QualityError`` if any of the named checks counted a row or is missing from the report."""
+    counts = dict(report.where(F.col("checkname").isin(*checks)).groupBy("checkname").sum("n").collect())
+    if failed := [f"{name}: {counts.get(name, 'not run')}" for name in checks if counts.get(name) != 0]:
         raise QualityError("Binding checks have findings: " + ", ".join(failed))

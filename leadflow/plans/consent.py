@@ -43,10 +43,10 @@ def opt_out_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_opted_out_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the leads whose latest stated choice is an opt-out, in every spelling, and return the rest."""
     tables = ParquetTables(spark, data_dir)
-    table = open_warehouse(tables, output_folder(spark, out_dir)).table
+    warehouse = open_warehouse(tables, output_folder(spark, out_dir))
     refusals = consent_register(tables["crm_contacts"]).where("donotcall").selectExpr("email AS key")
-    remaining = lookup(table.read().withColumn("key", match_key("email")), refusals, "key", "left_anti")
-    return table.publish(remaining.drop("key"))
+    remaining = lookup(warehouse.read().withColumn("key", match_key("email")), refusals, "key", "left_anti")
+    return warehouse.keep_only(remaining.drop("key"))
 
 
 def consent_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:

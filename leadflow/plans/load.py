@@ -69,7 +69,7 @@ def load_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     tables = ParquetTables(spark, data_dir)
     warehouse = open_warehouse(tables, output_folder(spark, out_dir))
     warehouse.load(tables["lead_batches"])
-    return warehouse.table.read()
+    return warehouse.read()
 
 
 def leads_first_load(
@@ -79,7 +79,7 @@ def leads_first_load(
     tables = ParquetTables(spark, data_dir)
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
     warehouse.load(unify(spark, tables["crm_contacts"], leading_profiles(tables), run_time=run_time))
-    return warehouse.table.read()
+    return warehouse.read()
 
 
 def load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load the sound records of every batch, set the others aside, and give each record's outcome."""
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
     warehouse = open_warehouse(tables, folder)
-    stored_emails = warehouse.table.read().select("email")
+    stored_emails = warehouse.read().select("email")
 
     staged = warehouse.staging.publish(with_refusal(tables["lead_batches"], warehouse.spec))
     accepted, refused = staged.where("reason IS NULL"), staged.where("reason IS NOT NULL")
@@ -114,8 +114,8 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
 def preserving_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert so that blanks erase nothing, source flags stay set and creation dates are kept."""
     tables = ParquetTables(spark, data_dir)
-    table = open_warehouse(tables, output_folder(spark, out_dir)).table
-    return table.publish(upsert_preserving(table.read(), tables["lead_batches"]))
+    warehouse = open_warehouse(tables, output_folder(spark, out_dir))
+    return warehouse.table.publish(upsert_preserving(warehouse.read(), tables["lead_batches"], warehouse.spec))
 
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,11 +141,11 @@ def lead_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def merge_case_variant_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge leads whose emails differ only in case or padding, and record where each retired id went."""
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
-    stored = open_warehouse(tables, folder).table
-    leads = stored.read()
+    warehouse = open_warehouse(tables, folder)
+    leads = warehouse.read()
     # The map comes first and is only ever added to, so no id is retired without a trace.
     StoredTable(spark, f"{folder}/retired_ids", key=("retired_leadid",)).amend(repair.retired_ids(leads))
-    return StoredTable(spark, stored.path).publish(repair.merge_spellings(leads))
+    return warehouse.keep_only(repair.merge_spellings(leads))
 
 
 def leads_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

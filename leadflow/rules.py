@@ -48,13 +48,17 @@ LEAD_COLUMNS = ("email", *LEAD_FIELDS, *PROVENANCE_COLUMNS)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: its columns, unique key, generated id, length limits and defaults."""
+    """A warehouse table: its columns, unique key, generated id, length limits and defaults.
+
+    New ids lie above the stored ones and above ``id_floor``.
+    """
 
     schema: StructType
     key: str
     id_column: str
     max_chars: Mapping[str, int]
     defaults: Mapping[str, object]
+    id_floor: int = 0
 
     def loadable(self, columns: Iterable[str]) -> list[str]:
         """Those of ``columns`` that a load may write, in the table's order and spelling."""

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,9 +101,26 @@ class Warehouse:
         spec: TableSpec = LEADS_TABLE,
         insert_only: Sequence[str] = (),
     ):
-        self.spec, self.insert_only = spec, insert_only
+        self.insert_only = insert_only
         self.table = StoredTable(spark, f"{folder}/leads", spec.schema, key=(spec.key,), initial=initial)
         self.staging = StoredTable(spark, f"{folder}/staging")
+        self._id_floor = StoredTable(spark, f"{folder}/highest_id")
+        self._spec = spec
+
+    @property
+    def spec(self) -> TableSpec:
+        """The table's rules, which keep new ids above those of deleted leads too."""
+        return replace(self._spec, id_floor=self._id_floor.read().first()[0]) if self._id_floor.exists() else self._spec
+
+    def read(self) -> DataFrame:
+        """The leads as of now."""
+        return self.table.read()
+
+    def keep_only(self, remaining: DataFrame) -> DataFrame:
+        """Replace the table by ``remaining`` and return that as written; the ids that go are never reused."""
+        spec = self.spec
+        self._id_floor.publish(self.read().selectExpr(f"greatest(max({spec.id_column}), {spec.id_floor}) AS highest"))
+        return StoredTable(self.table.spark, self.table.path).publish(remaining)
 
     def load(self, batches: DataFrame) -> list[LoadResult]:
         """Upsert the batches in order, creating the table if it is absent.
@@ -118,16 +135,17 @@ class Warehouse:
 
         Columns that the feed lacks stay as stored; columns that the table lacks are ignored.
         """
-        latest = latest_records(select_fields(feed, ["seq", *self.spec.loadable(feed.columns)]), self.spec.key)
-        return self.table.publish(upsert(self.table.read(), latest, self.spec, self.insert_only))
+        spec = self.spec
+        latest = latest_records(select_fields(feed, ["seq", *spec.loadable(feed.columns)]), spec.key)
+        return self.table.publish(upsert(self.read(), latest, spec, self.insert_only))
 
     def stage(self, batches: DataFrame) -> DataFrame:
         """Replace the staging table, so that the rows that are checked are the rows that are loaded."""
-        return self.staging.publish(loadable_rows(batches, self.spec))
+        return self.staging.publish(loadable_rows(batches, self._spec))
 
     def publish(self, staged: DataFrame, expected: Sequence[int] = ()) -> list[LoadResult]:
         """Check the staged batches and apply the sound ones, rewriting the table once for all of them."""
-        checks = check_batches(staged, self.spec, expected)
+        checks = check_batches(staged, self._spec, expected)
         accepted = [check for check in checks if check.status == SUCCESS]
         effects = {} if accepted else {None: self._stored_rows()}
         for start in range(0, len(accepted), BATCHES_PER_WRITE):
@@ -144,10 +162,10 @@ class Warehouse:
 
     def _apply(self, staged: DataFrame, accepted: list[BatchCheck]) -> dict[int | None, Effect]:
         id_spans = {check.batchno: check.id_span for check in accepted}
-        stored = self.table.read()
-        batches = drop_blank_keys(staged.where(F.col(BATCH).isin(list(id_spans))), self.spec.key)
-        states, effects = observe_effects(line_up_states(stored, batches, self.spec, self.insert_only), list(id_spans))
-        self.table.publish(final_states(states, stored, id_spans, self.spec))
+        spec, stored = self.spec, self.read()
+        batches = drop_blank_keys(staged.where(F.col(BATCH).isin(*id_spans)), spec.key)
+        states, effects = observe_effects(line_up_states(stored, batches, spec, self.insert_only), list(id_spans))
+        self.table.publish(final_states(states, stored, id_spans, spec))
         return effects()
 
     def _stored_rows(self) -> Effect:

@@ -38,14 +38,14 @@ def stream_lead_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     The running number of records skipped for a blank email is kept in the table ``skipped_records``.
     """
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
-    table = open_warehouse(tables, folder).table
+    warehouse = open_warehouse(tables, folder)
     skipped = StoredTable(spark, f"{folder}/skipped_records", key=("reason",))
 
     def apply(newest: DataFrame, _: int) -> None:
         newest.persist()
         try:
             skipped.amend(newest.where("email IS NULL").selectExpr("'no_email' AS reason", "arrivals AS records"))
-            table.amend(newer_records(table.read(), newest.where("email IS NOT NULL")))
+            warehouse.table.amend(newer_records(warehouse.read(), newest.where("email IS NOT NULL"), warehouse.spec))
         finally:
             newest.unpersist()
 
@@ -54,4 +54,4 @@ def stream_lead_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     records = select_fields(feed, ["seq", *LEADS_TABLE.loadable(feed.columns)]).withColumn("email", non_blank("email"))
     newest_so_far = last_per_key(records, "email", ["modifieddate", "seq"], arrivals=F.count("*"))
     wait_for(follow(newest_so_far, apply, f"{folder}/leads_progress", pace))
-    return table.read()
+    return warehouse.read()

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
-from leadflow.session import build_session
+from leadflow.session import apply_defaults, build_session
+from leadflow.sources.jdbc import Database
 from tests.support import write_tables
 
 
@@ -41,3 +43,22 @@ def medium_data():
 def data_with(tmp_path_factory):
     """Writes the given rows as a folder of input tables; tables that are not named are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), tables)
+
+
+@pytest.fixture
+def session_with(spark):
+    """Makes a session with other SQL settings, leaving the shared one as it is."""
+
+    def make(settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return apply_defaults(session)
+
+    return make
+
+
+@pytest.fixture
+def database():
+    """An empty database inside the test's own process."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)

@@ -86,3 +86,11 @@ def executed_plan(df):
     """The physical plan as it ran, after adaptive changes."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def copy_to_database(database, df, table):
+    types = {"string": "CLOB", "timestamp_ntz": "TIMESTAMP"}
+    columns = ", ".join(f"{name} {types.get(kind, kind)}" for name, kind in df.dtypes)
+    with database.transaction(df.sparkSession) as transaction:
+        transaction.execute(f"CREATE TABLE {table} ({columns})")
+    database.append(df, table)

@@ -154,9 +154,9 @@ def test_agreement_patterns_are_counted_exactly(spark, data_with):
 
     emails, phones = [f"{n}@x.test" for n in range(6)], [f"555000{n}" for n in range(6)]
     contacts = numbered(
-        *({"email": some(emails), "phone": some(phones), "firstname": some("ab"), "lastname": some("ab")} for _ in range(30))
+        *({"email": some(emails), "phone": some(phones), "firstname": some(["al", "ann", "bo"]), "lastname": some("ab")} for _ in range(30))
     )
-    persons = numbered(*({"firstname": some("ab"), "lastname": some("ab")} for _ in range(20)), column="businessentityid")
+    persons = numbered(*({"firstname": some(["al", "ann", "bo"]), "lastname": some("ab")} for _ in range(20)), column="businessentityid")
     held = [{"email": rng.sample(emails, rng.randint(0, 2)), "phone": rng.sample(phones, rng.randint(0, 2))} for _ in persons]
     data = data_with(
         crm_contacts=contacts,
@@ -164,13 +164,15 @@ def test_agreement_patterns_are_counted_exactly(spark, data_with):
         erp_emails=[{**person, "emailaddress": e} for person, own in zip(persons, held) for e in own["email"] * 2],
         erp_phones=[{**person, "phonenumber": p} for person, own in zip(persons, held) for p in own["phone"]],
     )
-    expected = [0] * 32
+    for record in contacts + persons:
+        record["initial"] = record["firstname"] and record["firstname"][0]
+    expected = [0] * 2 ** len(linkage.FIELDS)
     for contact, (person, own) in product(contacts, zip(persons, held)):
         agrees = [contact.get(f) is not None and contact[f] in own.get(f, [person.get(f)]) for f in linkage.FIELDS]
         expected[sum(agree << place for place, agree in enumerate(agrees))] += 1
 
     at_least = dict(linkage.agreements(ParquetTables(spark, data)).groupBy("pattern").sum("persons").collect())
-    assert linkage.exact_pattern_counts([30 * 20, *(at_least.get(p, 0) for p in range(1, 32))]) == expected
+    assert linkage.exact_pattern_counts({0: 30 * 20} | at_least) == expected
 
 
 def test_linkage_finds_the_email_matches_without_seeing_emails(spark, medium_data, data_with, tmp_path):
