@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import match_key
-from leadflow.operators.dedup import count_keys, first_per_key, most_common
+from leadflow.operators.dedup import count_keys, first_per_key
 from leadflow.operators.joins import lookup
 from leadflow.operators.profile import code_list
 from leadflow.sources.tables import ParquetTables
@@ -59,7 +59,7 @@ def missing_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = first_per_key(
         sightings, ["clue", "value"], [-F.col("occurrences"), "known_country"], total=F.sum("occurrences")
     ).selectExpr("clue", "value", "known_country AS vote", f"occurrences / (total + {SMOOTHING}) AS reliability")
-    commonest = most_common(contacts.where(is_example), [], "known_country").select("known_country").scalar()
+    commonest = contacts.where(is_example).select(F.mode("known_country", deterministic=True)).scalar()
 
     return (
         lookup(clues, votes, ["clue", "value"])

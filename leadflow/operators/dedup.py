@@ -46,12 +46,6 @@ def top_per_group(df: DataFrame, groups: Keys, order: Sequence[ColumnOrName], n:
     return df.withColumn(place, F.row_number().over(window)).where(f"{place} <= {n}")
 
 
-def most_common(df: DataFrame, groups: Keys, value: str) -> DataFrame:
-    """Per group, the most frequent ``value`` (the lowest on a tie) and its ``occurrences``."""
-    counted = count_keys(df, [*key_list(groups), value])
-    return first_per_key(counted, groups, [-F.col("occurrences"), value])
-
-
 def count_keys(df: DataFrame, keys: Keys) -> DataFrame:
     """Every key with its ``occurrences``; nulls equal each other."""
     return df.groupBy(*map(quoted, key_list(keys))).agg(F.expr("count(*) AS occurrences"))

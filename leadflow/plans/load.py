@@ -78,6 +78,7 @@ def leads_first_load(
     """Create the warehouse table and fill it from both sources; a rejected batch leaves it empty."""
     tables = ParquetTables(spark, data_dir)
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
+    warehouse.table.create()
     warehouse.load(unify(spark, tables["crm_contacts"], leading_profiles(tables), run_time=run_time))
     return warehouse.read()
 
