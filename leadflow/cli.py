@@ -124,7 +124,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
         "today": args.run_time.date(),
         "pace": Pace(args.files_per_batch, args.interval),
     }
-    result = job(spark, args.data, **{name: offered[name] for name in inspect.signature(job).parameters.keys() & offered})
+    accepted = inspect.signature(job).parameters
+    result = job(spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
     if args.explain:
         result.explain("formatted")
         return 0

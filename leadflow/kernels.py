@@ -18,10 +18,23 @@ BITMAP_WORDS = 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From edges ``a``-``b``, each ``node`` with the lowest node of its ``component``."""
-    if not (batches := [batch for batch in batches if batch.num_rows]):
-        return
+def label_components(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
+    """From edges ``a``-``b``, each ``node`` with the lowest node of its ``component``.
+
+    Once more than ``chunk_edges`` edges have gathered they are labelled by themselves, so a node of
+    a larger input may get several labels.
+    """
+    chunk = []
+    for batch in (batch for batch in batches if batch.num_rows):
+        chunk.append(batch)
+        if sum(map(len, chunk)) > chunk_edges:
+            yield _label_chunk(chunk)
+            chunk = []
+    if chunk:
+        yield _label_chunk(chunk)
+
+
+def _label_chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches])
     codes, nodes = _encode(ends)
     a, b = np.split(codes, 2)
@@ -32,7 +45,7 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
 
 def spread_from_sources(memberships: pa.Table) -> pa.Table:

@@ -52,9 +52,8 @@ def repeat_order_propensity(
     features = [F.expr(f"floor(4 * log1p({name})) / 4") for name in measures]
     history = _habits_and_outcome(tables, _shift_months(cutoff, -HORIZON_MONTHS))
     propensity = fit_probability(history, features, "ordered_again", F.expr("1 / (1 + recency_days / 180)"))
-    return _habits_and_outcome(tables, cutoff).select(
-        "customerid", F.col("frequency").alias("past_orders"), "recency_days", "ordered_again", propensity.alias("propensity")
-    )
+    scored = _habits_and_outcome(tables, cutoff).withColumn("propensity", propensity)
+    return scored.selectExpr("customerid", "frequency AS past_orders", "recency_days", "ordered_again", "propensity")
 
 
 def _fit_clusters(points: DataFrame, k: int) -> KMeansModel:

@@ -4,7 +4,7 @@ No pairs of records are ever formed. Each record is keyed by every subset of its
 the two sources' counts per key gives the number of pairs that agree on that subset, and
 inclusion-exclusion turns those into exact counts of each agreement pattern over all possible pairs.
 Expectation-maximisation then needs only that small table, and the same keys lead each contact
-to the person it agrees with best. Nothing is blocked, sampled or capped.
+to the person it agrees with best. No candidate is lost to blocking or sampling.
 """
 
 from collections.abc import Mapping
@@ -65,7 +65,7 @@ class LinkageModel:
         return model
 
     def memberships(self, filled: int = len(_AGREES) - 1) -> np.ndarray:
-        """For each pattern, the probability of each class, judged by the fields in the pattern ``filled``."""
+        """For each pattern, the probability of each class, going by the fields in the pattern ``filled``."""
         factors = np.where(_AGREES[:, None, :], self.rates, 1 - self.rates)
         joint = self.shares * (factors ** (_COMPARED * _AGREES[filled])[:, None, :]).prod(axis=2)
         return joint / joint.sum(axis=1, keepdims=True)
@@ -173,7 +173,8 @@ def unlabelled_linkage_weights(spark: SparkSession, data_dir: str, out_dir: str
     probability = F.get(number_array(model.match_probabilities().ravel()), F.expr(f"filled * {len(_AGREES)} + pattern"))
     # Persons who agree equally are rivals: at most one of them is the contact.
     shared_out = probability / (1 + (F.col("persons") - 1) * probability)
-    best = agreeing.groupBy("seq").agg(F.max(F.struct(shared_out.alias("probability"), "pattern", PERSON)).alias("best"))
+    candidate = F.struct(shared_out.alias("probability"), "pattern", PERSON)
+    best = agreeing.groupBy("seq").agg(F.max(candidate).alias("best"))
     names = ", ".join(f"IF(bit_get(best.pattern, {place}) = 1, '{name}', NULL)" for place, name in enumerate(FIELDS))
     return (
         tables["crm_contacts"]

@@ -66,11 +66,12 @@ def contact_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely a contact and an ERP person are the same, from names, phones and addresses alone.
 
     Pairs in which both sides have an email provide the labels. Every fifth person is held out of
-    training, so that the scores can be judged.
+    training, so that the scores can be evaluated.
     """
     pairs = checkpoint(compared_pairs(ParquetTables(spark, data_dir)))
     pairs = pairs.withColumn("heldout", F.col(PERSON) % HOLDOUT_MODULUS == 0)
     features = [F.expr(f"coalesce(2 * int({name}) - 1, 0)") for name in COMPARISONS]
     share_agreeing = (sum(features) / len(features) + 1) / 2
-    score = fit_probability(pairs.where("same_email IS NOT NULL AND NOT heldout"), features, "same_email", share_agreeing)
+    examples = pairs.where("same_email IS NOT NULL AND NOT heldout")
+    score = fit_probability(examples, features, "same_email", untrained=share_agreeing)
     return pairs.select("seq", PERSON, "same_email", "heldout", score.alias("match_score"))

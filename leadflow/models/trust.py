@@ -2,7 +2,7 @@
 
 Nobody knows the true values, but three witnesses are enough to estimate each one's accuracy from how
 often they agree (Dawid and Skene, 1979). The witnesses are the CRM, the ERP and the stored lead. The
-stored lead only helps to judge the other two; where it merely copies one of them, that one is flattered.
+stored lead only helps to rate the other two; where it merely copies one of them, that one is flattered.
 """
 
 from datetime import date
@@ -57,7 +57,8 @@ def witness_rows(spark: SparkSession, tables: Tables, today: date) -> DataFrame:
 
 def _by_field(witnessed: DataFrame) -> DataFrame:
     """A row per email and field number, with each witness's value and age band."""
-    rows = ", ".join(f"{place}, " + ", ".join(f"{who}.{name}" for who in WITNESSES) for place, name in enumerate(LEAD_FIELDS))
+    claims = ([f"{who}.{name}" for who in WITNESSES] for name in LEAD_FIELDS)
+    rows = ", ".join(f"{place}, {', '.join(claimed)}" for place, claimed in enumerate(claims))
     values = ", ".join(f"{who}_value" for who in WITNESSES)
     ages = (f"{who}.age AS {who}_age" for who in WITNESSES)
     return witnessed.selectExpr("email", *ages, f"stack({len(LEAD_FIELDS)}, {rows}) AS (field, {values})")
@@ -126,7 +127,8 @@ def learned_survivorship(
 
     def trust_in(who: str) -> Column:
         by_field_and_age = number_array(trust[:, WITNESSES.index(who)].ravel())
-        return F.when(~is_blank(f"{who}_value"), F.get(by_field_and_age, F.expr(f"field * {len(AGE_BANDS)} + {who}_age")))
+        place = F.expr(f"field * {len(AGE_BANDS)} + {who}_age")
+        return F.when(~is_blank(f"{who}_value"), F.get(by_field_and_age, place))
 
     supplier = """CASE WHEN erp_trust > coalesce(crm_trust, 0) THEN 'erp'
                        WHEN crm_trust IS NOT NULL THEN 'crm' ELSE 'none' END"""

@@ -5,6 +5,7 @@ never expanded into pairs: it becomes a star, or stays a group that is crossed i
 """
 
 import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -35,28 +36,28 @@ def star_edges(headed: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each ``node`` that has an edge, with the lowest node of its ``component``.
 
-    Every step merges each node into its best neighbour and rewrites the edges, so the graph shrinks
-    geometrically and a chain of any length takes a logarithmic number of steps. The first step
-    prefers the lowest neighbour, which settles most small components at once. Later ones prefer a
-    pseudo-random neighbour, so that no numbering of a chain can slow them down. Once the edges left
-    are counted at ``task_edges`` or fewer, one task finishes them.
-
-    ``edges`` is read twice; checkpoint it if it is costly to compute.
+    First every task merges what its own edges connect, which settles most small components; a node
+    that ends up under several roots leaves edges between them. Then, while more than ``task_edges``
+    edges are left, each node merges into a pseudo-random neighbour. The graph shrinks geometrically
+    however it is numbered, so a chain takes a logarithmic number of steps. One task finishes the rest.
     """
+    roots, left = checkpoint_measured(
+        _label_in_tasks(edges, task_edges).groupBy("node").agg(F.expr("collect_set(component) AS roots")),
+        edges=F.expr("zeroifnull(sum(size(roots) - 1))"),
+    )
+    edges = roots.where("size(roots) > 1").selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b")
+
     merges = []
-    for step in count():
-        merges.append(checkpoint(_best_neighbours(edges, step)))
-        edges, left = checkpoint_measured(_contract(edges, merges[-1]), edges=F.count("*"))
-        if left["edges"] <= task_edges:
-            break
+    while left["edges"] > task_edges:
+        merges.append(checkpoint(_random_parents(edges, seed=len(merges))))
+        edges, left = checkpoint_measured(_between_parents(edges, merges[-1]), edges=F.count("*"))
 
-    node = edges.schema["a"].dataType
-    labels = edges.repartition(1).mapInArrow(kernels.label_components, schema(node=node, component=node))
-    for merge in reversed(merges[1:]):
-        labels = _inherit(merge, labels)
-    if len(merges) > 1:
-        labels = _name_by_lowest(checkpoint(labels))
-    return _inherit(merges[0], labels)
+    labels = _label_in_tasks(edges.repartition(1), task_edges)
+    for parents in reversed(merges):
+        labels = checkpoint(_inherit(parents, labels))
+    if merges:
+        labels = with_group_heads(labels, "component").selectExpr("node", "head AS component")
+    return _inherit(roots.selectExpr("node", "array_min(roots) AS parent"), labels)
 
 
 def label_nodes(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -69,46 +70,45 @@ def nearest_sources(headed: DataFrame, sources: DataFrame, task_edges: int = TAS
     """Each ``node`` connected to a source, with its fewest ``hops`` and the lowest ``source`` that near.
 
     Nodes are one hop apart if they share a ``group``. Components that fit a task are searched inside
-    tasks, many at a time, however long their chains; larger ones are searched hop by hop with joins.
+    tasks, many at a time, however long their chains. Larger ones advance by joins, for twice as many
+    hops each time. Visited nodes are removed, so what is left falls apart into pieces that do fit.
 
     Args:
-        headed: Rows of ``node``, ``group`` and ``head``; read several times.
+        headed: Rows of ``node``, ``group`` and ``head``; read twice.
         sources: Distinct ``node`` rows, each with a whole number ``source`` that names it.
     """
-    components = connected_components(star_edges(headed), task_edges)
-    nodes = components.join(sources, "node", "left")
-    rows, total = checkpoint_measured(lookup(headed.select("node", "group"), nodes, "node", "inner"), n=F.count("*"))
-    sizes = rows.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(source) AS sources"))
-
-    oversized = None
-    if total["n"] > task_edges:
-        rows = lookup(rows, checkpoint(sizes.where("sources > 0")), "component", "inner")
-        rows, oversized = rows.where(f"size <= {task_edges}"), rows.where(f"size > {task_edges}")
-    bundles = max(math.ceil(total["n"] / task_edges), shuffle_partitions(headed.sparkSession))
-    result = schema(node=rows.schema["node"].dataType, hops=INT, source=BIGINT)
-    reached = (
-        rows.select("node", "group", "source", F.pmod(F.xxhash64("component"), F.lit(bundles)).alias("bundle"))
-        .groupBy("bundle")
-        .applyInArrow(kernels.spread_from_sources, result)
-    )
-    frontiers = [] if oversized is None else _frontiers(oversized)
-    return union_by_name(sources.selectExpr("node", "0 AS hops", "source"), reached.where("hops > 0"), *frontiers)
-
-
-def _best_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Each ``node`` with its ``parent``: the best of itself and its neighbours."""
-
-    def rank(node: str) -> str:
-        return f"xxhash64({node}, {step})" if step else node
-
+    found, distance = [sources.withColumn("hops", F.lit(0))], 0
+    for level in count():
+        reached, oversized = _search_in_tasks(headed, sources, task_edges)
+        found.append(reached.where("hops > 0").withColumn("hops", F.col("hops") + distance))
+        if oversized is None:
+            return union_by_name(*found)
+        for _ in range(2**level):
+            oversized, sources = _hop(oversized, sources)
+            distance += 1
+            found.append(sources.withColumn("hops", F.lit(distance)))
+        headed = checkpoint(with_group_heads(oversized, "group"))
+
+
+def _label_in_tasks(edges: DataFrame, task_edges: int) -> DataFrame:
+    node = edges.schema["a"].dataType.simpleString()
+    label = partial(kernels.label_components, chunk_edges=task_edges)
+    ends = edges.select(*(F.col(end).cast(node) for end in ("a", "b")))
+    return ends.mapInArrow(label, f"node {node}, component {node}")
+
+
+def _random_parents(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``parent``: whichever of itself and its neighbours has the lowest hash."""
+    lower = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} < {rank('b')}, a, b) AS best")
+        edges.selectExpr("explode(array(a, b)) AS node", lower)
         .groupBy("node")
-        .agg(F.expr(f"min_by(best, {rank('best')}) AS parent" if step else "min(best) AS parent"))
+        .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS parent"))
     )
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """The edges that remain once every node has merged into its parent."""
     for end in ("a", "b"):
         renamed = parents.withColumnRenamed("node", end)
         edges = lookup(edges, renamed, end, "inner").withColumn(end, F.col("parent")).drop("parent")
@@ -121,23 +121,30 @@ def _inherit(parents: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "coalesce(component, parent) AS component")
 
 
-def _name_by_lowest(labels: DataFrame) -> DataFrame:
-    return with_group_heads(labels, "component").selectExpr("node", "head AS component")
-
-
-def _frontiers(rows: DataFrame) -> list[DataFrame]:
-    """The nodes at each distance from 1 on. Visited nodes leave the graph, so later hops cost less."""
-    frontier = rows.where("source IS NOT NULL").select("node", "source").distinct()
-    unvisited = rows.select("node", "group")
-    found = []
-    for hops in count(1):
-        unvisited = checkpoint(lookup(unvisited, frontier.select("node", "source"), "node"))
-        touched = unvisited.where("source IS NOT NULL").groupBy("group").agg(F.expr("min(source) AS source"))
-        unvisited = unvisited.where("source IS NULL").drop("source")
-        frontier, size = checkpoint_measured(
-            lookup(unvisited, touched, "group", "inner").groupBy("node").agg(F.expr("min(source) AS source")),
-            n=F.count("*"),
-        )
-        if not size["n"]:
-            return found
-        found.append(frontier.withColumn("hops", F.lit(hops)))
+def _search_in_tasks(headed: DataFrame, sources: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes reached in components that fit a task, and the memberships of the others, if there are any."""
+    nodes = connected_components(star_edges(headed), task_edges).join(sources, "node", "left")
+    rows, total = checkpoint_measured(lookup(headed.select("node", "group"), nodes, "node", "inner"), n=F.count("*"))
+
+    oversized = None
+    if total["n"] > task_edges:
+        sizes = rows.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(source) AS sources"))
+        sizes, largest = checkpoint_measured(sizes.where("sources > 0"), size=F.expr("zeroifnull(max(size))"))
+        sized = lookup(rows, sizes, "component", "inner")
+        rows = sized.where(f"size <= {task_edges}")
+        if largest["size"] > task_edges:
+            oversized = sized.where(f"size > {task_edges}").select("node", "group")
+
+    bundles = max(math.ceil(total["n"] / task_edges), shuffle_partitions(headed.sparkSession))
+    bundled = rows.select("node", "group", "source", F.pmod(F.xxhash64("component"), F.lit(bundles)).alias("bundle"))
+    result = schema(node=rows.schema["node"].dataType, hops=INT, source=BIGINT)
+    return bundled.groupBy("bundle").applyInArrow(kernels.spread_from_sources, result), oversized
+
+
+def _hop(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The memberships without the frontier's, and the next frontier: those who share a group with it."""
+    marked = checkpoint(lookup(memberships, frontier, "node"))
+    touched = marked.where("source IS NOT NULL").groupBy("group").agg(F.expr("min(source) AS source"))
+    rest = marked.where("source IS NULL").drop("source")
+    neighbours = lookup(rest, touched, "group", "inner").groupBy("node").agg(F.expr("min(source) AS source"))
+    return rest, checkpoint(neighbours)

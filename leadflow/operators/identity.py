@@ -15,6 +15,7 @@ from leadflow.operators.dedup import count_keys, top_per_group
 from leadflow.operators.graph import label_nodes, star_edges
 from leadflow.operators.joins import lookup
 from leadflow.operators.profile import PERSON
+from leadflow.sources.crm import response_records
 from leadflow.sources.tables import Tables
 from leadflow.workspace import checkpoint
 
@@ -90,7 +91,7 @@ def linking(held: DataFrame) -> DataFrame:
 
 
 def cluster_members(tables: Tables, held: DataFrame) -> DataFrame:
-    """Every record with its ``component``; ``held`` is read twice."""
+    """Every record with its ``component``."""
     return label_nodes(records(tables).select("node"), star_edges(linking(held)))
 
 
@@ -126,19 +127,21 @@ def master_records(tables: Tables, held: DataFrame, members: DataFrame) -> DataF
     )
 
 
+def pulled_records(responses: DataFrame) -> DataFrame:
+    """Each record of a CRM pull as a ``node``, with the columns that identify it."""
+    pulled = response_records(responses, ("Id", "Email", "Phone"))
+    return pulled.select(record("pull", "responseno", "recordno"), "id", "email", "phone")
+
+
 def update_clusters(members: DataFrame, index: DataFrame, pulled: DataFrame) -> ClusterUpdate:
-    """Attach pulled CRM records to stored identities.
+    """Attach ``pulled_records``, which are read several times, to stored identities.
 
     Each old cluster enters the search as a single node, so the graph is only as large as the pull.
     Placeholders stay placeholders, and every other identifier links however many come to hold it.
-    Records that are members already are ignored.
+    Records that are members already change nothing.
     """
-    arrivals = checkpoint(
-        pulled.select(record("pull", "responseno", "recordno"), "email", "phone", "id").join(
-            members, "node", "left_anti"
-        )
-    )
-    offered = contact_identifiers(arrivals)
+    arrivals = pulled.join(members, "node", "left_anti")
+    offered = contact_identifiers(pulled)
     anchors = checkpoint(
         offered.groupBy(*IDENTIFIER)
         .agg(F.expr("min(node) AS first_holder"))
@@ -154,8 +157,8 @@ def update_clusters(members: DataFrame, index: DataFrame, pulled: DataFrame) ->
     )
     merges = checkpoint(label_nodes(nodes, star_edges(lookup(offered, anchors, IDENTIFIER, "inner"))))
 
-    absorbed = merges.where("NOT is_new AND node != component").selectExpr("node AS component", "component AS successor")
-    moved = lookup(members, absorbed, "component", "inner").selectExpr("node", "successor AS component")
+    absorbed = merges.where("NOT is_new AND node != component").selectExpr("node AS component", "component AS heir")
+    moved = lookup(members, absorbed, "component", "inner").selectExpr("node", "heir AS component")
     return ClusterUpdate(
         merges=merges,
         members=union_by_name(moved, merges.where("is_new").drop("is_new")),

@@ -78,8 +78,9 @@ def linked_addresses(erp: Tables) -> DataFrame:
 def person_addresses(erp: Tables) -> DataFrame:
     """Every address link, followed to its address, state and country; a broken link gives nulls."""
     # The code lists are a few hundred rows at any scale; in one partition the window needs no shuffle.
-    country = "min_by(name, IF(kind = 'country', lookupid, NULL)) OVER (PARTITION BY countryregioncode)"
-    lookups = erp["erp_lookups"].coalesce(1).withColumn("country", F.expr(f"IF(countryregioncode IS NULL, NULL, {country})"))
+    is_country = "kind = 'country' AND countryregioncode IS NOT NULL"
+    country = F.expr(f"min_by(name, IF({is_country}, lookupid, NULL)) OVER (PARTITION BY countryregioncode)")
+    lookups = erp["erp_lookups"].coalesce(1).withColumn("country", country)
     states = code_list(lookups, "state").selectExpr("lookupid AS stateprovinceid", "name AS stateprovince", "country")
     links = erp["erp_address_links"].withColumnRenamed("addressid", "linked")
     return (

@@ -29,16 +29,23 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     The edit says what the left text shows: ``extra``, ``missing``, ``replaced`` or ``swapped``. Such
     texts are equal once at most one character is deleted from each, so they meet in an equi-join on
     their deletions. A key gathers only texts within two edits of each other, at any table size.
+    Only hashes go through that join; the texts are fetched and compared for the few that meet.
     """
     (a,), (b,) = left.columns, right.columns
-    place = "greatest(least(a_place, b_place), 1)"
+    # Spark sizes an exploded frame like its input; the hint keeps it from broadcasting one on that basis.
+    candidates = (
+        _deletions(left, "a")
+        .hint("merge")
+        .join(_deletions(right, "b"), "variant")
+        .selectExpr("a_hash", "b_hash", "greatest(least(a_place, b_place), 1) AS place")
+        .join(left.withColumn("a_hash", F.xxhash64(a)), "a_hash")
+        .join(right.withColumn("b_hash", F.xxhash64(b)), "b_hash")
+    )
     edit = f"""
         CASE WHEN levenshtein({a}, {b}, 1) = 1 THEN
                  CASE length({a}) - length({b}) WHEN 1 THEN 'extra' WHEN -1 THEN 'missing' ELSE 'replaced' END
-             WHEN {a} != {b} AND overlay({a} PLACING reverse(substr({a}, {place}, 2)) FROM {place}) = {b}
+             WHEN {a} != {b} AND overlay({a} PLACING reverse(substr({a}, place, 2)) FROM place) = {b}
                  THEN 'swapped' END AS edit"""
-    # Spark sizes an exploded frame like its input; the hint keeps it from broadcasting one on that basis.
-    candidates = _deletions(left, "a_place").hint("merge").join(_deletions(right, "b_place"), "variant")
     return candidates.selectExpr(a, b, edit).where("edit IS NOT NULL").distinct()
 
 
@@ -66,15 +73,16 @@ def similar_pairs(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame
     return _expand_copies(pairs, texts)
 
 
-def _deletions(texts: DataFrame, place: str) -> DataFrame:
-    """Each text with the hash of itself (place 0) and of each distinct text that lacks one character."""
+def _deletions(texts: DataFrame, side: str) -> DataFrame:
+    """For each text, the hash of itself (place 0) and of each distinct ``variant`` that lacks one character."""
     (text,) = texts.columns
-    shortened = f"IF({place} = 0, {text}, overlay({text} PLACING '' FROM {place} FOR 1))"
+    variant = f"xxhash64(IF(place = 0, {text}, overlay({text} PLACING '' FROM place FOR 1))) AS variant"
     return (
         texts.repartition(shuffle_partitions(texts.sparkSession), text)
-        .selectExpr(text, f"explode(sequence(0, length({text}))) AS {place}")
-        .where(f"{place} <= 1 OR substr({text}, {place}, 1) != substr({text}, {place} - 1, 1)")
-        .withColumn("variant", F.expr(f"xxhash64({shortened})"))
+        .withColumn(f"{side}_hash", F.xxhash64(text))
+        .withColumn("place", F.expr(f"explode(sequence(0, length({text})))"))
+        .where(f"place <= 1 OR substr({text}, place, 1) != substr({text}, place - 1, 1)")
+        .selectExpr(variant, f"{side}_hash", f"place AS {side}_place")
     )
 
 
@@ -112,8 +120,9 @@ def _candidates(distinct: DataFrame, bucket_rows: int) -> DataFrame:
     # Similar sets differ in few members, and their bitmaps in no more bits than that.
     differing_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
     tolerance = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
-    close = f"a.bucket = b.bucket AND a.text_id < b.text_id AND {differing_bits} <= ceil({tolerance}D * (a.grams + b.grams))"
-    pairs = entries.alias("a").hint("merge").join(entries.alias("b"), F.expr(close))
+    close = f"{differing_bits} <= ceil({tolerance}D * (a.grams + b.grams))"
+    condition = F.expr(f"a.bucket = b.bucket AND a.text_id < b.text_id AND {close}")
+    pairs = entries.alias("a").hint("merge").join(entries.alias("b"), condition)
     return pairs.selectExpr("a.text_id AS a", "b.text_id AS b").distinct()
 
 

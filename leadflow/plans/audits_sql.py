@@ -59,7 +59,8 @@ ERP_ORPHAN_AUDIT = " UNION ALL ".join(
 INFLATED_ORDER_COUNTS = f"""
 SELECT customerid, true_orders, count(*) AS profile_rows, count(*) FILTER (totalorders > true_orders) AS inflated_rows,
     max(totalorders) AS highest_reported
-FROM ({CUSTOMER_PROFILE}) JOIN (SELECT customerid, count(*) AS true_orders FROM erp_orders GROUP BY 1) USING (customerid)
+FROM ({CUSTOMER_PROFILE})
+JOIN (SELECT customerid, count(*) AS true_orders FROM erp_orders GROUP BY 1) USING (customerid)
 GROUP BY customerid, true_orders HAVING inflated_rows > 0"""
 
 _COLUMN_PROFILE = f"""
@@ -76,7 +77,8 @@ CONTACT_COLUMN_PROFILE = each(
 
 EMAIL_DOMAIN_QUALITY = f"""
 WITH emails AS (
-    SELECT origin, email, {key("email")} AS cleaned, string_split(cleaned, '@') AS parts, string_split(parts[2], '.') AS labels
+    SELECT origin, email, {key("email")} AS cleaned, string_split(cleaned, '@') AS parts,
+        string_split(parts[2], '.') AS labels
     FROM (SELECT 'crm' AS origin, email FROM crm_contacts UNION ALL SELECT 'erp', emailaddress FROM erp_emails))
 SELECT origin,
     if(NOT regexp_matches(cleaned, '{SPACE}') AND len(parts) = 2 AND parts[1] <> '' AND len(labels) > 1
@@ -87,8 +89,10 @@ FROM emails WHERE cleaned IS NOT NULL GROUP BY 1, 2"""
 
 STALE_LEADS = f"""
 WITH checked AS (
-    SELECT *, EXISTS (FROM crm_contacts c WHERE donotcall IS NOT TRUE AND {key("c.email")} = {key("l.email")}) AS in_crm,
-        EXISTS (FROM erp_emails JOIN erp_persons USING (businessentityid) JOIN erp_customers ON personid = businessentityid
+    SELECT *,
+        EXISTS (FROM crm_contacts c WHERE donotcall IS NOT TRUE AND {key("c.email")} = {key("l.email")}) AS in_crm,
+        EXISTS (FROM erp_emails JOIN erp_persons USING (businessentityid)
+                JOIN erp_customers ON personid = businessentityid
                 WHERE {key("emailaddress")} = {key("l.email")}) AS in_erp
     FROM leads l)
 SELECT leadid, email, source, coalesce({label("in_crm", "in_erp")}, 'Gone') AS current_source, modifieddate

@@ -66,12 +66,10 @@ def recency_frequency_scores(spark: SparkSession, data_dir: str, today: date = T
     tables = ParquetTables(spark, data_dir)
     customers = checkpoint(order_habits(tables["erp_customers"], tables["erp_orders"], today))
     merits = {"recency_score": "-bigint(recency_days)", "frequency_score": "frequency"}
+    measured = customers.selectExpr(*(f"{merit} AS {name}" for name, merit in merits.items()))
     # Only histograms are ranked, and they are small: days are bounded by the calendar, and n orders
     # allow fewer than sqrt(2n) different order counts.
-    histograms = count_keys(
-        customers.selectExpr(*(f"{merit} AS {name}" for name, merit in merits.items())).unpivot([], None, "name", "merit"),
-        ["name", "merit"],
-    )
+    histograms = count_keys(measured.unpivot([], None, "name", "merit"), ["name", "merit"])
     below = "sum(occurrences) OVER (PARTITION BY name ORDER BY merit) - occurrences"
     score = f"1 + {TOP_SCORE} * ({below}) DIV sum(occurrences) OVER (PARTITION BY name) AS score"
     steps = histograms.selectExpr("name", "merit", score).groupBy("name", "score").min("merit").collect()

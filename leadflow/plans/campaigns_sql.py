@@ -42,7 +42,8 @@ FROM ({habits("2025-01-01")})"""
 
 WIN_BACK_CALL_LIST = f"""
 SELECT territoryid,
-    (row_number() OVER (PARTITION BY territoryid ORDER BY totalorders DESC, lastorderdate DESC, customerid))::INT AS place,
+    (row_number() OVER (PARTITION BY territoryid
+                        ORDER BY totalorders DESC, lastorderdate DESC, customerid))::INT AS place,
     customerid, firstname, lastname, phonenumber, totalorders, lastorderdate
 FROM erp_customers c JOIN ({_REACH}) USING (customerid) JOIN ({CUSTOMER_ORDER_SUMMARY}) USING (customerid)
 JOIN erp_persons ON businessentityid = c.personid

@@ -23,7 +23,8 @@ WITH versions AS MATERIALIZED (
 
 CRM_INCREMENTAL_MERGE = f"""
 SELECT {each("#", CONTACT_COLUMNS)},
-    CASE WHEN count(seq) OVER (PARTITION BY id) = 0 THEN 'new' WHEN seq IS NULL THEN 'replaced' ELSE 'kept' END AS outcome
+    CASE WHEN count(seq) OVER (PARTITION BY id) = 0 THEN 'new'
+         WHEN seq IS NULL THEN 'replaced' ELSE 'kept' END AS outcome
 FROM (FROM crm_contacts UNION ALL BY NAME FROM ({CRM_RECORDS})) WHERE id <> ''
 QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY {INSTANT} DESC NULLS LAST, responseno DESC NULLS LAST, recordno DESC, seq DESC) = 1"""

@@ -2,11 +2,12 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import match_key, phone_key
 from leadflow.operators.conform import drop_opt_outs, union_by_name, with_email_key
+from leadflow.operators.dedup import count_keys
 from leadflow.operators.tallies import roll_up
 from leadflow.sinks.tables import StoredTable
 from leadflow.sources.tables import ParquetTables
@@ -16,8 +17,14 @@ from leadflow.workspace import output_folder
 HLL_PRECISION, THETA_PRECISION = 14, 16
 EMAIL_COLUMNS = {"crm_contacts": "email", "erp_emails": "emailaddress", "leads": "email"}
 PERCENTILES = (50, 90, 99)
-# With this many counters, a value's count is off by less than 0.04% of all values.
-TRACKED_VALUES = 10_000
+# With this many counters, and this many of them passed on, a count is off by under 0.05% of all values.
+TRACKED_VALUES, REPORTED_VALUES = 10_000, 5_000
+MERGE_GROUPS = 64
+
+
+def _by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
+    """Groups of input tasks, so that their sketches are merged in two steps and not all by one task."""
+    return df.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"), *keys)
 
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +50,9 @@ def approx_source_overlap(spark: SparkSession, data_dir: str, out_dir: str | Non
     tables = ParquetTables(spark, data_dir)
     sketches = union_by_name(
         *(
-            tables[name].agg(
-                F.lit(name).alias("tablename"), F.theta_sketch_agg(match_key(column), THETA_PRECISION).alias("sketch")
-            )
+            _by_merge_group(tables[name])
+            .agg(F.theta_sketch_agg(match_key(column), THETA_PRECISION).alias("sketch"))
+            .agg(F.lit(name).alias("tablename"), F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch"))
             for name, column in EMAIL_COLUMNS.items()
         )
     )
@@ -73,15 +80,17 @@ def approx_placeholder_values(spark: SparkSession, data_dir: str, min_share: flo
         tables["erp_emails"].select(match_key("emailaddress").alias("email")),
         tables["erp_phones"].select(phone_key("phonenumber").alias("phone")),
     )
-    summaries = ", ".join(
-        f"'{kind}', count({kind}), "
-        f"approx_top_k({kind}, {TRACKED_VALUES}, {TRACKED_VALUES}) FILTER (WHERE {kind} IS NOT NULL)"
-        for kind in values.columns
+    summaries = _by_merge_group(values.unpivot([], None, "kind", "value").where("value IS NOT NULL"), "kind").agg(
+        F.expr(f"approx_top_k(value, {REPORTED_VALUES}, {TRACKED_VALUES}) AS frequent"), F.expr("count(*) AS total")
     )
+    # Each group's total travels with its frequent values, as the count of the value null.
+    counts = "inline(array_append(frequent, struct(string(NULL) AS item, total AS count))) AS (value, n)"
     return (
-        values.selectExpr(f"stack({len(values.columns)}, {summaries}) AS (kind, total_values, frequent)")
-        .selectExpr("kind", "inline(frequent) AS (value, rows_estimate)", "total_values")
-        .where(F.col("rows_estimate") >= F.col("total_values") * min_share)
+        summaries.selectExpr("kind", counts)
+        .groupBy("kind", "value")
+        .agg(F.expr("sum(n) AS rows_estimate"))
+        .withColumn("total_values", F.expr("max(IF(value IS NULL, rows_estimate, NULL)) OVER (PARTITION BY kind)"))
+        .where(f"value IS NOT NULL AND rows_estimate >= total_values * {min_share}")
     )
 
 
@@ -98,10 +107,15 @@ def approx_order_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("territoryid", "datediff(day, lag(day) OVER (PARTITION BY customerid ORDER BY day)) AS gap")
         .where("gap IS NOT NULL")
     )
-    quantiles = F.percentile_approx("gap", [percentile / 100 for percentile in PERCENTILES])
+    # Gaps are whole days, so their histogram is as small as a sketch, and exact.
+    histogram = count_keys(gaps, ["territoryid", "gap"]).selectExpr(
+        "*",
+        "sum(occurrences) OVER (PARTITION BY territoryid ORDER BY gap) AS up_to_here",
+        "sum(occurrences) OVER (PARTITION BY territoryid) AS gaps",
+    )
     return (
-        gaps.groupBy("territoryid")
-        .agg(F.expr("count(*) AS gaps"), F.map_from_arrays(F.lit(list(PERCENTILES)), quantiles).alias("quantiles"))
-        .selectExpr("territoryid", "gaps", "explode(quantiles) AS (percentile, gap_days)")
-        .select("territoryid", "percentile", "gaps", "gap_days")
+        histogram.withColumn("percentile", F.explode(F.lit(list(PERCENTILES))))
+        .where("100 * up_to_here >= percentile * gaps")
+        .groupBy("territoryid", "percentile", "gaps")
+        .agg(F.expr("min(gap) AS gap_days"))
     )

@@ -10,7 +10,6 @@ from leadflow.operators.joins import lookup
 from leadflow.operators.orders import with_order_summary
 from leadflow.operators.profile import PERSON
 from leadflow.sinks.tables import StoredTable
-from leadflow.sources.crm import response_records
 from leadflow.sources.tables import ParquetTables
 from leadflow.workspace import checkpoint, concurrently, output_folder
 
@@ -18,8 +17,7 @@ from leadflow.workspace import checkpoint, concurrently, output_folder
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all CRM and ERP records that a chain of shared emails, phones or contact ids connects."""
     tables = ParquetTables(spark, data_dir)
-    held = checkpoint(identity.linking(identity.held_identifiers(tables)).select("node", "head", "holders"))
-    members = checkpoint(identity.cluster_members(tables, held))
+    members = checkpoint(identity.cluster_members(tables, identity.held_identifiers(tables)))
     sizes = members.groupBy("component").agg(F.expr("count(*) AS cluster_size"))
     return lookup(members, sizes, "component").selectExpr(
         *record_name("node"), *record_name("component", "cluster_"), "cluster_size"
@@ -44,15 +42,17 @@ def identity_cluster_update(spark: SparkSession, data_dir: str, out_dir: str | N
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
     members = StoredTable(spark, f"{folder}/cluster_members", key=("node",))
     index = StoredTable(spark, f"{folder}/identifier_index", key=IDENTIFIER)
-    if not (members.exists() and index.exists()):
-        held = checkpoint(identity.held_identifiers(tables))
-        concurrently(
-            spark,
-            lambda: members.publish(identity.cluster_members(tables, held)),
-            lambda: index.publish(identity.identifier_index(held)),
-        )
-
-    pulled = response_records(tables["crm_responses"], ("Id", "Email", "Phone"))
+
+    def resolve_once() -> None:
+        if not (members.exists() and index.exists()):
+            held = checkpoint(identity.held_identifiers(tables))
+            concurrently(
+                spark,
+                lambda: members.publish(identity.cluster_members(tables, held)),
+                lambda: index.publish(identity.identifier_index(held)),
+            )
+
+    _, pulled = concurrently(spark, resolve_once, lambda: checkpoint(identity.pulled_records(tables["crm_responses"])))
     update = identity.update_clusters(members.read(), index.read(), pulled)
     # Members go last: until they are stored, a repeated update redoes the whole pull.
     index.amend(update.identifiers)
@@ -71,7 +71,8 @@ def opt_out_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     links = identity.linking(identity.held_identifiers(tables))
     opt_outs = tables["crm_contacts"].where("donotcall").select(identity.record("crm", "seq"), F.expr("seq AS source"))
-    reached = graph.nearest_sources(checkpoint(links.selectExpr("node", "struct(kind, value) AS group", "head")), opt_outs)
+    memberships = checkpoint(links.selectExpr("node", "struct(kind, value) AS group", "head"))
+    reached = graph.nearest_sources(memberships, opt_outs)
     return reached.selectExpr(*record_name("node"), "hops", "source AS opt_out_seq")
 
 
@@ -86,7 +87,7 @@ def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         customers.withColumnRenamed("customerid", "node").unpivot("node", ["personid", "storeid"], "kind", "value"),
         residents.selectExpr("node", "'addressid' AS kind", "addressid AS value"),
     ).where("value IS NOT NULL")
-    edges = checkpoint(graph.star_edges(graph.with_group_heads(ties, ["kind", "value"])))
+    edges = graph.star_edges(graph.with_group_heads(ties, ["kind", "value"]))
 
     accounts = with_order_summary(customers, tables["erp_orders"]).selectExpr("customerid AS node", "totalorders")
     members = checkpoint(graph.label_nodes(accounts, edges))

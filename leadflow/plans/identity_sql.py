@@ -50,7 +50,8 @@ clusters AS (
         bool_or(donotcall IS TRUE) AS opted_out
     FROM records JOIN labels USING (node) GROUP BY label)
 SELECT origin AS cluster_origin, recordid AS cluster_recordid, crm_records, erp_records,
-    {each("first(value ORDER BY n DESC, value) FILTER (field = '#') AS #", ("email", "phone", "firstname", "lastname"))},
+    {each("first(value ORDER BY n DESC, value) FILTER (field = '#') AS #",
+          ("email", "phone", "firstname", "lastname"))},
     opted_out
 FROM clusters JOIN records ON node = label LEFT JOIN votes USING (label)
 GROUP BY origin, recordid, crm_records, erp_records, opted_out"""
@@ -61,7 +62,8 @@ pulled AS MATERIALIZED (SELECT (SELECT count(*) FROM records) + row_number() OVE
 all_nodes AS (SELECT node FROM records UNION ALL SELECT node FROM pulled),
 all_links AS MATERIALIZED (
     FROM links UNION ALL
-    FROM (SELECT node, {_CONTACT_TIES} AS tie FROM pulled) WHERE tie NOT IN (SELECT tie FROM held WHERE is_placeholder)),
+    FROM (SELECT node, {_CONTACT_TIES} AS tie FROM pulled)
+    WHERE tie NOT IN (SELECT tie FROM held WHERE is_placeholder)),
 {_labels("all_nodes", "all_links")}
 SELECT cluster_origin, cluster_recordid, head.origin AS new_origin, head.recordid AS new_recordid,
     count(*) OVER (PARTITION BY label) AS old_clusters, coalesce(arrivals, 0) AS new_records
@@ -85,5 +87,6 @@ links AS MATERIALIZED (
     SELECT node, unnest(['person:' || personid, 'store:' || storeid]) AS tie FROM accounts
     UNION SELECT node, 'address:' || addressid FROM accounts JOIN erp_address_links ON businessentityid = personid),
 {_labels("accounts", "links")}
-SELECT customerid, label AS group_id, count(*) OVER same AS group_size, (sum(totalorders) OVER same)::BIGINT AS group_orders
+SELECT customerid, label AS group_id, count(*) OVER same AS group_size,
+    (sum(totalorders) OVER same)::BIGINT AS group_orders
 FROM accounts JOIN labels USING (node) WINDOW same AS (PARTITION BY label)"""

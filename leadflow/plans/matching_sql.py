@@ -5,9 +5,11 @@ from leadflow.functions.text_sql import digits, filled, key, squeeze
 FALLBACK_KEY_MATCHES = f"""
 WITH found AS (
     SELECT seq, 1 AS place, 'email' AS rule, businessentityid
-    FROM erp_emails JOIN erp_persons USING (businessentityid) JOIN crm_contacts ON {key("email")} = {key("emailaddress")}
+    FROM erp_emails JOIN erp_persons USING (businessentityid)
+    JOIN crm_contacts ON {key("email")} = {key("emailaddress")}
     UNION SELECT seq, 2, 'phone', businessentityid
-    FROM erp_phones JOIN erp_persons USING (businessentityid) JOIN crm_contacts ON {digits("phone")} = {digits("phonenumber")}
+    FROM erp_phones JOIN erp_persons USING (businessentityid)
+    JOIN crm_contacts ON {digits("phone")} = {digits("phonenumber")}
     UNION SELECT seq, 3, 'name_postal', businessentityid
     FROM erp_persons p JOIN erp_address_links USING (businessentityid) JOIN erp_addresses USING (addressid)
     JOIN crm_contacts c ON {key("c.firstname")} = {key("p.firstname")} AND {key("c.lastname")} = {key("p.lastname")}

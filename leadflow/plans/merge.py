@@ -107,7 +107,8 @@ def field_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per field how often the sources agree, differ only cosmetically or contradict each other."""
-    return survivorship.conflicts(matched_rows(ParquetTables(spark, data_dir), MergeRules(drop_blank_emails=True)), LEAD_FIELDS)
+    matched = matched_rows(ParquetTables(spark, data_dir), MergeRules(drop_blank_emails=True))
+    return survivorship.conflicts(matched, LEAD_FIELDS)
 
 
 def whole_address_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def erp_rows(email: str = "emailaddress") -> str:
 def matched(contacts: str = "FROM crm_contacts", erp_email: str = "emailaddress", erp_filter: str = "true") -> str:
     """Each email with the first CRM row as ``c`` and the first ERP row as ``e``."""
     return f"""
-        SELECT coalesce(c.email, e.email) AS email, c, e, c.seq IS NOT NULL AS in_crm, e.customerid IS NOT NULL AS in_erp
+        SELECT coalesce(c.email, e.email) AS email, c, e,
+            c.seq IS NOT NULL AS in_crm, e.customerid IS NOT NULL AS in_erp
         FROM ({first_crm_rows(contacts)}) c
         FULL JOIN (SELECT * FROM ({erp_rows(erp_email)}) WHERE {erp_filter}
                    QUALIFY row_number() OVER (PARTITION BY email ORDER BY {_ERP_ORDER}) = 1) e
@@ -68,7 +69,8 @@ def _membership(erp_email: str) -> str:
     return f"""
         SELECT coalesce(c.email, e.email) AS email, {label("c.n > 0", "e.n > 0")} AS found_in,
             coalesce(c.n, 0) AS crm_rows, coalesce(e.n, 0) AS customers
-        FROM (SELECT {clean("email")} AS email, count(*) AS n FROM crm_contacts WHERE donotcall IS NOT TRUE GROUP BY 1) c
+        FROM (SELECT {clean("email")} AS email, count(*) AS n
+              FROM crm_contacts WHERE donotcall IS NOT TRUE GROUP BY 1) c
         FULL JOIN (SELECT {erp_email} AS email, count(DISTINCT customerid) AS n
                    FROM erp_persons JOIN erp_customers ON personid = businessentityid
                    LEFT JOIN erp_emails USING (businessentityid) GROUP BY 1) e
@@ -94,7 +96,7 @@ FROM ({each(_ONE_FIELD, (*FIELDS, "title"), " UNION ALL ")})"""
 _AGREEMENTS = ("both_missing", "crm_missing", "erp_missing", "identical", "cosmetic", "conflicting")
 
 FIELD_CONFLICTS = f"""
-WITH judged AS (
+WITH compared AS (
     SELECT field, CASE
         WHEN NOT {filled("crm_value")} AND NOT {filled("erp_value")} THEN 'both_missing'
         WHEN NOT {filled("crm_value")} THEN 'crm_missing'
@@ -105,7 +107,7 @@ WITH judged AS (
         ELSE 'conflicting' END AS agreement
     FROM ({FIELD_LINEAGE}) WHERE email <> '')
 SELECT field, {each("count(*) FILTER (agreement = '#') AS #", _AGREEMENTS)}
-FROM (VALUES {each("('#')", FIELDS)}) fields(field) LEFT JOIN judged USING (field) GROUP BY field"""
+FROM (VALUES {each("('#')", FIELDS)}) fields(field) LEFT JOIN compared USING (field) GROUP BY field"""
 
 WHOLE_ADDRESS_LEADS = f"""
 WITH scored AS (

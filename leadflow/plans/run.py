@@ -51,15 +51,24 @@ class LeadsRun:
 
     def execute(self) -> LoadResult:
         """Carry out every step that is still to do."""
-        (result,) = self.target.publish(self.prepare(), expected=[SOLE_BATCH])
+        if self.fail_on:
+            return self._publish(self.prepare())
+        # Findings that cannot stop the load need not be waited for.
+        leads = self._once("merged", self._merge)
+        result, _ = concurrently(
+            self.spark, lambda: self._publish(self.target.stage(leads)), lambda: self._validate(leads)
+        )
         return result
 
     def prepare(self) -> DataFrame:
         """Everything up to the staged batch, which is returned; the target table is not touched yet."""
         leads = self._once("merged", self._merge)
-        _, staged = concurrently(self.spark, lambda: self._validate(leads), lambda: self.target.stage(leads))
+        staged, _ = concurrently(self.spark, lambda: self.target.stage(leads), lambda: self._validate(leads))
         return staged
 
+    def _publish(self, staged: DataFrame) -> LoadResult:
+        return self.target.publish(staged, expected=[SOLE_BATCH])[0]
+
     def _once(self, name: str, step: Callable[[StoredTable], DataFrame]) -> DataFrame:
         table = StoredTable(self.spark, f"{self.work_dir}/{name}")
         if not table.exists():

@@ -25,7 +25,9 @@ def select_fields(
     return conform.select_fields(ParquetTables(spark, data_dir)["crm_contacts"], fields)
 
 
-def drop_metadata(spark: SparkSession, data_dir: str, members: Sequence[str] = ("attributes", "Id", "Name")) -> DataFrame:
+def drop_metadata(
+    spark: SparkSession, data_dir: str, members: Sequence[str] = ("attributes", "Id", "Name")
+) -> DataFrame:
     """Read members of the CRM's records and discard the service's own metadata among them."""
     return conform.drop_metadata(response_records(ParquetTables(spark, data_dir)["crm_responses"], members))
 

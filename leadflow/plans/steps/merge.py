@@ -45,7 +45,8 @@ def field_survivorship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provenance_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each email its two source flags and its source label."""
-    return merge_matched(matched_rows(ParquetTables(spark, data_dir), _IDS_ONLY)).select("email", CRM_FLAG, ERP_FLAG, "source")
+    merged = merge_matched(matched_rows(ParquetTables(spark, data_dir), _IDS_ONLY))
+    return merged.select("email", CRM_FLAG, ERP_FLAG, "source")
 
 
 def source_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,9 @@ SELECT batchno, email, (row_number() OVER (PARTITION BY batchno, email ORDER BY
 FROM lead_batches JOIN ({DUPLICATE_GROUPS}) USING (batchno, email) WHERE place <= 5 QUALIFY sampleno <= 2"""
 
 _LONG_VALUES = " UNION ALL ".join(
-    each(f"SELECT seq, batchno, 'too_long', '#', length(#)::INT, {n} FROM lead_batches WHERE length(#) > {n}", names, " UNION ALL ")
+    f"SELECT seq, batchno, 'too_long', '{name}', length({name})::INT, {n} FROM lead_batches WHERE length({name}) > {n}"
     for n, names in LIMITS.items()
+    for name in names
 )
 
 CONSTRAINT_VIOLATIONS = f"""
@@ -89,6 +90,7 @@ _FILLED = f"""SELECT batchno, '#' AS field, count(*) AS total_rows, count(*) FIL
 
 BATCH_QUALITY_DRIFT = f"""
 WITH counts AS ({each(_FILLED, ("email", *FIELDS), " UNION ALL ")})
-SELECT c.*, c.filled_rows / c.total_rows AS fill_rate, arg_max(p.filled_rows / p.total_rows, p.batchno) AS previous_rate,
+SELECT c.*, c.filled_rows / c.total_rows AS fill_rate,
+    arg_max(p.filled_rows / p.total_rows, p.batchno) AS previous_rate,
     sum(p.filled_rows) / sum(p.total_rows) AS baseline_rate
 FROM counts c LEFT JOIN counts p ON p.field = c.field AND p.batchno < c.batchno GROUP BY ALL"""

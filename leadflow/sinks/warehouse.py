@@ -56,7 +56,9 @@ class LoadResult:
     def of(cls, check: BatchCheck, inserted: int, updated: int, total: int, labels: dict[str, int]) -> "LoadResult":
         """Build the result and log it."""
         processed = check.keyed if check.status == SUCCESS else 0
-        result = cls(check.batchno, check.status, check.reason, processed, check.skipped, inserted, updated, total, labels)
+        result = cls(
+            check.batchno, check.status, check.reason, processed, check.skipped, inserted, updated, total, labels
+        )
         log.log(logging.INFO if check.status == SUCCESS else logging.WARNING, "%s", result)
         return result
 

@@ -17,7 +17,9 @@ from leadflow.workspace import output_folder
 QUALITY_WINDOW_DAYS = 7
 
 
-def stream_crm_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_crm_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Store each version of each contact once, however often the CRM sends it.
 
     A version is an id with a modification time. Should an earlier response arrive late, its copy is

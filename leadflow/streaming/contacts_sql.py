@@ -14,5 +14,6 @@ STREAM_CONTACT_QUALITY = f"""
 SELECT day - back::INT AS window_start, count(*) AS contacts, count(*) FILTER (NOT {filled("email")}) AS no_email,
     count(*) FILTER (NOT {filled("phone")}) AS no_phone, count(*) FILTER ({key("email")} <> email) AS unclean_email,
     count(*) FILTER (donotcall) AS opted_out
-FROM (SELECT *, unnest(range(if(day IS NULL, 1, 7))) AS back FROM (SELECT *, ({INSTANT})::DATE AS day FROM crm_contacts))
+FROM (SELECT *, unnest(range(if(day IS NULL, 1, 7))) AS back
+      FROM (SELECT *, ({INSTANT})::DATE AS day FROM crm_contacts))
 GROUP BY 1"""

@@ -32,7 +32,9 @@ def stream_unified_leads(
     return maintain(select_fields(leads, LEAD_COLUMNS), ("email",), f"{folder}/live_leads", pace)
 
 
-def stream_lead_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_lead_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Upsert a feed of lead records so that a late record never overwrites a newer one.
 
     The running number of records skipped for a blank email is kept in the table ``skipped_records``.

@@ -27,7 +27,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def follow(stream: DataFrame, on_batch: Callable[[DataFrame, int], object], progress_dir: str, pace: Pace) -> StreamingQuery:
+def follow(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], object], progress_dir: str, pace: Pace
+) -> StreamingQuery:
     """Start handing the stream's new and changed rows to ``on_batch``.
 
     Offsets and state live in ``progress_dir``. After a stop the last batch may be handed over again,
@@ -49,7 +51,9 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def start_table(aggregate: DataFrame, key: tuple[str, ...], path: str, pace: Pace) -> tuple[StoredTable, StreamingQuery]:
+def start_table(
+    aggregate: DataFrame, key: tuple[str, ...], path: str, pace: Pace
+) -> tuple[StoredTable, StreamingQuery]:
     """Start keeping a streaming aggregate in a stored table; each batch writes only the keys it changed."""
     table = StoredTable(aggregate.sparkSession, path, aggregate.schema, key=key)
     return table, follow(aggregate, lambda changed, _: table.amend(changed), f"{path}_progress", pace)

@@ -7,8 +7,8 @@ from datetime import datetime
 from leadflow.schemas import CONTACT_COLUMNS, FLAG, TABLES, TIME
 from leadflow.sources.crm import CONTACT_FIELDS
 
-BLANKS = [None, "", " ", "\t", "　\xa0"]
-WORDS = ["Ann", "ann", " Ann ", "An n", "Bo", "Bö", "Bö", "Жан", "\U0001f600", "￮", 'a"b,\nc']
+BLANKS = [None, "", " ", "\t", "\u3000\xa0"]
+WORDS = ["Ann", "ann", " Ann ", "An n", "Bo", "Bö", "Bo\u0308", "Жан", "\U0001f600", "\uffee", 'a"b,\nc']
 PHONES = ["555-0100-1", "(555) 01001", "555.0100.2", "12345", "n/a", *(f"555-0200-{n}" for n in range(40))]
 CRM_TIMES = [
     "2024-06-01T12:00:00.000+0000",

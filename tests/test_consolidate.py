@@ -88,9 +88,9 @@ def test_the_mapping_is_configuration_and_skips_absent_fields(spark):
 def test_leading_profiles_merge_like_all_profiles_however_partitioned(spark, data_with, exact_order_count):
     tables = ParquetTables(spark, data_with(**awkward_tables(seed=4)))
     options = {"with_orders": True, "exact_order_count": exact_order_count}
-    rules = MergeRules(fields=None)
-    from_all = unify(spark, tables["crm_contacts"].repartition(5), customer_profiles(tables, **options).repartition(7), rules)
-    from_leading = unify(spark, tables["crm_contacts"], leading_profiles(tables, **options), rules)
+    contacts, rules = tables["crm_contacts"], MergeRules(fields=None)
+    from_all = unify(spark, contacts.repartition(5), customer_profiles(tables, **options).repartition(7), rules)
+    from_leading = unify(spark, contacts, leading_profiles(tables, **options), rules)
 
     assert bag(from_all.toArrow()) == bag(from_leading.toArrow())
 

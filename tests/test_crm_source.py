@@ -11,7 +11,8 @@ from leadflow.sources.tables import ParquetTables
 from tests.support import bag, executed_plan, frame, keyed, numbered
 
 # The responses here are made up, and some are damaged on purpose.
-WHOLE = json.dumps({"records": [{"Id": "a", "Email": "a@x.test"}, {"Id": "b", "DoNotCall": True}, {"EmailAddress": "c"}]})
+RECORDS = [{"Id": "a", "Email": "a@x.test"}, {"Id": "b", "DoNotCall": True}, {"EmailAddress": "c"}]
+WHOLE = json.dumps({"records": RECORDS})
 RESPONSES = numbered(
     {"body": WHOLE}, {"body": WHOLE, "statuscode": 500}, {"body": WHOLE[:-1]}, column="responseno", statuscode=200
 )
@@ -20,8 +21,9 @@ RESPONSES = numbered(
 def test_a_body_cut_off_anywhere_is_unreadable(spark):
     bodies = [WHOLE[:length] for length in range(len(WHOLE))] + [WHOLE + tail for tail in ("}", "]", " x", WHOLE)]
     responses = frame(spark, "crm_responses", *({"body": body, "statuscode": 200} for body in [*bodies, f" {WHOLE}\n"]))
+    outcomes = keyed(parse_responses(responses), "body", "outcome")
 
-    assert keyed(parse_responses(responses), "body", "outcome") == dict.fromkeys(bodies, "unreadable") | {f" {WHOLE}\n": "ok"}
+    assert outcomes == dict.fromkeys(bodies, "unreadable") | {f" {WHOLE}\n": "ok"}
 
 
 def test_opt_outs_are_dropped_even_if_the_caller_does_not_ask_for_the_field(spark, data_with, caplog):
@@ -53,7 +55,8 @@ def test_merging_a_pull_again_changes_no_contact(spark, data_with, tmp_path):
 def test_responses_are_read_from_numbered_files(spark, tmp_path):
     (tmp_path / "2024-page-10.json").write_text(json.dumps({"records": [{"Id": "ö"}]}, indent=2, ensure_ascii=False))
     (tmp_path / "2024-page-9.json").write_text('{"records": [{"Id": "first"}]}')
-    assert keyed(response_records(read_response_files(spark, str(tmp_path))), "responseno", "id") == {9: "first", 10: "ö"}
+    records = response_records(read_response_files(spark, str(tmp_path)))
+    assert keyed(records, "responseno", "id") == {9: "first", 10: "ö"}
 
     (tmp_path / "unnumbered.json").write_text("{}")
     with pytest.raises(Exception, match="No response number"):

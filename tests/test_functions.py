@@ -26,7 +26,7 @@ def test_white_space_is_unicode_white_space(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(text.WHITESPACE + "aZ@.Éßİж​﻿\U0001f600"), min_size=20))
+@given(st.lists(st.text(text.WHITESPACE + "aZ@.Éßİж\u200b\ufeff\U0001f600"), min_size=20))
 def test_cleaning_agrees_with_python(spark, values):
     assert_maps(spark, text.clean, {value: value.lower().strip() for value in values})
     assert_maps(spark, text.is_blank, {None: True} | {value: not value.strip() for value in values})
@@ -45,7 +45,8 @@ def test_street_keys_ignore_type_and_unit(spark):
 def test_only_well_formed_emails_have_a_domain(spark):
     malformed = ["@x.test", "a@x", "a@x.", "a@.test", "a@x..test", "a@b@x.test", "a b@x.test", "a@x.test\n"]
     very_long = "b." * 20_000 + "test"
-    assert_maps(spark, text.email_domain, {"a.b@x.y.test": "x.y.test", f"a@{very_long}": very_long} | dict.fromkeys(malformed))
+    well_formed = {"a.b@x.y.test": "x.y.test", f"a@{very_long}": very_long}
+    assert_maps(spark, text.email_domain, well_formed | dict.fromkeys(malformed))
 
 
 def test_only_the_word_true_is_true(spark):
@@ -55,13 +56,13 @@ def test_only_the_word_true_is_true(spark):
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
 def test_times_do_not_depend_on_the_session_zone(session_with, zone):
     spark = session_with({"spark.sql.session.timeZone": zone})
-    unreadable = ["2024-02-30T00:00:00.000+0000", "2024-06-01T24:00:00.000+0000", "2024-06-01T12:00:00.000+0099", "", None]
+    unreadable = ["2024-02-30T00:00:00.000+0000", "2024-06-01T24:00:00.000+0000", "2024-06-01T12:00:00.000+0099"]
     instants = {
         "2024-03-10T02:30:00.250+0000": datetime(2024, 3, 10, 2, 30, 0, 250_000),
         "2024-01-01T03:00:00.000+0530": datetime(2023, 12, 31, 21, 30),
         "2024-01-01T03:00:00.000-0045": datetime(2024, 1, 1, 3, 45),
     }
 
-    assert_maps(spark, times.crm_instant, instants | dict.fromkeys(unreadable))
+    assert_maps(spark, times.crm_instant, instants | dict.fromkeys([*unreadable, "", None]))
     rendered = {"2024-03-10T02:30:00.999+0000": "2024-03-10 02:30:00", None: None}
     assert_maps(spark, lambda name: times.time_text(times.crm_instant(name)), rendered)

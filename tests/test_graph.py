@@ -54,7 +54,7 @@ def test_components_are_named_after_their_lowest_node(spark, task_edges):
     assert keyed(labelled, "node", "component") == expected
 
 
-@pytest.mark.parametrize("task_edges", [graph.TASK_EDGES, 450])
+@pytest.mark.parametrize("task_edges", [graph.TASK_EDGES, 370])
 def test_nearest_sources(spark, task_edges):
     memberships = tangle(seed=2, chain_length=200)
     sources = [*range(-300, 300, 17), 1010, 1020, 5000]

@@ -29,7 +29,8 @@ LEFT JOIN erp_emails USING (businessentityid) GROUP BY ALL"""
 
 OUTCOMES = f"""
 SELECT customerid, frequency AS past_orders, recency_days,
-    EXISTS (FROM erp_orders o WHERE o.customerid = h.customerid AND orderdate >= '2024-07-01' AND year(orderdate) = 2024)
+    EXISTS (FROM erp_orders o WHERE o.customerid = h.customerid
+            AND orderdate >= '2024-07-01' AND year(orderdate) = 2024)
 FROM ({habits("2024-07-01")}) h"""
 
 KNOWN_COUNTRIES = f"""
@@ -64,8 +65,9 @@ def test_match_model_scores_every_pair(spark, data):
 def test_match_model_beats_comparing_first_names(spark, medium_data):
     pairs = contact_match_model(spark, medium_data).toPandas().merge(run_sql(medium_data, LABELLED_PAIRS).to_pandas())
     unseen = pairs[pairs.heldout & pairs.same_email.notna()]
+    labels = unseen.same_email
 
-    assert area_under_curve(unseen.match_score, unseen.same_email) >= area_under_curve(unseen.same_name, unseen.same_email)
+    assert area_under_curve(unseen.match_score, labels) >= area_under_curve(unseen.same_name, labels)
 
 
 def test_propensity_covers_every_earlier_customer(spark, data):
@@ -152,12 +154,13 @@ def test_agreement_patterns_are_counted_exactly(spark, data_with):
     def some(values):
         return rng.choice([None, *values])
 
-    emails, phones = [f"{n}@x.test" for n in range(6)], [f"555000{n}" for n in range(6)]
-    contacts = numbered(
-        *({"email": some(emails), "phone": some(phones), "firstname": some(["al", "ann", "bo"]), "lastname": some("ab")} for _ in range(30))
-    )
-    persons = numbered(*({"firstname": some(["al", "ann", "bo"]), "lastname": some("ab")} for _ in range(20)), column="businessentityid")
-    held = [{"email": rng.sample(emails, rng.randint(0, 2)), "phone": rng.sample(phones, rng.randint(0, 2))} for _ in persons]
+    def names():
+        return {"firstname": some(["al", "ann", "bo"]), "lastname": some("ab")}
+
+    pools = {"email": [f"{n}@x.test" for n in range(6)], "phone": [f"555000{n}" for n in range(6)]}
+    contacts = numbered(*(names() | {kind: some(pool) for kind, pool in pools.items()} for _ in range(30)))
+    persons = numbered(*(names() for _ in range(20)), column="businessentityid")
+    held = [{kind: rng.sample(pool, rng.randint(0, 2)) for kind, pool in pools.items()} for _ in persons]
     data = data_with(
         crm_contacts=contacts,
         erp_persons=persons,
@@ -176,18 +179,21 @@ def test_agreement_patterns_are_counted_exactly(spark, data_with):
 
 
 def test_linkage_finds_the_email_matches_without_seeing_emails(spark, medium_data, data_with, tmp_path):
-    blind = data_with(**rows_of(medium_data, "crm_contacts", "erp_persons", "erp_phones", "erp_address_links", "erp_addresses"))
+    all_but_emails = ("crm_contacts", "erp_persons", "erp_phones", "erp_address_links", "erp_addresses")
+    blind = data_with(**rows_of(medium_data, *all_but_emails))
     sole_owners = f"""SELECT seq, min(businessentityid) AS owner
-        FROM erp_emails JOIN erp_persons USING (businessentityid) JOIN crm_contacts ON {key("email")} = {key("emailaddress")}
+        FROM erp_emails JOIN erp_persons USING (businessentityid)
+        JOIN crm_contacts ON {key("email")} = {key("emailaddress")}
         GROUP BY seq HAVING count(DISTINCT businessentityid) = 1"""
     links = linkage.unlabelled_linkage_weights(spark, blind, str(tmp_path)).toPandas()
-    judged = links.merge(run_sql(medium_data, sole_owners).to_pandas())
-    right = judged.linked & (judged.businessentityid == judged.owner)
+    known = links.merge(run_sql(medium_data, sole_owners).to_pandas())
+    right = known.linked & (known.businessentityid == known.owner)
 
     assert links.seq.is_unique and links.match_probability.between(0, 1).all()
-    assert right.sum() / judged.linked.sum() > 0.97
+    assert right.sum() / known.linked.sum() > 0.97
     assert right.mean() > 0.9
-    weights = keyed(StoredTable(spark, tmp_path / "linkage_weights").read(), "field", "agreement_weight", "disagreement_weight")
+    stored = StoredTable(spark, tmp_path / "linkage_weights").read()
+    weights = keyed(stored, "field", "agreement_weight", "disagreement_weight")
     assert all(weights[field][0] > 0 > weights[field][1] for field in ("phone", "address", "firstname", "lastname"))
 
 
@@ -197,7 +203,8 @@ def test_trust_follows_the_accuracy_that_the_data_was_made_with(spark, data_with
     def city(person, accuracy):
         return f"town {person}" if rng.random() < accuracy else f"wrong {rng.random()}"
 
-    people = [{"email": f"{n}@x.test", "businessentityid": n, "modifieddate": datetime(2024, 12, 1)} for n in range(4000)]
+    lately = datetime(2024, 12, 1)
+    people = [{"email": f"{n}@x.test", "businessentityid": n, "modifieddate": lately} for n in range(4000)]
     ages = [("2024-12-01T00:00:00.000+0000", 0.95), ("2020-01-01T00:00:00.000+0000", 0.4)]
     data = data_with(
         crm_contacts=[
@@ -212,7 +219,8 @@ def test_trust_follows_the_accuracy_that_the_data_was_made_with(spark, data_with
         leads=[{**p, "leadid": n, "city": city(n, 0.7)} for n, p in enumerate(people)],
     )
     suppliers = keyed(learned_survivorship(spark, data, str(tmp_path)).where("field = 'city'"), "email", "supplier")
-    trust = {row[1:3]: row.trust for row in StoredTable(spark, tmp_path / "source_trust").read().where("field = 'city'").collect()}
+    stored = StoredTable(spark, tmp_path / "source_trust").read()
+    trust = {(row.source, row.age): row.trust for row in stored.where("field = 'city'").collect()}
 
     assert suppliers == {p["email"]: ("crm", "erp")[n % 2] for n, p in enumerate(people)}
     learnt = [trust["crm", "under 6 months"], trust["crm", "older"], trust["erp", "under 6 months"]]

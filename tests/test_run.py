@@ -47,7 +47,8 @@ def test_the_command_line_runs_the_job_with_stricter_rules(spark, data, tmp_path
     assert main(["run", "--data", data, "--out", str(tmp_path), *options], spark) == 0
 
     assert json.loads(capsys.readouterr().out)["records_affected"] == 1
-    created = keyed(Warehouse(spark, str(tmp_path)).read().selectExpr("email", "string(createddate) AS at"), "email", "at")
+    leads = Warehouse(spark, str(tmp_path)).read()
+    created = keyed(leads.selectExpr("email", "string(createddate) AS at"), "email", "at")
     assert created == {"old@x.test": None, "ann@x.test": "2030-01-01 00:00:00"}
 
 

@@ -57,8 +57,9 @@ def test_running_values_split_a_hot_key_and_equal_the_plain_window(skewed):
 def test_jobs_give_the_same_rows_when_their_keys_are_split(spark, data_with):
     tables = ParquetTables(spark, data_with(**awkward_tables(seed=8)))
     contacts, fields = tables["crm_contacts"], ["email", "donotcall"]
+    split_changes = history.field_changes(contacts, fields, crowded_rows=1)
 
-    assert bag(history.field_changes(contacts, fields, 1).toArrow()) == bag(history.field_changes(contacts, fields).toArrow())
+    assert bag(split_changes.toArrow()) == bag(history.field_changes(contacts, fields).toArrow())
     assert bag(orders_with_consent(tables, 1).toArrow()) == bag(orders_with_consent(tables).toArrow())
 
 

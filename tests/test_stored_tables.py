@@ -76,7 +76,8 @@ def test_an_export_replaces_the_earlier_one_and_spells_out_nulls(spark, tmp_path
 
 
 def test_scratch_folders_are_new_and_inside_the_shared_folder(session_with, tmp_path):
-    spark = session_with({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    spark = session_with({**changeable, "spark.checkpoint.dir": str(tmp_path)})
 
     assert output_folder(spark).startswith(f"{tmp_path}/")
     assert output_folder(spark) != output_folder(spark)

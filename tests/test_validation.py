@@ -53,7 +53,8 @@ def test_only_binding_checks_raise(spark):
 
 def test_repeated_emails_and_samples_are_stored_with_the_report(spark, data_with, tmp_path):
     validation_report(spark, data_with(lead_batches=REPEATS), str(tmp_path))
-    repeated, samples = (StoredTable(spark, tmp_path / "validation" / name).read() for name in ("repeated_emails", "samples"))
+    repeated = StoredTable(spark, tmp_path / "validation" / "repeated_emails").read()
+    samples = StoredTable(spark, tmp_path / "validation" / "samples").read()
 
     assert keyed(repeated, "email", "occurrences") == {"b": 3, None: 2}
     assert keyed(samples, "seq", "email") == {1: "b", 3: "b"}

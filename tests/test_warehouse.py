@@ -10,7 +10,7 @@ from leadflow.plans.load import load_with_quarantine, merge_case_variant_leads
 from leadflow.plans.load_sql import table_after
 from leadflow.rules import LEADS_TABLE
 from leadflow.sinks import warehouse as folder_warehouse
-from leadflow.sinks.jdbc import DatabaseWarehouse, MySql, StagingError
+from leadflow.sinks.jdbc import STAGING_ATTEMPTS, DatabaseWarehouse, MySql, StagingError
 from leadflow.sinks.tables import StoredTable
 from leadflow.sinks.warehouse import Warehouse
 from leadflow.sources.jdbc import Database
@@ -106,15 +106,17 @@ def test_a_database_error_rolls_the_whole_batch_back(spark, database):
 
 
 def test_rows_staged_twice_by_a_retried_task_never_reach_the_table(spark, database, monkeypatch):
-    append = Database.append
-    monkeypatch.setattr(Database, "append", lambda self, df, table: append(self, df.union(df), table))
+    append, doubled = Database.append, iter([True] * STAGING_ATTEMPTS + [True, False])
+
+    def unreliable_append(self, df, table):
+        append(self, df.union(df) if next(doubled) else df, table)
+
+    monkeypatch.setattr(Database, "append", unreliable_append)
     warehouse = DatabaseWarehouse(spark, database)
     with pytest.raises(StagingError):
         warehouse.load(batch(spark, {"email": "a"}))
-    assert warehouse.read().isEmpty()
 
-    copies = iter([2, 1])
-    monkeypatch.setattr(Database, "append", lambda self, df, table: [append(self, df, table) for _ in range(next(copies))])
+    assert warehouse.read().isEmpty()
     assert [result.total_leads for result in warehouse.load(batch(spark, {"email": "a"}))] == [1]
 
 
