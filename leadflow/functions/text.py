@@ -43,19 +43,24 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def non_blank(text: ColumnOrName) -> Column:
-    """The value unchanged if it holds more than white space, else null."""
-    return F.when(strip(text) != "", as_column(text))
+def is_filled(text: ColumnOrName) -> Column:
+    """Whether the value holds more than white space; null for null. Mostly it reads one character."""
+    return F.ltrim(text, F.lit(WHITESPACE)) != ""
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the value is null, empty or only white space; never null."""
-    return F.isnull(non_empty(strip(text)))
+    return ~is_filled(text).eqNullSafe(True)
+
+
+def non_blank(text: ColumnOrName) -> Column:
+    """The value unchanged if it holds more than white space, else null."""
+    return F.when(is_filled(text), as_column(text))
 
 
 def match_key(text: ColumnOrName) -> Column:
-    """The cleaned value, or null if nothing is left, so that blanks match nothing."""
-    return non_empty(clean(text))
+    """The cleaned value, or null for a blank one, so that blanks match nothing."""
+    return F.when(is_filled(text), clean(text))
 
 
 def phone_key(phone: ColumnOrName) -> Column:

@@ -19,9 +19,10 @@ def crm_instant(name: str = "lastmodifieddate") -> Column:
     """
     text = quoted(name)
     local_time = f"try_cast(left({text}, 23) AS timestamp_ntz)"
-    hhmm = f"CAST(right({text}, 5) AS int)"
+    hhmm = f"CAST(substr({text}, 24) AS int)"
     offset = f"make_dt_interval(0, CAST({hhmm} / 100 AS int), {hhmm} % 100)"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_CRM_TIME}' THEN {local_time} - {offset} END")
+    instant = f"IF(endswith({text}, '0000'), {local_time}, {local_time} - {offset})"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_CRM_TIME}' THEN {instant} END")
 
 
 def time_text(time: ColumnOrName) -> Column:

@@ -1,24 +1,22 @@
 """Record linkage without labels (Fellegi and Sunter, 1969), with Winkler's class for households.
 
-No pairs of records are ever formed. Each record is keyed by every subset of its fields; multiplying
-the two sources' counts per key gives the number of pairs that agree on that subset, and
-inclusion-exclusion turns those into exact counts of each agreement pattern over all possible pairs.
-Expectation-maximisation then needs only that small table, and the same keys lead each contact
-to the person it agrees with best. No candidate is lost to blocking or sampling.
+The model is fitted to exact counts of every agreement pattern over all possible pairs of a contact and
+a person, yet few pairs are formed. An email, phone or address that is not a placeholder has only a few
+holders, so those pairs are listed. Names can be shared by any number of people, so they are only counted
+per name. Inclusion-exclusion combines the two, and expectation-maximisation runs on that small table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import number_array
 from leadflow.functions.text import match_key, phone_key, street_key
 from leadflow.operators.conform import union_by_name
-from leadflow.operators.dedup import count_keys
-from leadflow.operators.identity import MAX_HOLDERS
+from leadflow.operators.identity import IDENTIFIER, MAX_HOLDERS, with_holders
 from leadflow.operators.joins import lookup
 from leadflow.operators.profile import PERSON, linked_addresses
 from leadflow.schemas import REAL, TEXT, schema
@@ -27,7 +25,8 @@ from leadflow.sources.frames import from_records
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import checkpoint, concurrently, output_folder
 
-FIELDS = ("email", "phone", "address", "initial", "firstname", "lastname")
+CONTACT_POINTS, NAMES = ("email", "phone", "address"), ("initial", "firstname", "lastname")
+FIELDS = (*CONTACT_POINTS, *NAMES)
 # Where the search starts: how often each field agrees for one person, one household and strangers.
 START_RATES = (
     (0.7, 0.7, 0.7, 0.9, 0.9, 0.9),
@@ -37,11 +36,12 @@ START_RATES = (
 LINK_PROBABILITY = 0.5
 WEIGHTS = schema(field=TEXT, match_rate=REAL, chance_rate=REAL, agreement_weight=REAL, disagreement_weight=REAL)
 
-# Pattern p agrees on field f if bit f of p is set.
+# A pattern is a set of fields, written as the sum of their bits.
+_BIT = {name: 1 << place for place, name in enumerate(FIELDS)}
 _AGREES = (np.arange(2 ** len(FIELDS))[:, None] >> np.arange(len(FIELDS))) & 1
-_INITIAL, _FIRSTNAME = FIELDS.index("initial"), FIELDS.index("firstname")
 # First names are compared only where the initials agree, so that one difference is not counted twice.
-_COMPARED = np.where(np.arange(len(FIELDS)) == _FIRSTNAME, _AGREES[:, [_INITIAL]], 1)
+_COMPARED = np.where(np.array(FIELDS) == "firstname", _AGREES[:, [FIELDS.index("initial")]], 1)
+_NAME_SETS = (("initial",), ("initial", "firstname"), ("lastname",), ("initial", "lastname"), NAMES)
 _EM_STEPS = 500
 
 
@@ -87,70 +87,78 @@ class LinkageModel:
         ]
 
 
-def exact_pattern_counts(agreeing_at_least: Mapping[int, int]) -> list[int]:
-    """From the pairs that agree on at least each subset of the fields, those that agree on exactly it."""
-    with_implied_initial = (pattern | (pattern >> _FIRSTNAME & 1) << _INITIAL for pattern in range(len(_AGREES)))
-    counts = [agreeing_at_least.get(pattern, 0) for pattern in with_implied_initial]
-    for bit in (1 << place for place in range(len(FIELDS))):
-        for pattern in (pattern for pattern in range(len(counts)) if not pattern & bit):
-            counts[pattern] -= counts[pattern | bit]
+def exact_pattern_counts(all_pairs: int, agreeing: Mapping[int, int]) -> list[int]:
+    """The pairs that agree on exactly each pattern, from the sums of ``agreements`` per pattern."""
+    counts = [agreeing.get(pattern, 0) for pattern in range(len(_AGREES))]
+    counts[0] = all_pairs
+    for pattern in sorted([0, *map(_pattern, _NAME_SETS)], reverse=True):
+        counts[pattern] -= sum(n for wider, n in enumerate(counts) if wider != pattern and wider & pattern == pattern)
     return counts
 
 
-def _subset_keys(records: DataFrame, owner: str, optional: tuple[str, ...] = ()) -> DataFrame:
-    """Each record under every non-empty ``pattern`` of its fields, with a hash of those values as ``key``.
-
-    Names and the ``optional`` fields are tried both with and without their value.
-    """
-    present = " + ".join(f"IF({name} IS NULL, 0, {1 << place})" for place, name in enumerate(FIELDS))
-    records = records.withColumn("initial", F.substring("firstname", 1, 1)).withColumn("filled", F.expr(present))
-    for name in (*optional, "initial", "firstname", "lastname"):
-        usable = "initial IS NOT NULL" if name == "firstname" else f"{name} IS NOT NULL"
-        records = records.withColumn(name, F.expr(f"explode(IF({usable}, array({name}, NULL), array(NULL)))"))
-    keyed = records.selectExpr(owner, "filled", f"{present} AS pattern", f"xxhash64({', '.join(FIELDS)}) AS key")
-    return keyed.where("pattern > 0")
+def _pattern(fields: Sequence[str]) -> int:
+    return sum(_BIT[name] for name in fields)
 
 
-def _contact_keys(contacts: DataFrame) -> DataFrame:
-    fields = contacts.select(
-        "seq",
-        phone_key("phone").alias("phone"),
-        street_key("mailingstreet").alias("address"),
-        *(match_key(name).alias(name) for name in ("email", "firstname", "lastname")),
-    )
-    return _subset_keys(fields, "seq", optional=("email", "phone", "address"))
+def _names() -> list[Column]:
+    first, last = match_key("firstname"), match_key("lastname")
+    return [value.alias(name) for name, value in zip(NAMES, (F.substring(first, 1, 1), first, last))]
 
 
-def _person_keys(erp: Tables) -> DataFrame:
+def _contact_point_pairs(contacts: DataFrame, persons: DataFrame, erp: Tables) -> DataFrame:
+    """The pairs that share an email, phone or address, each with its exact ``pattern``."""
     lists = {
         "email": (erp["erp_emails"], match_key("emailaddress")),
         "phone": (erp["erp_phones"], phone_key("phonenumber")),
         "address": (linked_addresses(erp), street_key("addressline1")),
     }
     values = union_by_name(
-        *(rows.select(PERSON, F.lit(name).alias("field"), key.alias("value")) for name, (rows, key) in lists.items())
+        *(rows.select(PERSON, F.lit(kind), key).toDF("node", *IDENTIFIER) for kind, (rows, key) in lists.items())
+    )
+    held = with_holders(values.where("value IS NOT NULL").distinct()).where(f"holders <= {MAX_HOLDERS}")
+    offered = contacts.unpivot(["seq", "filled", *NAMES], list(CONTACT_POINTS), *IDENTIFIER).where("value IS NOT NULL")
+    hits = lookup(offered, held.selectExpr(*IDENTIFIER, f"node AS {PERSON}"), IDENTIFIER, "inner")
+
+    tests = {kind: f"kind = '{kind}'" for kind in CONTACT_POINTS} | {name: f"{name} = own.{name}" for name in NAMES}
+    bits = " + ".join(f"IF({test}, {_BIT[name]}, 0)" for name, test in tests.items())
+    return (
+        hits.join(persons.selectExpr(PERSON, f"struct({', '.join(NAMES)}) AS own"), PERSON)
+        .groupBy("seq", "filled", PERSON)
+        .agg(F.expr(f"bit_or({bits}) AS pattern"))
     )
-    values = values.where("value IS NOT NULL").distinct()
-    # Placeholders and switchboards are nobody's value, so sharing one is not agreement.
-    placeholders = count_keys(values, ["field", "value"]).where(f"occurrences > {MAX_HOLDERS}")
-    values = checkpoint(lookup(values, placeholders, ["field", "value"], "left_anti"))
 
-    persons = erp["erp_persons"].select(PERSON, *(match_key(name).alias(name) for name in ("firstname", "lastname")))
-    for name in lists:
-        held = values.where(F.col("field") == name).selectExpr(PERSON, f"value AS {name}")
-        each_value_or_none = union_by_name(held, erp["erp_persons"].select(PERSON))
-        persons = persons.join(each_value_or_none, PERSON)
-    return _subset_keys(persons, PERSON)
+
+def _name_keys(records: DataFrame, *kept: str) -> DataFrame:
+    """Each record under each ``pattern`` of names that it has, with those names as ``key``."""
+    keys = ", ".join(f"{_pattern(names)}, array({', '.join(names)})" for names in _NAME_SETS)
+    keyed = records.selectExpr(*kept, f"stack({len(_NAME_SETS)}, {keys}) AS (pattern, key)")
+    return keyed.where("size(array_compact(key)) = size(key)")
 
 
 def agreements(tables: Tables) -> DataFrame:
-    """Per contact and ``pattern``: how many ``persons`` agree on at least those fields, and the lowest."""
-    holders = (
-        _person_keys(tables)
-        .groupBy("pattern", "key")
-        .agg(F.expr("count(*) AS persons"), F.expr(f"min({PERSON}) AS {PERSON}"))
+    """Per contact and ``pattern``: how many ``persons`` agree, and the lowest of them.
+
+    A pattern of names alone counts those who agree on at least these; any other, on exactly these fields.
+    """
+    contacts = tables["crm_contacts"].select(
+        "seq",
+        match_key("email").alias("email"),
+        phone_key("phone").alias("phone"),
+        street_key("mailingstreet").alias("address"),
+        *_names(),
+    )
+    filled = " + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in _BIT.items())
+    contacts = checkpoint(contacts.withColumn("filled", F.expr(filled)))
+    persons = tables["erp_persons"].select(PERSON, *_names())
+
+    tally = (F.expr("count(*) AS persons"), F.expr(f"min({PERSON}) AS {PERSON}"))
+    namesakes = _name_keys(persons, PERSON).groupBy("pattern", "key").agg(*tally)
+    # Spark sizes an exploded frame like its input; the hint keeps it from broadcasting one on that basis.
+    named = _name_keys(contacts, "seq", "filled").hint("merge")
+    return union_by_name(
+        _contact_point_pairs(contacts, persons, tables).groupBy("seq", "filled", "pattern").agg(*tally),
+        lookup(named, namesakes, ["pattern", "key"], "inner").drop("key"),
     )
-    return lookup(_contact_keys(tables["crm_contacts"]).hint("merge"), holders, ["pattern", "key"], "inner").drop("key")
 
 
 def unlabelled_linkage_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -164,9 +172,8 @@ def unlabelled_linkage_weights(spark: SparkSession, data_dir: str, out_dir: str
     agreeing, contacts, persons = concurrently(
         spark, lambda: checkpoint(agreements(tables)), tables["crm_contacts"].count, tables["erp_persons"].count
     )
-    at_least = {0: contacts * persons} | dict(agreeing.groupBy("pattern").sum("persons").collect())
-    by_pattern = exact_pattern_counts(at_least)
-    model = LinkageModel.fit(np.array(by_pattern, float).clip(0), expected_matches=min(contacts, persons) / 2 + 1)
+    by_pattern = exact_pattern_counts(contacts * persons, dict(agreeing.groupBy("pattern").sum("persons").collect()))
+    model = LinkageModel.fit(np.array(by_pattern, float), expected_matches=min(contacts, persons) / 2 + 1)
     weights = from_records(spark, model.weights(), WEIGHTS).coalesce(1)
     StoredTable(spark, f"{output_folder(spark, out_dir)}/linkage_weights").publish(weights)
 

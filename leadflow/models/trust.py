@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import number_array
-from leadflow.functions.text import compact, is_blank, non_empty, phone_key
+from leadflow.functions.text import compact, is_filled, non_empty, phone_key
 from leadflow.functions.times import crm_instant, days_until
 from leadflow.operators.consolidate import MergeRules, match_sources
 from leadflow.operators.profile import leading_profiles
@@ -128,7 +128,7 @@ def learned_survivorship(
     def trust_in(who: str) -> Column:
         by_field_and_age = number_array(trust[:, WITNESSES.index(who)].ravel())
         place = F.expr(f"field * {len(AGE_BANDS)} + {who}_age")
-        return F.when(~is_blank(f"{who}_value"), F.get(by_field_and_age, place))
+        return F.when(is_filled(f"{who}_value"), F.get(by_field_and_age, place))
 
     supplier = """CASE WHEN erp_trust > coalesce(crm_trust, 0) THEN 'erp'
                        WHEN crm_trust IS NOT NULL THEN 'crm' ELSE 'none' END"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, TimestampType
 
-from leadflow.functions.text import is_blank, match_key, quoted
+from leadflow.functions.text import clean, is_filled, quoted
 from leadflow.functions.times import time_literal, time_text
 from leadflow.rules import CRM, CRM_FLAG, ERP, ERP_FLAG
 
@@ -35,12 +35,20 @@ def drop_opt_outs(df: DataFrame) -> DataFrame:
 
 def drop_blank_keys(df: DataFrame, key: str = "email") -> DataFrame:
     """Remove rows whose key is null or only white space; the others keep their key untrimmed."""
-    return df.where(~is_blank(key))
+    return df.where(is_filled(key))
 
 
 def with_email_key(df: DataFrame, column: str = "email") -> DataFrame:
     """The rows that have an email, with its cleaned form as ``email``."""
-    return drop_blank_keys(df, column).withColumn("email", match_key(column))
+    return drop_blank_keys(df, column).withColumn("email", clean(column))
+
+
+def where_present(df: DataFrame, name: str) -> DataFrame:
+    """Keep the rows in which a costly derived column is not null, without computing it twice.
+
+    A plain filter would be pushed below the column with a copy of its expression; an explode stops that.
+    """
+    return df.withColumn(name, F.explode(F.array(name))).where(F.isnotnull(name))
 
 
 def resolve_key(df: DataFrame, aliases: Sequence[str], key: str = "email") -> DataFrame | None:

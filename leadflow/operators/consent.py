@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.times import crm_instant
-from leadflow.operators.conform import union_by_name, with_email_key
+from leadflow.operators.conform import union_by_name, where_present, with_email_key
 from leadflow.operators.dedup import count_keys, last_per_key
-from leadflow.operators.joins import lookup
+from leadflow.operators.joins import broadcast_if_small, lookup
 from leadflow.operators.ordered import CROWDED_ROWS, carry_forward
 from leadflow.operators.profile import PERSON, person_email_keys
 from leadflow.sources.tables import Tables
-from leadflow.workspace import checkpoint
+from leadflow.workspace import checkpoint, checkpoint_measured
 
 # An email's choices are copied to each customer who has it only if they are no more than this.
 MAX_COPIED_CHOICES = 16
@@ -51,32 +51,31 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     customers, and copying the former to the latter would be quadratic. Its customers' orders visit the
     email's own time line instead and bring back only the choices that they hit.
     """
-    choices = (
-        stated_choices(tables["crm_contacts"])
-        .where("decided_at IS NOT NULL")
-        .selectExpr("email", "struct(decided_at, seq, donotcall) AS choice")
-    )
+    timed = where_present(stated_choices(tables["crm_contacts"]), "decided_at")
+    choices = checkpoint(timed.selectExpr("email", "struct(decided_at, seq, donotcall) AS choice"))
     orders = tables["erp_orders"].where("orderdate IS NOT NULL")
     owners = lookup(person_email_keys(tables["erp_emails"]), count_keys(choices, "email"), "email", "inner")
-    holders = checkpoint(
+    holders, size = checkpoint_measured(
         owners.join(tables["erp_customers"].withColumnRenamed("personid", PERSON), PERSON).selectExpr(
             "customerid", "email", f"occurrences > {MAX_COPIED_CHOICES} AS is_busy"
-        )
+        ),
+        busy_bytes=F.expr("zeroifnull(sum(IF(is_busy, 32 + octet_length(email), 0)))"),
     )
-    busy = holders.where("is_busy").drop("is_busy")
+
+    busy = broadcast_if_small(holders.where("is_busy").drop("is_busy"), size["busy_bytes"])
     busy_choices = lookup(choices, busy.select("email").distinct(), "email", "left_semi")
-    hit = _as_of(orders.join(busy, "customerid"), busy_choices, "email", crowded_rows)
+    visits = checkpoint(union_by_name(orders.join(busy, "customerid"), busy_choices))
     customer_choices = union_by_name(
         holders.where("NOT is_busy").join(choices, "email").select("customerid", "choice"),
-        hit.where("choice IS NOT NULL").select("customerid", "choice").distinct(),
+        _as_of(visits, "email", crowded_rows).where("choice IS NOT NULL").select("customerid", "choice").distinct(),
     )
-    held = _as_of(orders, checkpoint(customer_choices), "customerid", crowded_rows)
+    held = _as_of(union_by_name(orders, checkpoint(customer_choices)), "customerid", crowded_rows)
     return held.selectExpr(*orders.columns, "choice.donotcall")
 
 
-def _as_of(orders: DataFrame, choices: DataFrame, key: str, crowded_rows: int) -> DataFrame:
-    """Add to each order the latest ``choice`` of its key at or before the order's time."""
+def _as_of(time_line: DataFrame, key: str, crowded_rows: int) -> DataFrame:
+    """Of stacked orders and choices, each order with the latest ``choice`` of its key up to its time."""
     # At equal times choices sort first, because their order id is null.
     position = [F.coalesce("orderdate", "choice.decided_at"), "salesorderid", "choice.seq"]
-    time_line = carry_forward(union_by_name(orders, choices), key, position, "choice", "latest", crowded_rows)
-    return time_line.where("orderdate IS NOT NULL").selectExpr(*orders.columns, "latest AS choice")
+    carried = carry_forward(time_line, key, position, "choice", "latest", crowded_rows)
+    return carried.where("orderdate IS NOT NULL").drop("choice").withColumnRenamed("latest", "choice")

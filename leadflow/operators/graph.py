@@ -41,11 +41,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     edges are left, each node merges into a pseudo-random neighbour. The graph shrinks geometrically
     however it is numbered, so a chain takes a logarithmic number of steps. One task finishes the rest.
     """
+    # A node has one root per chunk of edges at most, which bounds this window.
+    lowest_root = F.expr("min(component) OVER (PARTITION BY node)")
     roots, left = checkpoint_measured(
-        _label_in_tasks(edges, task_edges).groupBy("node").agg(F.expr("collect_set(component) AS roots")),
-        edges=F.expr("zeroifnull(sum(size(roots) - 1))"),
+        _label_in_tasks(edges, task_edges).withColumn("parent", lowest_root),
+        edges=F.expr("count_if(component != parent)"),
     )
-    edges = roots.where("size(roots) > 1").selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b")
+    edges = roots.where("component != parent").selectExpr("parent AS a", "component AS b")
 
     merges = []
     while left["edges"] > task_edges:
@@ -57,7 +59,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         labels = checkpoint(_inherit(parents, labels))
     if merges:
         labels = with_group_heads(labels, "component").selectExpr("node", "head AS component")
-    return _inherit(roots.selectExpr("node", "array_min(roots) AS parent"), labels)
+    return _inherit(roots.where("component = parent").drop("component"), labels)
 
 
 def label_nodes(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import is_blank
+from leadflow.functions.text import is_filled
 from leadflow.functions.times import crm_instant
-from leadflow.operators.conform import union_by_name, with_email_key
+from leadflow.operators.conform import union_by_name, where_present, with_email_key
 from leadflow.operators.constraints import BATCH
 from leadflow.operators.dedup import last_per_key
 from leadflow.operators.ordered import CROWDED_ROWS, carry_forward
@@ -34,11 +34,8 @@ def version_spans(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFr
 def field_changes(contacts: DataFrame, fields: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """A row per field that differs between successive timed versions of a contact id."""
     values = F.expr(f"array({', '.join(f'string({name})' for name in fields)})")
-    versions = (
-        contacts.where("id != ''")
-        .select("id", "seq", crm_instant().alias("changed_at"), values.alias("new"))
-        .where("changed_at IS NOT NULL")
-    )
+    timed = where_present(contacts.where("id != ''").withColumn("changed_at", crm_instant()), "changed_at")
+    versions = timed.select("id", "seq", "changed_at", values.alias("new"))
     pairs = ", ".join(f"'{name}', old[{place}], new[{place}]" for place, name in enumerate(fields))
     return (
         carry_forward(versions, "id", ["changed_at", "seq"], "new", "old", crowded_rows)
@@ -74,7 +71,7 @@ def newest_values(contacts: DataFrame, fields: Sequence[str]) -> DataFrame:
         .withColumn("instant", crm_instant())
         .groupBy("email")
         .agg(
-            *(F.max_by(name, F.when(~is_blank(name), age)).alias(name) for name in fields),
+            *(F.max_by(name, F.when(is_filled(name), age)).alias(name) for name in fields),
             F.expr("bool_or(donotcall) IS TRUE AS opted_out"),
             F.expr("count(*) AS merged_rows"),
             F.expr("max(instant) AS last_modified"),

@@ -64,12 +64,20 @@ def contact_identifiers(contacts: DataFrame) -> DataFrame:
     return keys.unpivot("node", None, *IDENTIFIER).where("value IS NOT NULL")
 
 
-def held_identifiers(tables: Tables) -> DataFrame:
-    """The identifiers of all records, each with its first record (``head``) and number of ``holders``.
+def with_holders(identifiers: DataFrame) -> DataFrame:
+    """Add to distinct rows of ``node``, ``kind`` and ``value`` the value's lowest node (``head``) and ``holders``.
 
     One holder more than ``MAX_HOLDERS`` proves a placeholder, so no more of them are kept, and tasks
     drop the rest before the shuffle.
     """
+    same = "OVER (PARTITION BY value, kind)"
+    return top_per_group(identifiers, ["value", "kind"], ["node"], MAX_HOLDERS + 1, "place").selectExpr(
+        "node", *IDENTIFIER, f"min(node) {same} AS head", f"count(*) {same} AS holders"
+    )
+
+
+def held_identifiers(tables: Tables) -> DataFrame:
+    """The identifiers of all records, ``with_holders``."""
     of_persons = union_by_name(
         tables["erp_emails"].select(PERSON, F.lit("email").alias("kind"), match_key("emailaddress").alias("value")),
         tables["erp_phones"].select(PERSON, F.lit("phone").alias("kind"), phone_key("phonenumber").alias("value")),
@@ -79,10 +87,7 @@ def held_identifiers(tables: Tables) -> DataFrame:
         contact_identifiers(tables["crm_contacts"].select(record("crm", "seq"), "*")),
         known.select(record("erp", PERSON), *IDENTIFIER),
     )
-    same = "OVER (PARTITION BY value, kind)"
-    return top_per_group(identifiers, ["value", "kind"], ["node"], MAX_HOLDERS + 1, "place").selectExpr(
-        "node", *IDENTIFIER, f"min(node) {same} AS head", f"count(*) {same} AS holders"
-    )
+    return with_holders(identifiers)
 
 
 def linking(held: DataFrame) -> DataFrame:

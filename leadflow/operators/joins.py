@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.text import quoted
 
 Keys = str | Sequence[str]
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -15,7 +16,7 @@ def key_list(keys: Keys) -> list[str]:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key; a null key finds the table's null key.
+    """Join ``rows`` to a ``table`` with one or a few rows per key; a null key finds the table's null key.
 
     Use this when ``table`` is an aggregate by the same keys. A plain join would reuse the
     aggregate's partitioning, and adaptive execution cannot split a hot key then: it needs a shuffle
@@ -31,3 +32,8 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Keys, name: str) ->
     """Add the column ``name``: whether the row's key occurs in ``members``, however often."""
     present = members.select(*key_list(keys)).distinct().withColumn(name, F.lit(True))
     return lookup(rows, present, keys).withColumn(name, F.isnotnull(name))
+
+
+def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
+    """Ask for a broadcast of a frame that Spark has no estimate for, if its measured size allows one."""
+    return F.broadcast(df) if measured_bytes <= MAX_BROADCAST_BYTES else df

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.provenance import source_label
-from leadflow.functions.text import is_blank, non_blank
+from leadflow.functions.text import is_filled, non_blank
 from leadflow.operators.conform import drop_blank_keys, select_fields, union_by_name
 from leadflow.operators.constraints import BATCH
 from leadflow.operators.dedup import last_per_key
@@ -44,22 +44,25 @@ def line_up_states(
     defaults = {name: F.lit(value) for name, value in spec.defaults.items() if name not in loaded}
     rows = union_by_name(stored, select_fields(batches, [BATCH, *loaded]).withColumns(defaults))
 
-    over = f"OVER (PARTITION BY {LANE}, {spec.key} ORDER BY {BATCH} NULLS FIRST)"
+    by_batch = f"PARTITION BY {LANE}, {spec.key} ORDER BY {BATCH} NULLS FIRST"
+    over, from_start = f"OVER ({by_batch})", f"OVER ({by_batch} ROWS UNBOUNDED PRECEDING)"
     values = f"struct({', '.join(overwritten)})"
+    source_before = "_before.source" if "source" in overwritten else "IF(_before IS NULL, NULL, source)"
     return (
-        # Partitioning by lane serves these windows and the one that hands out the ids.
+        # Partitioning by lane serves this window and the one that hands out the ids.
         rows.withColumn(LANE, lane(spec.key, lane_count(stored.sparkSession)))
         .repartition(LANE)
         .selectExpr(
             LANE,
             BATCH,
             *overwritten,
-            *(f"first({name}) {over} AS {name}" for name in spec.schema.names if name not in overwritten),
-            f"first({BATCH}) {over} AS _since",
+            *(f"first({name}) {from_start} AS {name}" for name in spec.schema.names if name not in overwritten),
+            f"first({BATCH}) {from_start} AS _since",
             f"lead({BATCH}) {over} IS NULL AS _last",
-            f"lag({values}) {over} != {values} AS _changed",
+            f"lag({values}) {over} AS _before",
         )
-        .selectExpr("*", f"lag(source) {over} AS _source_before")
+        .withColumns({"_changed": F.expr(f"_before != {values}"), "_source_before": F.expr(source_before)})
+        .drop("_before")
     )
 
 
@@ -139,7 +142,7 @@ def upsert_preserving(stored: DataFrame, records: DataFrame, spec: TableSpec = L
         drop_blank_keys(records, key)
         .groupBy(key)
         .agg(
-            *(F.max_by(name, F.when(~is_blank(name), seq)).alias(name) for name in values),
+            *(F.max_by(name, F.when(is_filled(name), seq)).alias(name) for name in values),
             *(F.expr(f"bool_or({flag}) IS TRUE AS {flag}") for flag in flags),
             F.expr("min_by(createddate, seq) AS createddate"),
             F.expr("max(modifieddate) AS modifieddate"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.provenance import source_rank
-from leadflow.functions.text import is_blank, match_key, phone_key, squeeze
+from leadflow.functions.text import is_filled, match_key, phone_key, squeeze
 from leadflow.functions.times import month_start, months_between, time_literal
 from leadflow.operators.consent import person_reach
 from leadflow.operators.dedup import count_keys, first_per_key, top_per_group
@@ -133,7 +133,7 @@ def household_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     addressee = ["leadid", "email", "fullname", "city"]
     addressed = (
         ParquetTables(spark, data_dir)["leads"]
-        .where(~is_blank("address") & ~is_blank("postalcode"))
+        .where(is_filled("address") & is_filled("postalcode"))
         .select(*(squeeze(name).alias(name) for name in household), *addressee, "source")
         .fillna("", "country")
     )

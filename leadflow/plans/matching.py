@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import is_blank, join_parts, match_key, phone_key, squeeze
+from leadflow.functions.text import clean, is_filled, join_parts, match_key, phone_key, squeeze
 from leadflow.operators.conform import union_by_name, with_email_key
 from leadflow.operators.joins import lookup
 from leadflow.operators.profile import PERSON, linked_addresses
@@ -16,8 +16,8 @@ MATCH_RULES = ("email", "phone", "name_postal")
 
 def _name_postal_key(postalcode: str) -> Column:
     parts = ("firstname", "lastname", postalcode)
-    incomplete = is_blank("firstname") | is_blank("lastname") | is_blank(postalcode)
-    return F.when(~incomplete, F.array(*map(match_key, parts)))
+    complete = is_filled("firstname") & is_filled("lastname") & is_filled(postalcode)
+    return F.when(complete, F.array(*map(clean, parts)))
 
 
 def _person_keys(erp: Tables) -> dict[str, DataFrame]:
@@ -82,7 +82,7 @@ def approx_similar_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely duplicates: pairs of leads whose name, address and city are nearly the same."""
     texts = (
         ParquetTables(spark, data_dir)["leads"]
-        .where(~is_blank("fullname") & ~is_blank("address"))
+        .where(is_filled("fullname") & is_filled("address"))
         .select(F.col("leadid").alias("id"), squeeze(join_parts(" ", "fullname", "address", "city")).alias("text"))
     )
     return similar_pairs(texts).toDF("leadid_a", "leadid_b", "similarity")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.provenance import source_rank
-from leadflow.functions.text import is_blank
+from leadflow.functions.text import is_filled
 from leadflow.operators import constraints, validation
 from leadflow.operators.conform import union_by_name
 from leadflow.operators.constraints import BATCH
@@ -82,7 +82,7 @@ def role_column_checks(spark: SparkSession, data_dir: str, names: tuple[str, ...
 
 def batch_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how well each field is filled from batch to batch, to notice a source that loses data."""
-    filled = {name: ~is_blank(name) for name in ("email", *LEAD_FIELDS)}
+    filled = {name: is_filled(name) for name in ("email", *LEAD_FIELDS)}
     counts = validation.count_checks(_batches(spark, data_dir), {"total_rows": F.lit(True), **filled}, [BATCH])
     # One row per batch and field is left by now.
     by_batch = f"PARTITION BY field ORDER BY {BATCH}"

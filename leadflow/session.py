@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One merge generates more classes than the default of 100, and would compile them again every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

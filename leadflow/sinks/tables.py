@@ -5,6 +5,7 @@ each write goes to a new numbered folder, which counts once a marker file has be
 is renamed, so this holds on object stores too. A table has one writer at a time.
 """
 
+import re
 import uuid
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from leadflow.operators.dedup import last_per_key
 from leadflow.operators.joins import lookup
 
 _MARKER = "_PUBLISHED"
+_PUBLISHED_PART = re.compile(rf"/(\d+)-(\w+)-(\w+)/{_MARKER}")
 _SNAPSHOT, _CHANGES, _ROWS = "snapshot", "changes", "rows"
 
 
@@ -43,8 +45,8 @@ class _PartFolders:
         return f"{self._path}/{part.number:010d}-{part.kind}-{part.attempt}"
 
     def published(self) -> list[_Part]:
-        markers = self._files.globStatus(self._hadoop_path(f"{self._path}/*-*-*/{_MARKER}")) or []
-        names = (marker.getPath().getParent().getName().split("-") for marker in markers)
+        markers = self._files.globStatus(self._hadoop_path(f"{self._path}/*/{_MARKER}")) or []
+        names = (name for marker in markers for name in _PUBLISHED_PART.findall(marker.getPath().toString()))
         return sorted(_Part(int(number), kind, attempt) for number, kind, attempt in names)
 
     def write(self, df: DataFrame, number: int, kind: str) -> _Part:
@@ -106,12 +108,10 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
         current = self._current()
-        snapshots = [part for part in current if part.kind == _SNAPSHOT]
-        changes = [self._parts.read(part) for part in current if part.kind == _CHANGES]
-        base = self._parts.read(*snapshots) if snapshots else self._initial
-        if not changes:
-            return self._unwritten() if base is None else base
-        return self._overlay(base, changes)
+        if not current:
+            return self._unwritten()
+        base, *changes = (self._parts.read(part) for part in current)
+        return self._overlay(base, changes) if changes else base
 
     def stream(self) -> DataFrame:
         """The latest snapshot as a stream that delivers its rows once."""
@@ -127,8 +127,9 @@ class StoredTable:
 
     def amend(self, changed: DataFrame) -> None:
         """Insert or replace rows by key, writing only those rows. Repeating a call is harmless."""
-        if not self.key:
-            raise ValueError("Only a table with a key can be amended.")
+        self._require_key()
+        if self._initial is not None:
+            self.create()
         current = self._current()
         if sum(part.kind == _CHANGES for part in current) >= self.MAX_PENDING_CHANGES:
             self.publish(self.read())
@@ -152,13 +153,16 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         return _empty(self.spark, self._schema)
 
-    def _overlay(self, base: DataFrame | None, changes: list[DataFrame]) -> DataFrame:
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"The table at {self.path} is amended row by row; give its key.")
+
+    def _overlay(self, base: DataFrame, changes: list[DataFrame]) -> DataFrame:
+        self._require_key()
         latest = changes[0]
         if len(changes) > 1:
             numbered = union_by_name(*(df.withColumn("_part", F.lit(i)) for i, df in enumerate(changes)))
             latest = last_per_key(numbered, self.key, ["_part"]).drop("_part")
-        if base is None:
-            return latest
         return lookup(base, latest.select(*self.key), self.key, "left_anti").unionByName(latest)
 
 

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         }

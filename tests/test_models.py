@@ -174,8 +174,8 @@ def test_agreement_patterns_are_counted_exactly(spark, data_with):
         agrees = [contact.get(f) is not None and contact[f] in own.get(f, [person.get(f)]) for f in linkage.FIELDS]
         expected[sum(agree << place for place, agree in enumerate(agrees))] += 1
 
-    at_least = dict(linkage.agreements(ParquetTables(spark, data)).groupBy("pattern").sum("persons").collect())
-    assert linkage.exact_pattern_counts({0: 30 * 20} | at_least) == expected
+    agreeing = dict(linkage.agreements(ParquetTables(spark, data)).groupBy("pattern").sum("persons").collect())
+    assert linkage.exact_pattern_counts(30 * 20, agreeing) == expected
 
 
 def test_linkage_finds_the_email_matches_without_seeing_emails(spark, medium_data, data_with, tmp_path):

@@ -39,9 +39,11 @@ def test_changes_overlay_the_table_and_are_folded_in(spark, tmp_path, monkeypatc
     for value, key in enumerate(["a", None, "a", None, "old"]):
         table.amend(spark.sql("SELECT string(:key) AS k, :value AS v", {"key": key, "value": value}))
         expected[key] = value
-        assert keyed(table.read(), "k", "v") == expected
+        assert keyed(StoredTable(spark, tmp_path, key=("k",)).read(), "k", "v") == expected
 
     assert len(table.read().inputFiles()) <= 3
+    with pytest.raises(ValueError, match="give its key"):
+        StoredTable(spark, tmp_path).read()
 
 
 def test_a_table_removes_only_its_own_old_snapshots(spark, tmp_path):
