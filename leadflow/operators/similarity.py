@@ -5,11 +5,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from leadflow import kernels
 from leadflow.operators.conform import union_by_name
 from leadflow.operators.dedup import count_keys
+from leadflow.operators.graph import label_nodes
 from leadflow.operators.joins import lookup
+from leadflow.schemas import BIGINT, schema
 from leadflow.session import shuffle_partitions
 from leadflow.workspace import checkpoint, checkpoint_measured
 
@@ -56,23 +59,34 @@ def similar_pairs(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame
     test inside the join discards most of the chance encounters before the exact similarity is computed.
     Texts need three characters or more.
     """
-    distinct = checkpoint(
-        texts.groupBy("text")
-        .agg(F.expr("min(id) AS text_id"), F.expr("count(*) AS copies"))
-        .transform(_with_sketches)
-    )
-    scored = _candidates(distinct, bucket_rows)
-    for side in ("a", "b"):
-        scored = lookup(scored, distinct.selectExpr(f"text_id AS {side}", f"text AS text_{side}"), side, "inner")
-    grams_a, grams_b = _trigrams("text_a"), _trigrams("text_b")
-    similarity = f"size(array_intersect({grams_a}, {grams_b})) / size(array_union({grams_a}, {grams_b}))"
+    distinct = _sketched_texts(texts)
     pairs = union_by_name(
-        scored.selectExpr("text_a", "text_b", f"{similarity} AS similarity").where(f"similarity >= {MIN_SIMILARITY}D"),
+        _similar_texts(distinct, bucket_rows).drop("a", "b"),
         distinct.where("copies > 1").selectExpr("text AS text_a", "text AS text_b", "1D AS similarity"),
     )
     return _expand_copies(pairs, texts)
 
 
+def similar_groups(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Each ``id`` with the lowest id, as ``group_id``, that a chain of ``similar_pairs`` connects it to.
+
+    Copies of a text are never paired, so the result grows only in step with the input.
+    """
+    distinct = _sketched_texts(texts)
+    groups = label_nodes(distinct.selectExpr("text_id AS node", "text"), _similar_texts(distinct, bucket_rows))
+    return lookup(texts, groups, "text").selectExpr("id", "component AS group_id")
+
+
+def _similar_texts(distinct: DataFrame, bucket_rows: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of text ids, with both texts and their exact ``similarity``."""
+    pairs = _candidates(distinct, bucket_rows)
+    for side in ("a", "b"):
+        pairs = lookup(pairs, distinct.selectExpr(f"text_id AS {side}", f"text AS text_{side}"), side, "inner")
+    grams_a, grams_b = _trigrams("text_a"), _trigrams("text_b")
+    similarity = F.expr(f"size(array_intersect({grams_a}, {grams_b})) / size(array_union({grams_a}, {grams_b}))")
+    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
+
+
 def _deletions(texts: DataFrame, side: str) -> DataFrame:
     """For each text, the hash of itself (place 0) and of each distinct ``variant`` that lacks one character."""
     (text,) = texts.columns
@@ -90,7 +104,9 @@ def _trigrams(text: str) -> str:
     return f"regexp_extract_all({text}, '(?s)(?=(...)).', 1)"
 
 
-def _with_sketches(texts: DataFrame) -> DataFrame:
+def _sketched_texts(texts: DataFrame) -> DataFrame:
+    """Each distinct text with its lowest id as ``text_id``, its ``copies``, ``buckets`` and bitmap."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, bitmap = kernels.sketch_trigrams(batch["text"].to_pylist(), BANDS, HASHES_PER_BAND)
@@ -99,8 +115,9 @@ def _with_sketches(texts: DataFrame) -> DataFrame:
                 [*batch.columns, buckets, *map(pa.array, bitmap.T)], [*batch.schema.names, "buckets", *_BITMAP]
             )
 
-    added = ["buckets array<bigint>", *(f"{word} bigint" for word in _BITMAP)]
-    return texts.mapInArrow(sketch, ", ".join([*(" ".join(column) for column in texts.dtypes), *added]))
+    distinct = texts.groupBy("text").agg(F.expr("min(id) AS text_id"), F.expr("count(*) AS copies"))
+    added = schema(buckets=ArrayType(BIGINT), **dict.fromkeys(_BITMAP, BIGINT))
+    return checkpoint(distinct.mapInArrow(sketch, StructType([*distinct.schema, *added])))
 
 
 def _candidates(distinct: DataFrame, bucket_rows: int) -> DataFrame:

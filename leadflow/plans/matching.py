@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import clean, is_filled, join_parts, match_key, phone_key, squeeze
 from leadflow.operators.conform import union_by_name, with_email_key
+from leadflow.operators.dedup import repeated_keys
 from leadflow.operators.joins import lookup
 from leadflow.operators.profile import PERSON, linked_addresses
-from leadflow.operators.similarity import one_edit_pairs, similar_pairs
+from leadflow.operators.similarity import one_edit_pairs, similar_groups, similar_pairs
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import checkpoint
 
@@ -78,11 +79,21 @@ def email_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("candidates", F.expr("count(*) OVER (PARTITION BY crm_email)"))
 
 
+def _lead_texts(leads: DataFrame) -> DataFrame:
+    """Name, address and city as one normalised text, for the leads that have a name and an address."""
+    text = squeeze(join_parts(" ", "fullname", "address", "city"))
+    described = leads.where(is_filled("fullname") & is_filled("address"))
+    return described.select(F.col("leadid").alias("id"), text.alias("text"))
+
+
 def approx_similar_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely duplicates: pairs of leads whose name, address and city are nearly the same."""
-    texts = (
-        ParquetTables(spark, data_dir)["leads"]
-        .where(is_filled("fullname") & is_filled("address"))
-        .select(F.col("leadid").alias("id"), squeeze(join_parts(" ", "fullname", "address", "city")).alias("text"))
-    )
-    return similar_pairs(texts).toDF("leadid_a", "leadid_b", "similarity")
+    pairs = similar_pairs(_lead_texts(ParquetTables(spark, data_dir)["leads"]))
+    return pairs.toDF("leadid_a", "leadid_b", "similarity")
+
+
+def similar_lead_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather likely duplicates into groups with one row per lead, however many copies a lead has."""
+    members = checkpoint(similar_groups(_lead_texts(ParquetTables(spark, data_dir)["leads"])))
+    sized = lookup(members, repeated_keys(members, "group_id"), "group_id", "inner")
+    return sized.selectExpr("id AS leadid", "group_id", "occurrences AS group_size")

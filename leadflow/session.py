@@ -27,8 +27,14 @@ STARTUP_SETTINGS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of ``RUNTIME_DEFAULTS`` that the session leaves unset."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    """Set those of ``RUNTIME_DEFAULTS`` that the session leaves unset.
+
+    A local session also gets a shuffle partition per core, since each one costs a stream a state store.
+    """
+    context, defaults = spark.sparkContext, dict(RUNTIME_DEFAULTS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

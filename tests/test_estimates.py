@@ -12,11 +12,11 @@ from leadflow.operators.bloom import BloomFilter
 from leadflow.operators.similarity import similar_pairs
 from leadflow.plans import estimates
 from leadflow.plans.consent import approx_suppression_screen
-from leadflow.plans.matching import approx_similar_leads
+from leadflow.plans.matching import approx_similar_leads, similar_lead_groups
 from leadflow.plans.matching_sql import ALL_SIMILAR_LEADS
 from leadflow.sinks.tables import StoredTable
 from tests.awkward import awkward_tables
-from tests.support import bag, run_sql
+from tests.support import bag, keyed, run_sql
 
 
 @pytest.fixture(params=["ordinary", "awkward"])
@@ -142,6 +142,23 @@ def test_similar_leads(spark, data):
     assert_nearly_all_pairs(bag(approx_similar_leads(spark, data).toArrow()), bag(run_sql(data, ALL_SIMILAR_LEADS)))
 
 
+def test_similar_lead_groups_are_the_chains_of_similar_pairs(spark, data):
+    groups = {}
+    for a, b, _ in approx_similar_leads(spark, data).collect():
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups |= dict.fromkeys(merged, merged)
+    expected = {lead: (min(group), len(group)) for lead, group in groups.items()}
+
+    assert keyed(similar_lead_groups(spark, data), "leadid", "group_id", "group_size") == expected
+
+
+def test_very_many_copies_of_a_lead_form_one_group(spark, data_with):
+    copies = [{"leadid": n, "email": str(n), "fullname": "Walk In", "address": "1 Desk"} for n in range(100_000)]
+    groups = similar_lead_groups(spark, data_with(leads=copies)).groupBy("group_id", "group_size").count()
+
+    assert groups.collect() == [(0, 100_000, 100_000)]
+
+
 @pytest.mark.parametrize("bucket_rows", [2_000, 3])
 def test_borderline_pairs_at_one_shared_address(spark, bucket_rows):
     rng = random.Random(3)
