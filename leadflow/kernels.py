@@ -15,7 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BITMAP_WORDS = 4
 
+# The golden ratio in 64 bits, and its inverse in arithmetic that wraps around.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER_INVERSE = np.uint64(pow(int(_MIXER), -1, 2**64))
 
 
 def label_components(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
@@ -69,8 +71,7 @@ def spread_from_sources(memberships: pa.Table) -> pa.Table:
 
 def sketch_trigrams(texts: list[str], bands: int, hashes_per_band: int) -> tuple[np.ndarray, np.ndarray]:
     """For texts of three or more characters: a MinHash key per band, and a bitmap of their trigrams."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    points, lengths = _code_points(texts)
     starts = _ranges(np.cumsum(lengths) - lengths, lengths - 2)
     grams = _mix(_mix(points[starts] << np.uint64(42) | points[starts + 1] << np.uint64(21) | points[starts + 2]))
     first_gram = np.cumsum(lengths - 2) - (lengths - 2)
@@ -89,6 +90,35 @@ def sketch_trigrams(texts: list[str], bands: int, hashes_per_band: int) -> tuple
     return keys.view(np.int64), np.column_stack(bitmap).view(np.int64)
 
 
+def hash_deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``text`` and its ``key``: a hash of the text (``place`` 0) and of it without each character.
+
+    The hash is a polynomial, so all deletions follow from running sums, in time linear in the text.
+    Of equal characters in a row only the first is deleted, since the others give the same result.
+    """
+    for batch in batches:
+        points, lengths = _code_points(batch["text"].to_pylist())
+        row, place = np.repeat(np.arange(len(lengths)), lengths), _ranges(np.ones_like(lengths), lengths)
+        powers = np.cumprod(np.full(lengths.max(initial=0), _MIXER))
+        sums = np.insert(np.cumsum(_mix(points + np.uint64(1)) * powers[place - 1]), 0, 0)
+        at_start, at_end = sums[np.cumsum(lengths) - lengths], sums[np.cumsum(lengths)]
+        shortened = (sums[:-1] - at_start[row]) + (at_end[row] - sums[1:]) * _MIXER_INVERSE
+        kept = (place == 1) | (points != np.roll(points, 1))
+        yield pa.record_batch(
+            {
+                "variant": np.concatenate([at_end - at_start, shortened[kept]]).view(np.int64),
+                "key": pa.concat_arrays([batch["key"], batch["key"].take(row[kept])]),
+                "place": np.concatenate([np.zeros_like(lengths), place[kept]]).astype(np.int32),
+            }
+        )
+
+
+def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, one text after another, and the length of each."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return points, np.fromiter(map(len, texts), np.int64, len(texts))
+
+
 class _Adjacency:
     """The targets of each origin, for origins numbered from 0."""
 

@@ -12,7 +12,7 @@ from leadflow.operators.conform import union_by_name
 from leadflow.operators.dedup import count_keys
 from leadflow.operators.graph import label_nodes
 from leadflow.operators.joins import lookup
-from leadflow.schemas import BIGINT, schema
+from leadflow.schemas import BIGINT, INT, schema
 from leadflow.session import shuffle_partitions
 from leadflow.workspace import checkpoint, checkpoint_measured
 
@@ -40,15 +40,18 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         _deletions(left, "a")
         .hint("merge")
         .join(_deletions(right, "b"), "variant")
-        .selectExpr("a_hash", "b_hash", "greatest(least(a_place, b_place), 1) AS place")
         .join(left.withColumn("a_hash", F.xxhash64(a)), "a_hash")
         .join(right.withColumn("b_hash", F.xxhash64(b)), "b_hash")
     )
+    first, last = "greatest(least(a_place, b_place), 1)", "greatest(a_place, b_place)"
+    shorter_a, shorter_b = (f"overlay({text} PLACING '' FROM {last} FOR 1)" for text in (a, b))
     edit = f"""
-        CASE WHEN levenshtein({a}, {b}, 1) = 1 THEN
-                 CASE length({a}) - length({b}) WHEN 1 THEN 'extra' WHEN -1 THEN 'missing' ELSE 'replaced' END
-             WHEN {a} != {b} AND overlay({a} PLACING reverse(substr({a}, place, 2)) FROM place) = {b}
-                 THEN 'swapped' END AS edit"""
+        CASE WHEN {a} = {b} THEN NULL
+             WHEN {shorter_a} = {b} THEN 'extra'
+             WHEN {a} = {shorter_b} THEN 'missing'
+             WHEN {shorter_a} = {shorter_b} THEN 'replaced'
+             WHEN overlay({a} PLACING reverse(substr({a}, {first}, 2)) FROM {first}) = {b} THEN 'swapped'
+        END AS edit"""
     return candidates.selectExpr(a, b, edit).where("edit IS NOT NULL").distinct()
 
 
@@ -90,13 +93,12 @@ def _similar_texts(distinct: DataFrame, bucket_rows: int) -> DataFrame:
 def _deletions(texts: DataFrame, side: str) -> DataFrame:
     """For each text, the hash of itself (place 0) and of each distinct ``variant`` that lacks one character."""
     (text,) = texts.columns
-    variant = f"xxhash64(IF(place = 0, {text}, overlay({text} PLACING '' FROM place FOR 1))) AS variant"
+    # Spread first: partitions that are sized for the texts are too few for thirty times as many rows.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), text)
     return (
-        texts.repartition(shuffle_partitions(texts.sparkSession), text)
-        .withColumn(f"{side}_hash", F.xxhash64(text))
-        .withColumn("place", F.expr(f"explode(sequence(0, length({text})))"))
-        .where(f"place <= 1 OR substr({text}, place, 1) != substr({text}, place - 1, 1)")
-        .selectExpr(variant, f"{side}_hash", f"place AS {side}_place")
+        spread.selectExpr(f"{text} AS text", f"xxhash64({text}) AS key")
+        .mapInArrow(kernels.hash_deletions, schema(variant=BIGINT, key=BIGINT, place=INT))
+        .toDF("variant", f"{side}_hash", f"{side}_place")
     )
 
 

@@ -11,10 +11,11 @@ from leadflow.operators.identity import held_identifiers
 from leadflow.operators.joins import lookup
 from leadflow.operators.ordered import carry_forward, number_within
 from leadflow.plans.campaigns import win_back_call_list
+from leadflow.plans.matching import email_typo_matches
 from leadflow.plans.merge import email_source_membership
 from leadflow.sources.tables import ParquetTables
 from tests.awkward import awkward_tables
-from tests.support import bag, executed_plan
+from tests.support import bag, executed_plan, keyed, numbered
 
 ROWS = 30_000
 # Thresholds in proportion to the test's rows.
@@ -47,9 +48,9 @@ def test_running_values_split_a_hot_key_and_equal_the_plain_window(skewed):
     window = Window.partitionBy("key").orderBy("position")
     last = F.last("value", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
     carried = carry_forward(skewed, "key", ["position"], "value", "result", crowded_rows=100)
-    numbered = number_within(skewed, "key", ["position"], "result", crowded_rows=100)
+    places = number_within(skewed, "key", ["position"], "result", crowded_rows=100)
 
-    for split, plain in [(carried, last), (numbered, F.row_number().over(window))]:
+    for split, plain in [(carried, last), (places, F.row_number().over(window))]:
         assert bag(split.toArrow()) == bag(skewed.withColumn("result", plain).toArrow())
         assert fullest_task(split) < ROWS / 10
 
@@ -63,6 +64,18 @@ def test_jobs_give_the_same_rows_when_their_keys_are_split(spark, data_with):
     assert bag(orders_with_consent(tables, 1).toArrow()) == bag(orders_with_consent(tables).toArrow())
 
 
+def test_typos_are_found_anywhere_in_very_long_emails(spark, data_with):
+    before, after = ("-".join(map(str, range(start, start + 20_000))) for start in (0, 50_000))
+    typos = {"aXb": "extra", "a": "missing", "aX": "replaced", "ba": "swapped", "XY": None}
+    data = data_with(
+        erp_emails=[{"businessentityid": 1, "emailaddress": f"{before}ab{after}"}],
+        crm_contacts=numbered(*({"email": f"{before}{typo}{after}"} for typo in typos)),
+    )
+    found = keyed(email_typo_matches(spark, data), "edit", "crm_email")
+
+    assert found == {edit: f"{before}{typo.lower()}{after}" for typo, edit in typos.items() if edit}
+
+
 def test_rows_are_thinned_out_before_the_shuffle(spark, small_data):
     tables = ParquetTables(spark, small_data)
 
