@@ -42,9 +42,11 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     however it is numbered, so a chain takes a logarithmic number of steps. One task finishes the rest.
     """
     # A node has one root per chunk of edges at most, which bounds this window.
-    lowest_root = F.expr("min(component) OVER (PARTITION BY node)")
+    by_root = "OVER (PARTITION BY node ORDER BY component ROWS UNBOUNDED PRECEDING)"
     roots, left = checkpoint_measured(
-        _label_in_tasks(edges, task_edges).withColumn("parent", lowest_root),
+        _label_in_tasks(edges, task_edges).selectExpr(
+            "*", f"first(component) {by_root} AS parent", f"row_number() {by_root} AS place"
+        ),
         edges=F.expr("count_if(component != parent)"),
     )
     edges = roots.where("component != parent").selectExpr("parent AS a", "component AS b")
@@ -59,7 +61,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         labels = checkpoint(_inherit(parents, labels))
     if merges:
         labels = with_group_heads(labels, "component").selectExpr("node", "head AS component")
-    return _inherit(roots.where("component = parent").drop("component"), labels)
+    return _inherit(roots.where("place = 1").select("node", "parent"), labels)
 
 
 def label_nodes(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

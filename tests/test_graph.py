@@ -14,7 +14,8 @@ from tests.support import keyed
 
 def headed(spark, memberships):
     rows = [{"node": node, "group": group} for node, group in set(memberships)]
-    return checkpoint(graph.with_group_heads(from_records(spark, rows, schema(node=BIGINT, group=BIGINT)), "group"))
+    with_heads = graph.with_group_heads(from_records(spark, rows, schema(node=BIGINT, group=BIGINT)), "group")
+    return checkpoint(with_heads.repartition(7))
 
 
 def search(memberships, sources):
