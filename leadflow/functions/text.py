@@ -43,22 +43,22 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def is_filled(text: ColumnOrName) -> Column:
+def is_filled(text: str) -> Column:
     """Whether the value holds more than white space; null for null. Mostly it reads one character."""
-    return F.ltrim(text, F.lit(WHITESPACE)) != ""
+    return F.expr(f"TRIM(LEADING '{WHITESPACE}' FROM {text}) != ''")
 
 
-def is_blank(text: ColumnOrName) -> Column:
+def is_blank(text: str) -> Column:
     """Whether the value is null, empty or only white space; never null."""
     return ~is_filled(text).eqNullSafe(True)
 
 
-def non_blank(text: ColumnOrName) -> Column:
+def non_blank(text: str) -> Column:
     """The value unchanged if it holds more than white space, else null."""
-    return F.when(is_filled(text), as_column(text))
+    return F.when(is_filled(text), F.col(text))
 
 
-def match_key(text: ColumnOrName) -> Column:
+def match_key(text: str) -> Column:
     """The cleaned value, or null for a blank one, so that blanks match nothing."""
     return F.when(is_filled(text), clean(text))
 

@@ -1,4 +1,4 @@
-"""Quick estimates from mergeable sketches, where an exact answer would shuffle every value."""
+"""Quick estimates from small, mergeable summaries, where an exact answer would shuffle every value."""
 
 from itertools import combinations
 
@@ -13,8 +13,8 @@ from leadflow.sinks.tables import StoredTable
 from leadflow.sources.tables import ParquetTables
 from leadflow.workspace import output_folder
 
-# Sketch sizes as powers of two; their standard errors are 0.8% and 0.4%.
-HLL_PRECISION, THETA_PRECISION = 14, 16
+# Sketch sizes as powers of two: at most 16 KB and 256 KB, each with a standard error of 0.8%.
+HLL_PRECISION, THETA_PRECISION = 14, 14
 EMAIL_COLUMNS = {"crm_contacts": "email", "erp_emails": "emailaddress", "leads": "email"}
 PERCENTILES = (50, 90, 99)
 # With this many counters, and this many of them passed on, a count is off by under 0.05% of all values.

@@ -4,8 +4,6 @@ The jobs start from the ``leads`` table of the input folder, which they never ch
 ``out_dir``. Given the same ``out_dir`` again, they continue from the table as they left it.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,47 +15,17 @@ from leadflow.operators.constraints import BATCH, with_refusal
 from leadflow.operators.dedup import last_per_key
 from leadflow.operators.profile import leading_profiles
 from leadflow.operators.upsert import latest_records, preview_changes, upsert_preserving
-from leadflow.rules import ADDRESS_FIELDS, BOTH, CRM, ERP, LEAD_FIELDS, PROVENANCE_COLUMNS, RUN_TIME
-from leadflow.schemas import BIGINT, INT, TEXT, schema
+from leadflow.rules import ADDRESS_FIELDS, LEAD_FIELDS, PROVENANCE_COLUMNS, RUN_TIME
 from leadflow.sinks.export import export_json
+from leadflow.sinks.reports import store_load_results
 from leadflow.sinks.tables import StoredTable
-from leadflow.sinks.warehouse import LoadResult, Warehouse
-from leadflow.sources.frames import from_records
+from leadflow.sinks.warehouse import Warehouse
 from leadflow.sources.tables import ParquetTables
 from leadflow.workspace import concurrently, output_folder
 
 # A change in any of these opens a new version of a lead.
 TRACKED_FIELDS = ("fullname", "phone", *ADDRESS_FIELDS, "source")
 
-LOAD_REPORT = schema(
-    batchno=INT,
-    status=TEXT,
-    records_processed=BIGINT,
-    records_skipped=BIGINT,
-    inserted=BIGINT,
-    updated=BIGINT,
-    records_affected=BIGINT,
-    total_leads=BIGINT,
-    both_leads=BIGINT,
-    crm_leads=BIGINT,
-    erp_leads=BIGINT,
-    reason=TEXT,
-)
-
-
-def results_frame(spark: SparkSession, results: Sequence[LoadResult]) -> DataFrame:
-    """Load results as a table with one row per batch."""
-    labels = {"both_leads": BOTH, "crm_leads": CRM, "erp_leads": ERP}
-    records = [
-        {
-            **asdict(result),
-            "records_affected": result.records_affected,
-            **{name: result.source_counts[label] for name, label in labels.items()},
-        }
-        for result in results
-    ]
-    return from_records(spark, records, LOAD_REPORT)
-
 
 def open_warehouse(tables: ParquetTables, folder: str) -> Warehouse:
     """The warehouse in ``folder``; if it has no table yet, that starts as the input's ``leads``."""
@@ -90,7 +58,7 @@ def load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
     results = open_warehouse(tables, folder).load(tables["lead_batches"])
-    return StoredTable(spark, f"{folder}/load_report").publish(results_frame(spark, results).coalesce(1)).drop("reason")
+    return store_load_results(results, StoredTable(spark, f"{folder}/load_report")).drop("reason")
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,10 +15,10 @@ from leadflow.operators.profile import leading_profiles
 from leadflow.operators.upsert import compare_tables
 from leadflow.operators.validation import require_clean, validate
 from leadflow.plans.extract import store_contacts, store_profiles
-from leadflow.plans.load import open_warehouse, results_frame
+from leadflow.plans.load import open_warehouse
 from leadflow.plans.merge import store_leads
 from leadflow.rules import LEAD_FIELDS, RUN_TIME
-from leadflow.sinks.reports import FINDINGS, store_validation
+from leadflow.sinks.reports import FINDINGS, read_load_results, store_load_results, store_validation
 from leadflow.sinks.tables import StoredTable
 from leadflow.sinks.warehouse import SOLE_BATCH, LoadResult, Target
 from leadflow.sources.tables import ParquetTables, Tables
@@ -35,7 +35,8 @@ class LeadsRun:
     """One run from the sources to the warehouse.
 
     Each finished step leaves its output under ``work_dir``. A run that is started again with the same
-    folder reuses those outputs and repeats only the load, which is safe to repeat.
+    folder reuses those outputs. An unfinished load is staged afresh; a finished one is not repeated, since
+    it could overwrite what later runs have loaded.
 
     Attributes:
         fail_on: Names of validation checks that stop the run if they count anything; none by default.
@@ -49,15 +50,19 @@ class LeadsRun:
     rules: MergeRules = RUN_RULES
     fail_on: Sequence[str] = ()
 
+    @property
+    def report(self) -> StoredTable:
+        """The result of the load, once that is finished."""
+        return StoredTable(self.spark, f"{self.work_dir}/load_report")
+
     def execute(self) -> LoadResult:
         """Carry out every step that is still to do."""
+        leads = self._once("merged", self._merge)
         if self.fail_on:
-            return self._publish(self.prepare())
+            self._validate(leads)
+            return self._load(leads)
         # Findings that cannot stop the load need not be waited for.
-        leads = self._once("merged", self._merge)
-        result, _ = concurrently(
-            self.spark, lambda: self._publish(self.target.stage(leads)), lambda: self._validate(leads)
-        )
+        result, _ = concurrently(self.spark, lambda: self._load(leads), lambda: self._validate(leads))
         return result
 
     def prepare(self) -> DataFrame:
@@ -66,8 +71,13 @@ class LeadsRun:
         staged, _ = concurrently(self.spark, lambda: self.target.stage(leads), lambda: self._validate(leads))
         return staged
 
-    def _publish(self, staged: DataFrame) -> LoadResult:
-        return self.target.publish(staged, expected=[SOLE_BATCH])[0]
+    def _load(self, leads: DataFrame) -> LoadResult:
+        if self.report.exists():
+            log.info("The load is finished already.")
+            return read_load_results(self.report)[0]
+        results = self.target.publish(self.target.stage(leads), expected=[SOLE_BATCH])
+        store_load_results(results, self.report)
+        return results[0]
 
     def _once(self, name: str, step: Callable[[StoredTable], DataFrame]) -> DataFrame:
         table = StoredTable(self.spark, f"{self.work_dir}/{name}")
@@ -120,7 +130,8 @@ def load_statistics(
     """Run the whole job and return its one-row result: status, rows processed and affected, and totals."""
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
     run = LeadsRun(spark, tables, open_warehouse(tables, folder), run_folder(folder), run_time)
-    return results_frame(spark, [run.execute()])
+    run.execute()
+    return run.report.read()
 
 
 def leads_run_restart(

@@ -1,10 +1,14 @@
 """Leads as JSON lines for other systems."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from leadflow.operators.conform import format_timestamps, normalize_missing
 from leadflow.sinks.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def export_json(df: DataFrame, folder: str) -> DataFrame:
     """Replace the export in ``folder`` and return it as read back.
@@ -13,4 +17,7 @@ def export_json(df: DataFrame, folder: str) -> DataFrame:
     export until the new one is complete.
     """
     records = format_timestamps(normalize_missing(df))
-    return StoredTable(df.sparkSession, folder, records.schema, file_format="json").publish(records)
+    table = StoredTable(df.sparkSession, folder, records.schema, file_format="json")
+    exported = table.publish(records)
+    log.info("The current export is in %s.", *table.folders())
+    return exported

@@ -1,18 +1,40 @@
-"""Storing the findings of a validation."""
+"""Storing the findings of a validation and the results of a load."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from leadflow.operators.validation import Validation
+from leadflow.rules import BOTH, CRM, ERP
+from leadflow.schemas import BIGINT, INT, TEXT, schema
 from leadflow.sinks.tables import StoredTable
+from leadflow.sinks.warehouse import LoadResult
+from leadflow.sources.frames import from_records
 from leadflow.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
 FINDINGS = ("report", "repeated_emails", "samples")
 
+LOAD_REPORT = schema(
+    batchno=INT,
+    status=TEXT,
+    records_processed=BIGINT,
+    records_skipped=BIGINT,
+    inserted=BIGINT,
+    updated=BIGINT,
+    records_affected=BIGINT,
+    total_leads=BIGINT,
+    both_leads=BIGINT,
+    crm_leads=BIGINT,
+    erp_leads=BIGINT,
+    reason=TEXT,
+)
+_LABEL_COLUMNS = {BOTH: "both_leads", CRM: "crm_leads", ERP: "erp_leads"}
+
 
 def store_validation(validation: Validation, folder: str) -> DataFrame:
     """Store the report, the repeated emails and their sample rows, and return the stored report."""
@@ -22,3 +44,26 @@ def store_validation(validation: Validation, folder: str) -> DataFrame:
     report, *_ = concurrently(spark, *writes)
     log.info("Validation %s; the findings are in %s.", "passed" if validation.passed else "failed", folder)
     return report
+
+
+def store_load_results(results: Sequence[LoadResult], table: StoredTable) -> DataFrame:
+    """Store load results as one row per batch, and return those rows."""
+    records = [
+        {
+            **asdict(result),
+            "records_affected": result.records_affected,
+            **{column: result.source_counts[label] for label, column in _LABEL_COLUMNS.items()},
+        }
+        for result in results
+    ]
+    return table.publish(from_records(table.spark, records, LOAD_REPORT).coalesce(1))
+
+
+def read_load_results(table: StoredTable) -> list[LoadResult]:
+    """The results that ``store_load_results`` stored."""
+    results = []
+    for row in table.read().drop("records_affected").collect():
+        fields = row.asDict()
+        source_counts = {label: fields.pop(column) for label, column in _LABEL_COLUMNS.items()}
+        results.append(LoadResult(**fields, source_counts=source_counts))
+    return results

@@ -136,6 +136,10 @@ class StoredTable:
             current = self._current()
         self._parts.write(changed, current[-1].number + 1 if current else 1, _CHANGES)
 
+    def folders(self) -> list[str]:
+        """Where the current rows lie: the latest snapshot, then any changes since."""
+        return [self._parts.location(part) for part in self._current()]
+
     def superseded(self) -> list[str]:
         """Published folders that no new reader needs."""
         current = self._current()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leadflow.functions.text import is_blank, non_empty, quoted
+from leadflow.functions.text import non_empty, quoted, strip
 from leadflow.schemas import FLAG, TEXT, schema
 
 # The contact fields that a run asks the CRM for, as the CRM spells them.
@@ -109,7 +109,7 @@ def record_counts() -> dict[str, Column]:
     arrays = {
         "record_count": F.col("records"),
         "opted_out": F.expr(f"filter(records, record -> {_member('DoNotCall')})"),
-        "without_email": F.filter(emails, is_blank),
+        "without_email": F.filter(emails, lambda email: F.isnull(non_empty(strip(email)))),
     }
     return {name: F.zeroifnull(F.array_size(array)).cast("bigint") for name, array in arrays.items()}
 

@@ -39,7 +39,17 @@ def test_a_resumed_run_needs_no_source_and_replaces_what_was_staged(spark, data,
 
     assert (result.inserted, result.records_skipped) == (2, 1)
     assert keyed(warehouse.read(), "email", "sourceid") == {"ann@x.test": "C1", "Bo@x.test": "ERP-1"}
-    assert set((tmp_path / "work").rglob("*")) == finished
+    assert {path for path in (tmp_path / "work").rglob("*") if "load_report" not in path.parts} == finished
+
+
+def test_a_finished_run_does_not_overwrite_later_loads_when_started_again(spark, data, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    run = LeadsRun(spark, ParquetTables(spark, data), warehouse, str(tmp_path / "work"))
+    result = run.execute()
+    warehouse.load(spark.sql("SELECT 'ann@x.test' AS email, 'newer' AS sourceid"))
+
+    assert run.execute() == result
+    assert keyed(warehouse.read(), "email", "sourceid")["ann@x.test"] == "newer"
 
 
 def test_the_command_line_runs_the_job_with_stricter_rules(spark, data, tmp_path, capsys):
