@@ -52,8 +52,13 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     email's own time line instead and bring back only the choices that they hit.
     """
     timed = where_present(stated_choices(tables["crm_contacts"]), "decided_at")
-    choices = checkpoint(timed.selectExpr("email", "struct(decided_at, seq, donotcall) AS choice"))
-    orders = tables["erp_orders"].where("orderdate IS NOT NULL")
+    choices, span = checkpoint_measured(
+        timed.selectExpr("email", "struct(decided_at, seq, donotcall) AS choice"),
+        first_day=F.expr("zeroifnull(unix_date(to_date(min(choice.decided_at))))"),
+    )
+    # Orders from before anybody's first choice need no time line.
+    is_early = F.unix_date(F.to_date("orderdate")) < span["first_day"]
+    early_orders, orders = tables["erp_orders"].where(is_early), tables["erp_orders"].where(~is_early)
     owners = lookup(person_email_keys(tables["erp_emails"]), count_keys(choices, "email"), "email", "inner")
     holders, size = checkpoint_measured(
         owners.join(tables["erp_customers"].withColumnRenamed("personid", PERSON), PERSON).selectExpr(
@@ -70,7 +75,7 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
         _as_of(visits, "email", crowded_rows).where("choice IS NOT NULL").select("customerid", "choice").distinct(),
     )
     held = _as_of(union_by_name(orders, checkpoint(customer_choices)), "customerid", crowded_rows)
-    return held.selectExpr(*orders.columns, "choice.donotcall")
+    return union_by_name(held.selectExpr(*orders.columns, "choice.donotcall"), early_orders)
 
 
 def _as_of(time_line: DataFrame, key: str, crowded_rows: int) -> DataFrame:

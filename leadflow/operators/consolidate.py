@@ -64,6 +64,13 @@ class MergeRules:
     suppress_opt_outs: bool = False
     drop_blank_emails: bool = False
 
+    def erp_columns(self, columns: Sequence[str]) -> list[str]:
+        """Those of a profile table's columns that a merge by these rules reads."""
+        if self.fields is None:
+            return list(columns)
+        used = {*ERP_KEY_NAMES, "customerid", *self.fields, *self.erp_order, *(field.erp for field in self.mapping)}
+        return [name for name in columns if name.lower() in map(str.lower, used)]
+
 
 DEFAULT_RULES = MergeRules()
 

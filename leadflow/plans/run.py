@@ -90,7 +90,8 @@ class LeadsRun:
         return store_contacts(self.sources["crm_responses"], table, keep_opt_outs=self.rules.suppress_opt_outs)
 
     def _extract_profiles(self, table: StoredTable) -> DataFrame:
-        return store_profiles(leading_profiles(self.sources, self.run_time), table)
+        profiles = leading_profiles(self.sources, self.run_time)
+        return store_profiles(profiles, table, self.rules.erp_columns(profiles.columns))
 
     def _merge(self, table: StoredTable) -> DataFrame:
         contacts, profiles = concurrently(

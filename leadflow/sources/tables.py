@@ -36,7 +36,8 @@ class ParquetTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        # By default Spark ignores a file whose time stamp is a week older than the newest one's.
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern; a plain path would have to be a folder.

@@ -121,7 +121,7 @@ def stream_orders_after_contact(
         updates = feed.where("contacted_at IS NOT NULL").select("seq", "email", "contacted_at")
         placed = feed.where("orderdate IS NOT NULL").select("salesorderid", "customerid", "orderdate")
         return (
-            updates.join(accounts, "email").withColumn("period", _period("contacted_at")),
+            accounts.join(updates, "email").withColumn("period", _period("contacted_at")),
             placed.withColumn("period", _period("orderdate")),
         )
 

@@ -1,12 +1,15 @@
 """A stream's result depends neither on the order of arrival, nor on batch cuts, nor on restarts."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from leadflow.catalog import jobs
 from leadflow.sinks.tables import StoredTable
-from leadflow.streaming.contacts import stream_crm_ingest
+from leadflow.streaming.contacts import stream_consent_state, stream_crm_ingest
 from leadflow.streaming.leads import stream_lead_upsert, stream_unified_leads
 from leadflow.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -35,9 +38,12 @@ class Inbox:
             (folder / f"{feed}.parquet").unlink()
             (folder / f"{feed}.parquet").mkdir()
 
-    def deliver(self, feed, rows):
+    def deliver(self, feed, rows, long_delayed=False):
         files = self.folder / f"{feed}.parquet"
-        write_rows(files / f"{len(list(files.iterdir()))}.parquet", feed, rows)
+        file = files / f"{len(list(files.iterdir()))}.parquet"
+        write_rows(file, feed, rows)
+        if long_delayed:
+            os.utime(file, (1, 1))
 
 
 def forget_last_commit(out):
@@ -68,7 +74,7 @@ def test_shuffled_arrivals_with_a_crash_in_between(spark, tmp_path, name):
     job(spark, inbox.data, str(out), Pace(files_per_batch=1))
     forget_last_commit(out)
     for feed in FEEDS[name]:
-        inbox.deliver(feed, tables[feed][2::3])
+        inbox.deliver(feed, tables[feed][2::3], long_delayed=True)
 
     result = job(spark, inbox.data, str(out)).toArrow()
 
@@ -107,3 +113,26 @@ def test_the_ingest_quarantines_what_it_cannot_store(spark, data_with, tmp_path)
     quarantine = spark.read.parquet(str(tmp_path / "ingest_quarantine" / "*"))
 
     assert keyed(quarantine, "responseno", "reason") == {1: "no_id", 2: "failed", 3: "unreadable"}
+
+
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    inbox, out = Inbox(tmp_path / "in", ["crm_contacts"], {}), tmp_path / "out"
+    write_rows(tmp_path / "late.parquet", "crm_contacts", numbered({"email": "A", "donotcall": True}))
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_consent_state, spark, inbox.data, str(out), Pace(interval="1 second"))
+        try:
+            wait_until(lambda: spark.streams.active)
+            os.link(tmp_path / "late.parquet", inbox.folder / "crm_contacts.parquet" / "late.parquet")
+            wait_until((out / "consent_register_progress" / "commits" / "0").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert keyed(running.result(), "email", "donotcall") == {"a": True}
