@@ -47,9 +47,7 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     """Every dated order with the ``donotcall`` choice that held for its customer then; null if none did.
 
     This is an as-of join: orders and choices are put on one time line per customer, and the last
-    choice is carried forward. An email with many choices, such as a placeholder, also has many
-    customers, and copying the former to the latter would be quadratic. Its customers' orders visit the
-    email's own time line instead and bring back only the choices that they hit.
+    choice is carried forward.
     """
     timed = where_present(stated_choices(tables["crm_contacts"]), "decided_at")
     choices, span = checkpoint_measured(
@@ -59,6 +57,18 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     # Orders from before anybody's first choice need no time line.
     is_early = F.unix_date(F.to_date("orderdate")) < span["first_day"]
     early_orders, orders = tables["erp_orders"].where(is_early), tables["erp_orders"].where(~is_early)
+    own_choices = checkpoint(_customer_choices(tables, choices, orders, crowded_rows))
+    held = _as_of(union_by_name(orders, own_choices), "customerid", crowded_rows)
+    return union_by_name(held.selectExpr(*orders.columns, "choice.donotcall"), early_orders)
+
+
+def _customer_choices(tables: Tables, choices: DataFrame, orders: DataFrame, crowded_rows: int) -> DataFrame:
+    """Each ``customerid`` with every ``choice`` under its emails that can matter to one of its orders.
+
+    A busy email, such as a placeholder, has many choices and many customers, and copying the former to
+    the latter would be quadratic. Its customers' orders visit the email's own time line instead and
+    bring back only the choices that they hit.
+    """
     owners = lookup(person_email_keys(tables["erp_emails"]), count_keys(choices, "email"), "email", "inner")
     holders, size = checkpoint_measured(
         owners.join(tables["erp_customers"].withColumnRenamed("personid", PERSON), PERSON).selectExpr(
@@ -70,12 +80,10 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     busy = broadcast_if_small(holders.where("is_busy").drop("is_busy"), size["busy_bytes"])
     busy_choices = lookup(choices, busy.select("email").distinct(), "email", "left_semi")
     visits = checkpoint(union_by_name(orders.join(busy, "customerid"), busy_choices))
-    customer_choices = union_by_name(
+    return union_by_name(
         holders.where("NOT is_busy").join(choices, "email").select("customerid", "choice"),
         _as_of(visits, "email", crowded_rows).where("choice IS NOT NULL").select("customerid", "choice").distinct(),
     )
-    held = _as_of(union_by_name(orders, checkpoint(customer_choices)), "customerid", crowded_rows)
-    return union_by_name(held.selectExpr(*orders.columns, "choice.donotcall"), early_orders)
 
 
 def _as_of(time_line: DataFrame, key: str, crowded_rows: int) -> DataFrame:

@@ -77,6 +77,7 @@ def _fold_preceding(
     crowded_rows: int,
 ) -> DataFrame:
     tasks = shuffle_partitions(df.sparkSession)
+    # Keys are told apart by hash; a collision only sends a small key down the other, equally exact, path.
     key_hash = F.xxhash64(*keys)
     # Beyond the `tasks` largest keys, none can be larger than an average task.
     sizes = df.groupBy(key_hash).count().where(f"count > {crowded_rows}")

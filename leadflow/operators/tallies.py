@@ -1,4 +1,4 @@
-"""Counts for reports whose rows must appear even when nothing falls under them."""
+"""Counts for reports: rows that appear even when nothing falls under them, roll-ups and histograms."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.operators.conform import union_by_name
+from leadflow.operators.dedup import count_keys
 
 
 def with_categories(df: DataFrame, column: str, categories: Sequence[object]) -> DataFrame:
@@ -37,3 +38,29 @@ def roll_up(df: DataFrame, levels: Mapping[str, str], aggregates: Sequence[Colum
     measures = [name for name in df.columns if name not in levels]
     expanded = df.select(F.inline(F.array(*groups)), *measures)
     return with_categories(expanded, "level", ["total"]).groupBy("level", *columns).agg(*aggregates)
+
+
+def cumulative_histogram(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's values with their ``occurrences``, the rows ``up_to_here`` and the group's ``total``.
+
+    Meant for values of which there are few; it then gives exact ranks without sorting the rows.
+    """
+    return count_keys(df, [group, value]).selectExpr(
+        "*",
+        f"sum(occurrences) OVER (PARTITION BY {group} ORDER BY {value}) AS up_to_here",
+        f"sum(occurrences) OVER (PARTITION BY {group}) AS total",
+    )
+
+
+def with_rank_scores(df: DataFrame, merits: Mapping[str, Column], top_score: int) -> DataFrame:
+    """Add for each merit a score from 1 to ``top_score``, by the share of rows with strictly less of it.
+
+    ``df`` is read twice. Only the lowest merit of each score is collected.
+    """
+    measured = df.select(*(merit.alias(name) for name, merit in merits.items())).unpivot([], None, "name", "merit")
+    score = F.expr(f"1 + {top_score} * (up_to_here - occurrences) DIV total")
+    scores = dict.fromkeys(merits, F.lit(1))
+    steps = cumulative_histogram(measured, "name", "merit").groupBy("name", score).min("merit").collect()
+    for name, points, least in sorted(steps):
+        scores[name] = F.when(merits[name] >= least, points).otherwise(scores[name])
+    return df.withColumns(scores)

@@ -169,8 +169,10 @@ def preview_changes(stored: DataFrame, records: DataFrame, compared: Sequence[st
     """For one record per key: the stored ``leadid``, the ``action`` and the columns changed and erased."""
 
     def names_where(test: str) -> str:
-        tests = (test.format(old=f"old.{name}", new=name) for name in sorted(compared))
-        names = (f"IF(old IS NOT NULL AND {test}, '{name}', NULL)" for test, name in zip(tests, sorted(compared)))
+        names = (
+            f"IF(old IS NOT NULL AND {test.format(old=f'old.{name}', new=name)}, '{name}', NULL)"
+            for name in sorted(compared)
+        )
         return f"array_compact(array({', '.join(names)}))"
 
     changed = names_where("NOT {old} <=> {new}")

@@ -9,11 +9,11 @@ from leadflow.functions.provenance import source_rank
 from leadflow.functions.text import is_filled, match_key, phone_key, squeeze
 from leadflow.functions.times import month_start, months_between, time_literal
 from leadflow.operators.consent import person_reach
-from leadflow.operators.dedup import count_keys, first_per_key, top_per_group
+from leadflow.operators.dedup import first_per_key, top_per_group
 from leadflow.operators.joins import lookup
 from leadflow.operators.orders import order_habits, order_summary, with_order_summary
 from leadflow.operators.profile import PERSON, person_email_keys, with_territory
-from leadflow.operators.tallies import roll_up
+from leadflow.operators.tallies import roll_up, with_rank_scores
 from leadflow.rules import RUN_TIME
 from leadflow.sources.tables import ParquetTables
 from leadflow.workspace import checkpoint
@@ -65,20 +65,9 @@ def recency_frequency_scores(spark: SparkSession, data_dir: str, today: date = T
     """Score customers from 1 to 5 by how recently and how often they ordered; ties score the same."""
     tables = ParquetTables(spark, data_dir)
     customers = checkpoint(order_habits(tables["erp_customers"], tables["erp_orders"], today))
-    merits = {"recency_score": "-bigint(recency_days)", "frequency_score": "frequency"}
-    measured = customers.selectExpr(*(f"{merit} AS {name}" for name, merit in merits.items()))
-    # Only histograms are ranked, and they are small: days are bounded by the calendar, and n orders
-    # allow fewer than sqrt(2n) different order counts.
-    histograms = count_keys(measured.unpivot([], None, "name", "merit"), ["name", "merit"])
-    below = "sum(occurrences) OVER (PARTITION BY name ORDER BY merit) - occurrences"
-    score = f"1 + {TOP_SCORE} * ({below}) DIV sum(occurrences) OVER (PARTITION BY name) AS score"
-    steps = histograms.selectExpr("name", "merit", score).groupBy("name", "score").min("merit").collect()
-
-    def scored(name: str) -> str:
-        reached = (f"IF({merits[name]} >= {least}, {score}, 1)" for of, score, least in steps if of == name)
-        return f"greatest(1, {', '.join(reached) or 1}) AS {name}"
-
-    return customers.selectExpr("customerid", "recency_days", "frequency", *map(scored, merits))
+    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("frequency")}
+    # Both take few values: days are bounded by the calendar, and n orders allow under sqrt(2n) order counts.
+    return with_rank_scores(customers.select("customerid", "recency_days", "frequency"), merits, TOP_SCORE)
 
 
 def win_back_call_list(

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import match_key, phone_key
 from leadflow.operators.conform import drop_opt_outs, union_by_name, with_email_key
-from leadflow.operators.dedup import count_keys
-from leadflow.operators.tallies import roll_up
+from leadflow.operators.tallies import cumulative_histogram, roll_up
 from leadflow.sinks.tables import StoredTable
 from leadflow.sources.tables import ParquetTables
 from leadflow.workspace import output_folder
@@ -108,14 +107,10 @@ def approx_order_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("gap IS NOT NULL")
     )
     # Gaps are whole days, so their histogram is as small as a sketch, and exact.
-    histogram = count_keys(gaps, ["territoryid", "gap"]).selectExpr(
-        "*",
-        "sum(occurrences) OVER (PARTITION BY territoryid ORDER BY gap) AS up_to_here",
-        "sum(occurrences) OVER (PARTITION BY territoryid) AS gaps",
-    )
     return (
-        histogram.withColumn("percentile", F.explode(F.lit(list(PERCENTILES))))
-        .where("100 * up_to_here >= percentile * gaps")
-        .groupBy("territoryid", "percentile", "gaps")
+        cumulative_histogram(gaps, "territoryid", "gap")
+        .withColumn("percentile", F.explode(F.lit(list(PERCENTILES))))
+        .where("100 * up_to_here >= percentile * total")
+        .groupBy("territoryid", "percentile", F.col("total").alias("gaps"))
         .agg(F.expr("min(gap) AS gap_days"))
     )
