@@ -26,6 +26,8 @@ ADDRESS_KEY = ("addressline1", "city", "stateprovince", "country")
 # Which of several profile rows with one email comes first.
 PROFILE_ORDER = ("customerid", *PHONE_KEY, *ADDRESS_KEY)
 
+_MAIN_COLUMNS = {"email": "emailaddress", "phone": "phonenumber", "address": "addressline1"}
+
 
 def code_list(lookups: DataFrame, kind: str) -> DataFrame:
     """One of the ERP's code lists: ``phonetype``, ``territory``, ``state`` or ``country``."""
@@ -138,12 +140,7 @@ def leading_profiles(
 
 def completeness_counts() -> dict[str, Column]:
     """Aggregates over profiles: all rows, and those with an email, a phone and an address."""
-    return {
-        "total_records": F.count("*"),
-        "with_email": F.count("emailaddress"),
-        "with_phone": F.count("phonenumber"),
-        "with_address": F.count("addressline1"),
-    }
+    return {"total_records": F.count("*")} | {f"with_{kind}": F.count(name) for kind, name in _MAIN_COLUMNS.items()}
 
 
 def customer_email_counts(erp: Tables) -> DataFrame:
@@ -158,20 +155,29 @@ def customer_email_counts(erp: Tables) -> DataFrame:
 
 
 def combination_counts(erp: Tables) -> DataFrame:
-    """Per person with contact details: ``profile_rows``, the ``inflated_rows`` among them that stand
-    for several source rows, and the ``most_copies`` behind one. The combinations are never built.
+    """Figures on the profile rows of one account of each person with contact details, without building them.
+
+    Besides the ``completeness_counts`` these are the ``inflated_rows``, which stand for several source
+    rows, and the ``most_copies`` behind one row.
     """
     lists = {"email": _counted_emails(erp), "phone": _counted_phones(erp), "address": _counted_addresses(erp)}
-    copies = union_by_name(*(df.select(PERSON, f"{kind}_copies") for kind, df in lists.items()))
+    entries = union_by_name(
+        *(
+            df.selectExpr(PERSON, f"{kind}_copies", f"{_MAIN_COLUMNS[kind]} IS NOT NULL AS {kind}_given")
+            for kind, df in lists.items()
+        )
+    )
 
-    def product(factor: str) -> str:
-        return " * ".join(f"coalesce({factor.format(f'{kind}_copies')}, 1)" for kind in lists)
+    def product(factor: str, leaving_out: str = "") -> str:
+        """SQL that multiplies an aggregate over the three lists; an empty list is one entry of nulls."""
+        return " * ".join(f"coalesce({factor.format(kind)}, 1)" for kind in lists if kind != leaving_out)
 
-    rows, single_rows = product("nullif(count({}), 0)"), product("sum(int({} = 1))")
-    return copies.groupBy(PERSON).agg(
-        F.expr(f"{rows} AS profile_rows"),
-        F.expr(f"{rows} - {single_rows} AS inflated_rows"),
-        F.expr(f"{product('max({})')} AS most_copies"),
+    length = "nullif(count({}_copies), 0)"
+    return entries.groupBy(PERSON).agg(
+        F.expr(f"{product(length)} AS total_records"),
+        *(F.expr(f"count_if({kind}_given) * {product(length, leaving_out=kind)} AS with_{kind}") for kind in lists),
+        F.expr(f"{product(length)} - {product('sum(int({}_copies = 1))')} AS inflated_rows"),
+        F.expr(f"{product('max({}_copies)')} AS most_copies"),
     )
 
 

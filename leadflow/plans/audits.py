@@ -142,7 +142,7 @@ def inflated_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             "customerid",
             "totalorders AS true_orders",
-            "profile_rows",
+            "total_records AS profile_rows",
             "inflated_rows",
             "totalorders * most_copies AS highest_reported",
         )
