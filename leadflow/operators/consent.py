@@ -12,7 +12,7 @@ from leadflow.operators.profile import PERSON, person_email_keys
 from leadflow.sources.tables import Tables
 from leadflow.workspace import checkpoint, checkpoint_measured
 
-# An email's choices are copied to each customer who has it only if they are no more than this.
+# An email's choices are copied to each person who has it only if they are no more than this.
 MAX_COPIED_CHOICES = 16
 
 
@@ -46,43 +46,48 @@ def person_reach(tables: Tables) -> DataFrame:
 def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Every dated order with the ``donotcall`` choice that held for its customer then; null if none did.
 
-    This is an as-of join: orders and choices are put on one time line per customer, and the last
-    choice is carried forward.
+    This is an as-of join: orders and choices are put on one time line per person, and the last choice
+    is carried forward. Orders from before the very first choice, or by those who never stated one, skip it.
     """
     timed = where_present(stated_choices(tables["crm_contacts"]), "decided_at")
     choices, span = checkpoint_measured(
         timed.selectExpr("email", "struct(decided_at, seq, donotcall) AS choice"),
         first_day=F.expr("zeroifnull(unix_date(to_date(min(choice.decided_at))))"),
     )
-    # Orders from before anybody's first choice need no time line.
+    holders, size = checkpoint_measured(
+        lookup(person_email_keys(tables["erp_emails"]), count_keys(choices, "email"), "email", "inner").selectExpr(
+            f"{PERSON} AS personid", "email", f"occurrences > {MAX_COPIED_CHOICES} AS is_busy"
+        ),
+        bytes=F.expr("zeroifnull(sum(32 + octet_length(email)))"),
+    )
+    holders = broadcast_if_small(holders, size["bytes"])
+    accounts = tables["erp_customers"].join(holders, "personid", "left_semi").select("customerid", "personid")
     is_early = F.unix_date(F.to_date("orderdate")) < span["first_day"]
-    early_orders, orders = tables["erp_orders"].where(is_early), tables["erp_orders"].where(~is_early)
-    own_choices = checkpoint(_customer_choices(tables, choices, orders, crowded_rows))
-    held = _as_of(union_by_name(orders, own_choices), "customerid", crowded_rows)
-    return union_by_name(held.selectExpr(*orders.columns, "choice.donotcall"), early_orders)
+    orders = checkpoint(tables["erp_orders"].where(~is_early).join(accounts, "customerid", "left"))
 
+    affected = orders.where("personid IS NOT NULL")
+    own_choices = checkpoint(_person_choices(holders, choices, affected, crowded_rows))
+    held = _as_of(union_by_name(affected, own_choices), "personid", crowded_rows)
+    return union_by_name(
+        held.selectExpr(*orders.columns, "choice.donotcall"),
+        orders.where("personid IS NULL"),
+        tables["erp_orders"].where(is_early),
+    ).drop("personid")
 
-def _customer_choices(tables: Tables, choices: DataFrame, orders: DataFrame, crowded_rows: int) -> DataFrame:
-    """Each ``customerid`` with every ``choice`` under its emails that can matter to one of its orders.
 
-    A busy email, such as a placeholder, has many choices and many customers, and copying the former to
-    the latter would be quadratic. Its customers' orders visit the email's own time line instead and
-    bring back only the choices that they hit.
-    """
-    owners = lookup(person_email_keys(tables["erp_emails"]), count_keys(choices, "email"), "email", "inner")
-    holders, size = checkpoint_measured(
-        owners.join(tables["erp_customers"].withColumnRenamed("personid", PERSON), PERSON).selectExpr(
-            "customerid", "email", f"occurrences > {MAX_COPIED_CHOICES} AS is_busy"
-        ),
-        busy_bytes=F.expr("zeroifnull(sum(IF(is_busy, 32 + octet_length(email), 0)))"),
-    )
+def _person_choices(holders: DataFrame, choices: DataFrame, orders: DataFrame, crowded_rows: int) -> DataFrame:
+    """Each ``personid`` with every ``choice`` under its emails that can matter to one of its orders.
 
-    busy = broadcast_if_small(holders.where("is_busy").drop("is_busy"), size["busy_bytes"])
+    A busy email, such as a placeholder, has many choices and many holders, and copying the former to
+    the latter would be quadratic. Its holders' orders visit the email's own time line instead and bring
+    back only the choices that they hit.
+    """
+    busy = holders.where("is_busy").drop("is_busy")
     busy_choices = lookup(choices, busy.select("email").distinct(), "email", "left_semi")
-    visits = checkpoint(union_by_name(orders.join(busy, "customerid"), busy_choices))
+    visits = checkpoint(union_by_name(orders.join(busy, "personid"), busy_choices))
     return union_by_name(
-        holders.where("NOT is_busy").join(choices, "email").select("customerid", "choice"),
-        _as_of(visits, "email", crowded_rows).where("choice IS NOT NULL").select("customerid", "choice").distinct(),
+        holders.where("NOT is_busy").join(choices, "email").select("personid", "choice"),
+        _as_of(visits, "email", crowded_rows).where("choice IS NOT NULL").select("personid", "choice").distinct(),
     )
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.times import crm_instant
 from leadflow.operators.conform import drop_opt_outs, union_by_name, with_email_key
+from leadflow.operators.joins import lookup
 from leadflow.operators.orders import order_summary
 from leadflow.operators.profile import PERSON, with_territory
 from leadflow.schemas import BIGINT, DAY, TEXT, schema
 from leadflow.sinks.tables import AppendTable, StoredTable
-from leadflow.sources.tables import ParquetTables, Tables
+from leadflow.sources.tables import ParquetTables
 from leadflow.streaming.runner import CATCH_UP, Pace, follow, maintain, wait_for
 from leadflow.workspace import concurrently, output_folder
 
@@ -79,21 +80,21 @@ def _period(time: str) -> Column:
     return F.floor(F.unix_date(F.to_date(time)) / FOLLOW_UP_DAYS)
 
 
-def _sole_owner_accounts(erp: Tables) -> DataFrame:
-    """Each ``email`` that exactly one person has, with each ``customerid`` of that person."""
-    owners = (
-        with_email_key(erp["erp_emails"], "emailaddress")
+def _sole_owners(emails: DataFrame) -> DataFrame:
+    """Each cleaned ``email`` that exactly one person has, with that ``personid``."""
+    return (
+        with_email_key(emails, "emailaddress")
         .groupBy("email")
         .agg(F.expr(f"min({PERSON}) AS personid"), F.expr(f"max({PERSON}) AS last_owner"))
         .where("personid = last_owner")
+        .drop("last_owner")
     )
-    return owners.join(erp["erp_customers"], "personid").select("email", "customerid")
 
 
 def _follow_ups(contacts: DataFrame, orders: DataFrame) -> DataFrame:
     reach = contacts.withColumn("period", F.expr("explode(array(period, period + 1))"))
     return (
-        reach.join(orders, ["customerid", "period"])
+        reach.join(orders, ["personid", "period"])
         .where(f"orderdate >= contacted_at AND orderdate < contacted_at + INTERVAL {FOLLOW_UP_DAYS} DAYS")
         .select("seq", "salesorderid", "email", "customerid", "contacted_at", "orderdate")
     )
@@ -115,20 +116,21 @@ def stream_orders_after_contact(
     the archived weeks around it.
     """
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
-    accounts = _sole_owner_accounts(tables)
+    owners = _sole_owners(tables["erp_emails"])
+    accounts = tables["erp_customers"].where("personid IS NOT NULL").select("customerid", "personid")
 
     def split(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         updates = feed.where("contacted_at IS NOT NULL").select("seq", "email", "contacted_at")
         placed = feed.where("orderdate IS NOT NULL").select("salesorderid", "customerid", "orderdate")
         return (
-            accounts.join(updates, "email").withColumn("period", _period("contacted_at")),
-            placed.withColumn("period", _period("orderdate")),
+            lookup(updates, owners, "email", "inner").withColumn("period", _period("contacted_at")),
+            placed.join(accounts, "customerid").withColumn("period", _period("orderdate")),
         )
 
     contacts = with_email_key(drop_opt_outs(tables.stream("crm_contacts", pace.files_per_batch)))
     feeds = union_by_name(
         contacts.select("seq", "email", crm_instant().alias("contacted_at")),
-        tables.stream("erp_orders", pace.files_per_batch).where("customerid IS NOT NULL"),
+        tables.stream("erp_orders", pace.files_per_batch),
     )
     shapes = split(feeds)
     past_contacts = AppendTable(spark, f"{folder}/contact_archive", shapes[0].schema)

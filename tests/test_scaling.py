@@ -1,5 +1,7 @@
 """Plans keep their shape when one key holds a third of the rows, and read no more than they need."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from leadflow.operators.identity import held_identifiers
 from leadflow.operators.joins import lookup
 from leadflow.operators.ordered import carry_forward, number_within
 from leadflow.plans.campaigns import win_back_call_list
+from leadflow.plans.consent import consent_at_order_time
+from leadflow.plans.extract import profile_completeness
 from leadflow.plans.matching import email_typo_matches
-from leadflow.plans.merge import email_source_membership
+from leadflow.plans.merge import email_source_membership, unified_leads
 from leadflow.sources.tables import ParquetTables
 from tests.awkward import awkward_tables
 from tests.support import bag, executed_plan, keyed, numbered
@@ -64,6 +68,23 @@ def test_jobs_give_the_same_rows_when_their_keys_are_split(spark, data_with):
     assert bag(orders_with_consent(tables, 1).toArrow()) == bag(orders_with_consent(tables).toArrow())
 
 
+def test_a_person_with_very_many_accounts_emails_and_phones_multiplies_nothing(spark, data_with):
+    many = range(20_000)
+    choice = {"donotcall": False, "lastmodifieddate": "2024-01-01T00:00:00.000+0000"}
+    data = data_with(
+        erp_persons=[{"businessentityid": 1}],
+        erp_customers=[{"customerid": n, "personid": 1} for n in many],
+        erp_emails=[{"businessentityid": 1, "emailaddress": f"{n}@x.test"} for n in many],
+        erp_phones=[{"businessentityid": 1, "phonenumber": str(n)} for n in many],
+        erp_orders=[{"salesorderid": n, "customerid": n, "orderdate": datetime(2024, 2, 2)} for n in many],
+        crm_contacts=[{"seq": n, "email": f"{n}@x.test", **choice} for n in many],
+    )
+
+    assert unified_leads(spark, data).where("source = 'Both' AND phone = '0'").count() == len(many)
+    assert profile_completeness(spark, data).first().total_records == len(many) ** 3
+    assert keyed(consent_at_order_time(spark, data), "consent", "totalorders") == {"contactable": len(many)}
+
+
 def test_typos_are_found_anywhere_in_very_long_emails(spark, data_with):
     before, after = ("-".join(map(str, range(start, start + 20_000))) for start in (0, 50_000))
     typos = {"aXb": "extra", "a": "missing", "aX": "replaced", "ba": "swapped", "XY": None}
