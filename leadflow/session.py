@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a skewed join even when a later step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress so well that the usual 256 MB would be tens of millions of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streaming state holds a row per email or customer, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
