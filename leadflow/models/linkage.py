@@ -172,7 +172,9 @@ def unlabelled_linkage_weights(spark: SparkSession, data_dir: str, out_dir: str
     agreeing, contacts, persons = concurrently(
         spark, lambda: checkpoint(agreements(tables)), tables["crm_contacts"].count, tables["erp_persons"].count
     )
-    by_pattern = exact_pattern_counts(contacts * persons, dict(agreeing.groupBy("pattern").sum("persons").collect()))
+    # Billions of records make more pairs than a bigint can count.
+    sums = agreeing.groupBy("pattern").agg(F.expr("sum(CAST(persons AS decimal(38)))")).collect()
+    by_pattern = exact_pattern_counts(contacts * persons, {pattern: int(pairs) for pattern, pairs in sums})
     model = LinkageModel.fit(np.array(by_pattern, float), expected_matches=min(contacts, persons) / 2 + 1)
     weights = from_records(spark, model.weights(), WEIGHTS).coalesce(1)
     StoredTable(spark, f"{output_folder(spark, out_dir)}/linkage_weights").publish(weights)

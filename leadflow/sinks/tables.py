@@ -20,6 +20,7 @@ from leadflow.operators.joins import lookup
 _MARKER = "_PUBLISHED"
 _PUBLISHED_PART = re.compile(rf"/(\d+)-(\w+)-(\w+)/{_MARKER}")
 _SNAPSHOT, _CHANGES, _ROWS = "snapshot", "changes", "rows"
+_WRITE_OPTIONS = {"json": {"ignoreNullFields": False}}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -51,7 +52,7 @@ class _PartFolders:
 
     def write(self, df: DataFrame, number: int, kind: str) -> _Part:
         part = _Part(number, kind, uuid.uuid4().hex[:12])
-        df.write.save(self.location(part), self._format, ignoreNullFields=False)
+        df.write.save(self.location(part), self._format, **_WRITE_OPTIONS.get(self._format, {}))
         if any(other.number >= number for other in self.published()):
             raise ConcurrentWriteError(f"{self._path} changed during the write; nothing was published.")
         self._files.create(self._hadoop_path(f"{self.location(part)}/{_MARKER}"), False).close()
