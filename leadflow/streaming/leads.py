@@ -26,9 +26,11 @@ def stream_unified_leads(
     as the contacts in it.
     """
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
-    profiles = StoredTable(spark, f"{folder}/standing_profiles", initial=leading_profiles(tables)).create()
+    rules, profiles = MergeRules(drop_blank_emails=True), leading_profiles(tables)
+    needed = select_fields(profiles, rules.erp_columns(profiles.columns))
+    standing = StoredTable(spark, f"{folder}/standing_profiles", initial=needed).create()
     contacts = tables.stream("crm_contacts", pace.files_per_batch)
-    leads = merge_matched(match_sources(spark, contacts, profiles.stream(), MergeRules(drop_blank_emails=True)))
+    leads = merge_matched(match_sources(spark, contacts, standing.stream(), rules))
     return maintain(select_fields(leads, LEAD_COLUMNS), ("email",), f"{folder}/live_leads", pace)
 
 
