@@ -15,11 +15,12 @@ from leadflow.operators.ordered import carry_forward, number_within
 from leadflow.plans.campaigns import win_back_call_list
 from leadflow.plans.consent import consent_at_order_time
 from leadflow.plans.extract import profile_completeness
+from leadflow.plans.identity import identity_clusters
 from leadflow.plans.matching import email_typo_matches
 from leadflow.plans.merge import email_source_membership, unified_leads
 from leadflow.sources.tables import ParquetTables
 from tests.awkward import awkward_tables
-from tests.support import bag, executed_plan, keyed, numbered
+from tests.support import assert_as_stated, bag, executed_plan, keyed, numbered, stated_sql
 
 ROWS = 30_000
 # Thresholds in proportion to the test's rows.
@@ -97,6 +98,16 @@ def test_typos_are_found_anywhere_in_very_long_emails(spark, data_with):
     assert found == {edit: f"{before}{typo.lower()}{after}" for typo, edit in typos.items() if edit}
 
 
+def test_an_iterative_job_survives_the_loss_of_everything_on_its_executors(spark, small_data):
+    clusters = identity_clusters(spark, small_data)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert_as_stated(clusters.toArrow(), small_data, stated_sql(identity_clusters))
+
+
 def test_rows_are_thinned_out_before_the_shuffle(spark, small_data):
     tables = ParquetTables(spark, small_data)
 
