@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import quoted
@@ -37,3 +37,29 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Keys, name: str) ->
 def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
     """Ask for a broadcast of a frame that Spark has no estimate for, if its measured size allows one."""
     return F.broadcast(df) if measured_bytes <= MAX_BROADCAST_BYTES else df
+
+
+def tile(
+    left: DataFrame, right: DataFrame, keys: Keys, block_size: int, size: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_tile`` to both sides, so that two rows of one key meet in exactly one tile.
+
+    Each side of a key is hashed into blocks of about ``block_size`` rows, or of that total ``size``.
+    A tile is a left block with a right block, so a row is copied once per block of the other side.
+    Keys that fit one block on both sides get tile 0 and no copies.
+    """
+    keys, size = key_list(keys), F.lit(1) if size is None else size
+    sizes = left.select(*keys, size.alias("_left")).unionByName(right.select(*keys, size.alias("_right")), True)
+    blocks = (F.expr(f"ceil(sum({side}) / {block_size}) AS {side}") for side in ("_left", "_right"))
+    crowded = sizes.groupBy(*keys).agg(*blocks).where("_left > 1 OR _right > 1")
+    down, across = "greatest(_left, 1)", "greatest(_right, 1)"
+
+    def deal(side: DataFrame, tiles: str) -> DataFrame:
+        hashed = lookup(side, crowded, keys).withColumn("_hash", F.xxhash64(*map(quoted, side.columns)))
+        return hashed.selectExpr(*map(quoted, side.columns), f"explode({tiles}) AS _tile")
+
+    row = f"pmod(_hash, {down}) * {across}"
+    return (
+        deal(left, f"sequence({row}, {row} + {across} - 1)"),
+        deal(right, f"sequence(pmod(_hash, {across}), {down} * {across} - 1, {across})"),
+    )
