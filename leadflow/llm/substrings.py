@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.arrays import list_array, offsets_of, owners, portions, ranges, runs, to_binary, whole_groups
+from leadflow.llm.arrays import group_sums, list_array, offsets_of, owners, portions, ranges, runs, to_binary, whole_groups
 from leadflow.llm.corpus import ROW_KEY, digest, row_key, whole_text
 from leadflow.llm.rlz import ReferenceBlock, long_factors, merge_stretches
 from leadflow.llm.text import Words, small_batches, window_hashes, window_starts
 from leadflow.operators.joins import lookup
 
 ANCHOR_WORDS = 8
-# An anchor with more passages than this is split: each of its windows goes by a hash of its own.
+# An anchor that is seen more often than this is split: each of its windows goes by a hash of its own.
 CROWDED_ANCHOR = 1024
 BLOCK_PASSAGES = 4096
 _REMEMBERED_WINDOWS = 100_000
@@ -72,28 +72,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowded: int = C
 
 def _repeated_anchors(texts: DataFrame, window: int, crowded: int) -> DataFrame:
     """Per ``row``, its ``runs`` of windows whose anchor the corpus has again; a crowded anchor is null."""
-    layout = f"row {ROW_KEY}, anchor bigint, first bigint, windows bigint"
+    layout = f"row {ROW_KEY}, anchor bigint, first bigint, windows bigint, sightings bigint"
     anchored = texts.mapInArrow(partial(_anchored_runs, window=window), layout)
-    counts = anchored.groupBy("anchor").agg(F.count("*").alias("holders")).where("holders > 1")
-    run = f"named_struct('anchor', IF(holders <= {crowded}, anchor, NULL), 'first', first, 'windows', windows)"
+    counts = anchored.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1")
+    run = f"named_struct('anchor', IF(total <= {crowded}, anchor, NULL), 'first', first, 'windows', windows)"
     return lookup(anchored, counts, "anchor", "inner").groupBy("row").agg(F.expr(f"collect_set({run}) AS runs"))
 
 
 def _anchored_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Runs of at most ``window`` consecutive windows with one anchor. Each window is in exactly one."""
+    """Runs of at most ``window`` consecutive windows with one anchor. Each window is in exactly one.
+
+    A run that repeats itself holds its anchor more than once, so the ``sightings`` in it are counted.
+    """
     anchor_words = min(ANCHOR_WORDS, window)
     for batch in small_batches(batches):
         words = Words(batch["text"])
         starts, counts = window_starts(words.offsets, window)
-        anchors = _sliding_minimum(window_hashes(words.hashes(), anchor_words), window - anchor_words + 1)[starts]
-        texts = owners(counts)
+        sequences = window_hashes(words.hashes(), anchor_words)
+        anchors, texts = _sliding_minimum(sequences, window - anchor_words + 1)[starts], owners(counts)
         firsts, lengths = runs(texts, anchors, ranges(0, runs(texts, anchors)[1]) // window)
+        spanned = lengths + window - anchor_words
+        is_anchor = sequences[ranges(starts[firsts], spanned)] == np.repeat(anchors[firsts], spanned)
         yield pa.record_batch(
             {
                 "row": batch["row"].take(texts[firsts]),
                 "anchor": anchors[firsts].view(np.int64),
                 "first": starts[firsts] - words.offsets[texts[firsts]],
                 "windows": lengths,
+                "sightings": group_sums(is_anchor, offsets_of(spanned)),
             }
         )
 
