@@ -81,7 +81,7 @@ def train_tagger(examples: DataFrame, max_examples: int = 5_000) -> Tagger:
     """
     rows = examples.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text"), "text", "spans")
     rows = rows.limit(max_examples).collect()
-    marked = [[span for span in row.spans or () if span and None not in span] for row in rows]
+    marked = [[span for span in row.spans or () if span and None not in tuple(span)] for row in rows]
     kinds = (*PATTERN_KINDS, *sorted({span.kind for spans in marked for span in spans} - set(PATTERN_KINDS)))
 
     tokens = Tokens(pa.array([row.text for row in rows], pa.string()))

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-# In a format, # is a digit, ^ a hexadecimal digit, ? a letter or digit and ~ a word.
+# In a format, # is a digit, ^ a hexadecimal digit, ? a letter or digit, § any symbol and ~ a word.
+_ALPHABETS = {
+    "#": string.digits,
+    "^": string.hexdigits[:16],
+    "?": string.ascii_letters + string.digits,
+    "§": string.punctuation.replace("@", "…語"),
+}
 _PERSONAL_FORMATS = {
     "email": (
         "~@~.com", "~.~@~.org", "~##@~.~.net", "~.##@~#.~.com", "~_~@~.~", "~ [at] ~ [dot] com",
@@ -44,11 +50,12 @@ _HARMLESS_FORMATS = (
     "# ## ###", "at", "at ~", "at ~ ~ at", "at ##:##", "dot", "the dot ~", "www.~.com", "https://~.org/~/###",
     "~.~", "@~", "~-~", "~_~", "~'s", '"~"', "(~)", "~ = ~", '~ = "~"', "~: ~", "~ | ~ |", "~!!", "~***",
     "~&&&", "~%%%", "~$$$", "key", "token", "call", "card", "phone", "contact", "server", "net",
+    "<~>", "</~>", "<§~§>", "[~]", "§§~§§", "~§~", "§ §§", "§~§ ~§§",
 )
 _ENDINGS = ("",) * 12 + (",", ",", ".", ".", ".\n", "!!", ";", "###", "***")
 
 
-def labelled_sentences(count: int = 700, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def labelled_sentences(count: int = 900, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Sentences of nonsense words, harmless numbers and personal data, each with its spans."""
     draw = random.Random(seed)
     return [_sentence(draw) for _ in range(count)]
@@ -79,11 +86,9 @@ def _sentence(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
 
 
 def _fill(form: str, draw: random.Random) -> str:
-    alphabets = {"#": string.digits, "^": string.hexdigits[:16], "?": string.ascii_letters + string.digits}
-
     def value(mark: str) -> str:
         if mark == "~":
             return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9)))
-        return draw.choice(alphabets.get(mark, mark))
+        return draw.choice(_ALPHABETS.get(mark, mark))
 
     return "".join(map(value, form))
