@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import match_key, phone_key, street_key
 from leadflow.models.logistic import fit_probability
-from leadflow.operators.joins import lookup
+from leadflow.operators.joins import lookup, tiled_join
 from leadflow.operators.profile import PERSON, linked_addresses
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import checkpoint
@@ -54,7 +54,7 @@ def compared_pairs(tables: Tables) -> DataFrame:
         "same_city": "crm_city = erp_city",
     }
     pairs = (
-        contacts.join(residents.distinct(), block)
+        tiled_join([contacts, checkpoint(residents.distinct())], block)
         .groupBy("seq", PERSON, "email", "phone")
         .agg(*(F.expr(f"bool_or({test}) AS {name}") for name, test in tests.items()))
     )

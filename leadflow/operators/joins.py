@@ -1,14 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import quoted
+from leadflow.session import shuffle_partitions
+from leadflow.workspace import checkpoint_measured
 
 Keys = str | Sequence[str]
 MAX_BROADCAST_BYTES = 10 * 2**20
+# A key with more combinations than this is cut into tiles, but into no more than a few per task.
+TILE_ROWS = 10_000
+_TILES_PER_TASK = 8
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -39,27 +45,71 @@ def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(df) if measured_bytes <= MAX_BROADCAST_BYTES else df
 
 
-def tile(
-    left: DataFrame, right: DataFrame, keys: Keys, block_size: int, size: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_tile`` to both sides, so that two rows of one key meet in exactly one tile.
+def tiled_join(
+    sides: Sequence[DataFrame],
+    keys: Keys,
+    how: str = "inner",
+    tile_rows: int = TILE_ROWS,
+    sized_by: Sequence[DataFrame] | None = None,
+) -> DataFrame:
+    """An ``inner`` or ``left`` join of several sides in which no key's combinations are left to one task.
 
-    Each side of a key is hashed into blocks of about ``block_size`` rows, or of that total ``size``.
-    A tile is a left block with a right block, so a row is copied once per block of the other side.
-    Keys that fit one block on both sides get tile 0 and no copies.
+    Adaptive execution goes by input bytes, so it cannot see a few rows that multiply. Here each side of
+    a key with many combinations is hashed into blocks, and each choice of one block per side is joined
+    by itself, as a tile. The rows are those of the plain join, which is used if no key needs tiles.
+
+    Args:
+        sized_by: Cheaper stand-ins for the sides, with about as many rows per key, to count in their place.
+    """
+    keys, tasks = key_list(keys), shuffle_partitions(sides[0].sparkSession)
+    sizes = [f"_size{place}" for place in range(len(sides))]
+    product = " * ".join(f"double({size})" for size in sizes)
+    tiles = f"least({product} / {tile_rows}, {_TILES_PER_TASK * tasks})"
+    blocks = ", ".join(f"bigint(round(pow({size}, log({product}, {tiles}))))" for size in sizes)
+    counted = _sizes(sized_by or sides, keys, F.lit(1)).dropna(subset=keys).where(f"{product} > {tile_rows}")
+    crowded, found = checkpoint_measured(counted.selectExpr(*keys, f"array({blocks}) AS _blocks"), n=F.count("*"))
+    if not found["n"]:
+        return reduce(lambda joined, side: joined.join(side, keys, how), sides)
+
+    on = [*keys, "_tile"]
+    joined, *others = (side.repartition(tasks, *on) for side in _deal(sides, crowded, keys))
+    for place, side in enumerate(others, start=1):
+        # A side with several blocks has rows, so a block that happens to be empty must not give a row of nulls.
+        joined = joined.join(side.drop("_blocks").withColumn("_met", F.lit(True)), on, how)
+        joined = joined.where(f"_met OR coalesce(_blocks[{place}], 1) = 1").drop("_met")
+    return joined.drop("_tile", "_blocks")
+
+
+def tile(left: DataFrame, right: DataFrame, keys: Keys, block_size: int, size: Column) -> list[DataFrame]:
+    """Both sides with a ``_tile``, for work that must hold a tile in memory.
+
+    Each side of a key is hashed into blocks whose total ``size`` is about ``block_size``. Any two rows
+    of a key meet in exactly one tile.
     """
-    keys, size = key_list(keys), F.lit(1) if size is None else size
-    sizes = left.select(*keys, size.alias("_left")).unionByName(right.select(*keys, size.alias("_right")), True)
-    blocks = (F.expr(f"ceil(sum({side}) / {block_size}) AS {side}") for side in ("_left", "_right"))
-    crowded = sizes.groupBy(*keys).agg(*blocks).where("_left > 1 OR _right > 1")
-    down, across = "greatest(_left, 1)", "greatest(_right, 1)"
-
-    def deal(side: DataFrame, tiles: str) -> DataFrame:
-        hashed = lookup(side, crowded, keys).withColumn("_hash", F.xxhash64(*map(quoted, side.columns)))
-        return hashed.selectExpr(*map(quoted, side.columns), f"explode({tiles}) AS _tile")
-
-    row = f"pmod(_hash, {down}) * {across}"
-    return (
-        deal(left, f"sequence({row}, {row} + {across} - 1)"),
-        deal(right, f"sequence(pmod(_hash, {across}), {down} * {across} - 1, {across})"),
-    )
+    keys, blocks = key_list(keys), f"array(ceil(_size0 / {block_size}), ceil(_size1 / {block_size})) AS _blocks"
+    crowded = _sizes([left, right], keys, size).selectExpr(*keys, blocks).where("array_max(_blocks) > 1")
+    return [side.drop("_blocks") for side in _deal([left, right], crowded, keys)]
+
+
+def _sizes(sides: Sequence[DataFrame], keys: list[str], size: Column) -> DataFrame:
+    """Each key with its total ``size`` on each side, and at least 1."""
+    tagged = (side.select(*keys, F.lit(place).alias("_side"), size.alias("_size")) for place, side in enumerate(sides))
+    totals = (f"greatest(sum(IF(_side = {place}, _size, 0)), 1) AS _size{place}" for place in range(len(sides)))
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*map(F.expr, totals))
+
+
+def _deal(sides: Sequence[DataFrame], crowded: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """Copy each row to every ``_tile`` whose digit for its side, in the mixed radix ``_blocks``, is its block."""
+
+    def tile_count(places: range) -> str:
+        return f"({' * '.join(['1L', *(f'_blocks[{place}]' for place in places)])})"
+
+    def deal(place: int, side: DataFrame) -> DataFrame:
+        columns, own = list(map(quoted, side.columns)), f"_blocks[{place}]"
+        higher, lower = tile_count(range(place)), tile_count(range(place + 1, len(sides)))
+        number = f"(n DIV {lower} * {own} + _block) * {lower} + n % {lower}"
+        tiles = f"IF(_blocks IS NULL, array(0L), transform(sequence(0L, {higher} * {lower} - 1), n -> {number}))"
+        hashed = lookup(side, crowded, keys).withColumn("_block", F.pmod(F.xxhash64(*columns), F.expr(own)))
+        return hashed.selectExpr(*columns, "_blocks", f"explode({tiles}) AS _tile")
+
+    return [deal(place, side) for place, side in enumerate(sides)]

@@ -2,7 +2,8 @@
 
 A profile row is one combination of a customer's email, phone and address. Each of the three lists is
 reduced to distinct values with a count before the join, and orders to one row per customer, so the
-joins produce exactly the output rows and nothing is grouped afterwards.
+joins produce exactly the output rows and nothing is grouped afterwards. They share one partitioning
+by person; only a person with very many combinations is spread over tiles.
 """
 
 from datetime import datetime
@@ -14,7 +15,7 @@ from leadflow.functions.text import join_parts
 from leadflow.functions.times import time_literal, time_text
 from leadflow.operators.conform import select_fields, tag_source, union_by_name, with_email_key
 from leadflow.operators.dedup import first_per_key
-from leadflow.operators.joins import lookup
+from leadflow.operators.joins import lookup, tiled_join
 from leadflow.operators.orders import with_order_summary
 from leadflow.rules import ERP, RUN_TIME
 from leadflow.schemas import CUSTOMER_PROFILE
@@ -92,10 +93,15 @@ def person_addresses(erp: Tables) -> DataFrame:
     )
 
 
-def emails_with_phones(erp: Tables) -> DataFrame:
-    """Each person's distinct emails combined with its distinct phones; having none gives a null."""
-    emails = _for_every_person(_counted_emails(erp), erp, "erp_emails")
-    return emails.join(_for_every_person(_counted_phones(erp), erp, "erp_phones"), PERSON)
+def rows_by_person(erp: Tables, *names: str) -> list[DataFrame]:
+    """The person of every row in each of the named tables, by which joins on persons are sized."""
+    return [erp[name].withColumnRenamed("personid", PERSON).select(PERSON) for name in names]
+
+
+def accounts_with_contact_points(erp: Tables) -> DataFrame:
+    """Each account with its person's distinct emails times distinct phones; having none gives a null."""
+    sizes = rows_by_person(erp, "erp_customers", "erp_emails", "erp_phones")
+    return tiled_join([person_accounts(erp), _counted_emails(erp), _counted_phones(erp)], PERSON, "left", sized_by=sizes)
 
 
 def customer_profiles(
@@ -107,10 +113,10 @@ def customer_profiles(
     as a flat join of the tables would report it; ``exact_order_count`` gives the true count instead.
     Addresses that differ only in second line or postal code take both from the lowest address id.
     """
-    addresses = _for_every_person(_counted_addresses(erp), erp, "erp_address_links")
-    combinations = lookup(emails_with_phones(erp), addresses, PERSON, "inner")
-    accounts = _accounts(erp, with_orders).join(combinations.withColumnRenamed(PERSON, "personid"), "personid")
-    rows = customer_persons(accounts, erp["erp_persons"])
+    accounts = customer_persons(_accounts(erp, with_orders), erp["erp_persons"])
+    sides = [accounts, _counted_emails(erp), _counted_phones(erp), _counted_addresses(erp)]
+    sizes = rows_by_person(erp, "erp_customers", "erp_emails", "erp_phones", "erp_address_links")
+    rows = tiled_join(sides, PERSON, "left", sized_by=sizes)
     return _finish(rows, erp, run_time, multiply_orders=with_orders and not exact_order_count)
 
 
@@ -134,8 +140,13 @@ def leading_profiles(
     persons = (
         customer_persons(accounts, erp["erp_persons"]).join(phones, PERSON, "left").join(addresses, PERSON, "left")
     )
-    rows = lookup(_for_every_person(_counted_emails(erp), erp, "erp_emails"), persons, PERSON, "inner")
-    return _finish(rows, erp, run_time, multiply_orders)
+    return _finish(_with_emails(persons, erp), erp, run_time, multiply_orders)
+
+
+def leading_customers(erp: Tables) -> DataFrame:
+    """Of ``leading_profiles``, only ``customerid`` and ``emailaddress``, which no phone or address decides."""
+    accounts = person_accounts(erp).groupBy(PERSON).agg(F.expr("min(customerid) AS customerid"))
+    return _with_emails(accounts, erp).select("customerid", "emailaddress")
 
 
 def completeness_counts() -> dict[str, Column]:
@@ -146,9 +157,8 @@ def completeness_counts() -> dict[str, Column]:
 def customer_email_counts(erp: Tables) -> DataFrame:
     """Each profile email as stored, with its number of ``customers``; no email gives the key null."""
     accounts = person_accounts(erp).groupBy(PERSON).agg(F.expr("count(*) AS accounts"))
-    emails = _for_every_person(erp["erp_emails"].distinct(), erp, "erp_emails")
     return (
-        lookup(emails, accounts, PERSON, "inner")
+        _with_emails(accounts, erp)
         .groupBy(F.col("emailaddress").alias("email"))
         .agg(F.expr("sum(accounts) AS customers"))
     )
@@ -181,6 +191,14 @@ def combination_counts(erp: Tables) -> DataFrame:
     )
 
 
+def completeness_by(accounts: DataFrame, erp: Tables, *groups: str) -> DataFrame:
+    """The ``completeness_counts`` of the profiles of ``accounts``, per group and without building them."""
+    # A customer without any contact details still has one row.
+    per_account = lookup(accounts, combination_counts(erp), PERSON).fillna(1, "total_records")
+    totals = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in completeness_counts())
+    return per_account.groupBy(*groups).agg(*totals)
+
+
 def _accounts(erp: Tables, with_orders: bool) -> DataFrame:
     customers = erp["erp_customers"]
     return with_order_summary(customers, erp["erp_orders"]) if with_orders else customers
@@ -206,13 +224,10 @@ def _counted_addresses(erp: Tables) -> DataFrame:
     )
 
 
-def _for_every_person(points: DataFrame, erp: Tables, table: str) -> DataFrame:
-    """Add a row of nulls for each person without a row in ``table``.
-
-    That turns an outer join into an inner one, in which Spark can split a hot key on either side.
-    """
-    without = erp["erp_persons"].select(PERSON).join(erp[table].select(PERSON).distinct(), PERSON, "left_anti")
-    return union_by_name(points, without)
+def _with_emails(persons: DataFrame, erp: Tables) -> DataFrame:
+    """Rows of distinct persons, once for each of their distinct emails or with a null one."""
+    sizes = rows_by_person(erp, "erp_persons", "erp_emails")
+    return tiled_join([persons, _counted_emails(erp)], PERSON, "left", sized_by=sizes)
 
 
 def _finish(rows: DataFrame, erp: Tables, run_time: datetime, multiply_orders: bool) -> DataFrame:

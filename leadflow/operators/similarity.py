@@ -9,19 +9,17 @@ from pyspark.sql.types import ArrayType, StructType
 
 from leadflow import kernels
 from leadflow.operators.conform import union_by_name
-from leadflow.operators.dedup import count_keys
 from leadflow.operators.graph import label_nodes
-from leadflow.operators.joins import lookup
+from leadflow.operators.joins import lookup, tiled_join
 from leadflow.schemas import BIGINT, INT, schema
 from leadflow.session import shuffle_partitions
-from leadflow.workspace import checkpoint, checkpoint_measured
+from leadflow.workspace import checkpoint
 
 MIN_SIMILARITY = 0.8
 # Two texts at exactly MIN_SIMILARITY share at least one of these bands 99 times in 100.
 BANDS, HASHES_PER_BAND = 40, 10
-# A fuller bucket is replaced by BRANCHES finer ones, each keyed by further hashes. A similar pair
-# stays together in one of them four times in five at any depth, and it has several buckets to lose.
-BUCKET_ROWS, BRANCHES, HASHES_PER_BRANCH, MAX_DEPTH = 2_000, 3, 3, 4
+# The pairs of a fuller bucket are compared in tiles with about this many rows on each side.
+BUCKET_ROWS = 500
 
 _BITMAP = [f"bits{word}" for word in range(kernels.BITMAP_WORDS)]
 
@@ -60,14 +58,14 @@ def similar_pairs(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame
 
     Equal texts are searched as one and always found. Others meet in MinHash buckets, where a bitmap
     test inside the join discards most of the chance encounters before the exact similarity is computed.
-    Texts need three characters or more.
+    Texts need three characters or more. ``bucket_rows`` changes the plan, never the pairs.
     """
     distinct = _sketched_texts(texts)
     pairs = union_by_name(
         _similar_texts(distinct, bucket_rows).drop("a", "b"),
         distinct.where("copies > 1").selectExpr("text AS text_a", "text AS text_b", "1D AS similarity"),
     )
-    return _expand_copies(pairs, texts)
+    return _expand_copies(checkpoint(pairs), texts)
 
 
 def similar_groups(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -124,44 +122,25 @@ def _sketched_texts(texts: DataFrame) -> DataFrame:
 
 def _candidates(distinct: DataFrame, bucket_rows: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of text ids that share a bucket and pass the bitmap test."""
-    entries = distinct.selectExpr("explode(buckets) AS bucket", "text_id", "length(text) - 2 AS grams", *_BITMAP)
-    settled = []
-    for _ in range(MAX_DEPTH):
-        crowded, found = checkpoint_measured(
-            count_keys(entries, "bucket").where(f"occurrences > {bucket_rows}"), buckets=F.count("*")
-        )
-        if not found["buckets"]:
-            break
-        settled.append(lookup(entries, crowded, "bucket", "left_anti"))
-        entries = checkpoint(_refine(lookup(entries, crowded, "bucket", "left_semi"), distinct))
-    entries = union_by_name(entries, *settled)
-
+    columns = {"id": "text_id", "grams": "length(text) - 2"} | {word: word for word in _BITMAP}
+    # Spark sizes an exploded frame like its input; the hint keeps it from broadcasting one on that basis.
+    sides = [
+        distinct.selectExpr("explode(buckets) AS bucket", *(f"{sql} AS {side}_{name}" for name, sql in columns.items()))
+        .hint("merge")
+        for side in ("a", "b")
+    ]
     # Similar sets differ in few members, and their bitmaps in no more bits than that.
-    differing_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
+    differing_bits = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in _BITMAP)
     tolerance = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
-    close = f"{differing_bits} <= ceil({tolerance}D * (a.grams + b.grams))"
-    condition = F.expr(f"a.bucket = b.bucket AND a.text_id < b.text_id AND {close}")
-    pairs = entries.alias("a").hint("merge").join(entries.alias("b"), condition)
-    return pairs.selectExpr("a.text_id AS a", "b.text_id AS b").distinct()
-
-
-def _refine(entries: DataFrame, distinct: DataFrame) -> DataFrame:
-    def finer_bucket(branch: int) -> str:
-        seeds = range(branch * HASHES_PER_BRANCH, (branch + 1) * HASHES_PER_BRANCH)
-        minima = (f"array_min(transform(trigrams, gram -> xxhash64(bucket, {seed}, gram)))" for seed in seeds)
-        return f"xxhash64({', '.join(minima)})"
-
-    with_grams = lookup(entries, distinct.select("text_id", "text"), "text_id").withColumn(
-        "trigrams", F.expr(_trigrams("text"))
-    )
-    buckets = f"explode(array({', '.join(map(finer_bucket, range(BRANCHES)))})) AS bucket"
-    return with_grams.selectExpr(buckets, *entries.columns[1:])
+    close = f"{differing_bits} <= ceil({tolerance}D * (a_grams + b_grams))"
+    pairs = tiled_join(sides, "bucket", tile_rows=bucket_rows**2).where(f"a_id < b_id AND {close}")
+    return pairs.selectExpr("a_id AS a", "b_id AS b").distinct()
 
 
 def _expand_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Turn pairs of texts into pairs of the ids that have them."""
     for side in ("a", "b"):
-        pairs = pairs.join(texts.selectExpr(f"text AS text_{side}", f"id AS {side}"), f"text_{side}")
+        pairs = tiled_join([pairs, texts.selectExpr(f"text AS text_{side}", f"id AS {side}")], f"text_{side}")
     return pairs.where("text_a != text_b OR a < b").selectExpr(
         "least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity"
     )

@@ -10,8 +10,8 @@ from leadflow.functions.times import month_start
 from leadflow.operators.bloom import BloomFilter
 from leadflow.operators.conform import drop_blank_keys, with_email_key
 from leadflow.operators.consent import consent_register, opted_out_emails, orders_with_consent
-from leadflow.operators.joins import flag_members, lookup
-from leadflow.operators.profile import PERSON, person_accounts, person_email_keys
+from leadflow.operators.joins import flag_members, lookup, tiled_join
+from leadflow.operators.profile import PERSON, person_accounts, person_email_keys, rows_by_person
 from leadflow.plans.load import open_warehouse
 from leadflow.sinks.tables import StoredTable
 from leadflow.sources.tables import ParquetTables
@@ -35,9 +35,9 @@ def opt_out_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     emails = flag_members(opted_out, with_email_key(tables["leads"]), "email", "in_leads")
     persons = lookup(person_email_keys(tables["erp_emails"]), emails, "email", "inner")
     callable_persons = flag_members(persons, drop_blank_keys(tables["erp_phones"], "phonenumber"), PERSON, "has_phone")
-    return callable_persons.join(person_accounts(tables), PERSON).select(
-        "email", "customerid", "opt_out_rows", "other_crm_rows", "has_phone", "in_leads"
-    )
+    sizes = rows_by_person(tables, "erp_emails", "erp_customers")
+    leaks = tiled_join([callable_persons, person_accounts(tables)], PERSON, sized_by=sizes)
+    return leaks.select("email", "customerid", "opt_out_rows", "other_crm_rows", "has_phone", "in_leads")
 
 
 def purge_opted_out_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,15 @@ from leadflow.functions.provenance import source_label
 from leadflow.operators import consolidate, dedup
 from leadflow.operators.conform import drop_opt_outs, select_fields
 from leadflow.operators.consolidate import MergeRules, merge_matched
-from leadflow.operators.profile import leading_profiles
+from leadflow.operators.profile import leading_customers, leading_profiles
 from leadflow.plans.merge import key_membership, matched_rows
 from leadflow.rules import CRM_FLAG, ERP_FLAG, LEAD_COLUMNS, LEAD_FIELDS
 from leadflow.sources.tables import ParquetTables
 
-_IDS_ONLY = MergeRules(fields=())
+
+def _matched_ids(tables: ParquetTables) -> DataFrame:
+    contacts, customers = tables["crm_contacts"], leading_customers(tables)
+    return consolidate.match_sources(tables.spark, contacts, customers, MergeRules(fields=()))
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def keys_in_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which contact and which customer the merge pairs under each email."""
-    return matched_rows(ParquetTables(spark, data_dir), _IDS_ONLY).select("email", "crm.id", "erp.customerid")
+    return _matched_ids(ParquetTables(spark, data_dir)).select("email", "crm.id", "erp.customerid")
 
 
 def field_survivorship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +48,13 @@ def field_survivorship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provenance_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each email its two source flags and its source label."""
-    merged = merge_matched(matched_rows(ParquetTables(spark, data_dir), _IDS_ONLY))
+    merged = merge_matched(_matched_ids(ParquetTables(spark, data_dir)))
     return merged.select("email", CRM_FLAG, ERP_FLAG, "source")
 
 
 def source_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each email the id by which its source record can be found."""
-    return merge_matched(matched_rows(ParquetTables(spark, data_dir), _IDS_ONLY)).select("email", "sourceid")
+    return merge_matched(_matched_ids(ParquetTables(spark, data_dir))).select("email", "sourceid")
 
 
 def optional_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ def full_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_points_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each customer's distinct combinations of email and phone; a missing one is null."""
-    tables = ParquetTables(spark, data_dir)
-    rows = profile.person_accounts(tables).join(profile.emails_with_phones(tables), PERSON)
+    rows = profile.accounts_with_contact_points(ParquetTables(spark, data_dir))
     return rows.select("customerid", "emailaddress", "phonenumber", "phonetype")
 
 
@@ -57,5 +56,6 @@ def collapse_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per territory the profile rows, and those with an email, a phone and an address."""
-    profiles = profile.customer_profiles(ParquetTables(spark, data_dir), with_orders=False)
-    return profiles.groupBy("territory").agg(*(n.alias(name) for name, n in profile.completeness_counts().items()))
+    tables = ParquetTables(spark, data_dir)
+    accounts = profile.customer_persons(tables["erp_customers"], tables["erp_persons"])
+    return profile.completeness_by(profile.with_territory(accounts, tables["erp_lookups"]), tables, "territory")

@@ -159,8 +159,7 @@ def test_very_many_copies_of_a_lead_form_one_group(spark, data_with):
     assert groups.collect() == [(0, 100_000, 100_000)]
 
 
-@pytest.mark.parametrize("bucket_rows", [2_000, 3])
-def test_borderline_pairs_at_one_shared_address(spark, bucket_rows):
+def test_borderline_pairs_at_one_shared_address_are_found_whatever_the_tiles(spark):
     rng = random.Random(3)
     names = ["".join(rng.sample(string.ascii_uppercase + "é\U0001f600", k=21)) for _ in range(300)]
     texts = [f"{variant} 45 long shared road, big town" for name in names for variant in (name, "12345" + name[5:])]
@@ -171,7 +170,9 @@ def test_borderline_pairs_at_one_shared_address(spark, bucket_rows):
         for a in range(b)
         if (similarity := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= 0.8
     )
-    found = similar_pairs(spark.createDataFrame(enumerate(texts), "id bigint, text string"), bucket_rows)
+    rows = spark.createDataFrame(enumerate(texts), "id bigint, text string")
+    found, tiled = (bag(similar_pairs(rows, bucket_rows).toArrow()) for bucket_rows in (2_000, 3))
 
     assert exact.total() >= 290 and all(similarity < 0.83 for *_, similarity in exact)
-    assert_nearly_all_pairs(bag(found.toArrow()), exact)
+    assert_nearly_all_pairs(found, exact)
+    assert tiled == found
