@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from leadflow.functions.times import crm_instant
 from leadflow.operators.conform import union_by_name, where_present, with_email_key
 from leadflow.operators.dedup import count_keys, last_per_key
-from leadflow.operators.joins import broadcast_if_small, lookup
+from leadflow.operators.joins import broadcast_if_small, lookup, tiled_join
 from leadflow.operators.ordered import CROWDED_ROWS, carry_forward
 from leadflow.operators.profile import PERSON, person_email_keys
 from leadflow.sources.tables import Tables
 from leadflow.workspace import checkpoint, checkpoint_measured
 
-# An email's choices are copied to each person who has it only if they are no more than this.
+# An email with no more choices than this always has them copied to each person who has it.
 MAX_COPIED_CHOICES = 16
 
 
@@ -43,7 +43,9 @@ def person_reach(tables: Tables) -> DataFrame:
     )
 
 
-def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+def orders_with_consent(
+    tables: Tables, crowded_rows: int = CROWDED_ROWS, max_copied: int = MAX_COPIED_CHOICES
+) -> DataFrame:
     """Every dated order with the ``donotcall`` choice that held for its customer then; null if none did.
 
     This is an as-of join: orders and choices are put on one time line per person, and the last choice
@@ -56,7 +58,7 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     )
     holders, size = checkpoint_measured(
         lookup(person_email_keys(tables["erp_emails"]), count_keys(choices, "email"), "email", "inner").selectExpr(
-            f"{PERSON} AS personid", "email", f"occurrences > {MAX_COPIED_CHOICES} AS is_busy"
+            f"{PERSON} AS personid", "email", "occurrences AS choices"
         ),
         bytes=F.expr("zeroifnull(sum(32 + octet_length(email)))"),
     )
@@ -66,7 +68,7 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     orders = checkpoint(tables["erp_orders"].where(~is_early).join(accounts, "customerid", "left"))
 
     affected = orders.where("personid IS NOT NULL")
-    own_choices = checkpoint(_person_choices(holders, choices, affected, crowded_rows))
+    own_choices = checkpoint(_person_choices(holders, choices, affected, crowded_rows, max_copied))
     held = _as_of(union_by_name(affected, own_choices), "personid", crowded_rows)
     return union_by_name(
         held.selectExpr(*orders.columns, "choice.donotcall"),
@@ -75,19 +77,26 @@ def orders_with_consent(tables: Tables, crowded_rows: int = CROWDED_ROWS) -> Dat
     ).drop("personid")
 
 
-def _person_choices(holders: DataFrame, choices: DataFrame, orders: DataFrame, crowded_rows: int) -> DataFrame:
+def _person_choices(
+    holders: DataFrame, choices: DataFrame, orders: DataFrame, crowded_rows: int, max_copied: int
+) -> DataFrame:
     """Each ``personid`` with every ``choice`` under its emails that can matter to one of its orders.
 
-    A busy email, such as a placeholder, has many choices and many holders, and copying the former to
-    the latter would be quadratic. Its holders' orders visit the email's own time line instead and bring
-    back only the choices that they hit.
+    Either an email's choices are copied to the person, or the person's distinct order times visit the
+    email's own time line and bring back the choices that they hit. Each pair of a person and an email
+    takes whichever makes fewer rows, so neither a placeholder nor a large account multiplies.
     """
-    busy = holders.where("is_busy").drop("is_busy")
-    busy_choices = lookup(choices, busy.select("email").distinct(), "email", "left_semi")
-    visits = checkpoint(union_by_name(orders.join(busy, "personid"), busy_choices))
+    busy_persons = holders.where(f"choices > {max_copied}").select("personid")
+    times = orders.join(busy_persons, "personid", "left_semi").select("personid", "orderdate").distinct()
+    is_visited = F.expr(f"choices > {max_copied} AND zeroifnull(occurrences) < choices")
+    routed = checkpoint(lookup(holders, count_keys(times, "personid"), "personid"))
+
+    visited = routed.where(is_visited).select("personid", "email")
+    visits = tiled_join([times, visited], "personid").withColumn("salesorderid", F.lit(0))
+    time_lines = checkpoint(union_by_name(visits, lookup(choices, visited.select("email"), "email", "left_semi")))
     return union_by_name(
-        holders.where("NOT is_busy").join(choices, "email").select("personid", "choice"),
-        _as_of(visits, "email", crowded_rows).where("choice IS NOT NULL").select("personid", "choice").distinct(),
+        tiled_join([routed.where(~is_visited), choices], "email").select("personid", "choice"),
+        _as_of(time_lines, "email", crowded_rows).where("choice IS NOT NULL").select("personid", "choice").distinct(),
     )
 
 

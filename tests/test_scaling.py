@@ -1,24 +1,30 @@
 """Plans keep their shape when one key holds a third of the rows, and read no more than they need."""
 
+import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leadflow.operators import history
+from leadflow.operators import consent, history
 from leadflow.operators.consent import orders_with_consent
 from leadflow.operators.dedup import count_keys, first_per_key
 from leadflow.operators.identity import held_identifiers
-from leadflow.operators.joins import lookup
+from leadflow.operators.joins import lookup, tiled_join
 from leadflow.operators.ordered import carry_forward, number_within
+from leadflow.operators.profile import customer_profiles
+from leadflow.operators.similarity import similar_pairs
 from leadflow.plans.campaigns import win_back_call_list
 from leadflow.plans.consent import consent_at_order_time
 from leadflow.plans.extract import profile_completeness
 from leadflow.plans.identity import identity_clusters
 from leadflow.plans.matching import email_typo_matches
 from leadflow.plans.merge import email_source_membership, unified_leads
+from leadflow.plans.steps.merge import match_sources, provenance_label, source_id
 from leadflow.sources.tables import ParquetTables
+from leadflow.workspace import checkpoint
 from tests.awkward import awkward_tables
 from tests.support import assert_as_stated, bag, executed_plan, keyed, numbered, stated_sql
 
@@ -121,3 +127,65 @@ def test_scans_are_pruned_and_filtered(spark, small_data):
 
     assert "ReadSchema: struct<email:string,donotcall:boolean>" in plan
     assert "PushedFilters: [Not(EqualNullSafe(donotcall,true))]" in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_tiled_join_equals_the_plain_one(spark, how):
+    keys = ["nullif(id % 5, 4)", "IF(id < 30, 0, nullif(id % 3, 2))", "id % 2 * 3"]
+    a, b, c = (spark.range(40).selectExpr(f"{key} AS key", f"id % 3 AS v{n}") for n, key in enumerate(keys))
+    assert bag(tiled_join([a, b, c], "key", how, tile_rows=4).toArrow()) == bag(a.join(b, "key", how).join(c, "key", how).toArrow())
+
+
+def test_products_of_one_key_are_spread_over_tasks(session_with, data_with):
+    spark = session_with({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data = data_with(
+        erp_persons=[{"businessentityid": 1}],
+        erp_customers=[{"customerid": 1, "personid": 1}],
+        erp_emails=[{"businessentityid": 1, "emailaddress": f"{n}@x.test"} for n in range(1000)],
+        erp_phones=[{"businessentityid": 1, "phonenumber": str(n)} for n in range(1000)],
+    )
+    copies = similar_pairs(spark.createDataFrame(enumerate(["ann lee, 12 elm road"] * 3000), "id bigint, text string"))
+
+    for rows, expected in [(customer_profiles(ParquetTables(spark, data)), 1000 * 1000), (copies, 3000 * 2999 // 2)]:
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == expected and max(sizes) < expected / 4
+
+
+def test_copying_choices_and_visiting_them_give_the_same_consent(spark, data_with):
+    tables = ParquetTables(spark, data_with(**awkward_tables(seed=8)))
+    visiting, copying = (orders_with_consent(tables, max_copied=limit) for limit in (0, 10**9))
+    assert bag(visiting.toArrow()) == bag(copying.toArrow())
+
+
+def test_many_orders_and_busy_emails_of_one_person_multiply_nothing(spark, data_with, monkeypatch):
+    emails, sizes = [f"{n}@x.test" for n in range(100)], []
+    choice = {"donotcall": True, "lastmodifieddate": "2024-01-01T00:00:00.000+0000"}
+    data = data_with(
+        erp_customers=[{"customerid": 1, "personid": 1}],
+        erp_emails=[{"businessentityid": 1, "emailaddress": email} for email in emails],
+        erp_orders=[{"salesorderid": n, "customerid": 1, "orderdate": datetime(2024, 2, 2, 0, 0, 0, n)} for n in range(5000)],
+        crm_contacts=numbered(*({"email": email, **choice} for email in emails * 17)),
+    )
+
+    def counting_checkpoint(df):
+        sizes.append((stored := checkpoint(df)).count())
+        return stored
+
+    monkeypatch.setattr(consent, "checkpoint", counting_checkpoint)
+    assert keyed(consent_at_order_time(spark, data), "consent", "totalorders") == {"opted_out": 5000}
+    assert max(sizes) <= 5000
+
+
+def scanned_tables(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return Counter(re.findall(r"/(\w+)\.parquet", plan)), plan.count("Exchange hashpartitioning")
+
+
+def test_profiles_read_each_large_table_once_and_ids_need_no_details(session_with, small_data):
+    spark = session_with({**LIKE_A_LARGE_CLUSTER, "spark.sql.maxMetadataStringLength": "1000"})
+    scans, exchanges = scanned_tables(customer_profiles(ParquetTables(spark, small_data)))
+    assert {count for table, count in scans.items() if table != "erp_lookups"} == {1} and exchanges <= 18
+
+    for job in (match_sources, provenance_label, source_id):
+        scans, exchanges = scanned_tables(job(spark, small_data))
+        assert scans == dict.fromkeys(["crm_contacts", "erp_customers", "erp_persons", "erp_emails"], 1) and exchanges <= 5
