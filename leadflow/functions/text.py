@@ -12,6 +12,25 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 MIN_PHONE_DIGITS = 7
+# Common abbreviations of street types and directions, and the words that name a unit within a building.
+STREET_ABBREVIATIONS = {
+    "st": "street",
+    "rd": "road",
+    "av": "avenue",
+    "ave": "avenue",
+    "ln": "lane",
+    "dr": "drive",
+    "blvd": "boulevard",
+    "ct": "court",
+    "pl": "place",
+    "sq": "square",
+    "hwy": "highway",
+    "n": "north",
+    "e": "east",
+    "s": "south",
+    "w": "west",
+}
+UNIT_WORDS = ("unit", "apt", "apartment", "suite", "ste", "flat")
 
 # The same characters for patterns; listing them one by one makes a match ten times slower.
 _SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
@@ -75,8 +94,11 @@ def squeeze(text: ColumnOrName) -> Column:
 
 
 def street_key(street: ColumnOrName) -> Column:
-    """House number and street name, without the street type and unit that sources abbreviate at will."""
-    return non_empty(F.substring_index(squeeze(street), " ", 2))
+    """The whole line with abbreviations spelled out, less a closing unit, which sources keep in different fields."""
+    line = squeeze(F.translate(street, ".,", "  "))
+    words = F.split(F.regexp_replace(line, rf" ({'|'.join(UNIT_WORDS)}) #?(\w?\d+\w?|\w)\z", ""), " ")
+    spelled = F.create_map(*(F.lit(word) for pair in STREET_ABBREVIATIONS.items() for word in pair))
+    return non_empty(F.array_join(F.transform(words, lambda word: F.coalesce(spelled[word], word)), " "))
 
 
 def compact(text: ColumnOrName) -> Column:

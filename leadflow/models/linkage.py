@@ -1,9 +1,9 @@
 """Record linkage without labels (Fellegi and Sunter, 1969), with Winkler's class for households.
 
 The model is fitted to exact counts of every agreement pattern over all possible pairs of a contact and
-a person, yet few pairs are formed. An email, phone or address that is not a placeholder has only a few
-holders, so those pairs are listed. Names can be shared by any number of people, so they are only counted
-per name. Inclusion-exclusion combines the two, and expectation-maximisation runs on that small table.
+a person, yet few pairs are formed. Most emails, phones and addresses have only a few holders, so those
+pairs are listed. Names and crowded values can be shared by any number of people, so they are counted per
+combination instead. Inclusion-exclusion unites the two, and expectation-maximisation runs on that small table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from leadflow.functions.numbers import number_array
 from leadflow.functions.text import match_key, phone_key, street_key
 from leadflow.operators.conform import union_by_name
-from leadflow.operators.identity import IDENTIFIER, MAX_HOLDERS, with_holders
-from leadflow.operators.joins import lookup
+from leadflow.operators.dedup import count_keys
+from leadflow.operators.identity import IDENTIFIER
+from leadflow.operators.joins import flag_members, lookup, tiled_join
 from leadflow.operators.profile import PERSON, linked_addresses
 from leadflow.schemas import REAL, TEXT, schema
 from leadflow.sinks.tables import StoredTable
@@ -34,14 +35,18 @@ START_RATES = (
     (1e-5, 1e-5, 1e-4, 0.05, 0.02, 1e-3),
 )
 LINK_PROBABILITY = 0.5
+# The pairs of a value with more holders than this are counted, not listed. The counts are the same either way.
+LISTED_HOLDERS = 25
 WEIGHTS = schema(field=TEXT, match_rate=REAL, chance_rate=REAL, agreement_weight=REAL, disagreement_weight=REAL)
 
 # A pattern is a set of fields, written as the sum of their bits.
 _BIT = {name: 1 << place for place, name in enumerate(FIELDS)}
+# Agreement on a crowded value has a bit of its own above those, until the counts are folded.
+_CROWDED_BIT = {kind: _BIT[kind] << len(FIELDS) for kind in CONTACT_POINTS}
 _AGREES = (np.arange(2 ** len(FIELDS))[:, None] >> np.arange(len(FIELDS))) & 1
 # First names are compared only where the initials agree, so that one difference is not counted twice.
 _COMPARED = np.where(np.array(FIELDS) == "firstname", _AGREES[:, [FIELDS.index("initial")]], 1)
-_NAME_SETS = (("initial",), ("initial", "firstname"), ("lastname",), ("initial", "lastname"), NAMES)
+_NAME_SETS = ((), ("initial",), ("initial", "firstname"), ("lastname",), ("initial", "lastname"), NAMES)
 _EM_STEPS = 500
 
 
@@ -89,11 +94,16 @@ class LinkageModel:
 
 def exact_pattern_counts(all_pairs: int, agreeing: Mapping[int, int]) -> list[int]:
     """The pairs that agree on exactly each pattern, from the sums of ``agreements`` per pattern."""
-    counts = [agreeing.get(pattern, 0) for pattern in range(len(_AGREES))]
-    counts[0] = all_pairs
-    for pattern in sorted([0, *map(_pattern, _NAME_SETS)], reverse=True):
+    plain = len(_AGREES)
+    counts = [all_pairs, *(agreeing.get(pattern, 0) for pattern in range(1, plain << len(CONTACT_POINTS)))]
+    at_least = [crowded + _pattern(names) for crowded in range(0, len(counts), plain) for names in _NAME_SETS]
+    for pattern in sorted(at_least, reverse=True):
         counts[pattern] -= sum(n for wider, n in enumerate(counts) if wider != pattern and wider & pattern == pattern)
-    return counts
+
+    folded = [0] * plain
+    for pattern, pairs in enumerate(counts):
+        folded[pattern % plain | pattern // plain] += pairs
+    return folded
 
 
 def _pattern(fields: Sequence[str]) -> int:
@@ -105,59 +115,92 @@ def _names() -> list[Column]:
     return [value.alias(name) for name, value in zip(NAMES, (F.substring(first, 1, 1), first, last))]
 
 
-def _contact_point_pairs(contacts: DataFrame, persons: DataFrame, erp: Tables) -> DataFrame:
-    """The pairs that share an email, phone or address, each with its exact ``pattern``."""
+def _address(street: str, postal_code: str) -> Column:
+    """A street line within its postal code; null without either."""
+    return F.concat(street_key(street), F.lit("\n"), match_key(postal_code))
+
+
+def _held_values(erp: Tables, listed_holders: int) -> DataFrame:
+    """Each person's distinct emails, phones and addresses, and whether each is ``crowded``."""
     lists = {
         "email": (erp["erp_emails"], match_key("emailaddress")),
         "phone": (erp["erp_phones"], phone_key("phonenumber")),
-        "address": (linked_addresses(erp), street_key("addressline1")),
+        "address": (linked_addresses(erp), _address("addressline1", "postalcode")),
     }
     values = union_by_name(
-        *(rows.select(PERSON, F.lit(kind), key).toDF("node", *IDENTIFIER) for kind, (rows, key) in lists.items())
+        *(rows.select(PERSON, F.lit(kind), key).toDF(PERSON, *IDENTIFIER) for kind, (rows, key) in lists.items())
     )
-    held = with_holders(values.where("value IS NOT NULL").distinct()).where(f"holders <= {MAX_HOLDERS}")
-    offered = contacts.unpivot(["seq", "filled", *NAMES], list(CONTACT_POINTS), *IDENTIFIER).where("value IS NOT NULL")
-    hits = lookup(offered, held.selectExpr(*IDENTIFIER, f"node AS {PERSON}"), IDENTIFIER, "inner")
-
-    tests = {kind: f"kind = '{kind}'" for kind in CONTACT_POINTS} | {name: f"{name} = own.{name}" for name in NAMES}
-    bits = " + ".join(f"IF({test}, {_BIT[name]}, 0)" for name, test in tests.items())
+    held = values.where("value IS NOT NULL").distinct()
+    crowded = count_keys(held, IDENTIFIER).where(f"occurrences > {listed_holders}")
+    return checkpoint(flag_members(held, crowded, IDENTIFIER, "crowded"))
+
+
+def _listed_pairs(contacts: DataFrame, persons: DataFrame, held: DataFrame, crowded: dict[str, DataFrame]) -> DataFrame:
+    """The pairs that share an email, phone or address with few holders, each with its exact ``pattern``."""
+    offers = ", ".join(f"'{kind}', {kind}" for kind in CONTACT_POINTS)
+    offered = contacts.selectExpr("*", f"stack({len(CONTACT_POINTS)}, {offers}) AS ({', '.join(IDENTIFIER)})")
+    hits = lookup(offered.where("value IS NOT NULL"), held.where("NOT crowded"), IDENTIFIER, "inner")
+    for kind, holders in crowded.items():
+        hits = flag_members(hits, holders, [PERSON, kind], f"shares_{kind}")
+
+    tests = {f"kind = '{kind}'": _BIT[kind] for kind in CONTACT_POINTS}
+    tests |= {f"{name} = own.{name}": _BIT[name] for name in NAMES}
+    tests |= {f"shares_{kind}": bit for kind, bit in _CROWDED_BIT.items()}
     return (
         hits.join(persons.selectExpr(PERSON, f"struct({', '.join(NAMES)}) AS own"), PERSON)
         .groupBy("seq", "filled", PERSON)
-        .agg(F.expr(f"bit_or({bits}) AS pattern"))
+        .agg(F.expr(f"bit_or({' + '.join(f'IF({test}, {bit}, 0)' for test, bit in tests.items())}) AS pattern"))
     )
 
 
-def _name_keys(records: DataFrame, *kept: str) -> DataFrame:
-    """Each record under each ``pattern`` of names that it has, with those names as ``key``."""
-    keys = ", ".join(f"{_pattern(names)}, array({', '.join(names)})" for names in _NAME_SETS)
-    keyed = records.selectExpr(*kept, f"stack({len(_NAME_SETS)}, {keys}) AS (pattern, key)")
-    return keyed.where("size(array_compact(key)) = size(key)")
+def _counted_keys(records: DataFrame, *kept: str) -> DataFrame:
+    """Each record, which holds one choice of crowded values, under each ``pattern`` of names that it has."""
+    name_sets = ", ".join(f"{_pattern(names)}, array({', '.join(names)})::array<string>" for names in _NAME_SETS)
+    crowded_bits = " + ".join(f"IF({kind} IS NULL, 0, {bit})" for kind, bit in _CROWDED_BIT.items())
+    return (
+        records.selectExpr("*", f"stack({len(_NAME_SETS)}, {name_sets}) AS (name_bits, names)")
+        .where("size(array_compact(names)) = size(names)")
+        .selectExpr(*kept, f"name_bits + {crowded_bits} AS pattern", f"names || array({', '.join(CONTACT_POINTS)}) AS key")
+        .where("pattern > 0")
+    )
 
 
-def agreements(tables: Tables) -> DataFrame:
+def agreements(tables: Tables, listed_holders: int = LISTED_HOLDERS) -> DataFrame:
     """Per contact and ``pattern``: how many ``persons`` agree, and the lowest of them.
 
-    A pattern of names alone counts those who agree on at least these; any other, on exactly these fields.
+    A pattern of names and crowded values alone counts those who agree on at least these; any other,
+    on exactly these fields.
     """
     contacts = tables["crm_contacts"].select(
         "seq",
         match_key("email").alias("email"),
         phone_key("phone").alias("phone"),
-        street_key("mailingstreet").alias("address"),
+        _address("mailingstreet", "mailingpostalcode").alias("address"),
         *_names(),
     )
     filled = " + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in _BIT.items())
     contacts = checkpoint(contacts.withColumn("filled", F.expr(filled)))
-    persons = tables["erp_persons"].select(PERSON, *_names())
+    persons, held = tables["erp_persons"].select(PERSON, *_names()), _held_values(tables, listed_holders)
+    crowded = {
+        kind: held.where(f"crowded AND kind = '{kind}'").selectExpr(PERSON, f"value AS {kind}") for kind in CONTACT_POINTS
+    }
+
+    # Each side appears once with each of its crowded values of a kind, and once with none of them.
+    contact_choices, options = contacts, []
+    for kind, holders in crowded.items():
+        flagged = flag_members(contact_choices, holders, kind, "crowded")
+        choice = F.expr(f"explode(IF(crowded, array({kind}, NULL), array(NULL)))")
+        contact_choices = flagged.withColumn(kind, choice).drop("crowded")
+        options.append(union_by_name(holders, holders.select(PERSON).distinct()))
+    person_choices = tiled_join([persons, *options], PERSON, "left")
 
     tally = (F.expr("count(*) AS persons"), F.expr(f"min({PERSON}) AS {PERSON}"))
-    namesakes = _name_keys(persons, PERSON).groupBy("pattern", "key").agg(*tally)
+    sharing = _counted_keys(person_choices, PERSON).groupBy("pattern", "key").agg(*tally)
     # Spark sizes an exploded frame like its input; the hint keeps it from broadcasting one on that basis.
-    named = _name_keys(contacts, "seq", "filled").hint("merge")
+    keyed = _counted_keys(contact_choices, "seq", "filled").hint("merge")
     return union_by_name(
-        _contact_point_pairs(contacts, persons, tables).groupBy("seq", "filled", "pattern").agg(*tally),
-        lookup(named, namesakes, ["pattern", "key"], "inner").drop("key"),
+        _listed_pairs(contacts, persons, held, crowded).groupBy("seq", "filled", "pattern").agg(*tally),
+        lookup(keyed, sharing, ["pattern", "key"], "inner").drop("key"),
     )
 
 
@@ -179,6 +222,7 @@ def unlabelled_linkage_weights(spark: SparkSession, data_dir: str, out_dir: str
     weights = from_records(spark, model.weights(), WEIGHTS).coalesce(1)
     StoredTable(spark, f"{output_folder(spark, out_dir)}/linkage_weights").publish(weights)
 
+    agreeing = agreeing.withColumn("pattern", F.expr(f"pattern % {len(_AGREES)} | shiftright(pattern, {len(FIELDS)})"))
     probability = F.get(number_array(model.match_probabilities().ravel()), F.expr(f"filled * {len(_AGREES)} + pattern"))
     # Persons who agree equally are rivals: at most one of them is the contact.
     shared_out = probability / (1 + (F.col("persons") - 1) * probability)

@@ -37,8 +37,18 @@ def test_phone_keys_need_seven_ascii_digits(spark):
     assert_maps(spark, text.phone_key, {"(555) 010-0": "5550100", "555-010": None, "٥٥٥٠١٠٠٠": None, None: None})
 
 
-def test_street_keys_ignore_type_and_unit(spark):
-    expected = {" 12  ELM Rd.": "12 elm", "12 Elm Road\nUnit 4": "12 elm", "Harbour": "harbour", " ": None}
+def test_street_keys_keep_the_whole_line_but_not_its_spelling_or_unit(spark):
+    expected = {
+        " 12  ELM Rd.": "12 elm road",
+        "12 Elm Road\nUnit 4": "12 elm road",
+        "12 N. Main St, Apt 3b": "12 north main street",
+        "12 North Oak Ave": "12 north oak avenue",
+        "PO Box 12": "po box 12",
+        "PO Box 99": "po box 99",
+        "Rue de Rivoli 3": "rue de rivoli 3",
+        "7 Flat Road": "7 flat road",
+        " ": None,
+    }
     assert_maps(spark, text.street_key, expected)
 
 
