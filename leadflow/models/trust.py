@@ -1,40 +1,54 @@
 """Learning how far each source can be trusted, per field and as its values age.
 
-Nobody knows the true values, but three witnesses are enough to estimate each one's accuracy from how
-often they agree (Dawid and Skene, 1979). The witnesses are the CRM, the ERP and the stored lead. The
-stored lead only helps to rate the other two; where it merely copies one of them, that one is flattered.
+Nobody knows the true values, but each witness's accuracy follows from how often witnesses agree (Dawid
+and Skene, 1979). Beside the CRM and the ERP there are two referees: the stored lead, and the CRM's
+latest other version of the contact. Either may merely repeat the CRM's value, as the output of a CRM-first
+merge does. So each is given a learnt chance of being such a copy, and a copy confirms nothing.
 """
 
 from datetime import date
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import number_array
-from leadflow.functions.text import compact, is_filled, non_empty, phone_key
+from leadflow.functions.text import compact, is_filled, non_empty, phone_key, squeeze, street_key
 from leadflow.functions.times import crm_instant, days_until
-from leadflow.operators.consolidate import MergeRules, match_sources
-from leadflow.operators.profile import leading_profiles
-from leadflow.rules import LEAD_FIELDS, RUN_TIME
+from leadflow.operators.consolidate import MergeRules, conform_contacts, match_sources
+from leadflow.operators.dedup import last_per_key
+from leadflow.operators.profile import code_list, leading_profiles
+from leadflow.rules import ERP, LEAD_FIELDS, RUN_TIME
 from leadflow.schemas import REAL, TEXT, schema
 from leadflow.sinks.tables import StoredTable
 from leadflow.sources.frames import from_records
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import checkpoint, output_folder
 
-WITNESSES = ("crm", "erp", "stored")
+SOURCES, REFEREES = ("crm", "erp"), ("stored", "revision")
+WITNESSES = (*SOURCES, *REFEREES)
 AGE_BANDS = ("under 6 months", "under 1 year", "under 2 years", "older", "unknown")
 _BAND_LIMITS = (183, 365, 730)
 # Two wrong values are taken to coincide this often.
 CHANCE_AGREEMENT = 0.01
-START_TRUST = 0.8
+START_TRUST, START_COPYING = 0.8, 0.5
 # An age band's trust is pulled towards that of its whole source, as if by this many observations.
-SHRINKAGE = 50
+SHRINKAGE = 20
 TRUST_TABLE = schema(field=TEXT, source=TEXT, age=TEXT, trust=REAL)
 
-_PAIRS = ((0, 1), (0, 2), (1, 2))
-_EM_STEPS = 100
+_EM_STEPS = 400
+
+
+class _Stories(NamedTuple):
+    """Every way in which each observed ``cell`` can have come about, with a column per witness."""
+
+    cell: np.ndarray
+    copies: np.ndarray
+    right: np.ndarray
+    wrong: np.ndarray
+    coincidences: np.ndarray
 
 
 def _age_band(time: Column | str, today: date) -> Column:
@@ -43,69 +57,103 @@ def _age_band(time: Column | str, today: date) -> Column:
 
 
 def witness_rows(spark: SparkSession, tables: Tables, today: date) -> DataFrame:
-    """Per email that both sources know, a struct of each witness's fields and ``age`` band."""
+    """Per email that both sources know, a struct of each witness's fields; a source's also has its ``age`` band."""
     contacts = tables["crm_contacts"].withColumn("age", _age_band(crm_instant(), today))
     profiles = leading_profiles(tables).withColumn("age", _age_band("modifieddate", today))
-    stored = tables["leads"].withColumn("age", _age_band("modifieddate", today))
-    rules = MergeRules(fields=(*LEAD_FIELDS, "age"), drop_blank_emails=True)
+    rules = MergeRules(fields=(*LEAD_FIELDS, "age", "lastmodifieddate"), drop_blank_emails=True)
+    values = f"struct({', '.join(LEAD_FIELDS)})"
+    # A lead that was stored from the ERP alone is no second opinion on the ERP.
+    stored = tables["leads"].where(f"NOT source <=> '{ERP}'").selectExpr("email", f"{values} AS stored")
+    latest = last_per_key(conform_contacts(spark, tables["crm_contacts"]), "email", [crm_instant(), "seq"])
     return (
         match_sources(spark, contacts, profiles, rules)
         .where("crm IS NOT NULL AND erp IS NOT NULL")
-        .join(stored.selectExpr("email", f"struct({', '.join(rules.fields)}) AS stored"), "email", "left")
+        .join(stored, "email", "left")
+        .join(latest.selectExpr("email", "id", "lastmodifieddate", f"{values} AS revision"), "email")
+        .withColumn("revision", F.expr("IF(id <=> crm.id AND lastmodifieddate <=> crm.lastmodifieddate, NULL, revision)"))
+        .select("email", *WITNESSES)
     )
 
 
 def _by_field(witnessed: DataFrame) -> DataFrame:
-    """A row per email and field number, with each witness's value and age band."""
+    """A row per email and field number, with each witness's value and each source's age band."""
     claims = ([f"{who}.{name}" for who in WITNESSES] for name in LEAD_FIELDS)
     rows = ", ".join(f"{place}, {', '.join(claimed)}" for place, claimed in enumerate(claims))
     values = ", ".join(f"{who}_value" for who in WITNESSES)
-    ages = (f"{who}.age AS {who}_age" for who in WITNESSES)
+    ages = (f"{who}.age AS {who}_age" for who in SOURCES)
     return witnessed.selectExpr("email", *ages, f"stack({len(LEAD_FIELDS)}, {rows}) AS (field, {values})")
 
 
-def agreement_counts(witnessed: DataFrame) -> np.ndarray:
-    """Rows of field, three age bands (-1 without a value), three pairwise agreements and a count.
+def _canonical(value: str) -> Column:
+    """A value without what sources write differently at will: formats, middle names and country codes."""
+    name = squeeze(value)
+    forms = {
+        "phone": phone_key(value),
+        "fullname": F.concat(F.substring_index(name, " ", 1), F.substring_index(name, " ", -1)),
+        "address": street_key(value),
+        "country": F.col("country_names")[compact(value)],
+    }
+    special = (F.when(F.col("field") == LEAD_FIELDS.index(field), form) for field, form in forms.items())
+    return F.coalesce(*special, compact(value))
+
 
-    These take a few thousand combinations at most, whatever the number of leads.
+def agreement_counts(witnessed: DataFrame, lookups: DataFrame) -> np.ndarray:
+    """Rows of field, the sources' age bands, each witness's camp and a count, where both sources have a value.
+
+    A camp is the number of the first witness with the same value, or -1 without a value. These take a
+    few thousand combinations at most, whatever the number of leads.
     """
-    is_phone = F.col("field") == LEAD_FIELDS.index("phone")
-    claims = _by_field(witnessed).withColumns(
-        {
-            who: F.coalesce(F.when(is_phone, phone_key(f"{who}_value")), non_empty(compact(f"{who}_value")))
-            for who in WITNESSES
-        }
-    )
-    cells = claims.selectExpr(
-        "field",
-        *(f"IF({who} IS NULL, -1, {who}_age) AS {who}_band" for who in WITNESSES),
-        *(f"IF({WITNESSES[a]} = {WITNESSES[b]}, 1, 0) AS agree_{a}_{b}" for a, b in _PAIRS),
+    countries = code_list(lookups, "country").where("countryregioncode IS NOT NULL")
+    named = countries.groupBy(compact("countryregioncode")).agg(F.min_by(compact("name"), "lookupid"))
+    claims = (
+        _by_field(witnessed)
+        .withColumn("country_names", named.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar())
+        .withColumns({who: _canonical(f"{who}_value") for who in WITNESSES})
+        .withColumns({who: non_empty(who) for who in WITNESSES})
     )
-    return np.array(sorted(cells.groupBy(*cells.columns).count().collect()), np.int64).reshape(-1, 8)
+    camps = (f"coalesce(array_position(array({', '.join(WITNESSES)}), {who}), 0) - 1 AS {who}" for who in WITNESSES)
+    cells = claims.selectExpr("field", *(f"{who}_age" for who in SOURCES), *camps)
+    counts = np.array(sorted(cells.groupBy(*cells.columns).count().collect()), np.int64).reshape(-1, 8)
+    return counts[(counts[:, 3:5] >= 0).all(axis=1)]
+
+
+def _stories(camps: np.ndarray) -> _Stories:
+    options = [("right", "wrong")] * len(SOURCES) + [("right", "wrong", "copy", "silent")] * len(REFEREES)
+    roles = np.array(list(product(*options)))
+    right, wrong, copies, silent = (roles == role for role in options[-1])
+    agree = (camps[:, :, None] == camps[:, None, :])[:, None]
+
+    possible = (silent == (camps < 0)[:, None]).all(axis=2) & (~copies | (camps == 0)[:, None]).all(axis=2)
+    contradiction = right[:, :, None] & (right[:, None, :] & ~agree | wrong[:, None, :] & agree)
+    cell, story = np.nonzero(possible & ~contradiction.any(axis=(2, 3)))
+    echoes = np.tril(wrong[story, :, None] & wrong[story, None, :] & agree[cell, 0], -1).any(axis=2)
+    return _Stories(cell, copies[story], right[story], wrong[story], echoes.sum(axis=1))
 
 
 def fit_trust(counts: np.ndarray) -> np.ndarray:
-    """Each witness's chance of being right, indexed by field, witness and age band."""
-    counts = counts[(counts[:, 1:4] >= 0).sum(axis=1) > 1]
-    field, band, rows = counts[:, :1], counts[:, 1:4], counts[:, 7:]
-    speaks, cell = band >= 0, (field, np.arange(len(WITNESSES)), band)
-    agrees = np.tile(np.eye(len(WITNESSES), dtype=bool), (len(counts), 1, 1))
-    for place, (a, b) in enumerate(_PAIRS):
-        agrees[:, a, b] = agrees[:, b, a] = counts[:, 4 + place]
-    camp = agrees.sum(axis=2)
-
-    trust = np.full((len(LEAD_FIELDS), len(WITNESSES), len(AGE_BANDS)), START_TRUST)
-    claims = np.zeros_like(trust)
-    np.add.at(claims, cell, rows * speaks)
+    """Each source's chance of being right, indexed by field, source and age band."""
+    told = _stories(counts[:, 3:7])
+    shape, rows = (len(LEAD_FIELDS), len(WITNESSES), len(AGE_BANDS)), counts[told.cell]
+    bands = np.pad(rows[:, 1:3], ((0, 0), (0, len(REFEREES))))
+    slot = np.ravel_multi_index((rows[:, :1], np.arange(len(WITNESSES)), bands), shape)
+
+    def expected(role: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(slot.ravel(), (role * weights[:, None]).ravel(), np.prod(shape)).reshape(shape)
+
+    trust, copying = np.full(shape, START_TRUST), np.full(shape, START_COPYING)
     for _ in range(_EM_STEPS):
-        # How much likelier it is that a witness, with all who agree, is right than that all are wrong.
-        own_odds = trust[cell] / (1 - trust[cell])
-        odds = np.where(agrees, own_odds[:, None, :], 1).prod(axis=2) / CHANCE_AGREEMENT ** (camp - 1) * speaks
-        right = np.zeros_like(trust)
-        np.add.at(right, cell, rows * odds / (1 + (odds / camp).sum(axis=1, keepdims=True)))
-        overall = (right.sum(axis=2, keepdims=True) + START_TRUST) / (claims.sum(axis=2, keepdims=True) + 1)
-        trust = (right + SHRINKAGE * overall) / (claims + SHRINKAGE)
-    return trust
+        copying[:, : len(SOURCES)] = 0
+        accurate, copied = trust.take(slot), copying.take(slot)
+        chances = [copied, (1 - copied) * accurate, (1 - copied) * (1 - accurate)]
+        odds = np.select([told.copies, told.right, told.wrong], chances, 1).prod(axis=1)
+        odds *= CHANCE_AGREEMENT**told.coincidences
+        weights = rows[:, 7] * odds / np.bincount(told.cell, odds)[told.cell]
+
+        copies, right, wrong = (expected(role, weights) for role in (told.copies, told.right, told.wrong))
+        overall = (right.sum(axis=2, keepdims=True) + START_TRUST) / ((right + wrong).sum(axis=2, keepdims=True) + 1)
+        trust = (right + SHRINKAGE * overall) / (right + wrong + SHRINKAGE)
+        copying = (copies + START_COPYING) / (copies + right + wrong + 1)
+    return trust[:, : len(SOURCES)]
 
 
 def learned_survivorship(
@@ -115,10 +163,11 @@ def learned_survivorship(
 
     A blank never wins, and a tie goes to the CRM. The learnt trust is stored as ``source_trust``.
     """
-    witnessed = checkpoint(witness_rows(spark, ParquetTables(spark, data_dir), today))
-    trust = fit_trust(agreement_counts(witnessed))
+    tables = ParquetTables(spark, data_dir)
+    witnessed = checkpoint(witness_rows(spark, tables, today))
+    trust = fit_trust(agreement_counts(witnessed, tables["erp_lookups"]))
     learnt = [
-        {"field": LEAD_FIELDS[field], "source": WITNESSES[who], "age": AGE_BANDS[band], "trust": value}
+        {"field": LEAD_FIELDS[field], "source": SOURCES[who], "age": AGE_BANDS[band], "trust": value}
         for (field, who, band), value in np.ndenumerate(trust)
     ]
     StoredTable(spark, f"{output_folder(spark, out_dir)}/source_trust").publish(
@@ -126,7 +175,7 @@ def learned_survivorship(
     )
 
     def trust_in(who: str) -> Column:
-        by_field_and_age = number_array(trust[:, WITNESSES.index(who)].ravel())
+        by_field_and_age = number_array(trust[:, SOURCES.index(who)].ravel())
         place = F.expr(f"field * {len(AGE_BANDS)} + {who}_age")
         return F.when(is_filled(f"{who}_value"), F.get(by_field_and_age, place))
 

@@ -15,6 +15,7 @@ from leadflow.models.customers import customer_segments, repeat_order_propensity
 from leadflow.models.matching import contact_match_model
 from leadflow.models.trust import learned_survivorship
 from leadflow.plans.campaigns_sql import habits
+from leadflow.plans.load import leads_first_load
 from leadflow.sinks.tables import StoredTable
 from leadflow.sources.tables import ParquetTables
 from tests.awkward import awkward_tables
@@ -148,7 +149,8 @@ def test_country_model_beats_the_commonest_country_of_the_state(spark, medium_da
     assert (unseen.predicted_country == unseen.known_country).mean() >= (rule == unseen.known_country).mean()
 
 
-def test_agreement_patterns_are_counted_exactly(spark, data_with):
+@pytest.mark.parametrize("n_persons", [20, 156, 6_000], ids=["listed", "around the limit", "a thousand holders"])
+def test_agreement_patterns_are_counted_exactly(spark, data_with, n_persons):
     rng = random.Random(4)
 
     def some(values):
@@ -159,7 +161,7 @@ def test_agreement_patterns_are_counted_exactly(spark, data_with):
 
     pools = {"email": [f"{n}@x.test" for n in range(6)], "phone": [f"555000{n}" for n in range(6)]}
     contacts = numbered(*(names() | {kind: some(pool) for kind, pool in pools.items()} for _ in range(30)))
-    persons = numbered(*(names() for _ in range(20)), column="businessentityid")
+    persons = numbered(*(names() for _ in range(n_persons)), column="businessentityid")
     held = [{kind: rng.sample(pool, rng.randint(0, 2)) for kind, pool in pools.items()} for _ in persons]
     data = data_with(
         crm_contacts=contacts,
@@ -175,7 +177,7 @@ def test_agreement_patterns_are_counted_exactly(spark, data_with):
         expected[sum(agree << place for place, agree in enumerate(agrees))] += 1
 
     agreeing = dict(linkage.agreements(ParquetTables(spark, data)).groupBy("pattern").sum("persons").collect())
-    assert linkage.exact_pattern_counts(30 * 20, agreeing) == expected
+    assert linkage.exact_pattern_counts(30 * n_persons, agreeing) == expected
 
 
 def test_linkage_finds_the_email_matches_without_seeing_emails(spark, medium_data, data_with, tmp_path):
@@ -225,3 +227,42 @@ def test_trust_follows_the_accuracy_that_the_data_was_made_with(spark, data_with
     assert suppliers == {p["email"]: ("crm", "erp")[n % 2] for n, p in enumerate(people)}
     learnt = [trust["crm", "under 6 months"], trust["crm", "older"], trust["erp", "under 6 months"]]
     assert learnt == pytest.approx([0.95, 0.4, 0.75], abs=0.04)
+
+
+def test_an_address_agrees_only_within_its_postal_code(spark, data_with):
+    homes = [{"businessentityid": n, "addressid": n, "addressline1": "12 Main Street", "postalcode": f"{n}"} for n in range(26)]
+    contacts = numbered({"mailingstreet": "12 Main St", "mailingpostalcode": "7"})
+    data = data_with(crm_contacts=contacts, erp_persons=homes, erp_address_links=homes, erp_addresses=homes)
+    agreeing = keyed(linkage.agreements(ParquetTables(spark, data)), "businessentityid", "pattern", "persons")
+
+    assert agreeing == {7: (1 << linkage.FIELDS.index("address"), 1)}
+
+
+def test_leads_that_copy_the_crm_do_not_vouch_for_it(spark, data_with, tmp_path):
+    rng = random.Random(6)
+
+    def city(person, accuracy):
+        return f"town {person}" if rng.random() < accuracy else f"wrong {rng.random()}"
+
+    people = [{"email": f"{n}@x.test", "businessentityid": n, "addressid": n} for n in range(1500)]
+    versions = [
+        {**p, "name": "Ann Lee", "mailingcountry": "FR", "mailingcity": city(n, 0.6), "lastmodifieddate": time}
+        for time in ("2024-11-01T00:00:00.000+0000", "2024-12-01T00:00:00.000+0000")
+        for n, p in enumerate(people)
+    ]
+    places = [{"kind": "state", "name": "Var"}, {"kind": "country", "name": "France"}]
+    sources = {
+        "crm_contacts": numbered(*versions),
+        "erp_persons": [{**p, "firstname": "Ann", "middlename": "B.", "lastname": "Lee"} for p in people],
+        "erp_customers": [{"customerid": n, "personid": n} for n in range(len(people))],
+        "erp_emails": [{**p, "emailaddress": p["email"]} for p in people],
+        "erp_address_links": people,
+        "erp_addresses": [{**p, "city": city(n, 0.9), "stateprovinceid": 1} for n, p in enumerate(people)],
+        "erp_lookups": numbered(*places, column="lookupid", countryregioncode="FR"),
+    }
+    merged = leads_first_load(spark, data_with(**sources)).toArrow().to_pylist()
+    picked = learned_survivorship(spark, data_with(**sources, leads=merged)).toPandas().groupby("field")
+
+    assert set(picked.get_group("city").supplier) == {"erp"}
+    assert [picked.crm_trust.mean()["city"], picked.erp_trust.mean()["city"]] == pytest.approx([0.6, 0.9], abs=0.05)
+    assert picked.erp_trust.min()[["fullname", "country"]].min() > 0.99
