@@ -1,23 +1,24 @@
 """Leads as JSON lines for other systems."""
 
-import logging
+import uuid
 
 from pyspark.sql import DataFrame
 
 from leadflow.operators.conform import format_timestamps, normalize_missing
-from leadflow.sinks.tables import StoredTable
-
-log = logging.getLogger(__name__)
+from leadflow.sinks.files import SharedFiles
 
 
 def export_json(df: DataFrame, folder: str) -> DataFrame:
-    """Replace the export in ``folder`` and return it as read back.
+    """Replace the export in ``folder``, a plain folder of JSON lines, and return it as read back.
 
-    Timestamps become text and missing values are written as ``null``. Readers see the earlier
-    export until the new one is complete.
+    Timestamps become text and missing values are written as ``null``. The export is written beside
+    the folder and takes its place once it is complete. The earlier one is kept in ``<folder>_versions``.
     """
-    records = format_timestamps(normalize_missing(df))
-    table = StoredTable(df.sparkSession, folder, records.schema, file_format="json")
-    exported = table.publish(records)
-    log.info("The current export is in %s.", *table.folders())
-    return exported
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    records, files = format_timestamps(normalize_missing(df)), SharedFiles(spark, folder)
+    version = f"{folder}_versions/{uuid.uuid4().hex}"
+    records.write.json(version, ignoreNullFields=False)
+    if files.exists(folder):
+        files.move(folder, f"{version}-replaced")
+    files.move(version, folder)
+    return spark.read.json(folder, records.schema)

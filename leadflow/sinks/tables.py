@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 from leadflow.operators.conform import union_by_name
 from leadflow.operators.dedup import last_per_key
 from leadflow.operators.joins import lookup
+from leadflow.sinks.files import SharedFiles
 
 _MARKER = "_PUBLISHED"
 _PUBLISHED_PART = re.compile(rf"/(\d+)-(\w+)-(\w+)/{_MARKER}")
 _SNAPSHOT, _CHANGES, _ROWS = "snapshot", "changes", "rows"
-_WRITE_OPTIONS = {"json": {"ignoreNullFields": False}}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,38 +36,37 @@ class _Part(NamedTuple):
 class _PartFolders:
     """The numbered folders of one table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None, file_format: str):
-        self._spark, self._path, self._schema, self._format = spark, path.rstrip("/"), schema, file_format
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None):
+        self._spark, self._path, self._schema = spark, path.rstrip("/"), schema
+        self._files = SharedFiles(spark, path)
         self._written: dict[_Part, StructType] = {}
 
     def location(self, part: _Part) -> str:
         return f"{self._path}/{part.number:010d}-{part.kind}-{part.attempt}"
 
     def published(self) -> list[_Part]:
-        markers = self._files.globStatus(self._hadoop_path(f"{self._path}/*/{_MARKER}")) or []
-        names = (name for marker in markers for name in _PUBLISHED_PART.findall(marker.getPath().toString()))
+        markers = self._files.matching(f"{self._path}/*/{_MARKER}")
+        names = (name for marker in markers for name in _PUBLISHED_PART.findall(marker))
         return sorted(_Part(int(number), kind, attempt) for number, kind, attempt in names)
 
     def write(self, df: DataFrame, number: int, kind: str) -> _Part:
         part = _Part(number, kind, uuid.uuid4().hex[:12])
-        df.write.save(self.location(part), self._format, **_WRITE_OPTIONS.get(self._format, {}))
+        df.write.parquet(self.location(part))
         if any(other.number >= number for other in self.published()):
             raise ConcurrentWriteError(f"{self._path} changed during the write; nothing was published.")
-        self._files.create(self._hadoop_path(f"{self.location(part)}/{_MARKER}"), False).close()
+        self._files.create_empty(f"{self.location(part)}/{_MARKER}")
         self._written[part] = df.schema
         return part
 
     def read(self, *parts: _Part, streaming: bool = False) -> DataFrame:
         locations = [self.location(part) for part in parts]
         schema = self._schema or self._written.get(parts[-1])
-        df = self._spark.read.load(locations, self._format, schema)
-        return self._spark.readStream.load(*locations, self._format, df.schema) if streaming else df
+        df = self._spark.read.load(locations, "parquet", schema)
+        return self._spark.readStream.load(*locations, "parquet", df.schema) if streaming else df
 
     def remove_own_before(self, number: int) -> None:
         for part in [part for part in self._written if part.number < number]:
-            self._files.delete(self._hadoop_path(self.location(part)), True)
+            self._files.remove(self.location(part))
             del self._written[part]
 
 
@@ -90,11 +89,10 @@ class StoredTable:
         *,
         key: tuple[str, ...] = (),
         initial: DataFrame | None = None,
-        file_format: str = "parquet",
     ):
         self.spark, self.path, self.key = spark, str(path), key
         self._schema, self._initial = schema, initial
-        self._parts = _PartFolders(spark, self.path, schema, file_format)
+        self._parts = _PartFolders(spark, self.path, schema)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -176,7 +174,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self._schema = spark, schema
-        self._parts = _PartFolders(spark, str(path), schema, "parquet")
+        self._parts = _PartFolders(spark, str(path), schema)
 
     def append(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch unless it is there already, and return its stored rows."""

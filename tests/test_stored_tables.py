@@ -69,11 +69,12 @@ def test_a_batch_is_appended_once_and_only_in_order(spark, tmp_path):
 
 
 def test_an_export_replaces_the_earlier_one_and_spells_out_nulls(spark, tmp_path):
-    export_json(spark.range(3), str(tmp_path))
+    folder = tmp_path / "export"
+    export_json(spark.range(3), str(folder))
     row = spark.createDataFrame([(datetime(2025, 1, 2, 3, 4, 5, 999_999), float("nan"))], "at timestamp_ntz, x double")
 
-    assert export_json(row, str(tmp_path)).count() == 1
-    lines = [line for file in max(tmp_path.iterdir()).glob("*.json") for line in file.read_text().splitlines()]
+    assert export_json(row, str(folder)).count() == spark.read.json(str(folder)).count() == 1
+    lines = [line for file in folder.rglob("*.json") for line in file.read_text().splitlines()]
     assert list(map(json.loads, lines)) == [{"at": "2025-01-02 03:04:05", "x": None}]
 
 
