@@ -14,7 +14,7 @@ from leadflow.operators.constraints import BATCH
 from leadflow.operators.dedup import last_per_key
 from leadflow.operators.ids import LANE, assign_ids, highest_id, id_offset, lane, lane_count
 from leadflow.rules import BOTH, CRM, CRM_FLAG, ERP, ERP_FLAG, LEAD_FIELDS, LEADS_TABLE, TableSpec
-from leadflow.workspace import measure
+from leadflow.workspace import checkpoint, measure
 
 LABELS = (BOTH, CRM, ERP)
 
@@ -85,26 +85,20 @@ def final_states(
     return select_fields(table, spec.schema.names)
 
 
-def observe_effects(
-    states: DataFrame, numbers: Sequence[int]
-) -> tuple[DataFrame, Callable[[], dict[int | None, Effect]]]:
-    """Count what each batch does while the table is being written.
+def observe_effects(states: DataFrame, numbers: Sequence[int]) -> tuple[DataFrame, Callable[[], dict[int, Effect]]]:
+    """Count what each batch does while the table is being written; the returned function tells it afterwards."""
 
-    The returned function gives the effects after the write; those of None describe the stored rows.
-    """
-
-    def tally(number: int | None) -> Column:
-        here = f"{BATCH} IS NULL" if number is None else f"{BATCH} = {number}"
+    def tally(number: int) -> Column:
+        here = f"{BATCH} = {number}"
         moves = (f"int(source <=> '{label}') - int(_source_before <=> '{label}')" for label in LABELS)
         amounts = ["int(_changed IS NULL)", "int(_changed)", *moves]
         return F.expr(f"array({', '.join(f'zeroifnull(sum(IF({here}, {n}, 0)))' for n in amounts)})")
 
-    steps = [None, *numbers]
-    observed, observation = measure(states, **{f"batch {number}": tally(number) for number in steps})
+    observed, observation = measure(states, **{f"batch {number}": tally(number) for number in numbers})
 
-    def effects() -> dict[int | None, Effect]:
+    def effects() -> dict[int, Effect]:
         tallies = observation.get
-        counts = {number: list(tallies[f"batch {number}"]) for number in steps}
+        counts = {number: list(tallies[f"batch {number}"]) for number in numbers}
         return {number: Effect(n[0], n[1], dict(zip(LABELS, n[2:]))) for number, n in counts.items()}
 
     return observed, effects
@@ -123,12 +117,16 @@ def latest_records(records: DataFrame, key: str = "email") -> DataFrame:
     return last_per_key(drop_blank_keys(records, key), key, ["seq"])
 
 
-def newer_records(stored: DataFrame, records: DataFrame, spec: TableSpec = LEADS_TABLE) -> DataFrame:
-    """Of one record per key, those not older than the stored row, as table rows with their id."""
+def newer_records(stored: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Of one record per key, those not older than the stored row, as table rows with their id.
+
+    The table is read once, so ``spec.id_floor`` must already be at least its highest id.
+    """
     known = stored.selectExpr(spec.key, spec.id_column, "modifieddate AS _stored_at")
-    updates = records.join(known, spec.key).where("_stored_at IS NULL OR modifieddate >= _stored_at")
-    inserts = assign_ids(records.join(known, spec.key, "left_anti"), stored, spec)
-    return select_fields(union_by_name(updates, inserts), spec.schema.names)
+    paired = checkpoint(records.join(known.join(records, spec.key, "left_semi"), spec.key, "left"))
+    is_new = F.isnull(spec.id_column)
+    updates = paired.where(~is_new).where("_stored_at IS NULL OR modifieddate >= _stored_at")
+    return select_fields(union_by_name(updates, assign_ids(paired.where(is_new), updates, spec)), spec.schema.names)
 
 
 def upsert_preserving(stored: DataFrame, records: DataFrame, spec: TableSpec = LEADS_TABLE) -> DataFrame:

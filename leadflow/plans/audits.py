@@ -11,7 +11,7 @@ from leadflow.operators.joins import flag_members, lookup
 from leadflow.operators.orders import order_summary
 from leadflow.operators.profile import PERSON, code_list, combination_counts, person_accounts, person_email_keys
 from leadflow.operators.tallies import with_categories
-from leadflow.sinks.tables import StoredTable
+from leadflow.sinks.quarantine import Quarantine
 from leadflow.sources.crm import UNUSABLE_OUTCOMES, parse_responses, record_counts
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import checkpoint, output_folder
@@ -42,7 +42,7 @@ def crm_response_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
         .withColumn("body", F.when(unusable, F.col("body")))
         .drop("records")
     )
-    StoredTable(spark, f"{output_folder(spark, out_dir)}/quarantined_responses").publish(
+    Quarantine(spark, f"{output_folder(spark, out_dir)}/quarantined_responses").add(
         audited.where(unusable).selectExpr("responseno", "fetchedat", "statuscode", "body", "outcome AS reason")
     )
     first_sent = audited.where("digest IS NOT NULL").groupBy("digest").agg(F.expr("min(responseno) AS first_sent"))

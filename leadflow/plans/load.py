@@ -17,6 +17,7 @@ from leadflow.operators.profile import leading_profiles
 from leadflow.operators.upsert import latest_records, preview_changes, upsert_preserving
 from leadflow.rules import ADDRESS_FIELDS, LEAD_FIELDS, PROVENANCE_COLUMNS, RUN_TIME
 from leadflow.sinks.export import export_json
+from leadflow.sinks.quarantine import Quarantine
 from leadflow.sinks.reports import store_load_results
 from leadflow.sinks.tables import StoredTable
 from leadflow.sinks.warehouse import Warehouse
@@ -69,8 +70,8 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
 
     staged = warehouse.staging.publish(with_refusal(tables["lead_batches"], warehouse.spec))
     accepted, refused = staged.where("reason IS NULL"), staged.where("reason IS NOT NULL")
-    quarantine = StoredTable(spark, f"{folder}/quarantine")
-    concurrently(spark, lambda: quarantine.publish(refused), lambda: warehouse.publish(accepted))
+    quarantine = Quarantine(spark, f"{folder}/quarantine")
+    concurrently(spark, lambda: quarantine.add(refused), lambda: warehouse.publish(accepted))
 
     # An email has one stored row and one accepted record per batch at most.
     place = f"row_number() OVER (PARTITION BY email ORDER BY {BATCH} NULLS FIRST)"

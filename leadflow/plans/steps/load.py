@@ -54,10 +54,12 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def atomic_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the latest record of each email as a single batch, so that one bad value keeps them all out."""
+    """Publish the pending batches one by one: a sound one appears whole, and one bad value keeps its batch out."""
     tables = ParquetTables(spark, data_dir)
     warehouse = open_warehouse(tables, output_folder(spark, out_dir))
-    warehouse.load(latest_records(tables["lead_batches"].drop(BATCH)))
+    staged = warehouse.stage(tables["lead_batches"])
+    for (number,) in sorted(staged.select(BATCH).distinct().collect()):
+        warehouse.publish(staged.where(f"{BATCH} = {number}"))
     return warehouse.read()
 
 

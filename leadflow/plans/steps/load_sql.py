@@ -9,7 +9,7 @@ PROJECT_LOAD_COLUMNS = f"SELECT batchno, {LOADED} FROM lead_batches"
 STAGING_WRITE = PROJECT_LOAD_COLUMNS
 CREATE_TARGET_TABLE = "SELECT * FROM leads"
 SURROGATE_KEY = f"SELECT email {KEYED} EXCEPT SELECT email FROM leads"
-ATOMIC_LOAD = table_after(f"SELECT * REPLACE (1 AS batchno) FROM ({LATEST_RECORDS})")
+ATOMIC_LOAD = table_after("FROM lead_batches")
 
 ENFORCE_CONSTRAINTS = f"""
 SELECT batchno, count(*) FILTER (has_key) AS keyed, count(*) FILTER (NOT has_key) AS skipped,

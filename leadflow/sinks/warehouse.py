@@ -24,6 +24,7 @@ from leadflow.operators.upsert import (
 )
 from leadflow.rules import LEADS_TABLE, TableSpec
 from leadflow.sinks.tables import StoredTable
+from leadflow.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,8 @@ SOLE_BATCH = 1
 NO_EFFECT = Effect(0, 0, {})
 # Each batch adds a few aggregates to the write; this many keep its plan small.
 BATCHES_PER_WRITE = 32
+# Up to this many checked keys are broadcast, so that the rows they leave alone are copied without a shuffle.
+MAX_BROADCAST_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -149,7 +152,7 @@ class Warehouse:
         """Check the staged batches and apply the sound ones, rewriting the table once for all of them."""
         checks = check_batches(staged, self._spec, expected)
         accepted = [check for check in checks if check.status == SUCCESS]
-        effects = {} if accepted else {None: self._stored_rows()}
+        effects = {} if accepted else {None: _census(self.table.create().read())}
         for start in range(0, len(accepted), BATCHES_PER_WRITE):
             effects = self._apply(staged, accepted[start : start + BATCHES_PER_WRITE]) | effects
 
@@ -166,10 +169,17 @@ class Warehouse:
         id_spans = {check.batchno: check.id_span for check in accepted}
         spec, stored = self.spec, self.read()
         batches = drop_blank_keys(staged.where(F.col(BATCH).isin(*id_spans)), spec.key)
-        states, effects = observe_effects(line_up_states(stored, batches, spec, self.insert_only), list(id_spans))
-        self.table.publish(final_states(states, stored, id_spans, spec))
-        return effects()
-
-    def _stored_rows(self) -> Effect:
-        total, *by_label = self.table.create().read().agg(*origin_counts().values()).first()
-        return Effect(total, 0, dict(zip(LABELS, by_label)))
+        touched, untouched = stored, stored.limit(0)
+        if sum(check.keyed for check in accepted) <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(batches.select(spec.key))
+            touched, untouched = stored.join(keys, spec.key, "left_semi"), stored.join(keys, spec.key, "left_anti")
+        states, effects = observe_effects(line_up_states(touched, batches, spec, self.insert_only), list(id_spans))
+        table = final_states(states, stored, id_spans, spec).unionByName(untouched)
+        before, _ = concurrently(stored.sparkSession, lambda: _census(stored), lambda: self.table.publish(table))
+        return {None: before, **effects()}
+
+
+def _census(stored: DataFrame) -> Effect:
+    """The stored rows, as if one batch had inserted them all."""
+    total, *by_label = stored.agg(*origin_counts().values()).first()
+    return Effect(total, 0, dict(zip(LABELS, by_label)))

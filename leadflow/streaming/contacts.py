@@ -8,11 +8,11 @@ from leadflow.functions.times import crm_instant
 from leadflow.operators.consent import consent_register
 from leadflow.operators.dedup import first_per_key
 from leadflow.operators.validation import count_checks
-from leadflow.sinks.tables import AppendTable
-from leadflow.sources.crm import response_records, triage_records
+from leadflow.sinks.tables import AppendTable, StoredTable
+from leadflow.sources.crm import triage_records
 from leadflow.sources.tables import ParquetTables
-from leadflow.streaming.runner import CATCH_UP, Pace, follow, maintain, start_table, wait_for
-from leadflow.workspace import output_folder
+from leadflow.streaming.runner import CATCH_UP, Pace, follow, maintain, wait_for
+from leadflow.workspace import checkpoint, output_folder
 
 QUALITY_WINDOW_DAYS = 7
 
@@ -28,13 +28,19 @@ def stream_crm_ingest(
     folder = output_folder(spark, out_dir)
     responses = ParquetTables(spark, data_dir).stream("crm_responses", pace.files_per_batch)
 
-    version = ("id", "lastmodifieddate")
-    first_copies = first_per_key(response_records(responses).where("id != ''"), version, ["responseno", "recordno"])
-    versions, storing = start_table(first_copies, version, f"{folder}/contact_versions", pace)
+    records, version, place = triage_records(responses), ("id", "lastmodifieddate"), ("responseno", "recordno")
+    versions = StoredTable(spark, f"{folder}/contact_versions", records.drop("reason", "body").schema, key=version)
+    quarantine = AppendTable(spark, f"{folder}/ingest_quarantine", records.schema)
 
-    refused = triage_records(responses).where("reason IS NOT NULL")
-    quarantine = AppendTable(spark, f"{folder}/ingest_quarantine", refused.schema)
-    wait_for(storing, follow(refused, quarantine.append, f"{folder}/ingest_quarantine_progress", pace))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(batch)
+        versions.amend(changed.where("reason IS NULL").drop("reason", "body"))
+        quarantine.append(changed.where("reason IS NOT NULL"), batch_id)
+
+    # Each refusal is a key of its own, so that one stream and one parse of each body feed both tables.
+    keyed = records.withColumn("refusal", F.when(F.isnotnull("reason"), F.struct(*place)))
+    first_copies = first_per_key(keyed, [*version, "refusal"], place).drop("refusal")
+    wait_for(follow(first_copies, store, f"{versions.path}_progress", pace))
     return versions.read()
 
 

@@ -1,5 +1,7 @@
 """Lead tables that follow a stream."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from leadflow.operators.dedup import last_per_key
 from leadflow.operators.profile import leading_profiles
 from leadflow.operators.upsert import newer_records
 from leadflow.plans.load import open_warehouse
-from leadflow.rules import LEAD_COLUMNS, LEADS_TABLE
+from leadflow.rules import LEAD_COLUMNS, LEADS_TABLE, TableSpec
 from leadflow.sinks.tables import StoredTable
 from leadflow.sources.tables import ParquetTables
 from leadflow.streaming.runner import CATCH_UP, Pace, follow, maintain, wait_for
-from leadflow.workspace import output_folder
+from leadflow.workspace import checkpoint, output_folder
 
 
 def stream_unified_leads(
@@ -45,13 +47,19 @@ def stream_lead_upsert(
     warehouse = open_warehouse(tables, folder)
     skipped = StoredTable(spark, f"{folder}/skipped_records", key=("reason",))
 
-    def apply(newest: DataFrame, _: int) -> None:
-        newest.persist()
-        try:
-            skipped.amend(newest.where("email IS NULL").selectExpr("'no_email' AS reason", "arrivals AS records"))
-            warehouse.table.amend(newer_records(warehouse.read(), newest.where("email IS NOT NULL"), warehouse.spec))
-        finally:
-            newest.unpersist()
+    def above(spec: TableSpec, leads: DataFrame) -> TableSpec:
+        return replace(spec, id_floor=leads.selectExpr(f"greatest(max({spec.id_column}), {spec.id_floor})").first()[0])
+
+    # The stream is the table's only writer, so it looks for the highest id once and then keeps track of it.
+    spec = above(warehouse.spec, warehouse.read())
+
+    def apply(batch: DataFrame, _: int) -> None:
+        nonlocal spec
+        newest = checkpoint(batch)
+        skipped.amend(newest.where("email IS NULL").selectExpr("'no_email' AS reason", "arrivals AS records"))
+        changed = newer_records(warehouse.read(), newest.where("email IS NOT NULL"), spec)
+        warehouse.table.amend(changed)
+        spec = above(spec, changed)
 
     feed = tables.stream("lead_batches", pace.files_per_batch)
     # All blank emails share the null key, whose state counts them exactly once across restarts.

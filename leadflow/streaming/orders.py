@@ -9,10 +9,11 @@ from leadflow.operators.joins import lookup
 from leadflow.operators.orders import order_summary
 from leadflow.operators.profile import PERSON, with_territory
 from leadflow.schemas import BIGINT, DAY, TEXT, schema
+from leadflow.sinks.archive import PeriodArchive
 from leadflow.sinks.tables import AppendTable, StoredTable
 from leadflow.sources.tables import ParquetTables
 from leadflow.streaming.runner import CATCH_UP, Pace, follow, maintain, wait_for
-from leadflow.workspace import concurrently, output_folder
+from leadflow.workspace import checkpoint, concurrently, output_folder
 
 FOLLOW_UP_DAYS = 7
 DAILY_FIGURES = schema(order_day=DAY, territory=TEXT, totalorders=BIGINT, customers=BIGINT, batch_id=BIGINT)
@@ -100,12 +101,6 @@ def _follow_ups(contacts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _near(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The part of ``history`` within one period of the arrivals; file statistics skip the rest."""
-    first, last = arrivals.selectExpr("min(period) - 1", "max(period) + 1").first()
-    return history.where(F.col("period").between(first, last))
-
-
 def stream_orders_after_contact(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -113,10 +108,10 @@ def stream_orders_after_contact(
 
     Either side may be arbitrarily late, so a stream-to-stream join would keep every order in its
     state. Both feeds are archived as Parquet instead, and each batch is joined with itself and with
-    the archived weeks around it.
+    only those archived weeks that it touches.
     """
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
-    owners = _sole_owners(tables["erp_emails"])
+    owners = StoredTable(spark, f"{folder}/email_owners").publish(_sole_owners(tables["erp_emails"]))
     accounts = tables["erp_customers"].where("personid IS NOT NULL").select("customerid", "personid")
 
     def split(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -133,19 +128,21 @@ def stream_orders_after_contact(
         tables.stream("erp_orders", pace.files_per_batch),
     )
     shapes = split(feeds)
-    past_contacts = AppendTable(spark, f"{folder}/contact_archive", shapes[0].schema)
-    past_orders = AppendTable(spark, f"{folder}/order_archive", shapes[1].schema)
+    past_contacts = PeriodArchive(spark, f"{folder}/contact_archive", shapes[0].schema)
+    past_orders = PeriodArchive(spark, f"{folder}/order_archive", shapes[1].schema)
     pairs = AppendTable(spark, f"{folder}/orders_after_contact", _follow_ups(*shapes).schema)
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
-        updates, placed = split(batch)
-        new_contacts, new_orders = concurrently(
-            spark, lambda: past_contacts.append(updates, batch_id), lambda: past_orders.append(placed, batch_id)
+        new_contacts, new_orders = map(checkpoint, split(batch))
+        contact_periods, order_periods = concurrently(
+            spark, lambda: past_contacts.add(new_contacts, batch_id), lambda: past_orders.add(new_orders, batch_id)
         )
-        found = [_follow_ups(new_contacts, new_orders)]
-        if batch_id:
-            found.append(_follow_ups(new_contacts, _near(past_orders.read(before=batch_id), new_contacts)))
-            found.append(_follow_ups(_near(past_contacts.read(before=batch_id), new_orders), new_orders))
+        later_orders = past_orders.read({period + step for period in contact_periods for step in (0, 1)}, batch_id)
+        earlier_contacts = past_contacts.read({period - step for period in order_periods for step in (0, 1)}, batch_id)
+        found = [
+            _follow_ups(new_contacts, union_by_name(new_orders, later_orders)),
+            _follow_ups(earlier_contacts, new_orders),
+        ]
         pairs.append(union_by_name(*found), batch_id)
 
     wait_for(follow(feeds, pair_up, f"{folder}/orders_after_contact_progress", pace))

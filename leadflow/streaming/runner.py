@@ -51,16 +51,8 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def start_table(
-    aggregate: DataFrame, key: tuple[str, ...], path: str, pace: Pace
-) -> tuple[StoredTable, StreamingQuery]:
-    """Start keeping a streaming aggregate in a stored table; each batch writes only the keys it changed."""
-    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, key=key)
-    return table, follow(aggregate, lambda changed, _: table.amend(changed), f"{path}_progress", pace)
-
-
 def maintain(aggregate: DataFrame, key: tuple[str, ...], path: str, pace: Pace) -> DataFrame:
-    """Run ``start_table`` to its end and return the table."""
-    table, query = start_table(aggregate, key, path, pace)
-    wait_for(query)
+    """Keep a streaming aggregate in a stored table and return that; each batch writes only the keys it changed."""
+    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, key=key)
+    wait_for(follow(aggregate, lambda changed, _: table.amend(changed), f"{path}_progress", pace))
     return table.read()

@@ -4,13 +4,19 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow.catalog import jobs
+from leadflow.sinks.archive import PeriodArchive
 from leadflow.sinks.tables import StoredTable
+from leadflow.sinks.warehouse import Warehouse
+from leadflow.sources.tables import ParquetTables
 from leadflow.streaming.contacts import stream_consent_state, stream_crm_ingest
 from leadflow.streaming.leads import stream_lead_upsert, stream_unified_leads
+from leadflow.streaming.orders import stream_orders_after_contact
 from leadflow.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.support import assert_as_stated, keyed, numbered, stated_sql, write_rows, write_tables
@@ -136,3 +142,50 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_
                 query.stop()
 
     assert keyed(running.result(), "email", "donotcall") == {"a": True}
+
+
+def count_rows_read(spark, monkeypatch, owner, method):
+    """Count the rows that Spark takes from the frames that a method returns."""
+    read, rows = getattr(owner, method), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(owner, method, lambda *arguments: read(*arguments).where(counted()))
+    return rows
+
+
+def test_each_response_is_read_once(spark, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path / "in", ["crm_responses"], {})
+    for response in RESPONSES:
+        inbox.deliver("crm_responses", [response])
+    rows = count_rows_read(spark, monkeypatch, ParquetTables, "stream")
+    stream_crm_ingest(spark, inbox.data, str(tmp_path / "out"), Pace(files_per_batch=1))
+
+    assert rows.value == len(RESPONSES)
+
+
+def test_a_batch_passes_over_the_warehouse_once(spark, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path / "in", ["lead_batches"], {"leads": [{"leadid": n, "email": f"{n}"} for n in range(100)]})
+    for n in range(3):
+        inbox.deliver("lead_batches", [{"seq": n, "email": f"{n}"}])
+    rows = count_rows_read(spark, monkeypatch, Warehouse, "read")
+    stream_lead_upsert(spark, inbox.data, str(tmp_path / "out"), Pace(files_per_batch=1))
+
+    assert rows.value == 100 * (1 + 3)
+
+
+def test_a_batch_opens_only_the_archived_weeks_that_it_touches(spark, tmp_path, monkeypatch):
+    standing = {
+        "erp_customers": [{"customerid": 1, "personid": 1}],
+        "erp_emails": [{"businessentityid": 1, "emailaddress": "a"}],
+    }
+    inbox, out = Inbox(tmp_path / "in", ["crm_contacts", "erp_orders"], standing), str(tmp_path / "out")
+    orders = [{"salesorderid": n, "customerid": 1, "orderdate": datetime(2024, n, 5)} for n in range(1, 13)]
+    inbox.deliver("erp_orders", orders)
+    stream_orders_after_contact(spark, inbox.data, out)
+
+    read, opened = PeriodArchive.read, []
+    monkeypatch.setattr(PeriodArchive, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
+    times = [f"2024-{month}-01T00:00:00.000+0000" for month in ("01", "12")]
+    inbox.deliver("crm_contacts", numbered(*({"email": "a", "lastmodifieddate": time} for time in times)))
+
+    assert keyed(stream_orders_after_contact(spark, inbox.data, out), "seq", "salesorderid") == {1: 1, 2: 12}
+    assert sum(len(archived.inputFiles()) for archived in opened) == 2

@@ -8,9 +8,11 @@ from leadflow.operators.consolidate import unify
 from leadflow.plans.consent import purge_opted_out_leads
 from leadflow.plans.load import load_with_quarantine, merge_case_variant_leads
 from leadflow.plans.load_sql import table_after
+from leadflow.plans.steps.load import atomic_load
 from leadflow.rules import LEADS_TABLE
 from leadflow.sinks import warehouse as folder_warehouse
 from leadflow.sinks.jdbc import STAGING_ATTEMPTS, DatabaseWarehouse, MySql, StagingError
+from leadflow.sinks.quarantine import Quarantine
 from leadflow.sinks.tables import StoredTable
 from leadflow.sinks.warehouse import Warehouse
 from leadflow.sources.jdbc import Database
@@ -138,7 +140,7 @@ def test_refused_records_are_quarantined_whole_and_the_rest_loaded(spark, data_w
     load_with_quarantine(spark, data, str(tmp_path))
 
     assert keyed(Warehouse(spark, str(tmp_path)).read(), "leadid", "city") == {7: "2"}
-    quarantine = StoredTable(spark, tmp_path / "quarantine").read()
+    quarantine = Quarantine(spark, tmp_path / "quarantine").read()
     assert keyed(quarantine, "reason", "city") == {"duplicate": "1", "no_email": "3", "too_long": "4" * 101}
 
 
@@ -159,3 +161,37 @@ def test_the_id_of_a_purged_lead_is_not_given_out_again(spark, data_with, tmp_pa
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.load(batch(spark, {"email": "new"}))
     assert keyed(warehouse.read(), "email", "leadid")["new"] > 90_000
+
+
+def test_the_refusals_of_every_run_are_kept_once(spark, data_with, tmp_path):
+    weeks = [data_with(lead_batches=numbered({"city": f"week {week}"}, batchno=week)) for week in (1, 2)]
+    for data in (*weeks, weeks[1]):
+        load_with_quarantine(spark, data, str(tmp_path))
+
+    assert keyed(Quarantine(spark, tmp_path / "quarantine").read(), "batchno", "city") == {1: "week 1", 2: "week 2"}
+
+
+def test_a_sound_batch_appears_whole_and_a_bad_one_not_at_all(spark, data_with):
+    records = [{"batchno": 1, "email": "a"}, {"batchno": 2, "email": "b"}, {"batchno": 2, "email": "c", "city": "x" * 101}]
+    assert [row.email for row in atomic_load(spark, data_with(lead_batches=numbered(*records))).collect()] == ["a"]
+
+
+def test_each_load_has_its_own_staging_table_and_drops_it(spark, database, monkeypatch):
+    append, staged = Database.append, []
+    monkeypatch.setattr(Database, "append", lambda self, df, table: (staged.append(table), append(self, df, table)))
+    for email in "ab":
+        DatabaseWarehouse(spark, database).load(batch(spark, {"email": email}))
+
+    assert len(set(staged)) == 2
+    with database.transaction(spark) as transaction:
+        assert not any(map(transaction.has_table, staged))
+
+
+def test_a_load_is_the_same_whether_or_not_untouched_rows_bypass_it(spark, small_data, tmp_path, monkeypatch):
+    def load(folder):
+        warehouse = Warehouse(spark, str(tmp_path / folder), spark.read.parquet(f"{small_data}/leads.parquet"))
+        return warehouse.load(spark.read.parquet(f"{small_data}/lead_batches.parquet")), set(warehouse.read().collect())
+
+    bypassing = load("bypassing")
+    monkeypatch.setattr("leadflow.sinks.warehouse.MAX_BROADCAST_KEYS", 0)
+    assert load("whole") == bypassing
