@@ -63,6 +63,26 @@ def merge_pull(stored: DataFrame, pulled: DataFrame) -> DataFrame:
     return newest.selectExpr(*CONTACT_COLUMNS, outcome)
 
 
+def touched_emails(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct cleaned emails that a new or changed contact had or has; both frames hold each id once."""
+    before, after = (df.selectExpr("id", f"struct(*) AS {name}") for name, df in (("old", old), ("new", new)))
+    changed = after.join(before, "id", "left").where("NOT old <=> new")
+    return with_email_key(changed.selectExpr("explode(array(old.email, new.email)) AS email")).distinct()
+
+
+def lead_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each email whose lead differs, with the ``action``, the ``old_source`` and the new lead, or else the old."""
+    values = ", ".join(name for name in new.columns if name != "email")
+    before, after = (df.selectExpr("email", f"struct({values}) AS {name}") for name, df in (("old", old), ("new", new)))
+    action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action"
+    return (
+        before.join(after, "email", "full")
+        .where("NOT old <=> new")
+        .selectExpr("email", action, "old.source AS old_source", "coalesce(new, old) AS lead")
+        .select("email", "action", "old_source", "lead.*")
+    )
+
+
 def newest_values(contacts: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One contact per cleaned email in which each field, by itself, has its newest non-blank value."""
     age = F.struct("instant", "seq")

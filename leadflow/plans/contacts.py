@@ -1,9 +1,17 @@
 """Versions of CRM contacts: folding them, merging later pulls and tracing what changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadflow.functions.text import clean
 from leadflow.operators import history
-from leadflow.operators.conform import union_by_name
+from leadflow.operators.conform import select_fields, union_by_name
+from leadflow.operators.consolidate import MergeRules, match_sources, merge_matched
+from leadflow.operators.joins import lookup
+from leadflow.operators.profile import leading_profiles
+from leadflow.rules import LEAD_COLUMNS
+from leadflow.schemas import CONTACT_COLUMNS
+from leadflow.sinks.quarantine import Quarantine
 from leadflow.sinks.tables import StoredTable
 from leadflow.sources.crm import triage_records
 from leadflow.sources.tables import ParquetTables
@@ -32,12 +40,55 @@ def crm_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
     contacts = StoredTable(spark, f"{folder}/current_contacts", initial=tables["crm_contacts"])
     stored, pulled = contacts.read(), checkpoint(triage_records(tables["crm_responses"]))
-    refused = union_by_name(
-        pulled.where("reason IS NOT NULL"), stored.where("id IS NULL OR id = ''").selectExpr("*", "'no_id' AS reason")
-    )
     merged, _ = concurrently(
         spark,
         lambda: contacts.publish(history.merge_pull(stored, pulled.where("reason IS NULL"))),
-        lambda: StoredTable(spark, f"{folder}/quarantined_contacts").publish(refused),
+        lambda: _set_aside(stored, pulled, folder),
     )
     return merged
+
+
+def leads_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry a later CRM pull through to the stored merged leads, and hand on the inserts, updates and deletes.
+
+    Only the emails that a changed contact had or now has are merged again, so a change in the ERP
+    alone reaches the leads with the next full merge. The contacts are stored last: a refresh that
+    stops earlier finds the same emails again.
+    """
+    tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
+    pulled, profiles = checkpoint(triage_records(tables["crm_responses"])), leading_profiles(tables)
+    usable, known = pulled.where("reason IS NULL"), tables["crm_contacts"]
+    _set_aside(known, pulled, folder)
+
+    newest_known = history.merge_pull(known, usable.limit(0)).drop("outcome")
+    contacts = StoredTable(spark, f"{folder}/refreshed_contacts", initial=newest_known).create()
+    old = contacts.read()
+    leads = StoredTable(spark, f"{folder}/refreshed_leads", initial=_leads_by_lowest_id(old, profiles)).create()
+
+    new = checkpoint(history.merge_pull(old, usable).drop("outcome"))
+    touched = checkpoint(history.touched_emails(old, new))
+    renewed = _leads_by_lowest_id(
+        lookup(new.withColumn("email", clean("email")), touched, "email", "left_semi"),
+        lookup(profiles, touched.toDF("emailaddress"), "emailaddress", "left_semi"),
+    )
+    changes = StoredTable(spark, f"{folder}/lead_changes").publish(
+        history.lead_changes(leads.read().join(touched, "email", "left_semi"), renewed)
+    )
+    current = select_fields(changes.where("action != 'delete'"), LEAD_COLUMNS)
+    leads.publish(leads.read().join(changes, "email", "left_anti").unionByName(current))
+    contacts.publish(new)
+    return changes
+
+
+def _leads_by_lowest_id(contacts: DataFrame, profiles: DataFrame) -> DataFrame:
+    rules = MergeRules(crm_order=("rank",), drop_blank_emails=True)
+    matched = match_sources(contacts.sparkSession, contacts.withColumn("rank", F.col("id")), profiles, rules)
+    return select_fields(merge_matched(matched), LEAD_COLUMNS)
+
+
+def _set_aside(stored: DataFrame, pulled: DataFrame, folder: str) -> None:
+    """Quarantine the unusable responses, and the stored and pulled versions without an id."""
+    seq = "seq" if "seq" in stored.columns else "bigint(NULL) AS seq"
+    without_id = stored.where("id IS NULL OR id = ''").selectExpr(seq, *CONTACT_COLUMNS, "'no_id' AS reason")
+    refused = union_by_name(pulled.where("reason IS NOT NULL"), without_id)
+    Quarantine(stored.sparkSession, f"{folder}/quarantined_contacts").add(refused)

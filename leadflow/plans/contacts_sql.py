@@ -2,6 +2,7 @@
 
 from leadflow.functions.text_sql import INSTANT, each, filled, key
 from leadflow.plans.extract_sql import CRM_RECORDS
+from leadflow.plans.merge_sql import LEAD, matched, merged
 from leadflow.schemas import CONTACT_COLUMNS
 
 _MAILING = ("mailingstreet", "mailingcity", "mailingstate", "mailingpostalcode", "mailingcountry")
@@ -28,3 +29,17 @@ SELECT {each("#", CONTACT_COLUMNS)},
 FROM (FROM crm_contacts UNION ALL BY NAME FROM ({CRM_RECORDS})) WHERE id <> ''
 QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY {INSTANT} DESC NULLS LAST, responseno DESC NULLS LAST, recordno DESC, seq DESC) = 1"""
+
+_NEWEST_STORED = f"""SELECT * EXCLUDE (seq) FROM crm_contacts WHERE id <> ''
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {INSTANT} DESC NULLS LAST, seq DESC) = 1"""
+
+
+def _leads(contacts: str) -> str:
+    return f"SELECT {LEAD} FROM ({merged(matched(f'SELECT *, id AS seq FROM ({contacts})'))}) WHERE {filled('email')}"
+
+
+LEADS_INCREMENTAL_REFRESH = f"""
+WITH before AS MATERIALIZED ({_leads(_NEWEST_STORED)}), after AS MATERIALIZED ({_leads(CRM_INCREMENTAL_MERGE)})
+SELECT n.email, if(o.email IS NULL, 'insert', 'update') AS action, o.source AS old_source, n.* EXCLUDE (email)
+FROM (FROM after EXCEPT FROM before) n LEFT JOIN before o ON o.email = n.email
+UNION ALL SELECT email, 'delete', source, * EXCLUDE (email) FROM before ANTI JOIN after USING (email)"""

@@ -1,5 +1,6 @@
 """Saved answers of the CRM's query service: JSON bodies that each hold an array of records."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_SEAL = uuid.uuid4().hex
+_BODIES = f"bodies_{_SEAL}"
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,25 +62,32 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = CONTACT_FIELDS
     ``empty`` or ``ok``. Only ``fields`` are parsed, so record metadata is never materialised.
     """
     members = dict.fromkeys([*fields, *(["EmailAddress"] if "Email" in fields else [])], TEXT)
-    body = schema(records=ArrayType(schema(**members)))
-    # Spark stops reading at the end of the first JSON value. Inside an envelope, text after the
-    # body is a syntax error too, and one pass both checks and parses.
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
-    envelope_schema = schema(bodies=ArrayType(body), closed=FLAG, malformed=TEXT)
+    body = schema(records=ArrayType(schema(**members)), seal=TEXT)
+    # Spark stops reading at the end of the first JSON value. So the body goes into an array, followed by
+    # a seal that no body can know; it is exactly one value if the seal comes second.
+    envelope = F.concat(F.lit(f'{{"{_BODIES}":['), "body", F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
+    envelope_schema = schema(**{_BODIES: ArrayType(body)}, malformed=TEXT)
     outcome = f"""
         CASE WHEN NOT statuscode <=> {HTTP_OK} THEN 'failed'
-             WHEN _json.malformed IS NOT NULL OR _json.closed IS NULL
-                  OR size(_json.bodies) != 1 OR get(_json.bodies, 0) IS NULL THEN 'unreadable'
-             WHEN size(_json.bodies[0].records) > 0 THEN 'ok'
+             WHEN _json.malformed IS NOT NULL OR NOT get(_json.{_BODIES}, 1).seal <=> '{_SEAL}'
+                  OR get(_json.{_BODIES}, 0) IS NULL THEN 'unreadable'
+             WHEN size(_json.{_BODIES}[0].records) > 0 THEN 'ok'
              ELSE 'empty' END"""
     return (
         responses.withColumn("_json", F.from_json(envelope, envelope_schema, _STRICT_JSON))
         .withColumn("outcome", F.expr(outcome))
-        .withColumn("records", F.expr("IF(outcome = 'ok', _json.bodies[0].records, NULL)"))
+        .withColumn("records", F.expr(f"IF(outcome = 'ok', _json.{_BODIES}[0].records, NULL)"))
         .drop("_json")
     )
 
 
+def usable_responses(responses: DataFrame) -> DataFrame:
+    """The responses that neither failed nor are unreadable."""
+    # Spark cannot move the filter below an explode, where it would parse each body once per condition.
+    judged = parse_responses(responses, ["Id"]).selectExpr(*responses.columns, "explode(array(outcome)) AS outcome")
+    return judged.where(~F.col("outcome").isin(*UNUSABLE_OUTCOMES)).drop("outcome")
+
+
 def _member(field: str) -> str:
     """The SQL expression that reads one field of ``record``."""
     if field == "Email":

@@ -5,7 +5,7 @@ import pytest
 from leadflow.plans.audits import crm_response_audit
 from leadflow.plans.contacts import crm_incremental_merge
 from leadflow.plans.extract import crm_extract
-from leadflow.sinks.tables import StoredTable
+from leadflow.sinks.quarantine import Quarantine
 from leadflow.sources.crm import parse_responses, read_response_files, response_records
 from leadflow.sources.tables import ParquetTables
 from tests.support import bag, executed_plan, frame, keyed, numbered
@@ -20,6 +20,7 @@ RESPONSES = numbered(
 
 def test_a_body_cut_off_anywhere_is_unreadable(spark):
     bodies = [WHOLE[:length] for length in range(len(WHOLE))] + [WHOLE + tail for tail in ("}", "]", " x", WHOLE)]
+    bodies += [WHOLE + tail for tail in ('],"x":[1', '],"x":[{}', '],"bodies":[{}', ",{}]}")]
     responses = frame(spark, "crm_responses", *({"body": body, "statuscode": 200} for body in [*bodies, f" {WHOLE}\n"]))
     outcomes = keyed(parse_responses(responses), "body", "outcome")
 
@@ -36,7 +37,7 @@ def test_opt_outs_are_dropped_even_if_the_caller_does_not_ask_for_the_field(spar
 
 def test_unusable_responses_are_quarantined_with_their_bodies(spark, data_with, tmp_path):
     crm_response_audit(spark, data_with(crm_responses=RESPONSES), str(tmp_path))
-    quarantine = StoredTable(spark, tmp_path / "quarantined_responses").read()
+    quarantine = Quarantine(spark, tmp_path / "quarantined_responses").read()
 
     assert keyed(quarantine, "responseno", "reason", "body") == {2: ("failed", WHOLE), 3: ("unreadable", WHOLE[:-1])}
 
@@ -44,7 +45,7 @@ def test_unusable_responses_are_quarantined_with_their_bodies(spark, data_with,
 def test_merging_a_pull_again_changes_no_contact(spark, data_with, tmp_path):
     data = data_with(crm_responses=RESPONSES, crm_contacts=numbered({"id": "a"}, {"id": "z"}, {"id": ""}))
     first = crm_incremental_merge(spark, data, str(tmp_path))
-    reasons = StoredTable(spark, tmp_path / "quarantined_contacts").read().groupBy("reason").count()
+    reasons = Quarantine(spark, tmp_path / "quarantined_contacts").read().groupBy("reason").count()
     second = crm_incremental_merge(spark, data, str(tmp_path))
 
     assert keyed(first, "id", "outcome") == {"a": "replaced", "b": "new", "z": "kept"}
@@ -65,3 +66,13 @@ def test_responses_are_read_from_numbered_files(spark, tmp_path):
 
 def test_each_body_is_parsed_once(spark, small_data):
     assert executed_plan(response_records(ParquetTables(spark, small_data)["crm_responses"])).count("from_json") == 1
+
+
+def test_the_refusals_of_every_pull_are_kept_once(spark, data_with, tmp_path):
+    first = data_with(crm_responses=RESPONSES, crm_contacts=numbered({"id": ""}))
+    later = data_with(crm_responses=[{"responseno": 9, "statuscode": 503}])
+    for data in (first, later, first):
+        crm_incremental_merge(spark, data, str(tmp_path))
+
+    refused = keyed(Quarantine(spark, tmp_path / "quarantined_contacts").read(), "responseno", "reason")
+    assert refused == {None: "no_id", 1: "no_id", 2: "failed", 3: "unreadable", 9: "failed"}
