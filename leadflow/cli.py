@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--suppress-opt-outs", action="store_true", help="keep opt-outs out even if the ERP has them")
     run.add_argument("--insert-only", nargs="+", default=(), metavar="COLUMN", help="never overwrite these columns")
     run.add_argument("--fail-on", nargs="+", default=(), metavar="CHECK", help="do not load if these find anything")
+    run.add_argument("--require-complete-pull", action="store_true", help="do not load if any CRM response is unusable")
 
     job = commands.add_parser("job", parents=[common], help="run one job by name")
     job.set_defaults(handler=_job)
@@ -106,7 +107,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     rules = replace(RUN_RULES, clean_erp_emails=args.clean_erp_emails, suppress_opt_outs=args.suppress_opt_outs)
     work_dir = run_folder(args.out, args.run_id)
     log.info("The run keeps its steps in %s.", work_dir)
-    run = LeadsRun(spark, _sources(folder, args), _target(folder, args), work_dir, args.run_time, rules, args.fail_on)
+    sources, target = _sources(folder, args), _target(folder, args)
+    run = LeadsRun(spark, sources, target, work_dir, args.run_time, rules, args.fail_on, args.require_complete_pull)
     try:
         result = run.execute()
     except QualityError as error:

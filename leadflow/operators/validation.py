@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.provenance import contradicts, is_true, source_label
-from leadflow.functions.text import quoted
+from leadflow.functions.text import ColumnOrName, quoted
 from leadflow.operators.conform import find_column, select_fields, union_by_name
 from leadflow.operators.dedup import repeated_keys, top_per_group
 from leadflow.operators.joins import lookup
@@ -31,6 +31,9 @@ ROLE_WORDS = {
 # What is shown of a sample duplicate, besides its email.
 SAMPLE_COLUMNS = ("seq", "customerid", "firstname", "lastname", "issaleslt", "source")
 SAMPLE_EMAILS, SAMPLE_ROWS = 5, 2
+# The checks that a verdict warns of. The null checks go by their role there, whatever the column is called.
+ROLE_NULL_CHECKS = ("null_email", "null_issalesforce", "null_issaleslt")
+WARNING_CHECKS = ("duplicate_emails", "inconsistent", *ROLE_NULL_CHECKS, "opted_out")
 
 
 class Roles(NamedTuple):
@@ -53,6 +56,7 @@ class Validation:
 
     passed: bool
     report: DataFrame
+    verdict: DataFrame
     repeated_emails: DataFrame | None = None
     samples: DataFrame | None = None
 
@@ -90,7 +94,7 @@ def flag_checks(roles: Roles) -> dict[str, Column]:
     }
 
 
-def count_checks(leads: DataFrame, checks: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+def count_checks(leads: DataFrame, checks: dict[str, Column], by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Per batch, a column for each check with the rows that meet it; one pass serves all checks."""
     return leads.groupBy(*by).agg(*(F.count_if(check).alias(name) for name, check in checks.items()))
 
@@ -112,9 +116,18 @@ def role_nulls(df: DataFrame) -> DataFrame:
 
 def label_distribution(leads: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null label as ``subject``, its count ``n`` and its ``pct`` of all the batch's rows."""
-    counts = leads.groupBy(*by, F.col(quoted(label)).cast("string").alias("subject")).agg(F.expr("count(*) AS n"))
-    totals = leads.groupBy(*by).agg(F.expr("count(*) AS total"))
-    counts = lookup(counts, totals, by) if by else counts.withColumn("total", totals.scalar())
+    return _label_shares(_counts_by_label(leads, {"rows": F.lit(True)}, label, by), by)
+
+
+def _counts_by_label(leads: DataFrame, checks: dict[str, Column], label: str | None, by: Sequence[str]) -> DataFrame:
+    """The one pass over the leads from which both the counts of checks and the shares of labels follow."""
+    subject = (F.col(quoted(label)) if label else F.lit(None)).cast("string").alias("subject")
+    return checkpoint(count_checks(leads, checks, [*by, subject]))
+
+
+def _label_shares(by_label: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts, totals = by_label.selectExpr(*by, "subject", "rows AS n"), by_label.groupBy(*by).agg(F.sum("rows"))
+    counts = lookup(counts, totals.toDF(*by, "total"), by) if by else counts.withColumn("total", totals.scalar())
     # Whole-number arithmetic rounds half up exactly; floating point would not.
     pct = "(20000 * n + total) DIV (2 * total) / 100 AS pct"
     return counts.where("subject IS NOT NULL").selectExpr(*by, "subject", "n", pct)
@@ -150,14 +163,16 @@ def validate(leads: DataFrame, by: Sequence[str] = ()) -> Validation:
     """Run every check that the columns allow.
 
     The report has a row per batch, ``checkname`` and ``subject``, with the count ``n`` and, for the
-    distribution of labels, ``pct``.
+    distribution of labels, ``pct``. The verdict has a row per batch.
     """
     roles = find_roles(leads.columns)
     for role in (role for role, column in roles._asdict().items() if column is None):
         log.warning("No column plays the role %r; its checks are skipped.", role)
 
     checks = {"rows": F.lit(True), **null_checks(roles), **opt_out_checks(roles), **flag_checks(roles)}
-    counts = count_checks(leads, checks, by)
+    label = find_column(leads.columns, "source") or roles.label
+    by_label = _counts_by_label(leads, checks, label, by)
+    counts = by_label.groupBy(*by).agg(*(F.zeroifnull(F.sum(quoted(name))).alias(name) for name in checks))
     repeated = samples = None
     if roles.email:
         repeated = checkpoint(repeated_keys(leads, [*by, roles.email]))
@@ -169,9 +184,24 @@ def validate(leads: DataFrame, by: Sequence[str] = ()) -> Validation:
     report = counts.unpivot(list(by), None, "checkname", "n").selectExpr(
         *by, "checkname", "string(NULL) AS subject", "n", "double(NULL) AS pct"
     )
-    if label := find_column(leads.columns, "source") or roles.label:
-        report = union_by_name(report, label_distribution(leads, label, by).withColumn("checkname", F.lit("source")))
-    return Validation(roles.email is not None, report, repeated, samples)
+    if label:
+        report = union_by_name(report, _label_shares(by_label, by).withColumn("checkname", F.lit("source")))
+    return Validation(roles.email is not None, report, _verdict(counts, roles, by), repeated, samples)
+
+
+def _verdict(counts: DataFrame, roles: Roles, by: Sequence[str]) -> DataFrame:
+    """``total_rows``, ``passed``, the ``warnings`` and the ``skipped_checks``; without an email, all are skipped."""
+    counted_as = {check: f"null_{column}".lower() for check, column in zip(ROLE_NULL_CHECKS, roles)}
+    columns = {check: counted_as.get(check, check) for check in WARNING_CHECKS}
+    ran = [check for check, column in columns.items() if roles.email and column in counts.columns]
+    warnings = F.array(*(F.when(F.col(quoted(columns[check])) > 0, check) for check in ran)).cast("array<string>")
+    return counts.select(
+        *by,
+        F.col("rows").alias("total_rows"),
+        F.lit(roles.email is not None).alias("passed"),
+        F.array_compact(warnings).alias("warnings"),
+        F.lit([check for check in WARNING_CHECKS if check not in ran]).cast("array<string>").alias("skipped_checks"),
+    )
 
 
 def require_clean(report: DataFrame, checks: Sequence[str]) -> None:

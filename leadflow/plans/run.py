@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators.conform import union_by_name
-from leadflow.operators.consolidate import MergeRules, unify
-from leadflow.operators.profile import leading_profiles
+from leadflow.operators.consolidate import MergeRules, origin_counts, unify
+from leadflow.operators.profile import customer_profiles
 from leadflow.operators.upsert import compare_tables
-from leadflow.operators.validation import require_clean, validate
-from leadflow.plans.extract import store_contacts, store_profiles
+from leadflow.operators.validation import QualityError, require_clean, validate
+from leadflow.plans.extract import PullCounts, store_contacts, store_profiles
 from leadflow.plans.load import open_warehouse
 from leadflow.plans.merge import store_leads
 from leadflow.rules import LEAD_FIELDS, RUN_TIME
-from leadflow.sinks.reports import FINDINGS, read_load_results, store_load_results, store_validation
+from leadflow.schemas import BIGINT, FLAG, INT, TEXT, schema
+from leadflow.sinks.reports import FINDINGS, read_load_results, read_verdict, store_load_results, store_validation
 from leadflow.sinks.tables import StoredTable
 from leadflow.sinks.warehouse import SOLE_BATCH, LoadResult, Target
+from leadflow.sources.crm import usable_responses
+from leadflow.sources.frames import from_records
 from leadflow.sources.tables import ParquetTables, Tables
 from leadflow.workspace import concurrently, output_folder
 
@@ -28,6 +32,16 @@ log = logging.getLogger(__name__)
 
 # Contacts rank by their place in the responses. The opt-out column is carried for validation only.
 RUN_RULES = MergeRules(crm_order=("responseno", "recordno"), fields=(*LEAD_FIELDS, "donotcall"))
+STOPPED = "stopped"
+PULL_COUNTS = schema(**dict.fromkeys(PullCounts._fields, BIGINT))
+ATTEMPT = schema(
+    attempt=INT,
+    **dict.fromkeys(PullCounts._fields, BIGINT),
+    status=TEXT,
+    leads_validated=BIGINT,
+    validation_passed=FLAG,
+    **dict.fromkeys(("inserted", "updated", "total_leads", "both_leads"), BIGINT),
+)
 
 
 @dataclass
@@ -40,6 +54,9 @@ class LeadsRun:
 
     Attributes:
         fail_on: Names of validation checks that stop the run if they count anything; none by default.
+        require_complete_pull: Stop before the merge if the CRM gave no response, or one that failed or
+            is unreadable. By default these are only reported, and the missing contacts' leads lose their
+            CRM values.
     """
 
     spark: SparkSession
@@ -49,6 +66,17 @@ class LeadsRun:
     run_time: datetime = RUN_TIME
     rules: MergeRules = RUN_RULES
     fail_on: Sequence[str] = ()
+    require_complete_pull: bool = False
+
+    @property
+    def outcome(self) -> StoredTable:
+        """How the run ended, stopped or not: its ``PullCounts``, ``status`` and ``reason``."""
+        return StoredTable(self.spark, f"{self.work_dir}/outcome")
+
+    @property
+    def validation_dir(self) -> str:
+        """Where the findings of the validation and its verdict are stored."""
+        return f"{self.work_dir}/validation"
 
     @property
     def report(self) -> StoredTable:
@@ -56,21 +84,33 @@ class LeadsRun:
         return StoredTable(self.spark, f"{self.work_dir}/load_report")
 
     def execute(self) -> LoadResult:
-        """Carry out every step that is still to do."""
-        leads = self._once("merged", self._merge)
-        if self.fail_on:
-            self._validate(leads)
-            return self._load(leads)
-        # Findings that cannot stop the load need not be waited for.
-        result, _ = concurrently(self.spark, lambda: self._load(leads), lambda: self._validate(leads))
+        """Carry out every step that is still to do. A binding check that stops the run raises ``QualityError``."""
+        try:
+            result = self._validate_and_load(self._leads())
+        except QualityError as stop:
+            self._record(STOPPED, str(stop))
+            raise
+        self._record(result.status, result.reason)
         return result
 
     def prepare(self) -> DataFrame:
         """Everything up to the staged batch, which is returned; the target table is not touched yet."""
-        leads = self._once("merged", self._merge)
+        leads = self._leads()
         staged, _ = concurrently(self.spark, lambda: self.target.stage(leads), lambda: self._validate(leads))
         return staged
 
+    def _record(self, status: str, reason: str | None) -> None:
+        ending = {"status": F.lit(status), "reason": F.lit(reason).cast("string")}
+        self.outcome.publish(StoredTable(self.spark, f"{self.work_dir}/pull", PULL_COUNTS).read().withColumns(ending))
+
+    def _validate_and_load(self, leads: DataFrame) -> LoadResult:
+        if self.fail_on:
+            self._validate(leads)
+            return self._load(leads)
+        # Findings that cannot stop the load need not be waited for.
+        result, _ = concurrently(self.spark, lambda: self._load(leads), lambda: self._validate(leads))
+        return result
+
     def _load(self, leads: DataFrame) -> LoadResult:
         if self.report.exists():
             log.info("The load is finished already.")
@@ -86,26 +126,31 @@ class LeadsRun:
         log.info("Step %r is finished already; its output is reused.", name)
         return table.read()
 
-    def _extract_contacts(self, table: StoredTable) -> DataFrame:
-        return store_contacts(self.sources["crm_responses"], table, keep_opt_outs=self.rules.suppress_opt_outs)
+    def _contacts(self) -> DataFrame:
+        """The extracted contacts. The pull's counts are stored last, so they mark this step as finished."""
+        contacts = StoredTable(self.spark, f"{self.work_dir}/contacts")
+
+        def extract(table: StoredTable) -> DataFrame:
+            counts = store_contacts(self.sources["crm_responses"], contacts, keep_opt_outs=self.rules.suppress_opt_outs)
+            return table.publish(from_records(self.spark, [counts._asdict()], PULL_COUNTS).coalesce(1))
 
-    def _extract_profiles(self, table: StoredTable) -> DataFrame:
-        profiles = leading_profiles(self.sources, self.run_time)
-        return store_profiles(profiles, table, self.rules.erp_columns(profiles.columns))
+        pull = self._once("pull", extract)
+        if self.require_complete_pull and (fault := PullCounts(*pull.first()).fault):
+            raise QualityError(fault)
+        return contacts.read()
 
-    def _merge(self, table: StoredTable) -> DataFrame:
-        contacts, profiles = concurrently(
-            self.spark,
-            lambda: self._once("contacts", self._extract_contacts),
-            lambda: self._once("profiles", self._extract_profiles),
-        )
-        return store_leads(unify(self.spark, contacts, profiles, self.rules, self.run_time), table)
+    def _profiles(self) -> DataFrame:
+        return self._once("profiles", lambda table: store_profiles(customer_profiles(self.sources, self.run_time), table))
+
+    def _leads(self) -> DataFrame:
+        contacts, profiles = concurrently(self.spark, self._contacts, self._profiles)
+        merged = unify(self.spark, contacts, profiles, self.rules, self.run_time)
+        return self._once("merged", lambda table: store_leads(merged, table))
 
     def _validate(self, leads: DataFrame) -> None:
-        folder = f"{self.work_dir}/validation"
-        findings = [StoredTable(self.spark, f"{folder}/{name}") for name in FINDINGS]
+        findings = [StoredTable(self.spark, f"{self.validation_dir}/{name}") for name in FINDINGS]
         if not all(table.exists() for table in findings):
-            store_validation(validate(leads), folder)
+            store_validation(validate(leads), self.validation_dir)
         if self.fail_on:
             require_clean(findings[0].read(), self.fail_on)
 
@@ -135,6 +180,32 @@ def load_statistics(
     return run.report.read()
 
 
+def gated_leads_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run the whole job so that a faulty CRM pull stops it, then anew on the usable responses, and report both."""
+    tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
+    warehouse, responses = open_warehouse(tables, folder), tables["crm_responses"]
+    warehouse.table.create()
+
+    def attempt(number: int, pull: DataFrame) -> dict[str, object]:
+        sources = ChainMap({"crm_responses": pull}, tables)
+        run = LeadsRun(spark, sources, warehouse, run_folder(folder), run_time, require_complete_pull=True)
+        figures = {"attempt": number, "inserted": 0, "updated": 0}
+        try:
+            result = run.execute()
+        except QualityError as stop:
+            log.error("Attempt %d loaded nothing. %s", number, stop)
+        else:
+            verdict = read_verdict(spark, run.validation_dir).first()
+            figures |= {"leads_validated": verdict.total_rows, "validation_passed": verdict.passed}
+            figures |= {"inserted": result.inserted, "updated": result.updated}
+        totals = warehouse.read().agg(*(count.alias(name) for name, count in origin_counts().items()))
+        return figures | run.outcome.read().first().asDict() | totals.first().asDict()
+
+    return from_records(spark, [attempt(1, responses), attempt(2, usable_responses(responses))], ATTEMPT)
+
+
 def leads_run_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

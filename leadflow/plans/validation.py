@@ -14,7 +14,7 @@ from leadflow.operators.constraints import BATCH
 from leadflow.operators.dedup import first_per_key, flag_duplicates, repeated_keys
 from leadflow.operators.ordered import number_within
 from leadflow.rules import CRM_FLAG, ERP_FLAG, LEAD_FIELDS, LEADS_TABLE
-from leadflow.sinks.reports import store_validation
+from leadflow.sinks.reports import read_verdict, store_validation
 from leadflow.sources.tables import ParquetTables
 from leadflow.workspace import checkpoint, concurrently, measure, output_folder
 
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 BATCH_EMAIL = [BATCH, "email"]
 CHECKED_TABLES = ("crm_contacts", "erp_emails", "erp_persons", "leads", "lead_batches")
+JUDGED_TABLES = ("lead_batches", "leads", "crm_contacts", "erp_persons")
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,20 @@ def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store_validation(findings, f"{output_folder(spark, out_dir)}/validation")
 
 
+def validation_verdicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, names: tuple[str, ...] = JUDGED_TABLES
+) -> DataFrame:
+    """Store a verdict for each table, or each batch of one: passed or not, what warned and what could not run."""
+    tables, folder = ParquetTables(spark, data_dir), output_folder(spark, out_dir)
+
+    def judge(name: str) -> DataFrame:
+        rows, findings_dir = tables.as_stored(name), f"{folder}/table_validation/{name}"
+        store_validation(validation.validate(rows, by=[BATCH] if BATCH in rows.columns else []), findings_dir)
+        return read_verdict(spark, findings_dir).select(F.lit(name).alias("tablename"), "*")
+
+    return union_by_name(*concurrently(spark, *(partial(judge, name) for name in names)))
+
+
 def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every record whose email occurs more than once in its batch."""
     return flag_duplicates(_batches(spark, data_dir).select("seq", *BATCH_EMAIL), BATCH_EMAIL, "seq")

@@ -94,3 +94,26 @@ SELECT c.*, c.filled_rows / c.total_rows AS fill_rate,
     arg_max(p.filled_rows / p.total_rows, p.batchno) AS previous_rate,
     sum(p.filled_rows) / sum(p.total_rows) AS baseline_rate
 FROM counts c LEFT JOIN counts p ON p.field = c.field AND p.batchno < c.batchno GROUP BY ALL"""
+
+_WARNING_TESTS = {
+    "duplicate_emails": ("email", "count(*) > count(DISTINCT [email])"),
+    "inconsistent": ("label", f"bool_or({_CONTRADICTS})"),
+    "null_email": ("email", "count(*) > count(email)"),
+    "null_issalesforce": ("crm_flag", "count(*) > count(issalesforce)"),
+    "null_issaleslt": ("erp_flag", "count(*) > count(issaleslt)"),
+    "opted_out": ("opt_out", "bool_or(donotcall)"),
+}
+
+
+def _verdict(table: str, batchno: str = "NULL::INT", grouping: str = "") -> str:
+    ran = {check: test for check, (role, test) in _WARNING_TESTS.items() if role in _ROLE_COLUMNS[table]}
+    warnings = ", ".join(f"if({test}, '{check}', NULL)" for check, test in ran.items())
+    return f"""SELECT '{table}' AS tablename, {batchno} AS batchno, count(*) AS total_rows, {bool(ran)} AS passed,
+        list_filter([{warnings}]::VARCHAR[], lambda name: name IS NOT NULL) AS warnings,
+        {[check for check in _WARNING_TESTS if check not in ran]}::VARCHAR[] AS skipped_checks
+        FROM {table} {grouping}"""
+
+
+VALIDATION_VERDICTS = " UNION ALL ".join(
+    [_verdict("lead_batches", "batchno", "GROUP BY batchno"), *map(_verdict, ("leads", "crm_contacts", "erp_persons"))]
+)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators.validation import Validation
 from leadflow.rules import BOTH, CRM, ERP
@@ -17,7 +17,7 @@ from leadflow.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
-FINDINGS = ("report", "repeated_emails", "samples")
+FINDINGS = ("report", "verdict", "repeated_emails", "samples")
 
 LOAD_REPORT = schema(
     batchno=INT,
@@ -37,7 +37,7 @@ _LABEL_COLUMNS = {BOTH: "both_leads", CRM: "crm_leads", ERP: "erp_leads"}
 
 
 def store_validation(validation: Validation, folder: str) -> DataFrame:
-    """Store the report, the repeated emails and their sample rows, and return the stored report."""
+    """Store the report, its verdict, the repeated emails and their samples, and return the stored report."""
     spark = validation.report.sparkSession
     findings = {name: df for name in FINDINGS if (df := getattr(validation, name)) is not None}
     writes = (partial(StoredTable(spark, f"{folder}/{name}").publish, df) for name, df in findings.items())
@@ -46,6 +46,11 @@ def store_validation(validation: Validation, folder: str) -> DataFrame:
     return report
 
 
+def read_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict that ``store_validation`` stored in ``folder``."""
+    return StoredTable(spark, f"{folder}/verdict").read()
+
+
 def store_load_results(results: Sequence[LoadResult], table: StoredTable) -> DataFrame:
     """Store load results as one row per batch, and return those rows."""
     records = [

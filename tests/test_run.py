@@ -6,12 +6,15 @@ import pytest
 
 from leadflow.catalog import jobs
 from leadflow.cli import main
+from leadflow.plans.contacts import leads_incremental_refresh
+from leadflow.plans.extract import customer_profile, profile_completeness
 from leadflow.plans.run import LeadsRun
 from leadflow.sinks.jdbc import DatabaseWarehouse
+from leadflow.sinks.reports import read_verdict
 from leadflow.sinks.tables import StoredTable
 from leadflow.sinks.warehouse import Warehouse
 from leadflow.sources.tables import ParquetTables
-from tests.support import keyed
+from tests.support import bag, keyed, numbered
 
 # A made-up CRM response: Bo has opted out there but is an ERP customer too.
 BODY = json.dumps({"records": [{"Id": "C1", "Email": "Ann@x.test"}, {"Email": "bo@x.test", "DoNotCall": True}, {}]})
@@ -39,7 +42,9 @@ def test_a_resumed_run_needs_no_source_and_replaces_what_was_staged(spark, data,
 
     assert (result.inserted, result.records_skipped) == (2, 1)
     assert keyed(warehouse.read(), "email", "sourceid") == {"ann@x.test": "C1", "Bo@x.test": "ERP-1"}
-    assert {path for path in (tmp_path / "work").rglob("*") if "load_report" not in path.parts} == finished
+    added = set((tmp_path / "work").rglob("*")) - finished
+    assert all(path.exists() for path in finished)
+    assert {path.relative_to(work_dir).parts[0] for path in added} == {"load_report", "outcome"}
 
 
 def test_a_finished_run_does_not_overwrite_later_loads_when_started_again(spark, data, tmp_path):
@@ -84,3 +89,41 @@ def test_the_command_line_lists_and_runs_single_jobs(spark, data, tmp_path, caps
 
     assert main(["job", "stale_leads", "--data", data, "--out", str(tmp_path)], spark) == 0
     assert keyed(StoredTable(spark, tmp_path / "result").read(), "email", "current_source") == {"old@x.test": "Gone"}
+
+
+def test_a_run_stores_the_whole_profiles_and_its_verdict(spark, small_data, tmp_path, caplog):
+    caplog.set_level("INFO", "leadflow")
+    run = LeadsRun(spark, ParquetTables(spark, small_data), Warehouse(spark, str(tmp_path)), str(tmp_path / "work"))
+    result = run.execute()
+
+    assert str(profile_completeness(spark, small_data).first().asDict()) in caplog.text
+    profiles = StoredTable(spark, tmp_path / "work" / "profiles").read()
+    assert bag(profiles.toArrow()) == bag(customer_profile(spark, small_data).toArrow())
+    verdict = read_verdict(spark, run.validation_dir).first()
+    assert verdict.passed and verdict.total_rows == result.records_processed + result.records_skipped
+
+
+@pytest.mark.parametrize(
+    ("options", "exit_code", "status"), [([], 0, "warning"), (["--require-complete-pull"], 1, "stopped")]
+)
+def test_a_failed_pull_is_recorded_and_stops_the_run_on_request(spark, data_with, tmp_path, options, exit_code, status):
+    data = data_with(crm_responses=numbered({"statuscode": 500}, {"statuscode": 503}, column="responseno", body=BODY))
+    assert main(["run", "--data", data, "--out", str(tmp_path), "--run-id", "outage", *options], spark) == exit_code
+
+    outcome = StoredTable(spark, tmp_path / "runs" / "outage" / "outcome").read().first()
+    assert outcome[:4] == (2, 2, 0, status)
+    assert Warehouse(spark, str(tmp_path)).table.exists() == (status != "stopped")
+
+
+def test_a_refresh_undoes_what_contacts_no_longer_back_and_can_be_repeated(spark, data_with, tmp_path):
+    # A made-up pull: one contact has a new email, and another has opted out.
+    pull = {"records": [{"Id": "1", "Email": "new"}, {"Id": "2", "Email": "shared", "DoNotCall": True}]}
+    data = data_with(
+        crm_contacts=numbered({"id": "1", "email": "old"}, {"id": "2", "email": "shared"}, {"id": "3", "email": "Shared"}),
+        crm_responses=[{"responseno": 1, "statuscode": 200, "body": json.dumps(pull)}],
+    )
+    changes = keyed(leads_incremental_refresh(spark, data, str(tmp_path)), "email", "action", "sourceid")
+
+    assert changes == {"old": ("delete", "1"), "new": ("insert", "1"), "shared": ("update", "3")}
+    assert leads_incremental_refresh(spark, data, str(tmp_path)).isEmpty()
+    assert keyed(StoredTable(spark, tmp_path / "refreshed_leads").read(), "email", "sourceid") == {"new": "1", "shared": "3"}
