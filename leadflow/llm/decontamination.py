@@ -33,7 +33,7 @@ class MatchRules:
     """What counts as a leak.
 
     Attributes:
-        window: The length of the windows, which overlap by half. A shorter item is one window.
+        window: The length of the windows, which overlap by three quarters. A shorter item is one window.
         error_rate: The edits allowed per character of a window, as far as one q-gram must survive them.
         q: The length of the q-grams.
         min_chars: Items shorter than this prove nothing and are not looked for.
@@ -99,7 +99,7 @@ def index_windows(items: pa.Array, rules: MatchRules) -> tuple[PatternIndex, np.
     characters, offsets, _, _ = fold(items)
     padded = np.append(characters, 0)
     starts, ends = offsets[:-1] + (padded[offsets[:-1]] == _SPACE), offsets[1:] - (padded[offsets[1:] - 1] == _SPACE)
-    stride, surplus = rules.window // 2, np.maximum(ends - starts - rules.window, 0)
+    stride, surplus = -(-rules.window // 4), np.maximum(ends - starts - rules.window, 0)
     counts = (1 + -(-surplus // stride)) * (ends - starts >= rules.min_chars)
 
     item = owners(counts)

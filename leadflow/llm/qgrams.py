@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from leadflow.llm.arrays import offsets_of, owners, portions, ranges, runs
+from leadflow.llm.arrays import offsets_of, owners, portions, ranges
 
 # How many hits are counted, and how many bands aligned, at a time.
 HITS_AT_ONCE = 2**20
 BANDS_AT_ONCE = 2**11
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_DIAGONAL_BITS = 36
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 
 
@@ -38,14 +39,15 @@ class PatternIndex:
     def __init__(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, q: int):
         self.characters, self.starts, self.lengths, self.budgets, self.q = characters, starts, lengths, budgets, q
         self._needed_hits = lengths + 1 - q * (budgets + 1)
-        self._half_band = int(budgets.max(initial=0)) + 1
+        self._fewest_hits = int(self._needed_hits.min(initial=HITS_AT_ONCE))
+        self._half_band = 2 ** int(budgets.max(initial=0)).bit_length()
         self._reach = int(lengths.max(initial=0)) + self._half_band
 
         grams = lengths - q + 1
         self._bits = min(int(grams.sum()).bit_length() + 4, 24)
         slots = self._slots(characters)[ranges(starts, grams)]
-        order = np.argsort(slots)
-        self._gram_pattern, self._gram_place = owners(grams)[order], ranges(0, grams)[order].astype(np.int32)
+        # Adding a place in the text to one of these gives the pattern and the diagonal in one number.
+        self._gram_keys = ((owners(grams) << _DIAGONAL_BITS) - ranges(0, grams))[np.argsort(slots)]
         self._slot_offsets = offsets_of(np.bincount(slots, minlength=2**self._bits)).astype(np.int32)
         self._slot_used = np.diff(self._slot_offsets) > 0
 
@@ -75,21 +77,24 @@ class PatternIndex:
         gap = self._reach + 2 * self._half_band
         origins = offsets + gap * np.arange(len(offsets))
         spread = places + gap * (1 + owners(np.diff(np.searchsorted(places, offsets))))
-        bins = int(origins[-1]) // self._half_band + 2
 
         for portion in portions(counts, HITS_AT_ONCE):
             some = slice(portion.start, portion.stop + self._reach)
-            grams = ranges(firsts[some], counts[some])
-            diagonals = np.repeat(spread[some], counts[some]) - self._gram_place[grams]
-            keys = np.sort(self._gram_pattern[grams] * bins + diagonals // self._half_band)
-            starts, hits = runs(keys)
-            keys = keys[starts]
-            hits[:-1] += hits[1:] * (np.diff(keys) == 1)
-            patterns, lowest = np.divmod(keys[hits >= self._needed_hits[keys // bins]], bins)
-            lowest *= self._half_band
+            hits = self._gram_keys.take(ranges(firsts[some], counts[some]))
+            hits += np.repeat(spread[some], counts[some])
+            hits &= -self._half_band
+            patterns, lowest = np.divmod(self._full_bands(hits), 2**_DIAGONAL_BITS)
             texts = np.searchsorted(origins, lowest, "right") - 1
             yield np.stack([texts, patterns, lowest - gap * (texts + 1)])
 
+    def _full_bands(self, hits: np.ndarray) -> np.ndarray:
+        """Of hits rounded down to half bands, those halves that have enough together with the next one."""
+        hits.sort()
+        ahead = hits[self._fewest_hits - 1 :]
+        bands = np.unique(hits[: len(ahead)][ahead - hits[: len(ahead)] <= self._half_band])
+        counts = np.searchsorted(hits, bands + self._half_band, "right") - np.searchsorted(hits, bands)
+        return bands[counts >= self._needed_hits[bands >> _DIAGONAL_BITS]]
+
     def _align(
         self, characters: np.ndarray, offsets: np.ndarray, texts: np.ndarray, patterns: np.ndarray, lowest: np.ndarray
     ) -> Occurrences:
