@@ -52,6 +52,11 @@ _HARMLESS_FORMATS = (
     "~&&&", "~%%%", "~$$$", "key", "token", "call", "card", "phone", "contact", "server", "net",
     "<~>", "</~>", "<§~§>", "[~]", "§§~§§", "~§~", "§ §§", "§~§ ~§§",
 )
+# Ordinary phrases that differ from a spelled-out email in a word or two.
+_NEAR_MISSES = (
+    "~ at ~", "~ at ~ at ~", "~ at ~ ~ ~", "~ at ~ at at", "at at ~", "~ at ~ ~ net", "~ ~ ~ dot com",
+    "~ at ~, ~", "~ at ~. ~", "~ at ~ at ~ at ~", "~.~ ~.~ ~.~ ~.~ ~.~ ~.~", "~.~ at ~.~.~ ~_~",
+)
 _ENDINGS = ("",) * 12 + (",", ",", ".", ".", ".\n", "!!", ";", "###", "***")
 
 
@@ -78,8 +83,10 @@ def _sentence(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
             text += before + value + after
         elif chance < 0.32:
             text += _fill(draw.choice(_HARMLESS_FORMATS), draw)
+        elif chance < 0.37:
+            text += _fill(draw.choice(_NEAR_MISSES), draw)
         else:
-            text += _fill("~", draw).title() if chance < 0.45 else _fill("~", draw)
+            text += _fill("~", draw).title() if chance < 0.5 else _fill("~", draw)
         ending = draw.choice(_ENDINGS)
         text += ending if ending.endswith("\n") else ending + " "
     return text.upper() if draw.random() < 0.08 else text, spans

@@ -83,6 +83,7 @@ def test_field_tags_held_out_sentences(tagger):
 def test_prose_without_numbers_is_left_alone(tagger, medium_data):
     plain = [text for (text,) in table_rows(medium_data, "documents", "text") if not re.search("[0-9]{2}|@", text)]
     assert len(plain) > 500 and not any(tagger.spans(texts(*plain)))
+    assert tagger.spans(texts("We meet at noon at home.", "Look at this at once, or stay at the net")) == [[], []]
 
 
 def test_field_adds_spans_and_pattern_spans_stay(spark, tagger):
@@ -90,7 +91,7 @@ def test_field_adds_spans_and_pattern_spans_stay(spark, tagger):
     rows = find_personal_data(documents(spark, [*odd_rows(), (99, text)]), tagger).collect()
 
     assert len(rows) == len(odd_rows()) + 1
-    assert [(row.doc_id, span.kind, text[span.start : span.end], span.by_pattern) for row in rows for span in row.spans] == [
+    assert [(row.doc_id, kind, text[start:end], sure) for row in rows for kind, start, end, sure in row.spans] == [
         (99, "email", "ann@example.org", True),
         (99, "email", "bob [at] example [dot] com", False),
         (99, "phone", "(555) 010-4477", False),
