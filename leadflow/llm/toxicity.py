@@ -96,9 +96,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix with a row for each of ``count`` documents."""
+    """A sparse matrix of distinct feature vectors, each standing for ``copies`` documents."""
 
-    count: int
+    copies: np.ndarray
     text: np.ndarray
     term: np.ndarray
     value: np.ndarray
@@ -109,15 +109,20 @@ class Examples:
             last = rows.select("lot").orderBy("lot").limit(limit).agg(F.max("lot")).first()[0]
             rows = rows.where(F.col("lot") <= last)
         vector = of_each_text(partial(_vectors, terms=terms), "struct<terms: array<int>, values: array<float>>")
-        table = rows.select(vector.alias("vector")).select("vector.*").limit(limit).toArrow()
-        (term, offsets), (value, _) = (list_values(column.combine_chunks()) for column in table.columns)
-        return cls(table.num_rows, owners(np.diff(offsets)), term.astype(np.int64), value)
+        distinct = rows.select(vector.alias("vector")).groupBy("vector.terms", "vector.values").count()
+        table = distinct.orderBy("terms", "values").limit(limit).toArrow()
+        (term, offsets), (value, _) = (list_values(column.combine_chunks()) for column in table.columns[:2])
+        return cls(table["count"].to_numpy(), owners(np.diff(offsets)), term.astype(np.int64), value)
 
     def margins(self, parameters: np.ndarray) -> np.ndarray:
-        return np.bincount(self.text, parameters[self.term] * self.value, self.count) + parameters[-1]
+        return np.bincount(self.text, parameters[self.term] * self.value, len(self.copies)) + parameters[-1]
+
+    def loss_if_clean(self, margins: np.ndarray) -> float:
+        return np.average(np.logaddexp(0, margins), weights=self.copies)
 
     def mean_gradient(self, slopes: np.ndarray, n_terms: int) -> np.ndarray:
-        return np.append(np.bincount(self.term, slopes[self.text] * self.value, n_terms), slopes.sum()) / self.count
+        slopes = slopes * self.copies / self.copies.sum()
+        return np.append(np.bincount(self.term, slopes[self.text] * self.value, n_terms), slopes.sum())
 
 
 def risk_gradient(
@@ -128,11 +133,11 @@ def risk_gradient(
     While the estimated risk on clean documents is negative, the step raises it back instead.
     """
     toxic, mixed, n_terms = positives.margins(parameters), unlabelled.margins(parameters), len(parameters) - 1
-    clean_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
+    clean_risk = unlabelled.loss_if_clean(mixed) - prior * positives.loss_if_clean(toxic)
     clean = unlabelled.mean_gradient(sigmoid(mixed), n_terms) - prior * positives.mean_gradient(sigmoid(toxic), n_terms)
     if clean_risk < 0:
         return -clean
-    shrinkage = np.append(np.full(n_terms, penalty * prior / positives.count), 0)
+    shrinkage = np.append(np.full(n_terms, penalty * prior / positives.copies.sum()), 0)
     return prior * positives.mean_gradient(sigmoid(toxic) - 1, n_terms) + clean + shrinkage
 
 

@@ -48,7 +48,8 @@ def test_isotonic_curve_matches_the_minimax_formula():
     def pooled(first, last):
         return np.average(means[first : last + 1], weights=counts[first : last + 1])
 
-    assert levels == pytest.approx([max(min(pooled(a, b) for b in range(n, 12)) for a in range(n + 1)) for n in range(12)])
+    minimax = [max(min(pooled(a, b) for b in range(n, 12)) for a in range(n + 1)) for n in range(12)]
+    assert levels == pytest.approx(minimax)
 
 
 def test_quality_fit_takes_odd_rows_and_ignores_partitioning(spark):
@@ -87,8 +88,8 @@ def test_with_nothing_confirmed_every_text_scores_the_prior(spark):
 
 
 def test_a_negative_risk_estimate_is_pushed_back():
-    positives = Examples(1, np.array([0]), np.array([0]), np.ones(1))
-    unlabelled = Examples(100, np.array([0]), np.array([0]), np.ones(1))
+    positives = Examples(np.ones(1), np.array([0]), np.array([0]), np.ones(1))
+    unlabelled = Examples(np.array([1, 99]), np.array([0]), np.array([0]), np.ones(1))
 
     def slope(weight):
         return risk_gradient(np.array([weight, -3.0]), positives, unlabelled, prior=0.2, penalty=0)[0]
