@@ -110,18 +110,27 @@ def _linked_components(vectors: DataFrame, rules: SimilarityRules) -> DataFrame:
     stars = checkpoint(connected_components(_verified_links(hubs.distinct(), spokes, vectors, rules)))
 
     placed = _with_components(others.selectExpr("bucket AS group", "digest", "size"), stars)
-    parts = placed.groupBy("group", "component").agg(F.expr("count(*) AS n"), F.expr("bit_xor(xxhash64(digest)) AS who"))
-    unsettled = parts.groupBy("group").agg(
-        F.expr("max(struct(n, component)).component AS main"), F.expr("bit_xor(who) AS who"), F.expr("count(*) AS parts")
-    )
-    # Several bands often gather the very same texts; one of those buckets stands for all.
-    unsettled = unsettled.where("parts > 1").groupBy("main", "who").agg(F.expr("min(group) AS group")).drop("who")
-    placed = stored(lookup(placed, unsettled, "group", "inner"))
+    placed = stored(lookup(placed, _unsettled_buckets(placed), "group", "inner"))
     outsiders = placed.where("component != main")
     late_links = _verified_links(outsiders.drop("main"), placed.drop("main"), vectors, rules)
     return checkpoint(connected_components(stars.selectExpr("node AS a", "component AS b").union(late_links)))
 
 
+def _unsettled_buckets(placed: DataFrame) -> DataFrame:
+    """Each ``group`` whose members lie in several components, with the ``main`` one, which has the most."""
+    parts = placed.groupBy("group", "component").agg(
+        F.expr("count(*) AS members"), F.expr("bit_xor(xxhash64(digest)) AS fingerprint")
+    )
+    buckets = parts.groupBy("group").agg(
+        F.expr("count(*) AS parts"),
+        F.expr("max(struct(members, component)).component AS main"),
+        F.expr("bit_xor(fingerprint) AS fingerprint"),
+    )
+    # Several bands often gather the very same texts; one of those buckets stands for all.
+    distinct = buckets.where("parts > 1").groupBy("main", "fingerprint").agg(F.expr("min(group) AS group"))
+    return distinct.drop("fingerprint")
+
+
 def _verified_links(left: DataFrame, right: DataFrame, vectors: DataFrame, rules: SimilarityRules) -> DataFrame:
     """Edges ``a``-``b`` that connect the same components as all links between the two sides of a ``group``."""
     left, right = tile(left, right, "group", rules.tile_shingles, F.col("size"))

@@ -18,7 +18,12 @@ from leadflow.operators.joins import broadcast_if_small, lookup
 _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # What a revisit says of its original, in the order that decides which response that is.
-_REFERENCES = {"page_id": "refers_to_page_id", "record_id": "refers_to_id", "url": "refers_to_url", "date": "refers_to_date"}
+_REFERENCES = {
+    "page_id": "refers_to_page_id",
+    "record_id": "refers_to_id",
+    "url": "refers_to_url",
+    "date": "refers_to_date",
+}
 _REFERENCE_BYTES = 200
 
 

@@ -18,7 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.arrays import group_sums, list_array, offsets_of, owners, portions, ranges, runs, to_binary, whole_groups
+from leadflow.llm.arrays import (
+    group_sums,
+    list_array,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    runs,
+    to_binary,
+    whole_groups,
+)
 from leadflow.llm.corpus import ROW_KEY, digest, row_key, whole_text
 from leadflow.llm.rlz import ReferenceBlock, long_factors, merge_stretches
 from leadflow.llm.text import Words, small_batches, window_hashes, window_starts
@@ -156,8 +166,8 @@ def _factor_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         block = ReferenceBlock(rows["passage"], rows["repeated"].to_numpy(False))
         starts, ends = long_factors(block, window)
         passages = block.passage_at[starts]
-        origins = block.starts[passages]
-        yield pa.record_batch({"digest": rows["digest"].take(passages), "start": starts - origins, "end": ends - origins})
+        digests, origins = rows["digest"].take(passages), block.starts[passages]
+        yield pa.record_batch({"digest": digests, "start": starts - origins, "end": ends - origins})
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,7 @@ def odd_rows():
 
 def documents(spark, rows, partitions=3):
     """A frame of (``doc_id``, ``text``) rows, with further columns that must not disturb anything."""
-    table = pa.table([pa.array([row[0] for row in rows], pa.int64()), texts(*(row[1] for row in rows))], ["doc_id", "text"])
+    table = pa.table({"doc_id": pa.array([n for n, _ in rows], pa.int64()), "text": texts(*(text for _, text in rows))})
     return spark.createDataFrame(table).repartition(partitions).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 

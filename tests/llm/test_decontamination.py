@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -43,7 +44,8 @@ def test_filter_and_alignment_find_what_full_alignment_finds(monkeypatch, hits_a
         return "".join(draw.choices("abc", k=draw.randint(shortest, longest)))
 
     patterns = [noise(12, 30) for _ in range(8)]
-    haystacks = [noise(0, 3) * 4 + with_typos(draw.choice(patterns), n % 7, draw) + noise(0, 9) for n in range(90)] + [""]
+    haystacks = [noise(0, 3) * 4 + with_typos(draw.choice(patterns), n % 7, draw) + noise(0, 9) for n in range(90)]
+    haystacks.append("")
     characters, offsets = code_points(texts(*patterns))
     budgets = np.diff(offsets) // 6
     index = qgrams.PatternIndex(characters, offsets[:-1], np.diff(offsets), budgets, q=3)
@@ -53,7 +55,8 @@ def test_filter_and_alignment_find_what_full_alignment_finds(monkeypatch, hits_a
         for text, pattern, start, end, edits in zip(*part):
             assert fewest_edits(patterns[pattern], "".join(haystacks)[start:end]) <= edits
             found[text, pattern] = min(edits, found.get((text, pattern), edits))
-    distances = {(t, p): fewest_edits(pattern, text) for t, text in enumerate(haystacks) for p, pattern in enumerate(patterns)}
+    pairs = product(enumerate(haystacks), enumerate(patterns))
+    distances = {(t, p): fewest_edits(pattern, text) for (t, text), (p, pattern) in pairs}
     assert found == {pair: edits for pair, edits in distances.items() if edits <= budgets[pair[1]]}
 
 
@@ -64,7 +67,7 @@ def test_exact_edited_reformatted_and_partial_leaks_are_flagged(spark, items):
     clean = [*odd_rows(), (100, item[:40])]
     docs = documents(spark, planted + clean)
 
-    flags = Counter((row.doc_id, row.contaminated, len(row.leaks) > 0) for row in flag_contaminated(docs, items).collect())
+    flags = Counter((n, flag, bool(found)) for n, flag, found in flag_contaminated(docs, items).collect())
     kept = drop_contaminated(docs, items)
 
     assert flags == Counter([(n, True, True) for n, _ in planted] + [(n, False, False) for n, _ in clean])
@@ -77,4 +80,5 @@ def test_leaks_are_located_in_the_original_text(spark, items, block_chars):
     first, second = ITEMS[0][1].rstrip(".,"), ITEMS[1][1].rstrip(".,")
     text = f"😀 ...   {first} --- {second}!"
     leaks = find_leaks(documents(spark, [(1, text)]), items, block_chars=block_chars).collect()
-    assert sorted((row.item_id, text[row.start : row.end], row.edits) for row in leaks) == [(1, first, 0), (2, second, 0)]
+    located = sorted((row.item_id, text[row.start : row.end], row.edits) for row in leaks)
+    assert located == [(1, first, 0), (2, second, 0)]

@@ -15,7 +15,10 @@ from tests.support import bag
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.deduplicated_archives, jobs_sql.DEDUPLICATED_ARCHIVES), (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES)],
+    [
+        (jobs.deduplicated_archives, jobs_sql.DEDUPLICATED_ARCHIVES),
+        (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES),
+    ],
     ids=["archives", "passages"],
 )
 def test_job_matches_its_sql(spark, small_data, job, sql):
@@ -49,6 +52,6 @@ def test_every_stage_takes_effect_in_the_packed_sequences(spark, tmp_path):
     for sequence in corpus_pipeline.run(spark, folder).collect():
         for piece in sequence.pieces:
             pieces[piece.doc_id].append((piece.start, sequence.input_ids[piece.offset :][: piece.length]))
-    ids = {n: [each for _, part in sorted(parts) for each in part] for n, parts in pieces.items() if n in range(100, 400)}
+    ids = {n: [each for _, part in sorted(pieces[n]) for each in part] for n in pieces if n in range(100, 400)}
 
     assert {n: coders()[0].decode(own[:-1]) for n, own in ids.items()} == good | {302: personal.format("[EMAIL]")}
