@@ -160,7 +160,8 @@ def _counted_keys(records: DataFrame, *kept: str) -> DataFrame:
     return (
         records.selectExpr("*", f"stack({len(_NAME_SETS)}, {name_sets}) AS (name_bits, names)")
         .where("size(array_compact(names)) = size(names)")
-        .selectExpr(*kept, f"name_bits + {crowded_bits} AS pattern", f"names || array({', '.join(CONTACT_POINTS)}) AS key")
+        .withColumn("key", F.concat("names", F.array(*CONTACT_POINTS)))
+        .selectExpr(*kept, f"name_bits + {crowded_bits} AS pattern", "key")
         .where("pattern > 0")
     )
 
@@ -182,7 +183,8 @@ def agreements(tables: Tables, listed_holders: int = LISTED_HOLDERS) -> DataFram
     contacts = checkpoint(contacts.withColumn("filled", F.expr(filled)))
     persons, held = tables["erp_persons"].select(PERSON, *_names()), _held_values(tables, listed_holders)
     crowded = {
-        kind: held.where(f"crowded AND kind = '{kind}'").selectExpr(PERSON, f"value AS {kind}") for kind in CONTACT_POINTS
+        kind: held.where(f"crowded AND kind = '{kind}'").selectExpr(PERSON, f"value AS {kind}")
+        for kind in CONTACT_POINTS
     }
 
     # Each side appears once with each of its crowded values of a kind, and once with none of them.

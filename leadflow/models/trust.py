@@ -65,12 +65,13 @@ def witness_rows(spark: SparkSession, tables: Tables, today: date) -> DataFrame:
     # A lead that was stored from the ERP alone is no second opinion on the ERP.
     stored = tables["leads"].where(f"NOT source <=> '{ERP}'").selectExpr("email", f"{values} AS stored")
     latest = last_per_key(conform_contacts(spark, tables["crm_contacts"]), "email", [crm_instant(), "seq"])
+    is_same_version = F.expr("id <=> crm.id AND lastmodifieddate <=> crm.lastmodifieddate")
     return (
         match_sources(spark, contacts, profiles, rules)
         .where("crm IS NOT NULL AND erp IS NOT NULL")
         .join(stored, "email", "left")
         .join(latest.selectExpr("email", "id", "lastmodifieddate", f"{values} AS revision"), "email")
-        .withColumn("revision", F.expr("IF(id <=> crm.id AND lastmodifieddate <=> crm.lastmodifieddate, NULL, revision)"))
+        .withColumn("revision", F.when(~is_same_version, F.col("revision")))
         .select("email", *WITNESSES)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import quoted
 from leadflow.session import shuffle_partitions
-from leadflow.workspace import checkpoint_measured
+from leadflow.workspace import checkpoint
 
 Keys = str | Sequence[str]
 MAX_BROADCAST_BYTES = 10 * 2**20
@@ -67,11 +67,10 @@ def tiled_join(
     tiles = f"least({product} / {tile_rows}, {_TILES_PER_TASK * tasks})"
     blocks = ", ".join(f"bigint(round(pow({size}, log({product}, {tiles}))))" for size in sizes)
     counted = _sizes(sized_by or sides, keys, F.lit(1)).dropna(subset=keys).where(f"{product} > {tile_rows}")
-    crowded, found = checkpoint_measured(counted.selectExpr(*keys, f"array({blocks}) AS _blocks"), n=F.count("*"))
-    if not found["n"]:
+    if counted.isEmpty():
         return reduce(lambda joined, side: joined.join(side, keys, how), sides)
 
-    on = [*keys, "_tile"]
+    on, crowded = [*keys, "_tile"], checkpoint(counted.selectExpr(*keys, f"array({blocks}) AS _blocks"))
     joined, *others = (side.repartition(tasks, *on) for side in _deal(sides, crowded, keys))
     for place, side in enumerate(others, start=1):
         # A side with several blocks has rows, so a block that happens to be empty must not give a row of nulls.

@@ -101,7 +101,8 @@ def rows_by_person(erp: Tables, *names: str) -> list[DataFrame]:
 def accounts_with_contact_points(erp: Tables) -> DataFrame:
     """Each account with its person's distinct emails times distinct phones; having none gives a null."""
     sizes = rows_by_person(erp, "erp_customers", "erp_emails", "erp_phones")
-    return tiled_join([person_accounts(erp), _counted_emails(erp), _counted_phones(erp)], PERSON, "left", sized_by=sizes)
+    sides = [person_accounts(erp), _counted_emails(erp), _counted_phones(erp)]
+    return tiled_join(sides, PERSON, "left", sized_by=sizes)
 
 
 def customer_profiles(

@@ -140,7 +140,10 @@ class LeadsRun:
         return contacts.read()
 
     def _profiles(self) -> DataFrame:
-        return self._once("profiles", lambda table: store_profiles(customer_profiles(self.sources, self.run_time), table))
+        def extract(table: StoredTable) -> DataFrame:
+            return store_profiles(customer_profiles(self.sources, self.run_time), table)
+
+        return self._once("profiles", extract)
 
     def _leads(self) -> DataFrame:
         contacts, profiles = concurrently(self.spark, self._contacts, self._profiles)

@@ -29,5 +29,6 @@ class PeriodArchive:
         folders = [folder for folder in archived if int(folder.rpartition("=")[2]) in periods]
         if not folders:
             return from_records(self.spark, [], self._row)
-        stored = self.spark.read.schema(StructType([*self._row, *schema(batch_id=BIGINT)])).option("basePath", self.path)
-        return stored.parquet(*folders).where(f"batch_id < {before}").select(*self._row.names).distinct()
+        reader = self.spark.read.schema(StructType([*self._row, *schema(batch_id=BIGINT)]))
+        stored = reader.option("basePath", self.path).parquet(*folders)
+        return stored.where(f"batch_id < {before}").select(*self._row.names).distinct()

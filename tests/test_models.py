@@ -230,7 +230,8 @@ def test_trust_follows_the_accuracy_that_the_data_was_made_with(spark, data_with
 
 
 def test_an_address_agrees_only_within_its_postal_code(spark, data_with):
-    homes = [{"businessentityid": n, "addressid": n, "addressline1": "12 Main Street", "postalcode": f"{n}"} for n in range(26)]
+    street = {"addressline1": "12 Main Street"}
+    homes = [{**street, "businessentityid": n, "addressid": n, "postalcode": f"{n}"} for n in range(26)]
     contacts = numbered({"mailingstreet": "12 Main St", "mailingpostalcode": "7"})
     data = data_with(crm_contacts=contacts, erp_persons=homes, erp_address_links=homes, erp_addresses=homes)
     agreeing = keyed(linkage.agreements(ParquetTables(spark, data)), "businessentityid", "pattern", "persons")

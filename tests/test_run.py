@@ -119,11 +119,12 @@ def test_a_refresh_undoes_what_contacts_no_longer_back_and_can_be_repeated(spark
     # A made-up pull: one contact has a new email, and another has opted out.
     pull = {"records": [{"Id": "1", "Email": "new"}, {"Id": "2", "Email": "shared", "DoNotCall": True}]}
     data = data_with(
-        crm_contacts=numbered({"id": "1", "email": "old"}, {"id": "2", "email": "shared"}, {"id": "3", "email": "Shared"}),
+        crm_contacts=numbered(*({"id": n, "email": email} for n, email in zip("123", ("old", "shared", "Shared")))),
         crm_responses=[{"responseno": 1, "statuscode": 200, "body": json.dumps(pull)}],
     )
     changes = keyed(leads_incremental_refresh(spark, data, str(tmp_path)), "email", "action", "sourceid")
 
     assert changes == {"old": ("delete", "1"), "new": ("insert", "1"), "shared": ("update", "3")}
     assert leads_incremental_refresh(spark, data, str(tmp_path)).isEmpty()
-    assert keyed(StoredTable(spark, tmp_path / "refreshed_leads").read(), "email", "sourceid") == {"new": "1", "shared": "3"}
+    stored = StoredTable(spark, tmp_path / "refreshed_leads").read()
+    assert keyed(stored, "email", "sourceid") == {"new": "1", "shared": "3"}

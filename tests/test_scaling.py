@@ -133,7 +133,8 @@ def test_scans_are_pruned_and_filtered(spark, small_data):
 def test_a_tiled_join_equals_the_plain_one(spark, how):
     keys = ["nullif(id % 5, 4)", "IF(id < 30, 0, nullif(id % 3, 2))", "id % 2 * 3"]
     a, b, c = (spark.range(40).selectExpr(f"{key} AS key", f"id % 3 AS v{n}") for n, key in enumerate(keys))
-    assert bag(tiled_join([a, b, c], "key", how, tile_rows=4).toArrow()) == bag(a.join(b, "key", how).join(c, "key", how).toArrow())
+    plain = a.join(b, "key", how).join(c, "key", how)
+    assert bag(tiled_join([a, b, c], "key", how, tile_rows=4).toArrow()) == bag(plain.toArrow())
 
 
 def test_products_of_one_key_are_spread_over_tasks(session_with, data_with):
@@ -159,11 +160,12 @@ def test_copying_choices_and_visiting_them_give_the_same_consent(spark, data_wit
 
 def test_many_orders_and_busy_emails_of_one_person_multiply_nothing(spark, data_with, monkeypatch):
     emails, sizes = [f"{n}@x.test" for n in range(100)], []
+    times = [{"orderdate": datetime(2024, 2, 2, microsecond=n)} for n in range(5000)]
     choice = {"donotcall": True, "lastmodifieddate": "2024-01-01T00:00:00.000+0000"}
     data = data_with(
         erp_customers=[{"customerid": 1, "personid": 1}],
         erp_emails=[{"businessentityid": 1, "emailaddress": email} for email in emails],
-        erp_orders=[{"salesorderid": n, "customerid": 1, "orderdate": datetime(2024, 2, 2, 0, 0, 0, n)} for n in range(5000)],
+        erp_orders=numbered(*times, column="salesorderid", customerid=1),
         crm_contacts=numbered(*({"email": email, **choice} for email in emails * 17)),
     )
 
@@ -188,4 +190,5 @@ def test_profiles_read_each_large_table_once_and_ids_need_no_details(session_wit
 
     for job in (match_sources, provenance_label, source_id):
         scans, exchanges = scanned_tables(job(spark, small_data))
-        assert scans == dict.fromkeys(["crm_contacts", "erp_customers", "erp_persons", "erp_emails"], 1) and exchanges <= 5
+        assert scans == dict.fromkeys(["crm_contacts", "erp_customers", "erp_persons", "erp_emails"], 1)
+        assert exchanges <= 5

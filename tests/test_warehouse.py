@@ -172,8 +172,8 @@ def test_the_refusals_of_every_run_are_kept_once(spark, data_with, tmp_path):
 
 
 def test_a_sound_batch_appears_whole_and_a_bad_one_not_at_all(spark, data_with):
-    records = [{"batchno": 1, "email": "a"}, {"batchno": 2, "email": "b"}, {"batchno": 2, "email": "c", "city": "x" * 101}]
-    assert [row.email for row in atomic_load(spark, data_with(lead_batches=numbered(*records))).collect()] == ["a"]
+    records = numbered({"email": "a", "batchno": 1}, {"email": "b"}, {"email": "c", "city": "x" * 101}, batchno=2)
+    assert [row.email for row in atomic_load(spark, data_with(lead_batches=records)).collect()] == ["a"]
 
 
 def test_each_load_has_its_own_staging_table_and_drops_it(spark, database, monkeypatch):
