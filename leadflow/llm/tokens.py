@@ -3,25 +3,33 @@
 import json
 import os
 import zlib
-from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, count, repeat
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from leadflow.llm.arrays import from_binary, offsets_of, portions, ranges, to_binary
-from leadflow.llm.text import is_letter, is_space
+from leadflow.llm.text import is_letter, is_not_alphanumeric, is_space, text_portions
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Larger portions hold fewer distinct words per byte.
-ENCODING_PORTION_BYTES = 2**21
-# An encoder forgets its words once it knows this many, which take about 100 MB.
-REMEMBERED_WORDS = 700_000
-REMEMBERED_IDS = 2**22
-_CALL_BYTES = 2**14
+ENCODING_PORTION_BYTES = 5 * 2**20
+# An encoder forgets its words once it knows this many, which take about 200 MB.
+REMEMBERED_WORDS = 1_300_000
+REMEMBERED_IDS = 2**23
+_CALL_BYTES = 2**11
+# Latin, Greek or Cyrillic letters after an optional space: a word that the byte-level splitter leaves whole.
+_PLAIN_WORD = r"\A ?[^\PL\x{500}-\x{10FFFF}]+\z"
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = np.arange(256, dtype="<u2")
+_BYTE_SYMBOLS[_HIDDEN_BYTES] = 256 + np.arange(len(_HIDDEN_BYTES))
+_NUL_SYMBOL = chr(_BYTE_SYMBOLS[0])
 
 
 class Vocabulary:
@@ -56,7 +64,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._by_word = _encodes_words_alone(self._tokenizer)
+        self._by_word = _encodes_words_alone(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,19 +93,37 @@ class Encoder:
         words = distinct.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(entries < 0)
-        if len(new):
-            entries[new] = len(self._known) + np.arange(len(new))
-            self._known.update(zip(words[new], entries[new].tolist()))
-            ids, lengths = zip(*self._encode_words([word.decode() for word in words[new]]))
-            self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(np.concatenate(lengths))])
-            self._ids = np.concatenate([self._ids, *ids])
+        texts = distinct.take(new).view(pa.string())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(False) & self._by_word
+        for chosen, encode in ((is_plain, self._merge_only), (~is_plain, self._split_and_merge)):
+            if chosen.any():
+                ids, lengths = encode(texts.filter(chosen))
+                entries[new[chosen]] = len(self._known) + np.arange(len(lengths))
+                self._known.update(zip(words[new[chosen]], count(len(self._known))))
+                self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
+                self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for portion in portions(np.fromiter(map(len, words), np.int64), _CALL_BYTES):
-            encoding = self._tokenizer.encode(words[portion], is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=portion.stop - portion.start)
-            yield np.array(encoding.ids, np.int32), lengths
+    def _split_and_merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any words from the whole tokenizer, and how many each has."""
+        ids, lengths = [], []
+        for portion in text_portions(words, _CALL_BYTES):
+            some = words[portion].to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        return np.array(ids, np.int32), np.concatenate(lengths)
+
+    def _merge_only(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain words from the tokenizer's model alone, many at a time with a NUL after each."""
+        data, offsets = from_binary(words, np.uint8)
+        symbols = _BYTE_SYMBOLS[np.insert(data, offsets[1:], 0)].tobytes().decode("utf-16-le")
+        offsets = offsets + np.arange(len(offsets))
+        calls = (symbols[offsets[some.start] : offsets[some.stop]] for some in portions(np.diff(offsets), _CALL_BYTES))
+        tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, calls))
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.int32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_NUL_SYMBOL))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -106,22 +132,39 @@ def checksum(ids: np.ndarray) -> int:
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Places that no byte-level token spans: where white space starts, and between a letter and ``.`` or ``,``."""
-    space = is_space(data)
+    """Places that no byte-level token spans.
+
+    These are where white space starts, between a single line break and a letter, and between a letter
+    and a symbol other than those that special tokens are written with.
+    """
+    space, letter = is_space(data), is_letter(data)
     # White space beyond ASCII has one of these as its last byte but one. Nothing is cut after such a character.
     wide_space = np.zeros(len(data), bool)
-    wide_space[1:] = (data[1:] > 127) & np.isin(data[:-1], (0x80, 0x81, 0x9A, 0xC2), kind="sort")
-    stop = (data == ord(".")) | (data == ord(","))
+    wide_space[1:] = (data[1:] > 127) & np.any([data[:-1] == byte for byte in (0x80, 0x81, 0x9A, 0xC2)], axis=0)
+    stop = is_not_alphanumeric(data) & (data != ord("<")) & (data != ord("|")) & (data != ord(">"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = space[1:] & ~(space | wide_space)[:-1] | stop[1:] & is_letter(data[:-1])
+    cuts[1:-1] = space[1:] & ~(space | wide_space)[:-1] | stop[1:] & letter[:-1]
+    cuts[1:-1] |= cuts[:-2] & (data[:-1] == ord("\n")) & letter[1:]
     return cuts
 
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    spans_a_cut = any(
-        token.lstrip or token.rstrip or _word_cuts(np.frombuffer(token.content.encode(), np.uint8)).any()
-        for token in tokenizer.get_added_tokens_decoder().values()
+def _encodes_words_alone(definition: dict) -> bool:
+    """Whether this is a plain byte-level BPE whose added tokens are neither words nor span a cut."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or model.get("type") != "BPE" or definition["normalizer"]:
+        return False
+    variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    in_the_way = (
+        token["lstrip"]
+        or token["rstrip"]
+        or token["content"].strip().isalpha()
+        or _word_cuts(np.frombuffer(f"a{token['content']}.".encode(), np.uint8)).any()
+        for token in definition["added_tokens"]
+    )
+    return (
+        splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, variants))
+        and [token for token in model["vocab"] if _NUL_SYMBOL in token] == [_NUL_SYMBOL]
+        and not any(in_the_way)
     )
-    return byte_level and tokenizer.normalizer is None and not spans_a_cut

@@ -21,7 +21,7 @@ from leadflow.llm.token_store import Layout, TokenStore
 from leadflow.llm.tokens import DEFAULT_VOCABULARY, Encoder, Vocabulary
 from tests.llm.support import documents, odd_rows, prose, table_rows, texts
 
-FRAGMENTS = [*"aZ1é'.,!  \n\t\x1c\x85\xa0    　語😀", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1éß×жΩ'.,!#<|  \n\n\t\0\x1c\x85\xa0\u1680\u2003\u2029\u205f\u3000語😀", "'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -46,6 +46,11 @@ def test_encoder_gives_the_ids_of_the_library(name, values):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain_ids(text, name=name) for text in values]
 
 
+def test_encoder_agrees_with_the_library_on_every_letter_that_it_takes_for_plain():
+    text = " ".join(f"a{chr(point)}b {chr(point)}" for point in range(0x600))
+    assert coders()[1].encode(texts(text))[0].tolist() == plain_ids(text)
+
+
 def test_encoder_is_right_after_forgetting(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     assert all(coders()[1].encode(texts(prose(n, 50)))[0].tolist() == plain_ids(prose(n, 50)) for n in range(4))
@@ -85,7 +90,8 @@ def test_sequences_hold_every_id_once(spark, monkeypatch):
         assert [piece.offset for piece in sequence.pieces] == [0, *ends[:-1]] and ends[-1] == sequence.n_tokens <= 200
         assert set(sequence.input_ids[sequence.n_tokens :]) <= {-1}
         for doc_id, start, length, doc_tokens, offset in sequence.pieces:
-            packed.update((doc_id, doc_tokens, *each) for each in enumerate(sequence.input_ids[offset:][:length], start))
+            ids = sequence.input_ids[offset : offset + length]
+            packed.update((doc_id, doc_tokens, *each) for each in enumerate(ids, start))
 
     encoded = [(doc_id, plain_ids(text)) for doc_id, text in rows]
     assert packed == Counter((doc_id, len(ids), *each) for doc_id, ids in encoded for each in enumerate(ids))
