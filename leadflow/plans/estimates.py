@@ -18,6 +18,7 @@ EMAIL_COLUMNS = {"crm_contacts": "email", "erp_emails": "emailaddress", "leads":
 PERCENTILES = (50, 90, 99)
 # With this many counters, and this many of them passed on, a count is off by under 0.05% of all values.
 TRACKED_VALUES, REPORTED_VALUES = 10_000, 5_000
+LEAST_RELIABLE_SHARE = 0.001
 MERGE_GROUPS = 64
 
 
@@ -73,6 +74,8 @@ def approx_source_overlap(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def approx_placeholder_values(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
     """Find the emails and phones that make up about ``min_share`` of their kind or more."""
+    if min_share < LEAST_RELIABLE_SHARE:
+        raise ValueError(f"The summaries cannot find every value below a share of {LEAST_RELIABLE_SHARE}.")
     tables = ParquetTables(spark, data_dir)
     values = union_by_name(
         tables["crm_contacts"].select(match_key("email").alias("email"), phone_key("phone").alias("phone")),

@@ -86,6 +86,11 @@ def test_placeholder_values(spark, data):
     assert_frequent_values_found(spark, data)
 
 
+def test_a_share_that_the_summaries_cannot_resolve_is_refused(spark, small_data):
+    with pytest.raises(ValueError, match="cannot find every value"):
+        estimates.approx_placeholder_values(spark, small_data, min_share=1e-5)
+
+
 def test_placeholder_values_among_more_values_than_counters(spark, data_with):
     emails = [f"{n}@x.test" for n in range(99_700)] + ["common@x.test"] * 201 + ["rare@x.test"] * 99
     random.Random(0).shuffle(emails)
