@@ -62,9 +62,11 @@ def train_toxicity(
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, with all of ``docs`` as unlabelled text.
 
     Terms are counted over all documents, and the ``max_terms`` most typical of the confirmed ones
-    become features. Their weights are fitted on at most ``max_confirmed`` and ``max_unlabelled``
-    documents, chosen by hash. A null text is empty, every row counts, and confirmed ids that are
-    null, repeated or unknown add nothing. With nothing confirmed, every text scores the prior.
+    become features. Their weights are fitted on samples of up to about ``max_confirmed`` and
+    ``max_unlabelled`` documents, chosen by hash.
+
+    A null text is empty, every row counts, and confirmed ids that are null, repeated or unknown add
+    nothing. With nothing confirmed, every text scores the prior.
     """
     ids = checkpoint(confirmed.select("doc_id").dropna().distinct().withColumn("confirmed", F.lit(True)))
     rows = docs.select("doc_id", whole_text().alias("text"))
@@ -105,12 +107,11 @@ class Examples:
 
     @classmethod
     def sampled(cls, rows: DataFrame, n_rows: int, limit: int, terms: np.ndarray) -> "Examples":
-        if n_rows > limit:
-            last = rows.select("lot").orderBy("lot").limit(limit).agg(F.max("lot")).first()[0]
-            rows = rows.where(F.col("lot") <= last)
+        """About ``limit`` of the ``n_rows`` rows, by their hash ``lot``; never more distinct vectors than that."""
+        rows = rows.where(F.pmod("lot", F.lit(n_rows)) < limit)
         vector = of_each_text(partial(_vectors, terms=terms), "struct<terms: array<int>, values: array<float>>")
         distinct = rows.select(vector.alias("vector")).groupBy("vector.terms", "vector.values").count()
-        table = distinct.orderBy("terms", "values").limit(limit).toArrow()
+        table = distinct.orderBy(F.xxhash64("terms", "values")).limit(limit).toArrow()
         (term, offsets), (value, _) = (list_values(column.combine_chunks()) for column in table.columns[:2])
         return cls(table["count"].to_numpy(), owners(np.diff(offsets)), term.astype(np.int64), value)
 
