@@ -54,11 +54,12 @@ def shared_shingle_vectors(
     ``digest``, the ``total`` weight, the mean ``rarity`` of its shingles and, for the shingles that
     some other text has too, their packed ``shingles`` (uint64) and ``weights`` (float32).
     """
-    shards = max(math.ceil(n_bytes / SHARD_BYTES), shuffle_partitions(texts.sparkSession))
+    tasks = shuffle_partitions(texts.sparkSession)
+    shards = tasks * math.ceil((n_bytes or 1) / SHARD_BYTES / tasks)
     sharded = (
         texts.mapInArrow(_word_hashes, "digest binary, words binary")
         .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
+        .repartitionById(tasks, "shard")
         .dropDuplicates(["shard", "digest"])
         .groupBy("shard")
     )
@@ -71,10 +72,10 @@ def shared_shingle_vectors(
 
     frequencies = (
         sharded.applyInArrow(count, "sender int, counter int, fingerprints binary, counts binary")
-        .repartitionById(shards, "counter")
+        .repartitionById(tasks, "counter")
         .groupBy("counter")
         .applyInArrow(_add_counts, "sender int, counter int, counts binary")
-        .repartitionById(shards, "sender")
+        .repartitionById(tasks, "sender")
     )
     layout = "digest binary, total double, rarity double, shingles binary, weights binary"
     return sharded.cogroup(frequencies.groupBy("sender")).applyInArrow(weigh, layout)
