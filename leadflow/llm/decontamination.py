@@ -22,7 +22,7 @@ from leadflow.llm.text import code_points, small_batches
 from leadflow.operators.conform import union_by_name
 
 # A task indexes about this many characters of the benchmark at a time, in some 150 MB.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 _LEAK = f"row {ROW_KEY}, item_id bigint, start bigint, end bigint, edits int"
 _SPACE = ord(" ")
 _FOLDED = np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in map(chr, range(2**16))], np.uint32)

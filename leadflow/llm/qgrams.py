@@ -44,7 +44,7 @@ class PatternIndex:
         self._reach = int(lengths.max(initial=0)) + self._half_band
 
         grams = lengths - q + 1
-        self._bits = min(int(grams.sum()).bit_length() + 4, 24)
+        self._bits = min(len(characters).bit_length() + 5, 22)
         slots = self._slots(characters)[ranges(starts, grams)]
         # Adding a place in the text to one of these gives the pattern and the diagonal in one number.
         self._gram_keys = ((owners(grams) << _DIAGONAL_BITS) - ranges(0, grams))[np.argsort(slots)]

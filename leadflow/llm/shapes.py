@@ -108,5 +108,6 @@ def _features(shapes: np.ndarray, outlines: np.ndarray, texts: np.ndarray, n_tex
     padded[places] = shapes
     near = [padded[places + step] for step in range(-_REACH, _REACH + 1)]
     pairs = [*pairwise(near[_REACH - 2 : _REACH + 3]), (outlines, shapes)]
-    features = np.stack([*near, *((first * _SHAPES + second) % _PAIRS for first, second in pairs)])
-    return features + np.cumsum((0, *_TEMPLATE_SIZES[:-1]))[:, None]
+    features = np.stack([*near, *((first * _SHAPES + second) % _PAIRS for first, second in pairs)], dtype=np.int32)
+    features += np.cumsum((0, *_TEMPLATE_SIZES[:-1]))[:, None]
+    return features
