@@ -89,15 +89,19 @@ def _person_choices(
     busy_persons = holders.where(f"choices > {max_copied}").select("personid")
     times = orders.join(busy_persons, "personid", "left_semi").select("personid", "orderdate").distinct()
     is_visited = F.expr(f"choices > {max_copied} AND zeroifnull(occurrences) < choices")
-    routed = checkpoint(lookup(holders, count_keys(times, "personid"), "personid"))
+    routed, rows = checkpoint_measured(
+        lookup(holders, count_keys(times, "personid"), "personid"),
+        visits=F.zeroifnull(F.sum(F.when(is_visited, F.col("occurrences")))),
+        copies=F.zeroifnull(F.sum(F.when(~is_visited, F.col("choices")))),
+    )
+    copied = tiled_join([routed.where(~is_visited), choices], "email", tile_rows=crowded_rows, at_most=rows["copies"])
 
     visited = routed.where(is_visited).select("personid", "email")
-    visits = tiled_join([times, visited], "personid").withColumn("salesorderid", F.lit(0))
-    time_lines = checkpoint(union_by_name(visits, lookup(choices, visited.select("email"), "email", "left_semi")))
-    return union_by_name(
-        tiled_join([routed.where(~is_visited), choices], "email").select("personid", "choice"),
-        _as_of(time_lines, "email", crowded_rows).where("choice IS NOT NULL").select("personid", "choice").distinct(),
-    )
+    visits = tiled_join([times, visited], "personid", tile_rows=crowded_rows, at_most=rows["visits"])
+    visited_choices = lookup(choices, visited.select("email").distinct(), "email", "left_semi")
+    time_lines = checkpoint(union_by_name(visits.withColumn("salesorderid", F.lit(0)), visited_choices))
+    hit = _as_of(time_lines, "email", crowded_rows).where("choice IS NOT NULL")
+    return union_by_name(copied.select("personid", "choice"), hit.select("personid", "choice").distinct())
 
 
 def _as_of(time_line: DataFrame, key: str, crowded_rows: int) -> DataFrame:

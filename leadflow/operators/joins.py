@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -51,6 +52,7 @@ def tiled_join(
     how: str = "inner",
     tile_rows: int = TILE_ROWS,
     sized_by: Sequence[DataFrame] | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of several sides in which no key's combinations are left to one task.
 
@@ -60,6 +62,7 @@ def tiled_join(
 
     Args:
         sized_by: Cheaper stand-ins for the sides, with about as many rows per key, to count in their place.
+        at_most: A known bound on any key's combinations, which spares the counting if it fits one tile.
     """
     keys, tasks = key_list(keys), shuffle_partitions(sides[0].sparkSession)
     sizes = [f"_size{place}" for place in range(len(sides))]
@@ -67,7 +70,7 @@ def tiled_join(
     tiles = f"least({product} / {tile_rows}, {_TILES_PER_TASK * tasks})"
     blocks = ", ".join(f"bigint(round(pow({size}, log({product}, {tiles}))))" for size in sizes)
     counted = _sizes(sized_by or sides, keys, F.lit(1)).dropna(subset=keys).where(f"{product} > {tile_rows}")
-    if counted.isEmpty():
+    if at_most <= tile_rows or counted.isEmpty():
         return reduce(lambda joined, side: joined.join(side, keys, how), sides)
 
     on, crowded = [*keys, "_tile"], checkpoint(counted.selectExpr(*keys, f"array({blocks}) AS _blocks"))
@@ -91,9 +94,10 @@ def tile(left: DataFrame, right: DataFrame, keys: Keys, block_size: int, size: C
 
 
 def _sizes(sides: Sequence[DataFrame], keys: list[str], size: Column) -> DataFrame:
-    """Each key with its total ``size`` on each side, and at least 1."""
-    tagged = (side.select(*keys, F.lit(place).alias("_side"), size.alias("_size")) for place, side in enumerate(sides))
-    totals = (f"greatest(sum(IF(_side = {place}, _size, 0)), 1) AS _size{place}" for place in range(len(sides)))
+    """Each key with its total ``size`` on each side, and at least 1. A frame on several sides is read once."""
+    numbers = {side: number for number, side in enumerate(sides)}
+    tagged = (side.select(*keys, F.lit(number).alias("_side"), size.alias("_size")) for side, number in numbers.items())
+    totals = (f"greatest(sum(IF(_side = {numbers[side]}, _size, 0)), 1) AS _size{n}" for n, side in enumerate(sides))
     return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*map(F.expr, totals))
 
 

@@ -13,7 +13,7 @@ from leadflow.operators.graph import label_nodes
 from leadflow.operators.joins import lookup, tiled_join
 from leadflow.schemas import BIGINT, INT, schema
 from leadflow.session import shuffle_partitions
-from leadflow.workspace import checkpoint
+from leadflow.workspace import checkpoint_measured
 
 MIN_SIMILARITY = 0.8
 # Two texts at exactly MIN_SIMILARITY share at least one of these bands 99 times in 100.
@@ -60,12 +60,12 @@ def similar_pairs(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame
     test inside the join discards most of the chance encounters before the exact similarity is computed.
     Texts need three characters or more. ``bucket_rows`` changes the plan, never the pairs.
     """
-    distinct = _sketched_texts(texts)
+    distinct, most_copies = _sketched_texts(texts)
     pairs = union_by_name(
         _similar_texts(distinct, bucket_rows).drop("a", "b"),
         distinct.where("copies > 1").selectExpr("text AS text_a", "text AS text_b", "1D AS similarity"),
     )
-    return _expand_copies(checkpoint(pairs), texts)
+    return _expand_copies(pairs, texts, most_copies)
 
 
 def similar_groups(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -73,7 +73,7 @@ def similar_groups(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFram
 
     Copies of a text are never paired, so the result grows only in step with the input.
     """
-    distinct = _sketched_texts(texts)
+    distinct, _ = _sketched_texts(texts)
     groups = label_nodes(distinct.selectExpr("text_id AS node", "text"), _similar_texts(distinct, bucket_rows))
     return lookup(texts, groups, "text").selectExpr("id", "component AS group_id")
 
@@ -104,8 +104,8 @@ def _trigrams(text: str) -> str:
     return f"regexp_extract_all({text}, '(?s)(?=(...)).', 1)"
 
 
-def _sketched_texts(texts: DataFrame) -> DataFrame:
-    """Each distinct text with its lowest id as ``text_id``, its ``copies``, ``buckets`` and bitmap."""
+def _sketched_texts(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct text with its lowest id as ``text_id``, its ``copies``, ``buckets`` and bitmap; the most copies."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +117,9 @@ def _sketched_texts(texts: DataFrame) -> DataFrame:
 
     distinct = texts.groupBy("text").agg(F.expr("min(id) AS text_id"), F.expr("count(*) AS copies"))
     added = schema(buckets=ArrayType(BIGINT), **dict.fromkeys(_BITMAP, BIGINT))
-    return checkpoint(distinct.mapInArrow(sketch, StructType([*distinct.schema, *added])))
+    sketched = distinct.mapInArrow(sketch, StructType([*distinct.schema, *added]))
+    sketched, most = checkpoint_measured(sketched, copies=F.expr("zeroifnull(max(copies))"))
+    return sketched, most["copies"]
 
 
 def _candidates(distinct: DataFrame, bucket_rows: int) -> DataFrame:
@@ -133,14 +135,15 @@ def _candidates(distinct: DataFrame, bucket_rows: int) -> DataFrame:
     differing_bits = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in _BITMAP)
     tolerance = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
     close = f"{differing_bits} <= ceil({tolerance}D * (a_grams + b_grams))"
-    pairs = tiled_join(sides, "bucket", tile_rows=bucket_rows**2).where(f"a_id < b_id AND {close}")
-    return pairs.selectExpr("a_id AS a", "b_id AS b").distinct()
+    pairs = tiled_join(sides, "bucket", tile_rows=bucket_rows**2, sized_by=[sides[0]] * 2)
+    return pairs.where(f"a_id < b_id AND {close}").selectExpr("a_id AS a", "b_id AS b").distinct()
 
 
-def _expand_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Turn pairs of texts into pairs of the ids that have them."""
+def _expand_copies(pairs: DataFrame, texts: DataFrame, most_copies: int) -> DataFrame:
+    """Turn pairs of texts into pairs of the ids that have them. Only a text with many copies multiplies rows much."""
     for side in ("a", "b"):
-        pairs = tiled_join([pairs, texts.selectExpr(f"text AS text_{side}", f"id AS {side}")], f"text_{side}")
+        ids = texts.selectExpr(f"text AS text_{side}", f"id AS {side}")
+        pairs = tiled_join([pairs, ids], f"text_{side}", sized_by=[ids] * 2, at_most=most_copies**2)
     return pairs.where("text_a != text_b OR a < b").selectExpr(
         "least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity"
     )
