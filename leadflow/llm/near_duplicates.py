@@ -138,7 +138,8 @@ def _verified_links(left: DataFrame, right: DataFrame, vectors: DataFrame, rules
     tiles = sides.join(vectors.drop("rarity"), "digest").withColumn("tile", F.xxhash64("group", "_tile"))
     ordered = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile", "right")
     link = partial(_link_tiles, threshold=rules.threshold - _TOLERANCE)
-    return ordered.drop("digest", "group", "_tile", "size").mapInArrow(link, "a binary, b binary")
+    # Stored, or the search for components would run in the same task and need a second Python worker per core.
+    return checkpoint(ordered.drop("digest", "group", "_tile", "size").mapInArrow(link, "a binary, b binary"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], rules: SimilarityRules) -> Iterator[pa.RecordBatch]:

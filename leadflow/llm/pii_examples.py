@@ -6,9 +6,11 @@ Every value is drawn at random from a format, and none belongs to anybody.
 import random
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+_EXAMPLE = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 # In a format, # is a digit, ^ a hexadecimal digit, ? a letter or digit, § any symbol and ~ a word.
 _ALPHABETS = {
@@ -68,7 +70,7 @@ def labelled_sentences(count: int = 900, seed: int = 0) -> list[tuple[str, list[
 
 def starter_examples(spark: SparkSession) -> DataFrame:
     """``labelled_sentences`` as a table."""
-    return spark.createDataFrame(labelled_sentences(), EXAMPLE_SCHEMA)
+    return spark.createDataFrame(pa.table(list(zip(*labelled_sentences())), schema=_EXAMPLE))
 
 
 def _sentence(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:

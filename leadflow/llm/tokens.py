@@ -3,7 +3,7 @@
 import json
 import os
 import zlib
-from itertools import chain, count, repeat
+from itertools import chain
 from operator import attrgetter
 from pathlib import Path
 
@@ -13,15 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from leadflow.llm.arrays import from_binary, offsets_of, portions, ranges, to_binary
-from leadflow.llm.text import is_letter, is_not_alphanumeric, is_space, text_portions
+from leadflow.llm.arrays import find_sorted, from_binary, offsets_of, portions, ranges, to_binary
+from leadflow.llm.text import hash_slices, is_letter, is_not_alphanumeric, is_space, text_portions
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Larger portions hold fewer distinct words per byte.
-ENCODING_PORTION_BYTES = 5 * 2**20
-# An encoder forgets its words once it knows this many, which take about 200 MB.
-REMEMBERED_WORDS = 1_300_000
-REMEMBERED_IDS = 2**23
+ENCODING_PORTION_BYTES = 5 * 2**19
+# An encoder forgets its words once they take this much memory, which holds more than a million.
+REMEMBERED_BYTES = 2**26
 _CALL_BYTES = 2**11
 # Latin, Greek or Cyrillic letters after an optional space: a word that the byte-level splitter leaves whole.
 _PLAIN_WORD = r"\A ?[^\PL\x{500}-\x{10FFFF}]+\z"
@@ -52,6 +51,47 @@ class Vocabulary:
         return shared["encoder"]
 
 
+class _KnownWords:
+    """Encoded words in flat arrays. A word is found by its hash and then compared, so a collision does no harm."""
+
+    def __init__(self):
+        self.ids, self.offsets = np.empty(0, np.int32), np.zeros(1, np.int32)
+        self._words = pa.array([], pa.binary())
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in vars(self).values())
+
+    def find(self, words: pa.BinaryArray) -> np.ndarray:
+        """Each word's entry in ``offsets``, or -1."""
+        order, hashes = self._by_hash(words)
+        found, places = find_sorted(self._hashes, hashes)
+        found, candidates = order[found], self._entries[places]
+        same = pc.equal(words.take(found), self._words.take(candidates)).to_numpy(False)
+        entries = np.full(len(words), -1)
+        entries[found[same]] = candidates[same]
+        return entries
+
+    def add(self, words: pa.BinaryArray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Remember new words and return their entries."""
+        entries, (order, hashes) = len(self._words) + np.arange(len(words)), self._by_hash(words)
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._entries = np.insert(self._entries, places, entries[order])
+        self._words = pa.concat_arrays([self._words, words], memory_pool=pa.system_memory_pool())
+        self.offsets = np.concatenate([self.offsets, len(self.ids) + np.cumsum(lengths, dtype=np.int32)])
+        self.ids = np.concatenate([self.ids, ids])
+        return entries
+
+    @staticmethod
+    def _by_hash(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = from_binary(words, np.uint8)
+        hashes = hash_slices(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        return order, hashes[order]
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by the end id.
 
@@ -65,7 +105,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._by_word = _encodes_words_alone(json.loads(definition))
-        self._forget()
+        self._known = _KnownWords()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, and where each text's start."""
@@ -76,43 +116,34 @@ class Encoder:
         words = to_binary(data, word_offsets).dictionary_encode()
 
         entries, occurrences = self._entries(words.dictionary), words.indices.to_numpy()
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[occurrences]
-        ids = self._ids[ranges(starts[occurrences], lengths)]
+        starts = self._known.offsets[entries]
+        lengths = (self._known.offsets[entries + 1] - starts).take(occurrences)
+        ids = self._known.ids.take(ranges(starts.take(occurrences), lengths))
         offsets = offsets_of(lengths)[np.searchsorted(word_offsets, text_offsets)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
-
     def _entries(self, distinct: pa.BinaryArray) -> np.ndarray:
-        """The number under which each word's ids are remembered."""
-        if len(self._known) > REMEMBERED_WORDS or len(self._ids) > REMEMBERED_IDS:
-            self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(entries < 0)
-        texts = distinct.take(new).view(pa.string())
-        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(False) & self._by_word
-        for chosen, encode in ((is_plain, self._merge_only), (~is_plain, self._split_and_merge)):
-            if chosen.any():
-                ids, lengths = encode(texts.filter(chosen))
-                entries[new[chosen]] = len(self._known) + np.arange(len(lengths))
-                self._known.update(zip(words[new[chosen]], count(len(self._known))))
-                self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-                self._ids = np.concatenate([self._ids, ids])
+        """The entry under which each word's ids are remembered, after encoding those that are new."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = _KnownWords()
+        entries = self._known.find(distinct)
+        new, texts = np.flatnonzero(entries < 0), distinct.view(pa.string())
+        is_plain = pc.match_substring_regex(texts.take(new), _PLAIN_WORD).to_numpy(False) & self._by_word
+        plain, other = new[is_plain], new[~is_plain]
+        encoded = zip(self._merge_only(texts.take(plain)), self._split_and_merge(texts.take(other)))
+        new = np.concatenate([plain, other])
+        entries[new] = self._known.add(distinct.take(new), *map(np.concatenate, encoded))
         return entries
 
     def _split_and_merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of any words from the whole tokenizer, and how many each has."""
-        ids, lengths = [], []
+        ids, lengths = [], np.zeros(len(words), np.int64)
         for portion in text_portions(words, _CALL_BYTES):
             some = words[portion].to_pylist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.array(ids, np.int32), np.concatenate(lengths)
+            lengths[portion] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        return np.array(ids, np.int32), lengths
 
     def _merge_only(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for plain words from the tokenizer's model alone, many at a time with a NUL after each."""

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from leadflow.llm.crf import ChainCRF
 from leadflow.llm.pii import find_personal_data, redact, train_tagger
-from leadflow.llm.pii_examples import EXAMPLE_SCHEMA, labelled_sentences, starter_examples
+from leadflow.llm.pii_examples import labelled_sentences, starter_examples
 from leadflow.llm.pii_patterns import pattern_spans
 from tests.llm.support import documents, odd_rows, table_rows, texts
 
@@ -110,5 +110,5 @@ def test_redaction_changes_only_the_spans(spark, tagger):
 
 @pytest.mark.parametrize("examples", [[], [(None, None), ("", []), ("some words", [None, (None, 0, 4)])]])
 def test_without_usable_examples_only_patterns_count(spark, examples):
-    untaught = train_tagger(spark.createDataFrame(examples, EXAMPLE_SCHEMA))
+    untaught = train_tagger(spark.createDataFrame(examples, starter_examples(spark).schema))
     assert untaught.spans(texts("call 555-010-4477", "a@b.c")) == [[], [("email", 0, 5, True)]]

@@ -52,7 +52,7 @@ def test_encoder_agrees_with_the_library_on_every_letter_that_it_takes_for_plain
 
 
 def test_encoder_is_right_after_forgetting(monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 200)
     assert all(coders()[1].encode(texts(prose(n, 50)))[0].tolist() == plain_ids(prose(n, 50)) for n in range(4))
 
 
