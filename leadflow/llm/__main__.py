@@ -4,6 +4,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from leadflow.catalog import purpose
 from leadflow.llm import jobs
 from leadflow.session import build_session
@@ -25,7 +27,7 @@ JOBS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     listing = "\n".join(f"{name:23}{purpose(job)}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
         "python -m leadflow.llm", description=__doc__, epilog=listing, formatter_class=argparse.RawTextHelpFormatter
@@ -37,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = JOBS[options.job]
     folders = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    job(build_session(), options.data, **folders).write.parquet(f"{options.out}/report")
+    job(spark or build_session(), options.data, **folders).write.parquet(f"{options.out}/report")
 
 
 if __name__ == "__main__":

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.text import text_portions
 from leadflow.operators.joins import broadcast_if_small
-from leadflow.schemas import BIGINT, INT, TEXT, schema
+from leadflow.schemas import BIGINT, TEXT, schema
 from leadflow.session import apply_defaults
 from leadflow.workspace import checkpoint, output_folder
 
 TABLES = {
     "documents": schema(doc_id=BIGINT, text=TEXT, lang=TEXT, source=TEXT, n_chars=BIGINT),
-    "labels": schema(doc_id=BIGINT, quality=INT, toxic=INT),
+    "labels": schema(doc_id=BIGINT, quality=BIGINT, toxic=BIGINT),
     "benchmark": schema(item_id=BIGINT, text=TEXT),
     "pages": schema(page_id=BIGINT, url=TEXT, html=TEXT),
 }

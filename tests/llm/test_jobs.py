@@ -7,8 +7,8 @@ import pytest
 
 import corpus_pipeline
 from leadflow.llm import jobs, jobs_sql
-from leadflow.llm.__main__ import JOBS
-from tests.llm.support import odd_rows, prose, write_corpus
+from leadflow.llm.__main__ import JOBS, main
+from tests.llm.support import odd_rows, prose, table_rows, write_corpus
 from tests.llm.test_tokens import coders
 from tests.support import bag
 
@@ -35,6 +35,23 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", [jobs.packed_pieces, jobs.deduplicated_archives, jobs.duplicate_classes])
+def test_a_result_is_the_same_after_the_executors_have_lost_everything(spark, small_data, job):
+    result = job(spark, small_data)
+    before = bag(result.toArrow())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert bag(result.toArrow()) == before
+
+
+def test_the_command_line_stores_the_files_beside_the_report(spark, small_data, tmp_path):
+    main(["deduplicated_archives", "--data", small_data, "--out", str(tmp_path)], spark)
+
+    assert list(tmp_path.glob("archives/*.warc.gz"))
+    assert spark.read.parquet(str(tmp_path / "report")).count() == len(table_rows(small_data, "pages", "page_id"))
+
+
 def test_every_stage_takes_effect_in_the_packed_sequences(spark, tmp_path):
     # The address and the benchmark item are made up for the test.
     item, good = prose(900, 30), {100 + n: prose(100 + n, 150 + 5 * n) for n in range(40)}
