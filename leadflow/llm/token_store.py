@@ -70,8 +70,8 @@ class TokenStore:
         of one id follow the hash of their text. Other columns are ignored.
         """
         order = ("doc_id", F.xxhash64("text"))
-        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("text", whole_text())
         tokens = ordered.mapInArrow(partial(_encode_shard, vocabulary=vocabulary), _TOKENS)
         tokens.write.options(**layout.options()).parquet(f"{self.folder}/tokens")
 
