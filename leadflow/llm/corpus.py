@@ -26,7 +26,7 @@ BATCH_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
-ROW_KEY = "struct<doc_id: bigint, text_hash: int>"
+ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 _ROW_KEY_BYTES = 64
 _FOLDS = 5
 
@@ -61,7 +61,7 @@ def digest(value: Column) -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeats; rows equal in id and text share it."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def is_held_out() -> Column:
