@@ -72,7 +72,7 @@ def format_record(record: dict) -> bytes:
     block = (record["http_head"] or b"") + (record["payload"] or b"")
     fields = {header: record[name] for name, header in HEADER_FIELDS.items() if record[name] is not None}
     if record["record_type"] == "revisit":
-        fields["WARC-Profile"] = _REVISIT_PROFILE
+        fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Truncated": "length"}
     fields |= {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
     lines = [f"{header}: {quote(str(value), safe=punctuation)}" for header, value in fields.items()]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE

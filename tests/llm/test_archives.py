@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from leadflow.llm.revisits import deduplicate_records, resolve_revisits, response_records
-from leadflow.llm.warc import parse_records, read_archives, write_archives
+from leadflow.llm.warc import format_record, parse_records, read_archives, write_archives
 
 TRICKY = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
 PAGES = [
@@ -58,6 +58,12 @@ def test_round_trip_stores_each_payload_once(spark, tmp_path, responses):
     assert not {row.record_id for row in records} & {row.record_id for row in responses.select("record_id").collect()}
 
 
+def test_only_a_revisit_names_its_profile_and_says_that_it_is_truncated(responses):
+    for record in deduplicate_records(responses.where("page_id IN (0, 5)")).collect():
+        written, is_revisit = format_record(record.asDict()), record.page_id == 0
+        assert (b"\r\nWARC-Profile: " in written) == (b"\r\nWARC-Truncated: length\r\n" in written) == is_revisit
+
+
 def test_archives_can_be_deduplicated_again_with_a_later_crawl(spark, tmp_path, responses):
     write_archives(deduplicate_records(responses.where("page_id != 4"), min_bytes=3), tmp_path)
     later = response_records(spark.createDataFrame([(20, "u", TRICKY)], "page_id long, url string, html string"))
