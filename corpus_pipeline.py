@@ -41,8 +41,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
-    return pack_documents(docs, Vocabulary(configure(spark), PACKED_END_ID))
+    """Tokenise the documents and pack them into sequences of 2,048 tokens, each with the ``doc_ids`` in it."""
+    sequences = pack_documents(docs, Vocabulary(configure(spark), PACKED_END_ID))
+    return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
