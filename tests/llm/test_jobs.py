@@ -67,6 +67,7 @@ def test_every_stage_takes_effect_in_the_packed_sequences(spark, tmp_path):
 
     pieces = defaultdict(list)
     for sequence in corpus_pipeline.run(spark, folder).collect():
+        assert sequence.doc_ids == [piece.doc_id for piece in sequence.pieces]
         for piece in sequence.pieces:
             pieces[piece.doc_id].append((piece.start, sequence.input_ids[piece.offset :][: piece.length]))
     ids = {n: [each for _, part in sorted(pieces[n]) for each in part] for n in pieces if n in range(100, 400)}
