@@ -70,10 +70,11 @@ def tiled_join(
     tiles = f"least({product} / {tile_rows}, {_TILES_PER_TASK * tasks})"
     blocks = ", ".join(f"bigint(round(pow({size}, log({product}, {tiles}))))" for size in sizes)
     counted = _sizes(sized_by or sides, keys, F.lit(1)).dropna(subset=keys).where(f"{product} > {tile_rows}")
-    if at_most <= tile_rows or counted.isEmpty():
+    crowded = counted.selectExpr(*keys, f"array({blocks}) AS _blocks")
+    if at_most <= tile_rows or (crowded := checkpoint(crowded)).isEmpty():
         return reduce(lambda joined, side: joined.join(side, keys, how), sides)
 
-    on, crowded = [*keys, "_tile"], checkpoint(counted.selectExpr(*keys, f"array({blocks}) AS _blocks"))
+    on = [*keys, "_tile"]
     joined, *others = (side.repartition(tasks, *on) for side in _deal(sides, crowded, keys))
     for place, side in enumerate(others, start=1):
         # A side with several blocks has rows, so a block that happens to be empty must not give a row of nulls.
