@@ -65,16 +65,16 @@ def orders_with_consent(
     holders = broadcast_if_small(holders, size["bytes"])
     accounts = tables["erp_customers"].join(holders, "personid", "left_semi").select("customerid", "personid")
     is_early = F.unix_date(F.to_date("orderdate")) < span["first_day"]
-    orders = checkpoint(tables["erp_orders"].where(~is_early).join(accounts, "customerid", "left"))
+    orders = tables["erp_orders"].where(~is_early)
 
-    affected = orders.where("personid IS NOT NULL")
+    affected = checkpoint(orders.join(accounts, "customerid"))
     own_choices = checkpoint(_person_choices(holders, choices, affected, crowded_rows, max_copied))
     held = _as_of(union_by_name(affected, own_choices), "personid", crowded_rows)
     return union_by_name(
         held.selectExpr(*orders.columns, "choice.donotcall"),
-        orders.where("personid IS NULL"),
+        orders.join(accounts, "customerid", "left_anti"),
         tables["erp_orders"].where(is_early),
-    ).drop("personid")
+    )
 
 
 def _person_choices(
@@ -95,13 +95,16 @@ def _person_choices(
         copies=F.zeroifnull(F.sum(F.when(~is_visited, F.col("choices")))),
     )
     copied = tiled_join([routed.where(~is_visited), choices], "email", tile_rows=crowded_rows, at_most=rows["copies"])
+    copied = copied.select("personid", "choice")
+    if not rows["visits"]:
+        return copied
 
     visited = routed.where(is_visited).select("personid", "email")
     visits = tiled_join([times, visited], "personid", tile_rows=crowded_rows, at_most=rows["visits"])
     visited_choices = lookup(choices, visited.select("email").distinct(), "email", "left_semi")
     time_lines = checkpoint(union_by_name(visits.withColumn("salesorderid", F.lit(0)), visited_choices))
     hit = _as_of(time_lines, "email", crowded_rows).where("choice IS NOT NULL")
-    return union_by_name(copied.select("personid", "choice"), hit.select("personid", "choice").distinct())
+    return union_by_name(copied, hit.select("personid", "choice").distinct())
 
 
 def _as_of(time_line: DataFrame, key: str, crowded_rows: int) -> DataFrame:
