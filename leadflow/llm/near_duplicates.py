@@ -3,8 +3,8 @@
 Texts that agree in a band of consistent weighted samples share a bucket, and two texts of a bucket
 are linked if their exact weighted Jaccard similarity reaches the threshold. A class is a connected
 component of those links. The pairs of a bucket are never listed: its members are first compared with
-its most typical one, and only those that this leaves outside its main component meet the others, in
-tiles of bounded size.
+its most typical one. Only those that this leaves outside its main component meet the others, in tiles
+of bounded size, and only if their weights leave room for a link.
 """
 
 from collections.abc import Iterator
@@ -98,9 +98,9 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _linked_components(vectors: DataFrame, rules: SimilarityRules) -> DataFrame:
     """Each digest that has a link, as ``node`` with its ``component``."""
-    layout = "digest binary, rarity double, size bigint, buckets array<bigint>"
+    layout = "digest binary, rarity double, size bigint, total double, reach double, buckets array<bigint>"
     sketches = stored(vectors.mapInArrow(partial(_sketch, rules=rules), layout))
-    members = sketches.select("digest", "rarity", "size", F.explode("buckets").alias("bucket"))
+    members = sketches.select("digest", "rarity", "size", "total", "reach", F.explode("buckets").alias("bucket"))
 
     # The text whose shingles are the most common ones lies nearest to the middle of its bucket.
     pivots = members.groupBy("bucket").agg(F.expr("min(struct(rarity, digest, size)) AS pivot"))
@@ -109,30 +109,34 @@ def _linked_components(vectors: DataFrame, rules: SimilarityRules) -> DataFrame:
     hubs = others.selectExpr("pivot.digest AS group", "pivot.digest", "pivot.size", "pivot.digest AS component")
     stars = checkpoint(connected_components(_verified_links(hubs.distinct(), spokes, vectors, rules)))
 
-    placed = _with_components(others.selectExpr("bucket AS group", "digest", "size"), stars)
+    placed = _with_components(others.selectExpr("bucket AS group", "digest", "size", "total", "reach"), stars)
     placed = stored(lookup(placed, _unsettled_buckets(placed), "group", "inner"))
-    outsiders = placed.where("component != main")
-    late_links = _verified_links(outsiders.drop("main"), placed.drop("main"), vectors, rules)
+    outsiders = placed.where("component != main AND reach >= lightest")
+    late_links = _verified_links(outsiders, placed, vectors, rules)
     return checkpoint(connected_components(stars.selectExpr("node AS a", "component AS b").union(late_links)))
 
 
 def _unsettled_buckets(placed: DataFrame) -> DataFrame:
-    """Each ``group`` whose members lie in several components, with the ``main`` one, which has the most."""
+    """Each ``group`` that spans several components, with the largest as ``main`` and its ``lightest`` total."""
     parts = placed.groupBy("group", "component").agg(
-        F.expr("count(*) AS members"), F.expr("bit_xor(xxhash64(digest)) AS fingerprint")
+        F.expr("count(*) AS members"),
+        F.expr("min(total) AS lightest"),
+        F.expr("bit_xor(xxhash64(digest)) AS fingerprint"),
     )
     buckets = parts.groupBy("group").agg(
         F.expr("count(*) AS parts"),
         F.expr("max(struct(members, component)).component AS main"),
+        F.expr("min(lightest) AS lightest"),
         F.expr("bit_xor(fingerprint) AS fingerprint"),
     )
     # Several bands often gather the very same texts; one of those buckets stands for all.
-    distinct = buckets.where("parts > 1").groupBy("main", "fingerprint").agg(F.expr("min(group) AS group"))
-    return distinct.drop("fingerprint")
+    alike = buckets.where("parts > 1").groupBy("main", "lightest", "fingerprint")
+    return alike.agg(F.expr("min(group) AS group")).drop("fingerprint")
 
 
 def _verified_links(left: DataFrame, right: DataFrame, vectors: DataFrame, rules: SimilarityRules) -> DataFrame:
     """Edges ``a``-``b`` that connect the same components as all links between the two sides of a ``group``."""
+    left, right = (side.select("group", "digest", "size", "component") for side in (left, right))
     left, right = tile(left, right, "group", rules.tile_shingles, F.col("size"))
     sides = left.withColumn("right", F.lit(False)).unionByName(right.withColumn("right", F.lit(True)))
     tiles = sides.join(vectors.drop("rarity"), "digest").withColumn("tile", F.xxhash64("group", "_tile"))
@@ -143,15 +147,18 @@ def _verified_links(left: DataFrame, right: DataFrame, vectors: DataFrame, rules
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], rules: SimilarityRules) -> Iterator[pa.RecordBatch]:
-    """The buckets of each vector. Its unshared shingles act as one element, which changes no similarity."""
+    """The buckets of each vector. Its unshared shingles act as one element, which changes no similarity.
+
+    Its ``reach`` is the greatest total weight that a text with all its shared shingles may have for a link.
+    """
     for batch in batches:
         shingles, offsets = from_binary(batch["shingles"], np.uint64)
         weights, _ = from_binary(batch["weights"], np.float32)
         own_element = from_binary(batch["digest"], np.uint64)[0][::2]
-        own_weight = np.maximum(batch["total"].to_numpy() - group_sums(weights.astype(np.float64), offsets), 1e-12)
+        total, shared = batch["total"].to_numpy(), group_sums(weights.astype(np.float64), offsets)
         samples = weighted_samples(
             np.insert(shingles, offsets[1:], own_element),
-            np.insert(weights, offsets[1:], own_weight),
+            np.insert(weights, offsets[1:], np.maximum(total - shared, 1e-12)),
             offsets + np.arange(len(offsets)),
             rules.bands * rules.rows,
         )
@@ -161,6 +168,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], rules: SimilarityRules) -> Iterat
                 "digest": batch["digest"],
                 "rarity": batch["rarity"],
                 "size": np.diff(offsets),
+                "total": total,
+                "reach": shared + shared / (rules.threshold - _TOLERANCE) - total,
                 "buckets": list_array(buckets, np.arange(len(offsets)) * rules.bands),
             }
         )

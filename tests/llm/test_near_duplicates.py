@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from leadflow.llm import near_duplicates
 from leadflow.llm.icws import weighted_samples
 from leadflow.llm.near_duplicates import SimilarityRules, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, odd_rows, prose
@@ -63,6 +64,22 @@ def test_classes_equal_the_components_of_all_similar_pairs(spark, tile_shingles)
     assert {(319, 300), (401, 400), (403, 403), (3, 1)} <= found.keys()
 
 
+def test_texts_that_fall_just_short_of_a_family_meet_only_its_most_typical_members(spark, monkeypatch):
+    verify, compared = near_duplicates._verified_links, []
+
+    def counting(left, right, *others):
+        compared.append(left.select("group").join(right.select("group"), "group").count())
+        return verify(left, right, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    endings = [[f"{n}-{word}" for word in range(23 if n % 2 else 6)] for n in range(400)]
+    rows = [(n, " ".join([prose(1, 204), *ending])) for n, ending in enumerate(endings)]
+
+    assert dict(near_duplicate_classes(documents(spark, rows)).collect()) == {n: n if n % 2 else 0 for n in range(400)}
+    with_pivots, *with_other_members = compared
+    assert with_pivots <= SimilarityRules.bands * len(rows) and sum(with_other_members) == 0
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 300)
     rows = [(7, text), (3, edited(text, 1, 0)), (3, edited(text, 1, 0)), (None, text), (9, "other"), (None, "alone")]
