@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.provenance import source_label
-from leadflow.functions.text import is_filled, non_blank
+from leadflow.functions.text import is_filled, non_blank, quoted
 from leadflow.operators.conform import drop_blank_keys, select_fields, union_by_name
 from leadflow.operators.constraints import BATCH
 from leadflow.operators.dedup import last_per_key
@@ -185,16 +185,30 @@ def preview_changes(stored: DataFrame, records: DataFrame, compared: Sequence[st
 
 
 def compare_tables(before: DataFrame, after: DataFrame, spec: TableSpec = LEADS_TABLE) -> DataFrame:
-    """One row on how a table changed: its size, new and changed keys, and ids lost or used twice."""
-    old, new = (df.selectExpr(spec.key, f"struct(*) AS {name}") for name, df in (("old", before), ("new", after)))
-    surplus_ids = after.selectExpr(f"count(*) - count(DISTINCT {spec.id_column})").scalar()
-    return (
-        old.join(new, spec.key, "full")
-        .selectExpr(
-            "count(new) AS total_leads",
-            "count_if(old IS NULL) AS inserted",
-            "count_if(old != new) AS updated",
-            f"count_if(new IS NULL OR old.{spec.id_column} != new.{spec.id_column}) AS ids_changed",
-        )
-        .withColumn("duplicate_ids", surplus_ids)
+    """One row on how a table changed: its size, new and changed keys, and ids lost or used twice.
+
+    Each table is read once; the ids are checked on the joined rows.
+    """
+    key, old_id, new_id = spec.key, f"old.{spec.id_column}", f"new.{spec.id_column}"
+    old, new = (
+        df.select(key, F.struct(*map(quoted, df.drop(key).columns)).alias(name))
+        for name, df in (("old", before), ("new", after))
+    )
+    # A new row is joined to every old copy of its key, but uses its id only once. The join's sort serves this too.
+    old = old.withColumn("_copy", F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY {key})"))
+    flags = {
+        "total_leads": "new IS NOT NULL",
+        "inserted": "old IS NULL",
+        "updated": "old != new",
+        "ids_changed": f"new IS NULL OR {old_id} != {new_id}",
+    }
+    rows = old.join(new, key, "full").selectExpr(
+        *(f"{test} AS {name}" for name, test in flags.items()),
+        "new IS NOT NULL AND (old IS NULL OR _copy = 1) AS uses_id",
+        f"{new_id} AS id",
+        # Rows without an id, such as all that vanished, must not meet in one task.
+        f"IF({new_id} IS NULL, {key}, NULL) AS spread",
     )
+    surplus = "uses_id AND (id IS NULL OR row_number() OVER (PARTITION BY id, spread ORDER BY uses_id DESC) > 1)"
+    counts = (F.count_if(name).alias(name) for name in [*flags, "duplicate_ids"])
+    return rows.withColumn("duplicate_ids", F.expr(surplus)).agg(*counts)

@@ -24,7 +24,6 @@ from leadflow.operators.upsert import (
 )
 from leadflow.rules import LEADS_TABLE, TableSpec
 from leadflow.sinks.tables import StoredTable
-from leadflow.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -152,7 +151,7 @@ class Warehouse:
         """Check the staged batches and apply the sound ones, rewriting the table once for all of them."""
         checks = check_batches(staged, self._spec, expected)
         accepted = [check for check in checks if check.status == SUCCESS]
-        effects = {} if accepted else {None: _census(self.table.create().read())}
+        effects = {} if accepted else {None: _census(self.table.create().read(), self._spec)[0]}
         for start in range(0, len(accepted), BATCHES_PER_WRITE):
             effects = self._apply(staged, accepted[start : start + BATCHES_PER_WRITE]) | effects
 
@@ -168,18 +167,21 @@ class Warehouse:
     def _apply(self, staged: DataFrame, accepted: list[BatchCheck]) -> dict[int | None, Effect]:
         id_spans = {check.batchno: check.id_span for check in accepted}
         spec, stored = self.spec, self.read()
+        before, highest = _census(stored, spec)
         batches = drop_blank_keys(staged.where(F.col(BATCH).isin(*id_spans)), spec.key)
         touched, untouched = stored, stored.limit(0)
         if sum(check.keyed for check in accepted) <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(batches.select(spec.key))
             touched, untouched = stored.join(keys, spec.key, "left_semi"), stored.join(keys, spec.key, "left_anti")
         states, effects = observe_effects(line_up_states(touched, batches, spec, self.insert_only), list(id_spans))
-        table = final_states(states, stored, id_spans, spec).unionByName(untouched)
-        before, _ = concurrently(stored.sparkSession, lambda: _census(stored), lambda: self.table.publish(table))
+        # With the highest id as the floor, no stored row has to be read again to number the new ones.
+        loaded = final_states(states, stored.limit(0), id_spans, replace(spec, id_floor=highest))
+        self.table.publish(loaded.unionByName(untouched))
         return {None: before, **effects()}
 
 
-def _census(stored: DataFrame) -> Effect:
-    """The stored rows, as if one batch had inserted them all."""
-    total, *by_label = stored.agg(*origin_counts().values()).first()
-    return Effect(total, 0, dict(zip(LABELS, by_label)))
+def _census(stored: DataFrame, spec: TableSpec) -> tuple[Effect, int]:
+    """From one pass: the stored rows, as if one batch had inserted them all, and the highest id used so far."""
+    highest_id = F.greatest(F.max(spec.id_column), F.lit(spec.id_floor))
+    highest, total, *by_label = stored.agg(highest_id, *origin_counts().values()).first()
+    return Effect(total, 0, dict(zip(LABELS, by_label))), highest

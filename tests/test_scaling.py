@@ -16,6 +16,7 @@ from leadflow.operators.joins import lookup, tiled_join
 from leadflow.operators.ordered import carry_forward, number_within
 from leadflow.operators.profile import customer_profiles
 from leadflow.operators.similarity import similar_pairs
+from leadflow.operators.upsert import compare_tables
 from leadflow.plans.campaigns import win_back_call_list
 from leadflow.plans.consent import consent_at_order_time
 from leadflow.plans.extract import profile_completeness
@@ -23,6 +24,7 @@ from leadflow.plans.identity import identity_clusters
 from leadflow.plans.matching import email_typo_matches
 from leadflow.plans.merge import email_source_membership, unified_leads
 from leadflow.plans.steps.merge import match_sources, provenance_label, source_id
+from leadflow.sinks.warehouse import Warehouse
 from leadflow.sources.tables import ParquetTables
 from leadflow.workspace import checkpoint
 from tests.awkward import awkward_tables
@@ -192,3 +194,25 @@ def test_profiles_read_each_large_table_once_and_ids_need_no_details(session_wit
         scans, exchanges = scanned_tables(job(spark, small_data))
         assert scans == dict.fromkeys(["crm_contacts", "erp_customers", "erp_persons", "erp_emails"], 1)
         assert exchanges <= 5
+
+
+def test_a_comparison_reads_each_table_once(session_with, small_data):
+    spark = session_with({**LIKE_A_LARGE_CLUSTER, "spark.sql.maxMetadataStringLength": "1000"})
+    leads = ParquetTables(spark, small_data)["leads"]
+    scans, _ = scanned_tables(compare_tables(leads.where("leadid % 2 = 0"), leads))
+    assert scans == {"leads": 2}
+
+
+def test_a_large_load_rewrites_the_table_from_one_scan(session_with, small_data, tmp_path, monkeypatch):
+    spark = session_with({"spark.sql.maxMetadataStringLength": "1000"})
+    warehouse, written = Warehouse(spark, str(tmp_path), initial=ParquetTables(spark, small_data)["leads"]), []
+    publish = warehouse.table.publish
+
+    def recording_publish(df):
+        written.append(scanned_tables(df)[0])
+        return publish(df)
+
+    monkeypatch.setattr("leadflow.sinks.warehouse.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(warehouse.table, "publish", recording_publish)
+    warehouse.load(spark.sql("SELECT 'new@x.test' AS email"))
+    assert written == [{"leads": 1}]

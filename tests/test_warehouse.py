@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from leadflow.operators.consolidate import unify
+from leadflow.operators.upsert import compare_tables
 from leadflow.plans.consent import purge_opted_out_leads
 from leadflow.plans.load import load_with_quarantine, merge_case_variant_leads
 from leadflow.plans.load_sql import table_after
@@ -195,3 +196,30 @@ def test_a_load_is_the_same_whether_or_not_untouched_rows_bypass_it(spark, small
     bypassing = load("bypassing")
     monkeypatch.setattr("leadflow.sinks.warehouse.MAX_BROADCAST_KEYS", 0)
     assert load("whole") == bypassing
+
+
+# Made-up leads as (leadid, email, city), some of which break the table's keys on purpose.
+@pytest.mark.parametrize(
+    ("before", "after", "expected"),
+    [
+        ([], [], (0, 0, 0, 0, 0)),
+        ([(1, "a", None)], [], (0, 0, 0, 1, 0)),
+        ([(1, "a", None), (2, "b", None)], [(1, "a", None), (2, "b", ""), (2, "c", None)], (3, 1, 1, 0, 1)),
+        ([(1, None, "x"), (None, "", None)], [(1, None, "x"), (None, "", None)], (2, 1, 0, 1, 1)),
+        ([(1, "a", "x")], [(1, "a", "x"), (1, "a", "x")], (2, 0, 0, 0, 1)),
+        ([(1, "a", "x"), (2, "a", "x")], [(1, "a", "x"), (2, "a", "x")], (4, 0, 2, 2, 0)),
+    ],
+)
+def test_tables_are_compared_despite_null_and_repeated_keys(spark, before, after, expected):
+    tables = (spark.createDataFrame(rows, "leadid bigint, email string, city string") for rows in (before, after))
+    assert tuple(compare_tables(*tables).first()) == expected
+
+
+@pytest.mark.parametrize("ids", [[], [None], [-5000], [7000, 7000, None]])
+def test_new_ids_and_totals_hold_whatever_ids_are_stored(spark, tmp_path, ids):
+    stored = frame(spark, "leads", *({"leadid": n, "email": f"{place}@x.test"} for place, n in enumerate(ids)))
+    warehouse = Warehouse(spark, str(tmp_path), initial=stored)
+    (result,) = warehouse.load(batch(spark, {"email": "new@x.test"}))
+
+    assert (result.inserted, result.total_leads) == (1, len(ids) + 1)
+    assert keyed(warehouse.read(), "email", "leadid")["new@x.test"] > max([0, *filter(None, ids)])
