@@ -13,8 +13,16 @@ from leadflow.functions.text import ColumnOrName, quoted
 from leadflow.operators.joins import Keys, key_list, lookup
 
 
-def first_per_key(df: DataFrame, keys: Keys, order: Sequence[ColumnOrName], **aggregates: Column) -> DataFrame:
-    """The whole row that sorts first in each key, nulls first, plus any ``aggregates`` of the key."""
+def first_per_key(
+    df: DataFrame, keys: Keys, order: Sequence[ColumnOrName], *, by_window: bool = False, **aggregates: Column
+) -> DataFrame:
+    """The whole row that sorts first in each key, nulls first, plus any ``aggregates`` of the key.
+
+    Grouping shuffles every column, and those of ``order`` twice. With ``by_window`` only the columns that are
+    used are shuffled, once each. Streams and ``aggregates`` need the grouping and keep it.
+    """
+    if by_window and not (aggregates or df.isStreaming):
+        return top_per_group(df, keys, order, 1, "_place").drop("_place")
     return _pick(F.min_by, df, key_list(keys), order, aggregates)
 
 

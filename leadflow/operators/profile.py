@@ -19,6 +19,7 @@ from leadflow.operators.joins import lookup, tiled_join
 from leadflow.operators.orders import with_order_summary
 from leadflow.rules import ERP, RUN_TIME
 from leadflow.schemas import CUSTOMER_PROFILE
+from leadflow.session import shuffle_partitions
 from leadflow.sources.tables import Tables
 
 PERSON = "businessentityid"
@@ -136,11 +137,11 @@ def leading_profiles(
     else:
         phones = first_per_key(person_phones(erp), PERSON, PHONE_KEY)
         existing_first = [F.isnull("addressid"), "addressid"]
-        addresses = first_per_key(person_addresses(erp), PERSON, [*ADDRESS_KEY, *existing_first])
-    accounts = first_per_key(_accounts(erp, with_orders), "personid", ["customerid"])
-    persons = (
-        customer_persons(accounts, erp["erp_persons"]).join(phones, PERSON, "left").join(addresses, PERSON, "left")
-    )
+        addresses = first_per_key(person_addresses(erp), PERSON, [*ADDRESS_KEY, *existing_first], by_window=True)
+    accounts = first_per_key(_accounts(erp, with_orders), "personid", ["customerid"], by_window=True)
+    # The join's own shuffle, with a stated count: Spark would merge the narrow partitions into fewer, fuller tasks.
+    spread = erp["erp_persons"].repartition(shuffle_partitions(accounts.sparkSession), PERSON)
+    persons = customer_persons(accounts, spread).join(phones, PERSON, "left").join(addresses, PERSON, "left")
     return _finish(_with_emails(persons, erp), erp, run_time, multiply_orders)
 
 

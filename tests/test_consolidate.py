@@ -110,3 +110,27 @@ def test_an_address_linked_twice_doubles_the_orders_unless_exact_counts_are_aske
 
 def test_the_merge_is_one_shuffle(spark):
     assert executed_plan(unify(spark, CONTACTS, PROFILES)).count("Exchange ") == 1
+
+
+def test_the_first_profile_follows_the_order_despite_nulls_and_repeated_ids(spark):
+    # Made-up profiles whose names sort against their rank.
+    profiles = [
+        {"customerid": 1, "firstname": "Al", "phonenumber": "1"},
+        {"customerid": 1, "firstname": "Zoe"},
+        {"emailaddress": "", "customerid": 2, "firstname": "Al"},
+        {"emailaddress": "", "firstname": "Zoe"},
+        {"emailaddress": "a", "customerid": 3, "firstname": "Al", "phonetype": "Work", "city": "Aue"},
+        {"emailaddress": "a", "customerid": 3, "firstname": "Zoe", "phonetype": "Cell", "city": "Ulm"},
+        {"emailaddress": "b"},
+    ]
+    assert keyed(unify(spark, None, profiles * 2), "email", "firstname", "source", "sourceid") == {
+        None: ("Zoe", "ERP", "ERP-1"),
+        "": ("Zoe", "ERP", None),
+        "a": ("Zoe", "ERP", "ERP-3"),
+        "b": (None, "ERP", None),
+    }
+
+
+def test_values_that_cannot_be_sorted_are_carried_too(spark):
+    profiles = spark.range(3).selectExpr("'a' AS email", "id AS customerid", "map('account', id) AS tags")
+    assert keyed(unify(spark, None, profiles, MergeRules(fields=None)), "email", "tags") == {"a": {"account": 0}}

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import consent, history
 from leadflow.operators.consent import orders_with_consent
+from leadflow.operators.consolidate import unify
 from leadflow.operators.dedup import count_keys, first_per_key
 from leadflow.operators.identity import held_identifiers
 from leadflow.operators.joins import lookup, tiled_join
 from leadflow.operators.ordered import carry_forward, number_within
-from leadflow.operators.profile import customer_profiles
+from leadflow.operators.profile import customer_profiles, leading_profiles
 from leadflow.operators.similarity import similar_pairs
 from leadflow.operators.upsert import compare_tables
 from leadflow.plans.campaigns import win_back_call_list
@@ -216,3 +217,33 @@ def test_a_large_load_rewrites_the_table_from_one_scan(session_with, small_data,
     monkeypatch.setattr(warehouse.table, "publish", recording_publish)
     warehouse.load(spark.sql("SELECT 'new@x.test' AS email"))
     assert written == [{"leads": 1}]
+
+
+def shuffled_fields(df):
+    """For each shuffle of the plan, how often its rows hold each field name, nested ones included."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield Counter(re.findall(r'"name":"(\w+)"', node.schema().json()))
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(df._jdf.queryExecution().executedPlan().initialPlan()))
+
+
+def test_a_merge_shuffles_sort_keys_once_per_row_and_no_unused_column(session_with, small_data):
+    spark = session_with(LIKE_A_LARGE_CLUSTER)
+    shuffles = shuffled_fields(unify(spark, None, leading_profiles(ParquetTables(spark, small_data))))
+
+    for name in ("customerid", "addressline1"):
+        assert max(fields[name] for fields in shuffles) == 1
+    assert not any(fields["accountnumber"] or fields["addressline2"] for fields in shuffles)
+
+
+def test_first_rows_by_window_equal_the_grouped_ones_and_thin_out_a_hot_key(skewed):
+    rows, order = skewed.union(skewed), ["value", "position"]
+    windowed = first_per_key(rows, "key", order, by_window=True)
+
+    assert "row_number(), 1, Partial" in executed_plan(windowed)
+    assert bag(windowed.toArrow()) == bag(first_per_key(rows, "key", order).toArrow())
+    assert first_per_key(rows.limit(0), "key", order, by_window=True).isEmpty()
