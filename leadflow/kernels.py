Match typos on the parts that an edit leaves intact

Symptom: email_typo_matches shuffled about ten times the size of its input.
Evidence: 269 MB written and read on 0.03 GB, of which 235 MB were 13.3 million hashes, one for each deleted character of each email.
Fix: emails first meet where all but one of three parts agree and are compared there; deletions are made only in crowded groups, and only within the part that differs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 445 s, shuffle 3.16 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 201 -> 218 MB; at 6 GB of input CPU 1370 -> 1388 s, shuffle 18.56 -> 8.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 409 -> 440 s, shuffle 3.16 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 201 -> 218 MB.

@@ -91,8 +91,9 @@ def sketch_trigrams(texts: list[str], bands: int, hashes_per_band: int) -> tuple
 
 
 def hash_deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each ``text`` and its ``key``: a hash of the text (``place`` 0) and of it without each character.
+    """For each ``text`` and its ``key``: a hash of the text and of it without each character.
 
+    The first ``head`` and the last ``tail`` characters are never deleted.
     The hash is a polynomial, so all deletions follow from running sums, in time linear in the text.
     Of equal characters in a row only the first is deleted, since the others give the same result.
     """
@@ -103,12 +104,12 @@ def hash_deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         sums = np.insert(np.cumsum(_mix(points + np.uint64(1)) * powers[place - 1]), 0, 0)
         at_start, at_end = sums[np.cumsum(lengths) - lengths], sums[np.cumsum(lengths)]
         shortened = (sums[:-1] - at_start[row]) + (at_end[row] - sums[1:]) * _MIXER_INVERSE
-        kept = (place == 1) | (points != np.roll(points, 1))
+        first, last = (batch["head"].to_numpy() + 1)[row], (lengths - batch["tail"].to_numpy())[row]
+        kept = (first <= place) & (place <= last) & ((place == first) | (points != np.roll(points, 1)))
         yield pa.record_batch(
             {
                 "variant": np.concatenate([at_end - at_start, shortened[kept]]).view(np.int64),
                 "key": pa.concat_arrays([batch["key"], batch["key"].take(row[kept])]),
-                "place": np.concatenate([np.zeros_like(lengths), place[kept]]).astype(np.int32),
             }
         )
 

@@ -3,54 +3,51 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from leadflow import kernels
 from leadflow.operators.conform import union_by_name
+from leadflow.operators.dedup import count_keys
 from leadflow.operators.graph import label_nodes
 from leadflow.operators.joins import lookup, tiled_join
 from leadflow.schemas import BIGINT, INT, schema
 from leadflow.session import shuffle_partitions
-from leadflow.workspace import checkpoint_measured
+from leadflow.workspace import checkpoint, checkpoint_measured
 
 MIN_SIMILARITY = 0.8
 # Two texts at exactly MIN_SIMILARITY share at least one of these bands 99 times in 100.
 BANDS, HASHES_PER_BAND = 40, 10
 # The pairs of a fuller bucket are compared in tiles with about this many rows on each side.
 BUCKET_ROWS = 500
+# A text is compared directly with at most this many others of a block; a fuller block is searched by deletions.
+BLOCK_TEXTS = 32
 
+_BLOCK_KEY = ("block", "head", "tail")
 _BITMAP = [f"bits{word}" for word in range(kernels.BITMAP_WORDS)]
 
 
-def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def one_edit_pairs(left: DataFrame, right: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Every pair of texts from two one-column frames of distinct values that are one ``edit`` apart.
 
     The edit says what the left text shows: ``extra``, ``missing``, ``replaced`` or ``swapped``. Such
-    texts are equal once at most one character is deleted from each, so they meet in an equi-join on
-    their deletions. A key gathers only texts within two edits of each other, at any table size.
-    Only hashes go through that join; the texts are fetched and compared for the few that meet.
+    texts are equal outside one of three parts, so they share a block, where they are compared. In a crowded
+    block they meet on their deletions within that part instead, which gather only texts within two edits of
+    each other, at any table size. ``block_texts`` changes the plan, never the pairs.
     """
-    (a,), (b,) = left.columns, right.columns
+    blocks_a, blocks_b = _blocks(left.toDF("a")), _blocks(right.toDF("b"))
+    crowded = count_keys(blocks_a, _BLOCK_KEY).where(f"occurrences > {block_texts}").select(*_BLOCK_KEY)
+    among_few, among_many = (lookup(blocks_a, crowded, _BLOCK_KEY, how) for how in ("left_anti", "left_semi"))
+    # A crowded block is joined as one row without a text, which picks out its right texts and pairs none.
     # Spark sizes an exploded frame like its input; the hint keeps it from broadcasting one on that basis.
-    candidates = (
-        _deletions(left, "a")
-        .hint("merge")
-        .join(_deletions(right, "b"), "variant")
-        .join(left.withColumn("a_hash", F.xxhash64(a)), "a_hash")
-        .join(right.withColumn("b_hash", F.xxhash64(b)), "b_hash")
-    )
-    first, last = "greatest(least(a_place, b_place), 1)", "greatest(a_place, b_place)"
-    shorter_a, shorter_b = (f"overlay({text} PLACING '' FROM {last} FOR 1)" for text in (a, b))
-    edit = f"""
-        CASE WHEN {a} = {b} THEN NULL
-             WHEN {shorter_a} = {b} THEN 'extra'
-             WHEN {a} = {shorter_b} THEN 'missing'
-             WHEN {shorter_a} = {shorter_b} THEN 'replaced'
-             WHEN overlay({a} PLACING reverse(substr({a}, {first}, 2)) FROM {first}) = {b} THEN 'swapped'
-        END AS edit"""
-    return candidates.selectExpr(a, b, edit).where("edit IS NOT NULL").distinct()
+    met = union_by_name(among_few, crowded).hint("merge").join(blocks_b.select("block", "b"), "block")
+    compared = _with_edit(met.where(F.isnull("a") | _half_agrees())).where("a IS NULL OR edit IS NOT NULL")
+    screened = checkpoint(union_by_name(compared, among_many).drop("block"))
+
+    searched = _with_edit(_sharing_a_deletion(screened.where("b IS NULL"), screened.where("a IS NULL")))
+    pairs = union_by_name(screened, searched).where("edit IS NOT NULL").select("a", "b", "edit")
+    return pairs.distinct().toDF(*left.columns, *right.columns, "edit")
 
 
 def similar_pairs(texts: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -88,15 +85,74 @@ def _similar_texts(distinct: DataFrame, bucket_rows: int) -> DataFrame:
     return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
 
 
-def _deletions(texts: DataFrame, side: str) -> DataFrame:
-    """For each text, the hash of itself (place 0) and of each distinct ``variant`` that lacks one character."""
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Each text with the hash, as ``block``, of the ``head`` and ``tail`` characters around each of its parts.
+
+    The parts are the first quarter, the second quarter and the rest: ends are often shared, as mail domains are,
+    so every block keeps some of the first half. They overlap by one character, for a swap across a border.
+    A text is also cut as if it were one character shorter, so that any two within one edit are cut alike.
+    """
     (text,) = texts.columns
-    # Spread first: partitions that are sized for the texts are too few for thirty times as many rows.
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), text)
+    quarters = f"array_distinct(array(length({text}) DIV 4, (length({text}) - 1) DIV 4))"
+    parts = ", ".join(
+        f"struct(int({start} * quarter) AS head, int(greatest({4 - end} * quarter - 1, 0)) AS tail)"
+        for start, end in ((0, 1), (1, 2), (2, 4))
+    )
+    return (
+        texts.dropna()
+        .selectExpr(text, f"explode({quarters}) AS quarter")
+        .selectExpr(text, f"inline(array({parts}))")
+        .withColumn("block", F.xxhash64(F.left(text, "head"), F.right(text, "tail")))
+    )
+
+
+def _half_agrees() -> Column:
+    """A cheap test for ``a`` and ``b`` of one block: a single edit leaves one half of its part as it is."""
+    shorter = F.least(F.length("a"), F.length("b"))
+    before = ((F.col("head") + shorter - F.col("tail")) / 2).cast("int")
+    after = shorter - before - 1
+    return (F.left("a", before) == F.left("b", before)) | (F.right("a", after) == F.right("b", after))
+
+
+def _with_edit(pairs: DataFrame) -> DataFrame:
+    """Add the one ``edit`` that ``a`` shows against ``b`` where they first differ; null unless that is all."""
+    place = "int(array_position(zip_with(split(a, ''), split(b, ''), (x, y) -> x <=> y), false))"
+    shorter_a, shorter_b = (f"overlay({text} PLACING '' FROM {place} FOR 1)" for text in ("a", "b"))
+    edit = f"""
+        CASE WHEN a = b OR abs(length(a) - length(b)) > 1 THEN NULL
+             WHEN length(a) > length(b) THEN IF({shorter_a} = b, 'extra', NULL)
+             WHEN length(a) < length(b) THEN IF(a = {shorter_b}, 'missing', NULL)
+             WHEN {shorter_a} = {shorter_b} THEN 'replaced'
+             WHEN overlay(a PLACING reverse(substr(a, {place}, 2)) FROM {place}) = b THEN 'swapped'
+        END"""
+    return pairs.withColumn("edit", F.expr(edit))
+
+
+def _sharing_a_deletion(blocks_a: DataFrame, blocks_b: DataFrame) -> DataFrame:
+    """Texts ``a`` and ``b`` that hash alike once at most one character between head and tail is deleted from each.
+
+    Only hashes go through that join; the texts are fetched for the few that meet.
+    """
+    texts_a = blocks_a.withColumn("a_hash", F.xxhash64("a", "head", "tail"))
+    texts_b = blocks_b.withColumn("b_hash", F.xxhash64("b", "head", "tail"))
+    return (
+        _deletions(texts_a, "a")
+        .hint("merge")
+        .join(_deletions(texts_b, "b"), "variant")
+        .join(texts_a.select("a_hash", "a"), "a_hash")
+        .join(texts_b.select("b_hash", "b"), "b_hash")
+        .select("a", "b")
+    )
+
+
+def _deletions(texts: DataFrame, side: str) -> DataFrame:
+    """For each text, the hash of itself and of each ``variant`` that lacks one character between head and tail."""
+    # Spread first: partitions that are sized for the texts are too few for all their deletions.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), side)
     return (
-        spread.selectExpr(f"{text} AS text", f"xxhash64({text}) AS key")
-        .mapInArrow(kernels.hash_deletions, schema(variant=BIGINT, key=BIGINT, place=INT))
-        .toDF("variant", f"{side}_hash", f"{side}_place")
+        spread.selectExpr(f"{side} AS text", f"{side}_hash AS key", "head", "tail")
+        .mapInArrow(kernels.hash_deletions, schema(variant=BIGINT, key=BIGINT))
+        .toDF("variant", f"{side}_hash")
     )
 
 
